@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakehouse import schemas
+from intakehouse.functions.csv_text import field_value, split_fields
+from intakehouse.operators.joins import union_all
 from intakehouse.session import concurrently
-from intakehouse.sources.csv_files import read_records, write_csv
+from intakehouse.sources.csv_files import as_text, read_records, write_csv
 from intakehouse.sources.files import Folder
 from intakehouse.sources.tables import Table
 from intakehouse.sources.warehouse import Warehouse
@@ -62,5 +64,33 @@ def exported_records(spark: SparkSession, export_dir: str) -> DataFrame:
     return records.where("NOT is_header").select(table_name.alias("table_name"), "csv_text")
 
 
+def reconcile(warehouse: Warehouse, export_dir: str) -> DataFrame:
+    """Prove that the current export holds the warehouse's rows, by parsing its files again.
+
+    Each side is reduced to a row count and a sum of row hashes, so no row is shuffled for it.
+
+    Returns:
+        Columns ``table_name``, ``table_rows``, ``exported_rows`` and ``identical``.
+    """
+    records = exported_records(warehouse.spark, export_dir)
+
+    def compare(table: Table) -> DataFrame:
+        rows = warehouse.read(table).select(*EXPORTED_COLUMNS[table])
+        held = rows.select(F.array(*map(as_text, rows.schema)).alias("row"), F.lit(1).alias("side"))
+        exported = records.where(F.col("table_name") == table.name).select(
+            F.transform(split_fields(F.col("csv_text")), field_value), F.lit(-1)
+        )
+        # Hashes skip nulls, whereas JSON keeps their place.
+        digest = F.xxhash64(F.to_json("row")).cast("decimal(20,0)")
+        return held.union(exported).agg(
+            F.lit(table.name).alias("table_name"),
+            F.count_if(F.col("side") == 1).alias("table_rows"),
+            F.count_if(F.col("side") == -1).alias("exported_rows"),
+            (F.coalesce(F.sum(digest * F.col("side")), F.lit(0)) == 0).alias("identical"),
+        )
+
+    return union_all(map(compare, EXPORTED_COLUMNS))
+
+
 def _numbered(exports: Folder) -> list[str]:
     return [name for name in exports.names() if name.isdecimal()]

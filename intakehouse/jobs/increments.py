@@ -90,7 +90,7 @@ def refresh_incrementally(warehouse: Warehouse) -> None:
     old_rows = lookup(mart, affected, ["applicant_id"], "semi")
     warehouse.append(MART_CHANGES, change_feed(old_rows, accepted_offers_of(after, affected)))
     feed = warehouse.read_new(MART_CHANGES, schemas.ACCEPTED_OFFERS.name)
-    warehouse.replace(schemas.ACCEPTED_OFFERS, apply_changes(mart, feed))
+    warehouse.replace(schemas.ACCEPTED_OFFERS, apply_changes(mart, feed, ["applicant_id"]))
 
 
 def _affected_applicants(before: Star, after: Star) -> DataFrame:

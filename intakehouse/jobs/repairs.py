@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from intakehouse import schemas
 from intakehouse.operators.surrogate_keys import assign_keys, highest_key
+from intakehouse.operators.versions import mend_timeline
 from intakehouse.plans import history
 from intakehouse.plans.fact import rekeyed
+from intakehouse.plans.feeds import APPLICANT_VERSIONS
 from intakehouse.plans.qualifications import retry_rejects
 from intakehouse.plans.star import Star
 from intakehouse.sources.scratch import materialize
@@ -48,6 +50,12 @@ def _keyed(versions: DataFrame) -> DataFrame:
     return assign_keys(versions, "applicant_sk", ["applicant_id", "version_no"])
 
 
+def mend_applicant_timeline(warehouse: Warehouse) -> None:
+    """Close the gaps and overlaps in applicant history, leaving one current version each."""
+    versions = mend_timeline(warehouse.read(schemas.DIM_APPLICANT), APPLICANT_VERSIONS)
+    warehouse.replace(schemas.DIM_APPLICANT, versions)
+
+
 def rekey_fact(warehouse: Warehouse) -> DataFrame:
     """Point the facts at current dimension rows, without the raw log; drop those that have none.
 

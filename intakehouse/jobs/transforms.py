@@ -13,7 +13,7 @@ from intakehouse.operators.quarantine import new_rejects
 from intakehouse.operators.staging import Feed
 from intakehouse.operators.upsert import upsert
 from intakehouse.operators.versions import merge_versions
-from intakehouse.plans.checks import declared_constraints
+from intakehouse.plans.checks import key_constraint, value_constraints
 from intakehouse.plans.fact import resolve_keys
 from intakehouse.plans.feeds import (
     APPLICANT_VERSIONS,
@@ -140,12 +140,22 @@ def rebuild_mart(warehouse: Warehouse) -> None:
     warehouse.replace(schemas.ACCEPTED_OFFERS, accepted_offers(Star.of(warehouse)))
 
 
-def verify(warehouse: Warehouse, tables: Iterable[Table] = schemas.WAREHOUSE_TABLES) -> None:
-    """Raise ``RuleViolationError`` if the tables, as written, break a declared constraint."""
-    constraints = (rule for table in tables for rule in declared_constraints(warehouse, table))
+def verify_dimensions(warehouse: Warehouse) -> None:
+    """Raise ``RuleViolationError`` if a written dimension repeats a key or lacks a value."""
+    constraints = []
+    for table in schemas.DIMENSIONS:
+        constraints += [key_constraint(warehouse, table), *value_constraints(warehouse, table)]
     rules.raise_on_failure(rules.report(constraints))
 
 
+def verify_fact(warehouse: Warehouse) -> None:
+    """Raise ``RuleViolationError`` if a written fact lacks a value or has a dangling key.
+
+    A rebuild cannot repeat the fact's own key, which spares shuffling the largest table again.
+    """
+    rules.raise_on_failure(rules.report(value_constraints(warehouse, schemas.FACT_PREFERENCE)))
+
+
 def together(warehouse: Warehouse, *transforms: Transform) -> None:
     """Run transforms that don't depend on each other at the same time."""
     concurrently(warehouse.spark, *(partial(transform, warehouse) for transform in transforms))
@@ -155,7 +165,7 @@ def together(warehouse: Warehouse, *transforms: Transform) -> None:
 REFRESH_STEPS: dict[str, tuple[Transform, ...]] = {
     "dimensions": (merge_applicants, upsert_courses, keep_unreadable_rows),
     "facts": (load_qualifications, rebuild_fact),
-    "mart": (rebuild_mart, verify),
+    "mart": (rebuild_mart, verify_dimensions, verify_fact),
 }
 
 

@@ -3,10 +3,12 @@
 ``exceptAll`` rebuilds all copies of a row in one task's memory; these operators spread them out.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intakehouse.operators.joins import lookup
+from intakehouse.operators.joins import matching, not_matching
 
 # The most copies of a row that are produced from a single input row.
 COPIES_PER_PIECE = 10_000
@@ -34,13 +36,16 @@ def change_feed(old: DataFrame, new: DataFrame) -> DataFrame:
     return repeat_rows(net.select(change, *old.columns, F.abs("_count").alias("_count")), "_count")
 
 
-def apply_changes(table: DataFrame, feed: DataFrame) -> DataFrame:
-    """The table less the feed's removed rows, plus its added ones."""
+def apply_changes(table: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table less the feed's removed rows, plus its added ones.
+
+    Only rows whose ``keys`` occur in the feed are compared whole; the keys need not be unique.
+    """
     sign = F.when(F.col("change") == "added", 1).otherwise(-1)
-    changes = _net_counts(_weighted(feed, sign).select(*table.columns, "_count"))
-    touched = _weighted(lookup(table, changes, table.columns, "semi"), F.lit(1))
+    changes = _weighted(feed, sign).select(*table.columns, "_count")
+    touched = _weighted(matching(table, feed, keys), F.lit(1))
     changed = repeat_rows(_net_counts(touched.unionByName(changes)), "_count")
-    return lookup(table, changes, table.columns, "anti").unionByName(changed)
+    return not_matching(table, feed, keys).unionByName(changed)
 
 
 def _weighted(rows: DataFrame, count: Column) -> DataFrame:

@@ -1,8 +1,8 @@
 """An exact edit-distance self-join that does not compare all pairs of a block.
 
-Texts meet only if they share a signature that any two close texts are certain to share. Two kinds
-are used: segments, of which a text has few, and deletion variants, of which it has many but which
-stay selective however crowded its block is.
+Texts meet only if they share a signature that any two close texts are certain to share. Segments
+come first, because a text has few of them. Texts whose segment is a common one meet through their
+deletion variants instead, of which a text has many but which only close texts share.
 """
 
 from collections.abc import Sequence
@@ -10,16 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intakehouse.operators.joins import lookup
+from intakehouse.operators.joins import lookup, matching
+from intakehouse.operators.ranking import keys_above
 from intakehouse.sources.scratch import materialize
 
-# Blocks with more distinct texts than this use deletion variants.
-CROWDED_BLOCK = 200
-# Longer texts have too many deletion variants and always use segments.
+# A segment that more texts of a block have than this is a common one.
+CROWD = 16
+# Longer texts have too many deletion variants, and segments long enough to be rare.
 LONG_TEXT = 64
 # Rows that share a text are paired in tiles of about this many a side.
 TILE_ROWS = 1_000
 
+_SIDES = ("first", "second")
+
 
 def similar_pairs(
     rows: DataFrame,
@@ -27,7 +30,7 @@ def similar_pairs(
     block: Sequence[str],
     text: str,
     max_edits: int,
-    crowded_block: int = CROWDED_BLOCK,
+    crowd: int = CROWD,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Every pair of rows in the same block whose texts are at most ``max_edits`` apart.
@@ -37,44 +40,51 @@ def similar_pairs(
     Returns:
         Columns ``id_a`` and ``id_b``, the lower and the higher key, and ``edits``.
     """
-    rows = rows.dropna(subset=[*block, text]).select(
-        F.struct(*block).alias("block"), F.col(text).alias("text"), F.col(key).alias("id")
+    rows = materialize(
+        rows.dropna(subset=[*block, text]).select(
+            F.struct(*block).alias("block"), F.col(text).alias("text"), F.col(key).alias("id")
+        )
     )
-    rows = materialize(rows)
     shared_blocks = rows.groupBy("block").count().where(F.col("count") > 1)
     texts = materialize(
-        lookup(rows, shared_blocks, ["block"], "inner")
-        .groupBy("block", "text", (F.col("count") > crowded_block).alias("is_crowded"))
-        .agg(F.count("*").alias("rows"))
-        .withColumn("tiles", F.ceil(F.col("rows") / tile_rows))
+        lookup(rows, shared_blocks, ["block"], "semi")
+        .groupBy("block", "text")
+        .count()
+        .withColumns(
+            {"text_no": F.monotonically_increasing_id(), "tiles": F.ceil(F.col("count") / tile_rows)}
+        )
     )
 
-    length, is_crowded = F.length("text"), F.col("is_crowded")
-    variants = _deletion_variants(
-        texts.where(is_crowded & (length <= LONG_TEXT + max_edits)), max_edits
+    copies = texts.where(F.col("count") > 1).select("text_no", "text_no")
+    pairs = _candidates(texts, max_edits, crowd).union(copies)
+    for side in _SIDES:
+        details = texts.select("text_no", F.struct("block", "text", "tiles"))
+        pairs = lookup(pairs, details.toDF(f"{side}_no", side), [f"{side}_no"], "inner")
+    close = pairs.withColumn("edits", F.levenshtein("first.text", "second.text", max_edits)).where(
+        (F.col("edits") >= 0) & (F.col("first.block") == F.col("second.block"))
     )
-    segmented = texts.where(~is_crowded | (length > LONG_TEXT))
-    spelling = F.struct("text", "tiles")
-    text_pairs = (
-        _close_texts(variants, variants, max_edits)
-        .union(
-            _close_texts(
-                _segments(segmented, max_edits, slack=0),
-                _segments(segmented, max_edits, slack=max_edits),
-                max_edits,
-            )
-        )
-        .distinct()
-        .union(texts.where(F.col("rows") > 1).select("block", spelling, spelling, F.lit(0)))
-    )
-    return _row_pairs(rows, texts, text_pairs)
+    return _row_pairs(close, lookup(rows, texts, ["block", "text"], "inner"))
+
+
+def _candidates(texts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
+    """The numbers of different texts that may be close, each pair once."""
+    own, moved = _segments(texts, max_edits, slack=0), _segments(texts, max_edits, slack=max_edits)
+    common = keys_above(own.where(F.length("text") <= LONG_TEXT), ["signature"], crowd)
+    if common.isEmpty():
+        return _sharing_a_signature(own, moved).distinct()
+    rare = lookup(own, common, ["signature"], "anti")
+    in_crowds = matching(texts, lookup(moved, common, ["signature"], "semi"), ["text_no"])
+    variants = _deletion_variants(in_crowds, max_edits)
+    pairs = _sharing_a_signature(rare, moved).union(_sharing_a_signature(variants, variants))
+    return pairs.distinct()
 
 
 def _segments(texts: DataFrame, max_edits: int, slack: int) -> DataFrame:
     """Signatures from cutting a text into one segment more than there may be edits.
 
-    One segment must then survive. With no slack these are a text's own segments; with slack, its
-    substrings wherever a segment of a text of the same or a shorter length could have moved.
+    One segment must then survive (Li et al., "Pass-Join", 2011). With no slack these are a text's
+    own segments; with slack, its substrings wherever a segment of a text of the same or a shorter
+    length could have moved.
     """
     segments = max_edits + 1
     cases = ", ".join(
@@ -89,7 +99,7 @@ def _segments(texts: DataFrame, max_edits: int, slack: int) -> DataFrame:
     end = F.floor(length * (F.col("segment") + 1) / segments).cast("int")
     piece = F.col("text").substr(start + F.col("shift") + 1, end - start)
     return texts.selectExpr("*", f"inline(array({cases})) AS (segment, shorter, shift)").withColumn(
-        "signature", F.xxhash64(length, "segment", piece)
+        "signature", F.xxhash64("block", length, "segment", piece)
     )
 
 
@@ -97,51 +107,39 @@ def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
     """Signatures from deleting up to ``max_edits`` characters in every possible way."""
     # The variants outweigh the texts a hundredfold, so the texts are spread out first.
     tasks = texts.sparkSession.sparkContext.defaultParallelism
-    variants = texts.repartition(tasks, "block", "text").withColumns(
-        {"variant": F.col("text"), "at": F.lit(1)}
+    variants = texts.repartition(tasks, F.xxhash64("text_no")).select(
+        "text_no", F.xxhash64("block").alias("block"), "text", F.lit(1).alias("at")
     )
     for _ in range(max_edits):
         # Deleting just past the end deletes nothing.
-        places = F.sequence(F.col("at"), F.length("variant") + 1)
+        places = F.sequence(F.col("at"), F.length("text") + 1)
         variants = variants.withColumn("at", F.explode(places)).withColumn(
-            "variant", F.overlay("variant", F.lit(""), "at", F.lit(1))
+            "text", F.overlay("text", F.lit(""), "at", F.lit(1))
         )
-    return variants.withColumn("signature", F.xxhash64("variant"))
-
+    return variants.withColumn("signature", F.xxhash64("block", "text"))
 
-def _close_texts(signed: DataFrame, others: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs of different texts that share a signature and prove to be close."""
 
+def _sharing_a_signature(signed: DataFrame, others: DataFrame) -> DataFrame:
     def side(texts: DataFrame, name: str) -> DataFrame:
-        return texts.select("signature", "block", F.struct("text", "tiles").alias(name))
+        return texts.select("signature", F.col("text_no").alias(name))
 
-    edits = F.when(F.col("a") != F.col("b"), F.levenshtein("a.text", "b.text", max_edits))
     # Spark underestimates exploded rows; the hint keeps it from broadcasting them.
     return (
         side(signed, "a")
-        .join(side(others, "b").hint("merge"), ["signature", "block"])
-        .select(
-            "block",
-            F.least("a", "b").alias("first"),
-            F.greatest("a", "b").alias("second"),
-            edits.alias("edits"),
-        )
-        .where(F.col("edits") > 0)
+        .join(side(others, "b").hint("merge"), "signature")
+        .where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("first_no"), F.greatest("a", "b").alias("second_no"))
     )
 
 
-def _row_pairs(rows: DataFrame, texts: DataFrame, text_pairs: DataFrame) -> DataFrame:
+def _row_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """Expand pairs of texts to pairs of rows, tile by tile so that many copies share the work."""
-    members = lookup(rows, texts, ["block", "text"], "inner").select(
-        "block", "text", F.pmod(F.xxhash64("id"), "tiles"), "id"
-    )
-    pairs = text_pairs
-    for side in ("first", "second"):
-        pairs = pairs.withColumn(f"{side}_text", F.col(side)["text"]).withColumn(
-            f"{side}_tile", F.explode(F.sequence(F.lit(0), F.col(side)["tiles"] - 1))
-        )
-    for side in ("first", "second"):
-        tile = ["block", f"{side}_text", f"{side}_tile"]
+    members = rows.select("text_no", F.pmod(F.xxhash64("id"), "tiles"), "id")
+    for side in _SIDES:
+        tiles = F.sequence(F.lit(0), F.col(side)["tiles"] - 1)
+        pairs = pairs.withColumn(f"{side}_tile", F.explode(tiles))
+    for side in _SIDES:
+        tile = [f"{side}_no", f"{side}_tile"]
         pairs = lookup(pairs, members.toDF(*tile, f"{side}_id").hint("merge"), tile, "inner")
     return pairs.where((F.col("edits") > 0) | (F.col("first_id") < F.col("second_id"))).select(
         F.least("first_id", "second_id").alias("id_a"),

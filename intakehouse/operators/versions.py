@@ -214,3 +214,24 @@ def timeline_problems(dimension: DataFrame, spec: Versioning) -> DataFrame:
     return misfits.unionByName(
         last.select(spec.surrogate, F.lit("no_current").alias("problem"), *spec.keys)
     )
+
+
+def mend_timeline(dimension: DataFrame, spec: Versioning) -> DataFrame:
+    """End each version where the next one starts, and leave just the last one open and current.
+
+    No version is removed, because facts may point to it. ``action`` is ``mended`` or ``kept``.
+    """
+    order = ascending("valid_from", spec.surrogate)
+    ends_on = F.col("next")
+    was_wrong = differs(F.col("valid_to"), ends_on) | (F.col("is_current") != ends_on.isNull())
+    return (
+        with_neighbours(dimension, spec.keys, order, F.col("valid_from"))
+        .withColumns(
+            {
+                "valid_to": ends_on,
+                "is_current": ends_on.isNull(),
+                "action": F.when(was_wrong, "mended").otherwise("kept"),
+            }
+        )
+        .drop("previous", "next")
+    )

@@ -85,22 +85,24 @@ def quality_report(star: Star, mart: DataFrame) -> DataFrame:
     return whole.select(F.inline("results"), "run_passed")
 
 
-def declared_constraints(warehouse: Warehouse, table: Table) -> list[Rule]:
-    """The rules that follow from a table's declared key, required columns and parents."""
+def key_constraint(warehouse: Warehouse, table: Table) -> Rule:
+    """A table's declared key is unique."""
+    return rules.unique(f"{table.name}_key", warehouse.read(table), table.key)
+
+
+def value_constraints(warehouse: Warehouse, table: Table) -> list[Rule]:
+    """A table's required columns are filled, and each distinct foreign key has its parent."""
     rows = warehouse.read(table)
-    constraints = [rules.not_null(f"{table.name} not null", rows, table.not_null)]
-    if table.key:
-        constraints.append(rules.unique(f"{table.name} key", rows, table.key))
-    for parent in table.parents:
-        constraints.append(
-            rules.foreign_key(
-                f"{table.name} to {parent.name}",
-                rows.select(*parent.key).distinct(),
-                warehouse.read(parent),
-                {column: column for column in parent.key},
-            )
+    parents = (
+        rules.foreign_key(
+            f"{table.name}_to_{parent.name}",
+            rows.select(*parent.key).distinct(),
+            warehouse.read(parent),
+            {column: column for column in parent.key},
         )
-    return constraints
+        for parent in table.parents
+    )
+    return [rules.not_null(f"{table.name}_not_null", rows, table.not_null), *parents]
 
 
 def offers_below_cutoff(star: Star) -> DataFrame:

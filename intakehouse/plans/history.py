@@ -1,11 +1,18 @@
-"""Applicant history, derived from the raw log alone."""
+"""Applicant and course history, derived from the raw logs alone."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakehouse.operators.ranking import first_per_key
-from intakehouse.operators.versions import build_history
-from intakehouse.plans.feeds import APPLICANT_VERSIONS, APPLICANTS
+from intakehouse.operators.versions import Versioning, build_history
+from intakehouse.plans.feeds import APPLICANT_VERSIONS, APPLICANTS, COURSES
+
+# Course rows carry no change date, so their terms count from the load that brought them.
+COURSE_TERMS = Versioning(
+    keys=("course_code",),
+    tracked=("atar_cutoff", "csp_available", "is_active"),
+    changed_on="load_ts",
+)
 
 
 def newest_per(staged: DataFrame, step: str) -> DataFrame:
@@ -27,3 +34,11 @@ def backfilled(raw: DataFrame) -> DataFrame:
     """History as it happened: every change on its own date, whenever it was delivered."""
     arrivals = newest_per(APPLICANTS.stage(raw), "updated_date")
     return build_history(arrivals, APPLICANT_VERSIONS, "updated_date")
+
+
+def course_terms(raw: DataFrame) -> DataFrame:
+    """Each course's cutoff, subsidy and status over time, which the dimension overwrites."""
+    arrivals = first_per_key(COURSES.stage(raw), ["course_code", "load_ts"], COURSES.precedence)
+    return build_history(arrivals, COURSE_TERMS, "load_ts").select(
+        "course_code", "version_no", *COURSE_TERMS.tracked, "valid_from", "valid_to", "is_current"
+    )

@@ -10,6 +10,7 @@ from intakehouse.operators import versions
 from intakehouse.operators.ranking import first_per_key
 from intakehouse.operators.surrogate_keys import assign_keys, highest_key
 from intakehouse.plans.feeds import APPLICANT_VERSIONS, APPLICANTS, QUALIFICATIONS
+from intakehouse.plans.history import course_terms
 from intakehouse.plans.qualifications import applicants_after_merge
 from intakehouse.queries import inputs
 from intakehouse.sources.tables import timestamp
@@ -112,6 +113,19 @@ def audit_version_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.timeline_problems(dimension, APPLICANT_VERSIONS)
 
 
+def mend_applicant_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close the gaps and overlaps in the stored applicant history, and return all versions."""
+    warehouse = inputs.working_copy(spark, data_dir)
+    repairs.mend_applicant_timeline(warehouse)
+    warehouse.publish()
+    return warehouse.read(schemas.DIM_APPLICANT).drop("load_ts")
+
+
+def course_terms_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each course's cutoff, subsidy and status changed from load to load."""
+    return course_terms(inputs.read(spark, data_dir, schemas.RAW_COURSES))
+
+
 def event_type_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same history keeping on another schema: each user's last event type of each day."""
     events = spark.read.parquet(f"{data_dir}/events.parquet").dropna(subset=["user_id", "ts"])

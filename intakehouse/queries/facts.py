@@ -30,7 +30,7 @@ def rebuild_preference_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh applicants and courses, rebuild the fact from the log, and return it."""
     warehouse = with_fresh_dimensions(spark, data_dir)
     transforms.rebuild_fact(warehouse)
-    transforms.verify(warehouse, [schemas.FACT_PREFERENCE])
+    transforms.verify_fact(warehouse)
     warehouse.publish()
     return keyed_facts(warehouse)
 

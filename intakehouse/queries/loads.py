@@ -88,6 +88,14 @@ def export_warehouse_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.exported_records(spark, export_dir)
 
 
+def reconcile_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored warehouse and its mart, and check each table against its files."""
+    warehouse, export_dir = inputs.working_copy(spark, data_dir), scratch_folder(spark).uri
+    transforms.rebuild_mart(warehouse)
+    exports.export(warehouse, export_dir)
+    return exports.reconcile(warehouse, export_dir)
+
+
 def extracts_to_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, check and export, and return each check's result and each export's size."""
     warehouse = load(inputs.extracts(spark, data_dir), scratch_folder(spark).uri)

@@ -57,6 +57,14 @@ def stage_preferences(spark: SparkSession, data_dir: str, strict: bool = False)
     return _stage(spark, data_dir, PREFERENCES, strict)
 
 
+def set_aside_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unreadable rows of all logs, to send back to their source: the reason, and the fields."""
+    warehouse = inputs.working_copy(spark, data_dir)
+    transforms.keep_unreadable_rows(warehouse)
+    warehouse.publish()
+    return warehouse.read(transforms.SET_ASIDE_ROWS).withColumn("fields", F.to_json("fields"))
+
+
 def latest_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's newest row in the log."""
     return APPLICANTS.candidates(inputs.read(spark, data_dir, APPLICANTS.log))

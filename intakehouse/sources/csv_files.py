@@ -29,10 +29,11 @@ _WRITE_OPTIONS = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of headed CSV files: nulls empty, booleans as ``t`` and ``f``."""
-    rows.select(*map(_as_text, rows.schema)).write.options(**_WRITE_OPTIONS).csv(path)
+    rows.select(*map(as_text, rows.schema)).write.options(**_WRITE_OPTIONS).csv(path)
 
 
-def _as_text(field: StructField) -> Column:
+def as_text(field: StructField) -> Column:
+    """A column's values as they are spelled in a written file, before any quoting."""
     text = F.col(field.name).cast("string")
     if isinstance(field.dataType, BooleanType):
         text = F.left(text, F.lit(1))

@@ -13,6 +13,7 @@ time may write; of two that overlap, the one that publishes second fails.
 
 import json
 from datetime import UTC, datetime
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,6 +123,20 @@ class Warehouse:
             self.run_ts = self._restore(drafts, number)
         return bool(number)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that earlier runs wrote and this release no longer names.
+
+        Nothing is removed here: how long readers may need old releases is the operator's call.
+        """
+        used = set(chain(*self._parts.values(), *self._patches.values()))
+        tables = {part.rpartition("/")[0] for part in used if not _is_attached(part)}
+        return [
+            f"{self.root.uri}/{table}/{name}"
+            for table in sorted(tables)
+            for name in (self.root / table).names()
+            if name < f"{self.release + 1:08d}" and f"{table}/{name}" not in used
+        ]
+
     def _drafts(self) -> Folder:
         return self.root / f"drafts/{self.release + 1:08d}"
 
@@ -130,8 +145,7 @@ class Warehouse:
         self._patches.pop(table.name, None)
 
     def _scan(self, table: Table, *parts: str) -> DataFrame:
-        # Attached data is named by URI, written data relative to the root.
-        paths = (part if ":/" in part else f"{self.root.uri}/{part}" for part in parts)
+        paths = (part if _is_attached(part) else f"{self.root.uri}/{part}" for part in parts)
         return table.scan(self.spark, *paths)
 
     def _write(self, table: Table, rows: DataFrame) -> str:
@@ -154,6 +168,11 @@ class Warehouse:
         return datetime.fromisoformat(state["run_ts"])
 
 
+def _is_attached(part: str) -> bool:
+    """Attached data is named by URI, written data relative to the root."""
+    return ":/" in part
+
+
 def _file_name(number: int) -> str:
     return f"{number:08d}.json"
 
