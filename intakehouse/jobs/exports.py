@@ -7,14 +7,14 @@ so a reader never meets a half-written or half-removed export.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakehouse import schemas
 from intakehouse.functions.csv_text import field_value, split_fields
 from intakehouse.operators.joins import union_all
 from intakehouse.session import concurrently
-from intakehouse.sources.csv_files import as_text, read_records, write_csv
+from intakehouse.sources.csv_files import CSV_FILES, as_text, read_records, write_csv
 from intakehouse.sources.files import Folder
 from intakehouse.sources.tables import Table
 from intakehouse.sources.warehouse import Warehouse
@@ -59,9 +59,21 @@ def current_export(spark: SparkSession, export_dir: str) -> str:
 
 def exported_records(spark: SparkSession, export_dir: str) -> DataFrame:
     """The data records in the current export's files, as ``table_name`` and ``csv_text``."""
-    table_name = F.substring_index(F.substring_index("path", "/", -2), "/", 1)
     records = read_records(spark, current_export(spark, export_dir))
-    return records.where("NOT is_header").select(table_name.alias("table_name"), "csv_text")
+    return records.where("NOT is_header").select(_table_name().alias("table_name"), "csv_text")
+
+
+def exported_sizes(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The ``records`` that an ordinary CSV reader finds per ``table_name`` in the current export.
+
+    It takes one task to read a file this way, just as it took one to write it.
+    """
+    names = [table.name for table in EXPORTED_COLUMNS]
+    reader = spark.read.schema("first_field string").options(escape='"', **CSV_FILES)
+    records = reader.csv(current_export(spark, export_dir), header=True, multiLine=True)
+    sizes = records.groupBy(F.col("_metadata.file_path").alias("path")).count()
+    per_table = (F.sum(F.when(_table_name() == name, F.col("count"))).alias(name) for name in names)
+    return sizes.agg(*per_table).unpivot([], names, "table_name", "records").fillna(0)
 
 
 def reconcile(warehouse: Warehouse, export_dir: str) -> DataFrame:
@@ -92,5 +104,9 @@ def reconcile(warehouse: Warehouse, export_dir: str) -> DataFrame:
     return union_all(map(compare, EXPORTED_COLUMNS))
 
 
+def _table_name() -> Column:
+    return F.substring_index(F.substring_index("path", "/", -2), "/", 1)
+
+
 def _numbered(exports: Folder) -> list[str]:
     return [name for name in exports.names() if name.isdecimal()]

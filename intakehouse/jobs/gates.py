@@ -13,7 +13,6 @@ from intakehouse.operators.joins import union_all
 from intakehouse.operators.rules import Rule
 from intakehouse.operators.staging import Feed
 from intakehouse.plans.audits import staging_counts
-from intakehouse.plans.checks import grouped_report
 from intakehouse.plans.feeds import COURSES, FEEDS, PREFERENCES, QUALIFICATIONS
 from intakehouse.session import concurrently
 from intakehouse.sources.scratch import materialize
@@ -66,8 +65,8 @@ def load_within_constraints(warehouse: Warehouse) -> DataFrame:
         One row per table and constraint, with its ``violations`` and ``write_allowed``.
     """
     applicants = transforms.merged_applicants(warehouse)
-    results = materialize(grouped_report(_constraints(warehouse, applicants), "table_name"))
-    refused = {row.table_name for row in results.where(F.col("violations") > 0).collect()}
+    results = materialize(rules.suite_report(_constraints(warehouse, applicants)))
+    allowed = {row.suite for row in results.where("suite_passed").collect()}
 
     loaders = {
         schemas.DIM_APPLICANT: lambda target: target.replace(schemas.DIM_APPLICANT, applicants),
@@ -76,14 +75,11 @@ def load_within_constraints(warehouse: Warehouse) -> DataFrame:
         schemas.FACT_PREFERENCE: transforms.rebuild_fact,
     }
     for table, loader in loaders.items():
-        if table.name not in refused:
+        if table.name in allowed:
             loader(warehouse)
 
-    return results.select(
-        "table_name",
-        F.col("check_name").alias("constraint_name"),
-        "violations",
-        (~F.col("table_name").isin(sorted(refused))).alias("write_allowed"),
+    return results.select("suite", "check_name", "violations", "suite_passed").toDF(
+        "table_name", "constraint_name", "violations", "write_allowed"
     )
 
 
@@ -98,7 +94,8 @@ def _constraints(warehouse: Warehouse, applicants: DataFrame) -> dict[str, list[
     )
 
     def exists(name: str, column: str, parent: DataFrame) -> Rule:
-        return rules.foreign_key(name, preferences.dropna(subset=column), parent, {column: column})
+        known = parent.select(column).distinct()
+        return rules.foreign_key(name, preferences.dropna(subset=column), known, {column: column})
 
     return {
         schemas.DIM_APPLICANT.name: [rules.unique("primary_key", applicants, ["applicant_sk"])],

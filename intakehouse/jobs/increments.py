@@ -1,6 +1,7 @@
 """Keeping fact and mart up to date by working on what has changed, instead of rebuilding them."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from intakehouse import schemas
 from intakehouse.jobs import transforms
 from intakehouse.operators.joins import lookup, matching, union_all
 from intakehouse.operators.multisets import apply_changes, change_feed
+from intakehouse.operators.staging import Feed
 from intakehouse.operators.surrogate_keys import highest_key
 from intakehouse.plans.fact import is_resolved, resolve_keys
-from intakehouse.plans.feeds import PREFERENCES
+from intakehouse.plans.feeds import PREFERENCES, QUALIFICATIONS
 from intakehouse.plans.mart import acceptances, accepted_offers_of
 from intakehouse.plans.star import Star
 from intakehouse.sources.scratch import materialize
@@ -27,6 +29,7 @@ MART_CHANGES = Table(
     stamp="run_ts",
 )
 
+_READER = "increments"
 _MERGED_UNTIL = "increments.merged_until"
 _HIGHEST_VERSION = "increments.highest_applicant_sk"
 
@@ -81,8 +84,12 @@ def refresh_incrementally(warehouse: Warehouse) -> None:
     if not warehouse.has(schemas.ACCEPTED_OFFERS):
         transforms.rebuild_mart(warehouse)
     before = Star.of(warehouse)
-    transforms.together(warehouse, *transforms.REFRESH_STEPS["dimensions"])
-    transforms.together(warehouse, transforms.load_qualifications, merge_new_preferences)
+    merge_applicants = partial(transforms.merge_applicants, offer=_changed_candidates)
+    load_qualifications = partial(transforms.load_qualifications, offer=_changed_candidates)
+    transforms.together(
+        warehouse, merge_applicants, transforms.upsert_courses, transforms.keep_unreadable_rows
+    )
+    transforms.together(warehouse, load_qualifications, merge_new_preferences)
     after = Star.of(warehouse)
 
     affected = materialize(_affected_applicants(before, after))
@@ -93,6 +100,19 @@ def refresh_incrementally(warehouse: Warehouse) -> None:
     warehouse.replace(schemas.ACCEPTED_OFFERS, apply_changes(mart, feed, ["applicant_id"]))
 
 
+def _changed_candidates(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The log's winners for the keys with rows that no increment has seen, and for rejected ones.
+
+    The other keys' winners have been merged before, so their rows are never shuffled again.
+    """
+    seen = feed.stage(warehouse.read_seen(feed.log, _READER))
+    new = feed.stage(warehouse.read_new(feed.log, _READER))
+    keys = new.select(*feed.grain)
+    if feed is QUALIFICATIONS:
+        keys = keys.union(warehouse.read(schemas.REJECT_QUALIFICATIONS).select(*feed.grain))
+    return feed.winners(new.unionByName(matching(seen, keys, feed.grain)))
+
+
 def _affected_applicants(before: Star, after: Star) -> DataFrame:
     """The applicants whose mart row can have changed. A renamed course changes its acceptances."""
     changes = (

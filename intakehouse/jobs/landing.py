@@ -110,17 +110,19 @@ def judge_new_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 def land(warehouse: Warehouse, records: DataFrame, files: DataFrame) -> None:
     """Act on entries from ``judge_new_files``: append the sound files and record all of them."""
-    accepted = files.where((F.col("status") == "landed") & (F.col("records") > 0))
-    entities = {row.entity for row in accepted.select("entity").distinct().collect()}
-    if refused := files.where(F.col("status") == "refused").count():
+    is_refused = F.col("status") == "refused"
+    has_rows = ~is_refused & (F.col("records") > 0)
+    entities, refused = files.agg(
+        F.collect_set(F.when(has_rows, F.col("entity"))), F.count_if(is_refused)
+    ).first()
+    if refused:
         log.warning("%d file(s) refused; see the table %s", refused, MANIFEST.name)
-    if not warehouse.has(MANIFEST):
-        files = manifest(warehouse).unionByName(files)
 
-    data = lookup(records.where(~F.col("is_header")), accepted, FILE, "semi")
+    data = lookup(records.where(~F.col("is_header")), files.where(has_rows), FILE, "semi")
+    entries = files if warehouse.has(MANIFEST) else manifest(warehouse).unionByName(files)
     concurrently(
         warehouse.spark,
-        partial(warehouse.upsert, MANIFEST, files),
+        partial(warehouse.upsert, MANIFEST, entries),
         *(partial(_append, warehouse, feed, data) for feed in FEEDS if feed.entity in entities),
     )
 

@@ -32,12 +32,14 @@ def run_checks(warehouse: Warehouse) -> DataFrame:
 
     A failed check raises nothing here; ``rules.raise_on_failure`` does that, given the report.
     """
-    report = checks.quality_report(Star.of(warehouse), warehouse.read(schemas.ACCEPTED_OFFERS))
-    warehouse.append(QUALITY_LOG, report)
+    warehouse.append(QUALITY_LOG, rules.suite_report(_suites(warehouse)))
     return warehouse.read_new(QUALITY_LOG, "checks").drop("run_ts")
 
 
 def violations(warehouse: Warehouse) -> DataFrame:
     """The key behind every violation that the checks count, so that it can be repaired."""
-    suites = checks.suites(Star.of(warehouse), warehouse.read(schemas.ACCEPTED_OFFERS))
-    return rules.offenders(chain.from_iterable(suites.values()))
+    return rules.offenders(chain.from_iterable(_suites(warehouse).values()))
+
+
+def _suites(warehouse: Warehouse) -> dict[str, list[rules.Rule]]:
+    return checks.suites(Star.of(warehouse), warehouse.read(schemas.ACCEPTED_OFFERS))

@@ -13,7 +13,7 @@ from intakehouse.operators.quarantine import new_rejects
 from intakehouse.operators.staging import Feed
 from intakehouse.operators.upsert import upsert
 from intakehouse.operators.versions import merge_versions
-from intakehouse.plans.checks import key_constraint, value_constraints
+from intakehouse.plans.checks import declared_constraints
 from intakehouse.plans.fact import resolve_keys
 from intakehouse.plans.feeds import (
     APPLICANT_VERSIONS,
@@ -38,6 +38,8 @@ SET_ASIDE_ROWS = Table(
 )
 
 Transform = Callable[[Warehouse], object]
+# Picks the rows that a feed offers to its dimension, at most one per key.
+Offer = Callable[[Warehouse, Feed], DataFrame]
 
 
 def candidates(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -76,30 +78,23 @@ def upsert_courses(warehouse: Warehouse) -> None:
     warehouse.replace(schemas.DIM_COURSE, courses)
 
 
-def merged_applicants(warehouse: Warehouse) -> DataFrame:
+def merged_applicants(warehouse: Warehouse, offer: Offer = candidates) -> DataFrame:
     """The applicant dimension as ``merge_applicants`` would write it."""
     return merge_versions(
         warehouse.read(schemas.DIM_APPLICANT),
-        candidates(warehouse, APPLICANTS),
+        offer(warehouse, APPLICANTS),
         APPLICANT_VERSIONS,
         warehouse.run_ts,
     )
 
 
-def merge_applicants(warehouse: Warehouse) -> None:
+def merge_applicants(warehouse: Warehouse, offer: Offer = candidates) -> None:
     """Open a version for each new or changed applicant and close the ones that it succeeds."""
-    warehouse.replace(schemas.DIM_APPLICANT, merged_applicants(warehouse))
-
-
-def route_qualifications(warehouse: Warehouse, applicants: DataFrame | None = None) -> DataFrame:
-    """The qualification candidates with ``is_orphan``, by default against current applicants."""
-    if applicants is None:
-        applicants = warehouse.read(schemas.DIM_APPLICANT).where("is_current")
-    return flag_orphans(candidates(warehouse, QUALIFICATIONS), applicants)
+    warehouse.replace(schemas.DIM_APPLICANT, merged_applicants(warehouse, offer))
 
 
 def upsert_qualifications(warehouse: Warehouse, routed: DataFrame) -> None:
-    """Upsert the routed rows that have an applicant. A qualification never changes its owner."""
+    """Upsert the rows that ``flag_orphans`` let pass. A qualification never changes its owner."""
     qualifications = upsert(
         warehouse.read(schemas.DIM_QUALIFICATION),
         routed.where("NOT is_orphan"),
@@ -112,16 +107,17 @@ def upsert_qualifications(warehouse: Warehouse, routed: DataFrame) -> None:
 
 
 def quarantine_orphans(warehouse: Warehouse, routed: DataFrame) -> None:
-    """Log the routed rows that have no applicant, unless an earlier run did."""
+    """Log the rows that ``flag_orphans`` flagged, unless an earlier run did."""
     table = schemas.REJECT_QUALIFICATIONS
     orphans = routed.where("is_orphan").select(*schemas.QUALIFICATION, "source_file")
     entries = new_rejects(orphans, warehouse.read(table), QUALIFICATIONS.grain, ORPHAN_REASON)
     warehouse.append(table, entries)
 
 
-def load_qualifications(warehouse: Warehouse) -> None:
-    """Send each qualification to the dimension or to the reject table."""
-    routed = materialize(route_qualifications(warehouse))
+def load_qualifications(warehouse: Warehouse, offer: Offer = candidates) -> None:
+    """Send each qualification to the dimension or, without a current applicant, to the rejects."""
+    applicants = warehouse.read(schemas.DIM_APPLICANT).where("is_current")
+    routed = materialize(flag_orphans(offer(warehouse, QUALIFICATIONS), applicants))
     together(
         warehouse,
         partial(upsert_qualifications, routed=routed),
@@ -140,22 +136,13 @@ def rebuild_mart(warehouse: Warehouse) -> None:
     warehouse.replace(schemas.ACCEPTED_OFFERS, accepted_offers(Star.of(warehouse)))
 
 
-def verify_dimensions(warehouse: Warehouse) -> None:
-    """Raise ``RuleViolationError`` if a written dimension repeats a key or lacks a value."""
-    constraints = []
-    for table in schemas.DIMENSIONS:
-        constraints += [key_constraint(warehouse, table), *value_constraints(warehouse, table)]
+def verify(warehouse: Warehouse) -> None:
+    """Raise ``RuleViolationError`` if the written star breaks a declared constraint."""
+    tables = (*schemas.DIMENSIONS, schemas.FACT_PREFERENCE)
+    constraints = declared_constraints({table: warehouse.read(table) for table in tables})
     rules.raise_on_failure(rules.report(constraints))
 
 
-def verify_fact(warehouse: Warehouse) -> None:
-    """Raise ``RuleViolationError`` if a written fact lacks a value or has a dangling key.
-
-    A rebuild cannot repeat the fact's own key, which spares shuffling the largest table again.
-    """
-    rules.raise_on_failure(rules.report(value_constraints(warehouse, schemas.FACT_PREFERENCE)))
-
-
 def together(warehouse: Warehouse, *transforms: Transform) -> None:
     """Run transforms that don't depend on each other at the same time."""
     concurrently(warehouse.spark, *(partial(transform, warehouse) for transform in transforms))
@@ -165,7 +152,7 @@ def together(warehouse: Warehouse, *transforms: Transform) -> None:
 REFRESH_STEPS: dict[str, tuple[Transform, ...]] = {
     "dimensions": (merge_applicants, upsert_courses, keep_unreadable_rows),
     "facts": (load_qualifications, rebuild_fact),
-    "mart": (rebuild_mart, verify_dimensions, verify_fact),
+    "mart": (rebuild_mart, verify),
 }
 
 

@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +36,9 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: Colu
     sizes = dict(merged.groupBy("label").sum("count").collect())
     if len(sizes) < 2:
         return F.lit((sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2))
-    regression = LogisticRegression(weightCol="count", regParam=_PENALTY, tol=1e-5)
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=_PENALTY, tol=1e-4
+    )
     model = regression.fit(merged.withColumn("features", array_to_vector("features")))
     return 1 / (1 + F.exp(-_linear(model, vector)))
 

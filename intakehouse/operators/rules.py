@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from intakehouse.functions.comparing import any_of
 from intakehouse.functions.parsing import matches
-from intakehouse.operators.joins import lookup, not_matching, union_all
+from intakehouse.operators.joins import lookup, union_all
 from intakehouse.operators.multisets import repeat_rows
 
 _STATUS_WHEN_VIOLATED = {"error": "FAIL", "warn": "WARN"}
@@ -50,7 +50,7 @@ class Rule:
 
 def forbid(name: str, rows: DataFrame, condition: Column) -> Rule:
     """No row meets the condition."""
-    return Rule(name, rows, condition.cast("bigint"))
+    return Rule(name, rows, F.when(condition, 1).otherwise(0))
 
 
 def expect_empty(name: str, rows: DataFrame) -> Rule:
@@ -85,12 +85,28 @@ def unique(name: str, rows: DataFrame, keys: Sequence[str], offender: str | None
 
 
 def foreign_key(name: str, rows: DataFrame, parent: DataFrame, keys: Mapping[str, str]) -> Rule:
-    """Every row has a parent, ``keys`` giving the parent's column for each of the row's.
+    """Every row has a parent, ``keys`` giving the parent's key column for each of the row's.
 
     A row with a null key has none.
     """
     known = parent.select(*(F.col(theirs).alias(ours) for ours, theirs in keys.items())).dropna()
-    return expect_empty(name, not_matching(rows, known, list(keys)))
+    return expect_empty(name, lookup(rows, known, list(keys), "anti"))
+
+
+def primary_key(
+    name: str, rows: DataFrame, keys: Sequence[str], referrers: Sequence[DataFrame] = ()
+) -> list[Rule]:
+    """Two rules from one shuffle: no key is on several rows, and the referrers' keys all exist.
+
+    Both count keys, not rows.
+    """
+    references = (other.select(*keys, F.lit(0).alias("_rows")) for other in referrers)
+    mentions = union_all([rows.select(*keys, F.lit(1).alias("_rows")), *references])
+    sizes = mentions.groupBy(*keys).agg(F.sum("_rows").alias("_rows"))
+    return [
+        forbid(f"{name}_repeated", sizes, F.col("_rows") > 1),
+        forbid(f"{name}_missing", sizes, F.col("_rows") == 0),
+    ]
 
 
 def same_count(name: str, rows: DataFrame, others: DataFrame) -> Rule:
@@ -110,19 +126,39 @@ def covered(name: str, rows: DataFrame, target: DataFrame, keys: Sequence[str],
 
 def report(rules: Iterable[Rule]) -> DataFrame:
     """One row per rule: ``check_name``, ``severity``, ``violations`` and ``status``."""
-    passes: dict[int, list[Rule]] = {}
-    for rule in rules:
-        passes.setdefault(id(rule.rows), []).append(rule)
-    return union_all(
-        shared[0].rows.agg(F.array(*map(_result, shared)).alias("all")).select(F.inline("all"))
-        for shared in passes.values()
+    return suite_report({"all": rules}).drop("suite", "suite_passed", "run_passed")
+
+
+def suite_report(suites: Mapping[str, Iterable[Rule]]) -> DataFrame:
+    """A ``report`` that also has each rule's ``suite``, ``suite_passed`` and ``run_passed``.
+
+    Only violating rows leave the rules' passes, and a single aggregate sums them for all rules.
+    """
+    members = ((suite, rule) for suite, rules in suites.items() for rule in rules)
+    results, passes = [], {}
+    for number, (suite, rule) in enumerate(members):
+        column = f"_violations_{number}"
+        results.append(_result(suite, rule, F.coalesce(F.sum(column), F.lit(0))))
+        passes.setdefault(rule.rows, {})[column] = rule.violations
+    violating = (
+        rows.withColumns(counts).select(*counts).where(any_of(F.col(name) > 0 for name in counts))
+        for rows, counts in passes.items()
+    )
+    failed_suites = F.filter("_results", lambda result: result["status"] == "FAIL")["suite"]
+    return (
+        union_all(violating, fill_missing=True)
+        .agg(F.array(*results).alias("_results"))
+        .select(F.inline("_results"), failed_suites.alias("_failed"))
+        .withColumn("suite_passed", ~F.array_contains("_failed", F.col("suite")))
+        .withColumn("run_passed", F.size("_failed") == 0)
+        .drop("_failed")
     )
 
 
-def _result(rule: Rule) -> Column:
-    violations = F.coalesce(F.sum(rule.violations), F.lit(0))
+def _result(suite: str, rule: Rule, violations: Column) -> Column:
     status = F.when(violations == 0, "PASS").otherwise(_STATUS_WHEN_VIOLATED[rule.severity])
     return F.struct(
+        F.lit(suite).alias("suite"),
         F.lit(rule.name).alias("check_name"),
         F.lit(rule.severity).alias("severity"),
         violations.alias("violations"),

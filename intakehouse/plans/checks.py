@@ -1,17 +1,16 @@
 """The thirteen standing checks of the warehouse, and the constraints on what is written to it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakehouse import schemas
 from intakehouse.operators import rules
-from intakehouse.operators.joins import lookup, union_all
+from intakehouse.operators.joins import lookup
 from intakehouse.operators.rules import Rule
 from intakehouse.plans.star import Star, is_accepted, is_offered
 from intakehouse.sources.tables import Table
-from intakehouse.sources.warehouse import Warehouse
 
 # A course code: the institution's letters, a hyphen, the subject's letters and a number.
 COURSE_CODE_PATTERN = "[A-Z]{2,4}-[A-Z]{2,4}[0-9]{1,3}"
@@ -68,41 +67,18 @@ def suites(star: Star, mart: DataFrame) -> dict[str, list[Rule]]:
     }
 
 
-def grouped_report(groups: Mapping[str, Sequence[Rule]], column: str) -> DataFrame:
-    """One report on several groups of rules, led by a column that names the group."""
-    return union_all(
-        rules.report(members).select(F.lit(name).alias(column), "*")
-        for name, members in groups.items()
-    )
-
-
-def quality_report(star: Star, mart: DataFrame) -> DataFrame:
-    """The result of every check, each with ``run_passed``: whether none of them failed."""
-    whole = grouped_report(suites(star, mart), "suite").agg(
-        F.collect_list(F.struct("*")).alias("results"),
-        F.bool_and(F.col("status") != "FAIL").alias("run_passed"),
-    )
-    return whole.select(F.inline("results"), "run_passed")
-
+def declared_constraints(tables: Mapping[Table, DataFrame]) -> list[Rule]:
+    """Required columns are filled, and dimension keys are unique and there for those who use them.
 
-def key_constraint(warehouse: Warehouse, table: Table) -> Rule:
-    """A table's declared key is unique."""
-    return rules.unique(f"{table.name}_key", warehouse.read(table), table.key)
-
-
-def value_constraints(warehouse: Warehouse, table: Table) -> list[Rule]:
-    """A table's required columns are filled, and each distinct foreign key has its parent."""
-    rows = warehouse.read(table)
-    parents = (
-        rules.foreign_key(
-            f"{table.name}_to_{parent.name}",
-            rows.select(*parent.key).distinct(),
-            warehouse.read(parent),
-            {column: column for column in parent.key},
-        )
-        for parent in table.parents
-    )
-    return [rules.not_null(f"{table.name}_not_null", rows, table.not_null), *parents]
+    A rebuild cannot repeat the fact's own key, which spares shuffling the largest table again.
+    """
+    constraints = []
+    for table, rows in tables.items():
+        constraints.append(rules.not_null(f"{table.name}_not_null", rows, table.not_null))
+        if table in schemas.DIMENSIONS:
+            referrers = [tables[other] for other in tables if table in other.parents]
+            constraints += rules.primary_key(f"{table.name}_key", rows, table.key, referrers)
+    return constraints
 
 
 def offers_below_cutoff(star: Star) -> DataFrame:

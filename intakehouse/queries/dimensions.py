@@ -11,7 +11,7 @@ from intakehouse.operators.ranking import first_per_key
 from intakehouse.operators.surrogate_keys import assign_keys, highest_key
 from intakehouse.plans.feeds import APPLICANT_VERSIONS, APPLICANTS, QUALIFICATIONS
 from intakehouse.plans.history import course_terms
-from intakehouse.plans.qualifications import applicants_after_merge
+from intakehouse.plans.qualifications import applicants_after_merge, flag_orphans
 from intakehouse.queries import inputs
 from intakehouse.sources.tables import timestamp
 from intakehouse.sources.warehouse import Warehouse
@@ -25,27 +25,27 @@ def _known_applicants(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _routed_qualifications(warehouse: Warehouse) -> DataFrame:
+    offered = transforms.candidates(warehouse, QUALIFICATIONS)
+    return flag_orphans(offered, _known_applicants(warehouse))
+
+
 def upsert_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the course log into the stored dimension, and return the dimension."""
-    warehouse = inputs.working_copy(spark, data_dir)
-    transforms.upsert_courses(warehouse)
-    warehouse.publish()
+    warehouse = inputs.run_on_copy(spark, data_dir, transforms.upsert_courses)
     return warehouse.read(schemas.DIM_COURSE).drop("load_ts")
 
 
 def merge_applicant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the applicant log into the stored dimension, and return all versions."""
-    warehouse = inputs.working_copy(spark, data_dir)
-    transforms.merge_applicants(warehouse)
-    warehouse.publish()
+    warehouse = inputs.run_on_copy(spark, data_dir, transforms.merge_applicants)
     return warehouse.read(schemas.DIM_APPLICANT).drop("load_ts")
 
 
 def upsert_qualifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the qualifications of stored or logged applicants, and return the dimension."""
     warehouse = inputs.working_copy(spark, data_dir)
-    routed = transforms.route_qualifications(warehouse, _known_applicants(warehouse))
-    transforms.upsert_qualifications(warehouse, routed)
+    transforms.upsert_qualifications(warehouse, _routed_qualifications(warehouse))
     warehouse.publish()
     return warehouse.read(schemas.DIM_QUALIFICATION).drop("load_ts")
 
@@ -53,8 +53,7 @@ def upsert_qualifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_orphan_qualifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the qualifications of unknown applicants, and return the whole reject table."""
     warehouse = inputs.working_copy(spark, data_dir)
-    routed = transforms.route_qualifications(warehouse, _known_applicants(warehouse))
-    transforms.quarantine_orphans(warehouse, routed)
+    transforms.quarantine_orphans(warehouse, _routed_qualifications(warehouse))
     warehouse.publish()
     is_new = F.col("reject_ts").eqNullSafe(timestamp(warehouse.run_ts))
     rejects = warehouse.read(schemas.REJECT_QUALIFICATIONS)
@@ -64,10 +63,8 @@ def quarantine_orphan_qualifications(spark: SparkSession, data_dir: str) -> Data
 def reprocess_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the logged qualifications, retry the stored rejects, and return their outcomes."""
     warehouse = inputs.working_copy(spark, data_dir)
-    applicants = _known_applicants(warehouse)
-    routed = transforms.route_qualifications(warehouse, applicants)
-    transforms.upsert_qualifications(warehouse, routed)
-    outcomes = repairs.recover_rejects(warehouse, applicants)
+    transforms.upsert_qualifications(warehouse, _routed_qualifications(warehouse))
+    outcomes = repairs.recover_rejects(warehouse, _known_applicants(warehouse))
     warehouse.publish()
     return outcomes
 
@@ -93,17 +90,13 @@ def applicant_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_applicant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild applicant history from the log load by load, and return its versions."""
-    warehouse = inputs.working_copy(spark, data_dir)
-    repairs.replay_applicants(warehouse)
-    warehouse.publish()
+    warehouse = inputs.run_on_copy(spark, data_dir, repairs.replay_applicants)
     return warehouse.read(repairs.REPLAYED_APPLICANTS).drop("applicant_sk")
 
 
 def backfill_applicant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild applicant history from the log by change date, and return its versions."""
-    warehouse = inputs.working_copy(spark, data_dir)
-    repairs.backfill_applicants(warehouse)
-    warehouse.publish()
+    warehouse = inputs.run_on_copy(spark, data_dir, repairs.backfill_applicants)
     return warehouse.read(repairs.BACKFILLED_APPLICANTS).drop("applicant_sk")
 
 
@@ -115,9 +108,7 @@ def audit_version_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mend_applicant_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close the gaps and overlaps in the stored applicant history, and return all versions."""
-    warehouse = inputs.working_copy(spark, data_dir)
-    repairs.mend_applicant_timeline(warehouse)
-    warehouse.publish()
+    warehouse = inputs.run_on_copy(spark, data_dir, repairs.mend_applicant_timeline)
     return warehouse.read(schemas.DIM_APPLICANT).drop("load_ts")
 
 

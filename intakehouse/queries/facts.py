@@ -30,7 +30,7 @@ def rebuild_preference_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh applicants and courses, rebuild the fact from the log, and return it."""
     warehouse = with_fresh_dimensions(spark, data_dir)
     transforms.rebuild_fact(warehouse)
-    transforms.verify_fact(warehouse)
+    transforms.verify(warehouse)
     warehouse.publish()
     return keyed_facts(warehouse)
 
@@ -73,9 +73,7 @@ def facts_as_of_offer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart from the stored warehouse, and return it."""
-    warehouse = inputs.working_copy(spark, data_dir)
-    transforms.rebuild_mart(warehouse)
-    warehouse.publish()
+    warehouse = inputs.run_on_copy(spark, data_dir, transforms.rebuild_mart)
     return warehouse.read(schemas.ACCEPTED_OFFERS).drop("load_ts")
 
 
@@ -86,7 +84,5 @@ def rank_qualifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored warehouse incrementally, and return the mart rows removed and added."""
-    warehouse = inputs.working_copy(spark, data_dir)
-    increments.refresh_incrementally(warehouse)
-    warehouse.publish()
+    warehouse = inputs.run_on_copy(spark, data_dir, increments.refresh_incrementally)
     return warehouse.read(increments.MART_CHANGES).drop("run_ts")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from intakehouse import schemas
 from intakehouse.jobs.landing import EXTRACT_ARCHIVE, read_extracts
+from intakehouse.jobs.transforms import Transform
 from intakehouse.plans.star import Star
-from intakehouse.sources.scratch import scratch_folder
+from intakehouse.sources.scratch import scratch_folder, scratch_scope
 from intakehouse.sources.tables import Table
 from intakehouse.sources.warehouse import Warehouse
 
@@ -56,3 +57,13 @@ def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     attach_all(warehouse, data_dir)
     warehouse.publish()
     return warehouse
+
+
+def run_on_copy(spark: SparkSession, data_dir: str, *jobs: Transform) -> Warehouse:
+    """Run the jobs, one after another, on a working copy, and publish what they wrote."""
+    warehouse = working_copy(spark, data_dir)
+    with scratch_scope():
+        for job in jobs:
+            job(warehouse)
+    warehouse.publish()
+    return warehouse

@@ -74,9 +74,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored warehouse up to date with the raw logs, and return its mart."""
-    warehouse = inputs.working_copy(spark, data_dir)
-    transforms.refresh(warehouse)
-    warehouse.publish()
+    warehouse = inputs.run_on_copy(spark, data_dir, transforms.refresh)
     return warehouse.read(schemas.ACCEPTED_OFFERS).drop("load_ts")
 
 
@@ -105,11 +103,7 @@ def extracts_to_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     warehouse.publish()
 
-    names = [table.name for table in exports.EXPORTED_COLUMNS]
-    sizes = (
-        exports.exported_records(spark, export_dir)
-        .agg(*(F.count_if(F.col("table_name") == name).alias(name) for name in names))
-        .unpivot([], names, "name", "amount")
-        .selectExpr("'export' AS kind", "name", "amount", "'WRITTEN' AS status")
+    sizes = exports.exported_sizes(spark, export_dir).selectExpr(
+        "'export' AS kind", "table_name AS name", "records AS amount", "'WRITTEN' AS status"
     )
     return sizes.union(report.select(F.lit("check"), "check_name", "violations", "status"))

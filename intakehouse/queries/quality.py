@@ -10,18 +10,10 @@ from intakehouse.operators.sampling import stratified_sample
 from intakehouse.plans import checks
 from intakehouse.plans.star import Star
 from intakehouse.queries import inputs
-from intakehouse.sources.warehouse import Warehouse
 
 VERIFY_ONE_IN = 50
 
 
-def _with_mart(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = inputs.working_copy(spark, data_dir)
-    transforms.rebuild_mart(warehouse)
-    warehouse.publish()
-    return warehouse
-
-
 def check_applicant_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four checks of the versioned applicant dimension."""
     return rules.report(checks.applicant_rules(inputs.stored_star(spark, data_dir)))
@@ -34,14 +26,14 @@ def check_preference_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mart and run its three checks on what was written."""
-    warehouse = _with_mart(spark, data_dir)
+    warehouse = inputs.run_on_copy(spark, data_dir, transforms.rebuild_mart)
     mart = warehouse.read(schemas.ACCEPTED_OFFERS)
     return rules.report(checks.mart_rules(Star.of(warehouse), mart))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run and log all thirteen checks. The report is returned whether or not the run passed."""
-    warehouse = _with_mart(spark, data_dir)
+    warehouse = inputs.run_on_copy(spark, data_dir, transforms.rebuild_mart)
     report = quality.run_checks(warehouse)
     warehouse.publish()
     return report
@@ -49,7 +41,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key behind every violation in the quality report."""
-    return quality.violations(_with_mart(spark, data_dir))
+    return quality.violations(inputs.run_on_copy(spark, data_dir, transforms.rebuild_mart))
 
 
 def offers_below_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +72,8 @@ def order_constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in ("customer", "orders", "lineitem", "part")
     )
     is_returned, is_final = F.col("l_returnflag") == "R", F.col("l_linestatus") == "F"
-    has_lines = rules.foreign_key("order_has_lines", orders, lines, {"o_orderkey": "l_orderkey"})
+    filled = lines.select("l_orderkey").distinct()
+    has_lines = rules.foreign_key("order_has_lines", orders, filled, {"o_orderkey": "l_orderkey"})
     return rules.report(
         [
             rules.unique("line_key", lines, ["l_orderkey", "l_linenumber"]),

@@ -59,9 +59,7 @@ def stage_preferences(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def set_aside_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unreadable rows of all logs, to send back to their source: the reason, and the fields."""
-    warehouse = inputs.working_copy(spark, data_dir)
-    transforms.keep_unreadable_rows(warehouse)
-    warehouse.publish()
+    warehouse = inputs.run_on_copy(spark, data_dir, transforms.keep_unreadable_rows)
     return warehouse.read(transforms.SET_ASIDE_ROWS).withColumn("fields", F.to_json("fields"))
 
 

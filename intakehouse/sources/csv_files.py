@@ -13,6 +13,10 @@ CSV_FILES = {"pathGlobFilter": "*.{csv,CSV}", "recursiveFileLookup": True}
 # A quote that stays open for longer than this is taken for an unclosed one.
 MAX_RECORD_BYTES = 64 * 1024 * 1024
 
+# Quotes are counted in blocks of 2 ** 10 consecutive lines.
+_BLOCK_BITS = 10
+_BLOCK = ["path", "split", "block"]
+
 # With these options Spark quotes a value exactly when it is empty or holds a comma, a quote or a
 # line break. The comment character would otherwise put quotes around a leading "#".
 _WRITE_OPTIONS = {
@@ -47,39 +51,34 @@ def read_records(
 
     Spark's own reader handles quoted line breaks only by giving each file to one task. Here files
     are split like any text, and quotes are counted instead: a line continues the record before it
-    exactly if an odd number of quotes precedes it in its file.
+    exactly if an odd number of quotes precedes it in its file. Only the lines of such records are
+    brought together.
 
     Returns:
         Columns ``path`` (a URI), ``modified_at`` (UTC), ``is_header`` and ``csv_text``.
     """
-    lines = _lines_with_quote_state(spark, paths)
-    is_whole = ~F.col("toggles") & (F.col("toggles_before") % 2 == 0)
-    columns = ["path", "modified_at", "is_header", "text"]
-
-    pieces = lines.where(~is_whole).withColumn("record", F.shiftright("toggles_before", 1))
-    record = ["path", "modified_at", "record"]
-    sizes = pieces.groupBy(*record).agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
-    # The lines of an oversized record stay apart, so the rest of a broken file never meets in one
-    # task. Its first line is no valid record, which gets the file refused.
-    apart = F.when(F.col("bytes") > max_record_bytes, F.col("line")).alias("apart")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
-    stitched = (
-        lookup(pieces, sizes, record)
-        .groupBy(*record, apart)
-        .agg(
-            F.bool_or("is_header").alias("is_header"),
-            F.array_join(in_order["text"], "\n").alias("text"),
-        )
+    lines = _numbered_lines(spark, paths)
+    in_block = F.array_size(F.filter("toggling_lines", lambda number: number < F.col("line")))
+    lines = lookup(lines, _notable_blocks(lines), _BLOCK).withColumns(
+        {
+            "toggles_before": F.zeroifnull("before_block") + F.zeroifnull(in_block),
+            "is_header": F.col("line").eqNullSafe(F.col("header_line")),
+        }
     )
+    is_whole = ~F.col("toggles") & (F.col("toggles_before") % 2 == 0)
+    stitched = _stitch(materialize(lines.where(~is_whole).drop("toggling_lines")), max_record_bytes)
+    records = lines.where(is_whole).select(*stitched.columns).union(stitched)
 
     text = F.col("text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    records = lines.where(is_whole).select(*columns).unionByName(stitched.select(*columns))
     return records.withColumn("csv_text", without_return).drop("text")
 
 
-def _lines_with_quote_state(spark: SparkSession, paths: tuple[str, ...]) -> DataFrame:
-    """Lines, with the number of earlier lines in their file that open or close a quoted field."""
+def _numbered_lines(spark: SparkSession, paths: tuple[str, ...]) -> DataFrame:
+    """Lines, numbered in order within a file's split. One with an unpaired quote ``toggles``.
+
+    They are materialised, because a second scan need not split the files in the same places.
+    """
     files = spark.read.text(list(paths), lineSep="\n", **CSV_FILES)
     micros = F.unix_micros("_metadata.file_modification_time")
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
@@ -88,28 +87,64 @@ def _lines_with_quote_state(spark: SparkSession, paths: tuple[str, ...]) -> Data
         F.col("_metadata.file_path").alias("path"),
         F.timestamp_add("MICROSECOND", micros, epoch).alias("modified_at"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.spark_partition_id().alias("task"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
         (quotes % 2 == 1).alias("toggles"),
     )
-    in_task = Window.partitionBy("task").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    lines = materialize(lines.withColumn("seen", F.count_if("toggles").over(in_task)))
+    return materialize(lines).withColumn("block", F.shiftright("line", _BLOCK_BITS))
 
-    in_file = Window.partitionBy("path").orderBy("split")
-    before_split = F.sum("in_split").over(in_file) - F.col("in_split")
-    splits = (
-        lines.groupBy("path", "split")
-        .agg(
-            F.count_if("toggles").alias("in_split"),
-            F.min("seen").alias("seen"),
-            F.min("line").alias("first_line"),
+
+def _notable_blocks(lines: DataFrame) -> DataFrame:
+    """The blocks that hold a header or a line that is less than a record, usually a few.
+
+    Each has its ``toggling_lines``, and the number of such lines ``before_block`` in its file.
+    """
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.count_if("toggles").alias("toggles"), F.min("line").alias("first_line")
+    )
+    splits = blocks.groupBy("path", "split").agg(
+        F.sum("toggles").alias("toggles"), F.min("first_line").alias("first_line")
+    )
+
+    def before(*scope: str, order: str) -> Column:
+        return F.sum("toggles").over(Window.partitionBy(*scope).orderBy(order)) - F.col("toggles")
+
+    starts = splits.select(
+        "path",
+        "split",
+        before("path", order="split").alias("before_split"),
+        F.when(F.col("split") == 0, F.col("first_line")).alias("header_line"),
+    )
+    notable = (
+        lookup(blocks, starts, ["path", "split"])
+        .withColumn("before_block", F.col("before_split") + before("path", "split", order="block"))
+        .where("toggles > 0 OR before_block % 2 = 1 OR first_line = header_line")
+    )
+    toggling = lines.where("toggles").groupBy(*_BLOCK)
+    return materialize(
+        notable.select(*_BLOCK, "before_block", "header_line").join(
+            toggling.agg(F.collect_list("line").alias("toggling_lines")), _BLOCK, "left"
         )
-        .select("path", "split", "first_line", (before_split - F.col("seen")).alias("offset"))
     )
-    return lookup(lines, splits, ["path", "split"]).withColumns(
-        {
-            "toggles_before": F.col("seen") + F.col("offset"),
-            "is_header": (F.col("split") == 0) & (F.col("line") == F.col("first_line")),
-        }
+
+
+def _stitch(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Join the lines of each record that has several.
+
+    The lines of an oversized record stay apart, so the rest of a broken file never meets in one
+    task. The first of them is no valid record, which gets the file refused.
+    """
+    pieces = pieces.withColumn("record", F.shiftright("toggles_before", 1))
+    record = ["path", "modified_at", "record"]
+    sizes = pieces.groupBy(*record).agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
+    oversized = sizes.where(F.col("bytes") > max_record_bytes)
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
+    return (
+        lookup(pieces, oversized, record)
+        .groupBy(*record, F.when(F.col("bytes").isNotNull(), F.col("line")))
+        .agg(
+            F.bool_or("is_header").alias("is_header"),
+            F.array_join(in_order["text"], "\n").alias("text"),
+        )
+        .select("path", "modified_at", "is_header", "text")
     )

@@ -68,6 +68,11 @@ class Warehouse:
         newest = first_per_key(patched, table.key, descending("_patch")).drop("_patch")
         return not_matching(rows, patched, table.key).unionByName(newest)
 
+    def read_seen(self, table: Table, reader: str) -> DataFrame:
+        """The rows of an append-only table that ``read_new`` has given the named reader so far."""
+        seen = self.marks.get(f"{reader}.{table.name}", 0)
+        return self._scan(table, *self._parts.get(table.name, [])[:seen])
+
     def read_new(self, table: Table, reader: str) -> DataFrame:
         """The rows that an append-only table gained since the named reader last asked."""
         parts, mark = self._parts.get(table.name, []), f"{reader}.{table.name}"

@@ -1,12 +1,12 @@
 """What the streaming jobs share: declared file sources and a publish-once sink."""
 
 from collections.abc import Callable
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from intakehouse.operators.joins import union_all
 from intakehouse.operators.staging import Feed
 from intakehouse.sources.files import Folder
 from intakehouse.sources.scratch import materialize, scratch_scope
@@ -27,7 +27,7 @@ def read_staged(spark: SparkSession, inbox: str, *feeds: Feed) -> DataFrame:
         feed.stage(read_inbox(spark, inbox, feed.log)).select(F.struct("*").alias(feed.entity))
         for feed in feeds
     )
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+    return union_all(streams, fill_missing=True)
 
 
 def rows_of(batch: DataFrame, feed: Feed) -> DataFrame:
