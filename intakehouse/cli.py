@@ -2,19 +2,21 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from intakehouse.jobs import exports, increments, quality, repairs, transforms
-from intakehouse.jobs.landing import read_extracts
+from intakehouse.jobs import exports, gates, increments, quality, repairs, transforms
+from intakehouse.jobs.landing import land_new_files, read_extracts
 from intakehouse.jobs.loads import load
 from intakehouse.operators.rules import RuleViolationError, raise_on_failure
 from intakehouse.operators.staging import UnreadableRowsError
 from intakehouse.queries.inputs import attach_all
 from intakehouse.reports.catalogue import REPORTS
 from intakehouse.session import build_session
+from intakehouse.sources.scratch import materialize
 from intakehouse.sources.warehouse import Warehouse
 from intakehouse.streaming import dimensions, landing, mart, preferences
 
@@ -28,6 +30,10 @@ REPAIRS = {
     "backfill-applicants": repairs.backfill_applicants,
     "rebuild-mart": transforms.rebuild_mart,
 }
+GATES = {
+    "readable": (gates.stage_readable_loads, "load_ok"),
+    "constraints": (gates.load_within_constraints, "write_allowed"),
+}
 STREAMS = {
     "csv-extracts": landing.watch_csv_extracts,
     "archived-extracts": landing.watch_archived_extracts,
@@ -43,18 +49,40 @@ Options = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The status is 1 if the data fails a check, a constraint or a strict load."""
+    """Run one command. The status is 1 if the data is at fault, and 2 if the arguments are."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("intakehouse").setLevel(logging.INFO)
+    spark = spark or build_session(dict(options.conf))
     try:
-        options.command(spark or build_session(dict(options.conf)), options)
+        if not options.may_create and not Warehouse(spark, options.warehouse).release:
+            raise FileNotFoundError(f"{options.warehouse} holds no warehouse")
+        options.command(spark, options)
     except (RuleViolationError, UnreadableRowsError) as failure:
         log.error("%s", failure)
         return 1
+    except (FileExistsError, FileNotFoundError) as failure:
+        log.error("%s", failure)
+        return 2
     return 0
 
 
+@contextmanager
+def _publishing(spark: SparkSession, options: Options, new: bool = False) -> Iterator[Warehouse]:
+    """The warehouse, to be published if the block ends without an error."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if new and warehouse.release:
+        raise FileExistsError(f"{options.warehouse} already holds a warehouse")
+    yield warehouse
+    warehouse.publish()
+
+
+def _land(spark: SparkSession, options: Options) -> None:
+    """Land new extracts in the raw logs, for a later refresh or gate."""
+    with _publishing(spark, options) as warehouse:
+        land_new_files(warehouse, read_extracts(spark, options.extracts, options.load_ts))
+
+
 def _load(spark: SparkSession, options: Options) -> None:
     """Land new extracts and refresh the warehouse, finishing a stopped run first."""
     load(
@@ -68,9 +96,8 @@ def _load(spark: SparkSession, options: Options) -> None:
 
 def _check(spark: SparkSession, options: Options) -> None:
     """Run and log the thirteen checks, and fail if one at error level does."""
-    warehouse = Warehouse(spark, options.warehouse)
-    report = quality.run_checks(warehouse)
-    warehouse.publish()
+    with _publishing(spark, options) as warehouse:
+        report = quality.run_checks(warehouse)
     report.orderBy("suite", "check_name").show(truncate=False)
     raise_on_failure(report)
 
@@ -87,32 +114,56 @@ def _run(spark: SparkSession, options: Options) -> None:
         command(spark, options)
 
 
+def _reconcile(spark: SparkSession, options: Options) -> None:
+    """Compare the current export with the warehouse, and fail if a table differs."""
+    export = exports.current_export(spark, options.exports)
+    _require(exports.reconcile(Warehouse(spark, options.warehouse), export), "identical")
+
+
 def _adopt(spark: SparkSession, options: Options) -> None:
     """Start a warehouse from the raw logs and stored tables of a data folder."""
-    warehouse = Warehouse(spark, options.warehouse)
-    if warehouse.release:
-        raise FileExistsError(f"{options.warehouse} already holds a warehouse")
-    attach_all(warehouse, options.data)
-    transforms.rebuild_mart(warehouse)
-    warehouse.publish()
+    with _publishing(spark, options, new=True) as warehouse:
+        attach_all(warehouse, options.data)
+        transforms.rebuild_mart(warehouse)
+
+
+def _restore(spark: SparkSession, options: Options) -> None:
+    """Start a warehouse from a CSV export of its tables."""
+    with _publishing(spark, options, new=True) as warehouse:
+        exports.restore(warehouse, options.export)
+        transforms.rebuild_mart(warehouse)
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Bring the warehouse up to date with its raw logs."""
-    warehouse = Warehouse(spark, options.warehouse)
-    if options.incremental:
-        increments.refresh_incrementally(warehouse)
-    else:
-        transforms.refresh(warehouse, options.strict)
-    warehouse.publish()
+    with _publishing(spark, options) as warehouse:
+        if options.incremental:
+            increments.refresh_incrementally(warehouse)
+        else:
+            transforms.refresh(warehouse, options.strict)
+
+
+def _gate(spark: SparkSession, options: Options) -> None:
+    """Write only what passes an all-or-nothing gate, and fail if anything was refused."""
+    gate, passed = GATES[options.gate]
+    with _publishing(spark, options) as warehouse:
+        results = gate(warehouse)
+    _require(results, passed)
+
+
+def _require(results: DataFrame, passed: str) -> None:
+    """Show the first results whose column ``passed`` is false, and fail if there are any."""
+    failed = materialize(results.where(~results[passed]))
+    if count := failed.count():
+        failed.show(truncate=False)
+        raise RuleViolationError(f"{passed} is false {count} time(s)")
 
 
 def _repair(spark: SparkSession, options: Options) -> None:
     """Make the repairs in the given order, and publish them together."""
-    warehouse = Warehouse(spark, options.warehouse)
-    for name in options.repairs:
-        REPAIRS[name](warehouse)
-    warehouse.publish()
+    with _publishing(spark, options) as warehouse:
+        for name in options.repairs:
+            REPAIRS[name](warehouse)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -147,20 +198,27 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable[[SparkSession, Options], None]):
+    def add(name: str, command: Callable[[SparkSession, Options], None], may_create: bool = False):
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, may_create=may_create)
         subparser.add_argument("warehouse", help="the warehouse folder")
         return subparser
 
-    _add_load_options(add("load", _load))
+    _add_load_options(add("load", _load, may_create=True))
     add("check", _check)
     _add_export_options(add("export", _export))
-    run = add("run", _run)
+    run = add("run", _run, may_create=True)
     _add_load_options(run)
     _add_export_options(run)
+    add("reconcile", _reconcile).add_argument("exports", help="the folder of numbered exports")
+
+    adopt = add("adopt", _adopt, may_create=True)
+    adopt.add_argument("data", help="a folder of raw_ and stored_ Parquet tables")
+    restore = add("restore", _restore, may_create=True)
+    restore.add_argument("export", help="a folder with <table>.csv or <table>/ for each table")
 
-    add("adopt", _adopt).add_argument("data", help="a folder of raw_ and stored_ Parquet tables")
+    _add_extract_options(add("land", _land, may_create=True))
+    add("gate", _gate).add_argument("gate", choices=GATES)
     modes = add("refresh", _refresh).add_mutually_exclusive_group()
     modes.add_argument("--strict", action="store_true", help="fail on an unreadable value")
     modes.add_argument(
@@ -168,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("repair", _repair).add_argument("repairs", nargs="+", choices=REPAIRS)
 
-    stream = add("stream", _stream)
+    stream = add("stream", _stream, may_create=True)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", help="the folder to watch")
     stream.add_argument("--every", help='keep running, with a batch every "5 minutes" or so')
@@ -180,11 +238,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_load_options(parser: argparse.ArgumentParser) -> None:
+def _add_extract_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("extracts", help="a folder of CSV files, or a .parquet archive of them")
     parser.add_argument(
         "--load-ts", type=datetime.fromisoformat, help="the load time, in place of the files' own"
     )
+
+
+def _add_load_options(parser: argparse.ArgumentParser) -> None:
+    _add_extract_options(parser)
     parser.add_argument(
         "--run-per-delivery", action="store_true", help="make one run for each load time"
     )

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegralType, StructType, TimestampNTZType
 
 
 class SortKey(NamedTuple):
@@ -45,7 +45,7 @@ def sort_columns(order: Order) -> list[Column]:
 def sort_value(order: Order, schema: StructType) -> Column:
     """The order as one value that is smallest on the first row, for use with ``min_by``.
 
-    Descending columns must be integers or timestamps without time zone.
+    Descending columns must be integers, dates or timestamps without time zone.
     """
     parts = []
     for key in order:
@@ -54,6 +54,8 @@ def sort_value(order: Order, schema: StructType) -> Column:
             parts += [value.isNull(), value]
         elif isinstance(data_type, IntegralType):
             parts.append(F.bitwise_not(value))
+        elif isinstance(data_type, DateType):
+            parts.append(-F.unix_date(value))
         elif isinstance(data_type, TimestampNTZType):
             parts.append(F.lit("1970-01-01").cast(data_type) - value)
         else:

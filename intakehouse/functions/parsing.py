@@ -25,9 +25,9 @@ class TextFormat(NamedTuple):
         """The typed value. It is meaningful only where ``refuses`` is false."""
         return text.try_cast(self.sql_type)
 
-    def refuses(self, text: Column) -> Column:
-        """Whether the text is misspelled or out of the type's range. Null is readable."""
-        return text.isNotNull() & (~matches(text, self.pattern) | self.read(text).isNull())
+    def refuses(self, text: Column, value: Column) -> Column:
+        """Whether text that was ``read`` as the value is misspelled or out of range. Null isn't."""
+        return text.isNotNull() & (value.isNull() | ~matches(text, self.pattern))
 
 
 INT = TextFormat("int", "[+-]?[0-9]++")

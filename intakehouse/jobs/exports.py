@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakehouse import schemas
-from intakehouse.functions.csv_text import field_value, split_fields
 from intakehouse.operators.joins import union_all
 from intakehouse.session import concurrently
-from intakehouse.sources.csv_files import CSV_FILES, as_text, read_records, write_csv
+from intakehouse.sources.csv_files import CSV_FILES, read_records, typed_rows, write_csv
 from intakehouse.sources.files import Folder
 from intakehouse.sources.tables import Table
 from intakehouse.sources.warehouse import Warehouse
@@ -57,55 +56,77 @@ def current_export(spark: SparkSession, export_dir: str) -> str:
     raise FileNotFoundError(f"no complete export in {export_dir}")
 
 
-def exported_records(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The data records in the current export's files, as ``table_name`` and ``csv_text``."""
-    records = read_records(spark, current_export(spark, export_dir))
-    return records.where("NOT is_header").select(_table_name().alias("table_name"), "csv_text")
+def exported_records(spark: SparkSession, export: str) -> DataFrame:
+    """The data records in the files of one export, as ``table_name`` and ``csv_text``."""
+    records = read_records(spark, export).where("NOT is_header")
+    return records.select(_table_name().alias("table_name"), "csv_text")
 
 
-def exported_sizes(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The ``records`` that an ordinary CSV reader finds per ``table_name`` in the current export.
+def exported_sizes(spark: SparkSession, export: str) -> DataFrame:
+    """The ``records`` that an ordinary CSV reader finds per ``table_name`` in one export.
 
     It takes one task to read a file this way, just as it took one to write it.
     """
     names = [table.name for table in EXPORTED_COLUMNS]
     reader = spark.read.schema("first_field string").options(escape='"', **CSV_FILES)
-    records = reader.csv(current_export(spark, export_dir), header=True, multiLine=True)
+    records = reader.csv(export, header=True, multiLine=True)
     sizes = records.groupBy(F.col("_metadata.file_path").alias("path")).count()
     per_table = (F.sum(F.when(_table_name() == name, F.col("count"))).alias(name) for name in names)
     return sizes.agg(*per_table).unpivot([], names, "table_name", "records").fillna(0)
 
 
-def reconcile(warehouse: Warehouse, export_dir: str) -> DataFrame:
-    """Prove that the current export holds the warehouse's rows, by parsing its files again.
+def restore(warehouse: Warehouse, export: str) -> None:
+    """Replace dimensions, fact and rejects with those of an export, keys and history included.
+
+    A table may also be a single file ``<table>.csv``, as a database would export it.
+    """
+    found = {name.partition(".")[0] for name in Folder(warehouse.spark, export).names()}
+    if missing := [table.name for table in schemas.WAREHOUSE_TABLES if table.name not in found]:
+        raise FileNotFoundError(f"{export} lacks {', '.join(missing)}")
+    records = exported_records(warehouse.spark, export)
+
+    def write(table: Table) -> None:
+        warehouse.replace(table, _rows_of(records, table).withColumn("action", F.lit("kept")))
+
+    concurrently(warehouse.spark, *(partial(write, table) for table in schemas.WAREHOUSE_TABLES))
+
+
+def reconcile(warehouse: Warehouse, export: str) -> DataFrame:
+    """Check that an export holds the warehouse's rows, by parsing its files again.
 
     Each side is reduced to a row count and a sum of row hashes, so no row is shuffled for it.
 
     Returns:
         Columns ``table_name``, ``table_rows``, ``exported_rows`` and ``identical``.
     """
-    records = exported_records(warehouse.spark, export_dir)
+    records = exported_records(warehouse.spark, export)
 
     def compare(table: Table) -> DataFrame:
-        rows = warehouse.read(table).select(*EXPORTED_COLUMNS[table])
-        held = rows.select(F.array(*map(as_text, rows.schema)).alias("row"), F.lit(1).alias("side"))
-        exported = records.where(F.col("table_name") == table.name).select(
-            F.transform(split_fields(F.col("csv_text")), field_value), F.lit(-1)
-        )
-        # Hashes skip nulls, whereas JSON keeps their place.
-        digest = F.xxhash64(F.to_json("row")).cast("decimal(20,0)")
+        columns, side = EXPORTED_COLUMNS[table], F.col("side")
+        held = warehouse.read(table).select(*columns, F.lit(1).alias("side"))
+        exported = _rows_of(records, table).withColumn("side", F.lit(-1))
+        # The hash skips nulls, so their places are hashed as well.
+        digest = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20,0)")
         return held.union(exported).agg(
             F.lit(table.name).alias("table_name"),
-            F.count_if(F.col("side") == 1).alias("table_rows"),
-            F.count_if(F.col("side") == -1).alias("exported_rows"),
-            (F.coalesce(F.sum(digest * F.col("side")), F.lit(0)) == 0).alias("identical"),
+            F.count_if(side == 1).alias("table_rows"),
+            F.count_if(side == -1).alias("exported_rows"),
+            (F.zeroifnull(F.sum(digest * side)) == 0).alias("identical"),
         )
 
     return union_all(map(compare, EXPORTED_COLUMNS))
 
 
+def _rows_of(records: DataFrame, table: Table) -> DataFrame:
+    columns = {name: table.columns[name] for name in EXPORTED_COLUMNS[table]}
+    return typed_rows(records.where(F.col("table_name") == table.name), columns)
+
+
 def _table_name() -> Column:
-    return F.substring_index(F.substring_index("path", "/", -2), "/", 1)
+    """The table that the file at ``path`` belongs to: its folder's name, or else its own."""
+    name = F.substring_index("path", "/", -1)
+    folder = F.substring_index(F.substring_index("path", "/", -2), "/", 1)
+    return F.when(name.startswith("part-"), folder).otherwise(F.substring_index(name, ".", 1))
 
 
 def _numbered(exports: Folder) -> list[str]:

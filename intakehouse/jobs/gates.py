@@ -33,14 +33,7 @@ def stage_readable_loads(warehouse: Warehouse) -> DataFrame:
     Returns:
         One row per file, with its counts, ``file_ok`` and ``load_ok``.
     """
-    files = materialize(
-        union_all(
-            staging_counts(feed, warehouse.read(feed.log), *schemas.LINEAGE).select(
-                F.lit(feed.entity).alias("entity"), "*"
-            )
-            for feed in FEEDS
-        )
-    )
+    files = materialize(union_all(staging_counts(feed, warehouse.read(feed.log)) for feed in FEEDS))
     first_bad_loads = files.where(F.col("bad_rows") > 0).groupBy("entity").agg(F.min("load_ts"))
     is_refused = {
         entity: F.col("load_ts") >= timestamp(since) for entity, since in first_bad_loads.collect()

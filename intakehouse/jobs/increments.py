@@ -16,6 +16,7 @@ from intakehouse.plans.fact import is_resolved, resolve_keys
 from intakehouse.plans.feeds import PREFERENCES, QUALIFICATIONS
 from intakehouse.plans.mart import acceptances, accepted_offers_of
 from intakehouse.plans.star import Star
+from intakehouse.session import concurrently
 from intakehouse.sources.scratch import materialize
 from intakehouse.sources.tables import Table, timestamp
 from intakehouse.sources.warehouse import Warehouse
@@ -30,13 +31,11 @@ MART_CHANGES = Table(
 )
 
 _READER = "increments"
-_MERGED_UNTIL = "increments.merged_until"
-_HIGHEST_VERSION = "increments.highest_applicant_sk"
 
 
 def merged_until(warehouse: Warehouse) -> datetime | None:
     """The last load that the fact reflects: as recorded, or else the fact's newest load time."""
-    if recorded := warehouse.marks.get(_MERGED_UNTIL):
+    if recorded := warehouse.marks.get(transforms.FACT_STATE, {}).get("merged_until"):
         return datetime.fromisoformat(recorded)
     return _newest_load(warehouse.read(schemas.FACT_PREFERENCE))
 
@@ -44,32 +43,54 @@ def merged_until(warehouse: Warehouse) -> datetime | None:
 def merge_new_preferences(warehouse: Warehouse, until: datetime | None = None) -> None:
     """Merge the loads since the last increment, up to ``until``, into the fact.
 
-    New rows compete with held ones as in a rebuild, and facts keep the load time of their raw row.
+    New rows compete with held ones as in a rebuild, so facts keep the load time of their raw row.
     The first increment rewrites the whole fact, which may come with repeats and stale keys. Later
     ones write only the facts of applicants who have new preferences or a new version.
     """
+    state = warehouse.marks.get(transforms.FACT_STATE, {})
+    if state.get("rebuilt"):
+        # A rebuild keeps neither load times nor waiting rows, but it all came from the log.
+        warehouse.drop(schemas.FACT_PREFERENCE)
+        warehouse.drop(WAITING_PREFERENCES)
     star, since = Star.of(warehouse), merged_until(warehouse)
-    new = warehouse.read(schemas.RAW_PREFERENCES)
-    if since:
-        new = new.where(F.col("load_ts") > timestamp(since))
-    if until:
-        new = new.where(F.col("load_ts") <= timestamp(until))
+    new = _unmerged_preferences(warehouse, since, until)
     offered = PREFERENCES.stage(new).unionByName(warehouse.read(WAITING_PREFERENCES))
 
     held, write = star.preferences.drop("applicant_sk", "course_sk"), warehouse.replace
-    if _HIGHEST_VERSION in warehouse.marks:
-        changed = star.applicants.where(F.col("applicant_sk") > warehouse.marks[_HIGHEST_VERSION])
+    if "highest_version" in state:
+        changed = star.applicants.where(F.col("applicant_sk") > state["highest_version"])
         touched = offered.select("applicant_id").union(changed.select("applicant_id"))
         held, write = matching(held, touched, ["applicant_id"]), warehouse.upsert
 
     winners = PREFERENCES.winners(held.unionByName(offered, allowMissingColumns=True))
     keyed = materialize(resolve_keys(winners, star, "left"))
-    write(schemas.FACT_PREFERENCE, keyed.where(is_resolved()))
-    warehouse.replace(WAITING_PREFERENCES, keyed.where(~is_resolved()))
-
-    warehouse.marks[_HIGHEST_VERSION] = highest_key(star.applicants, "applicant_sk")
-    if reached := _newest_load(new) or since:
-        warehouse.marks[_MERGED_UNTIL] = reached.isoformat()
+    highest_version, newest, *_ = concurrently(
+        warehouse.spark,
+        partial(highest_key, star.applicants, "applicant_sk"),
+        partial(_newest_load, new),
+        partial(write, schemas.FACT_PREFERENCE, keyed.where(is_resolved())),
+        partial(warehouse.replace, WAITING_PREFERENCES, keyed.where(~is_resolved())),
+    )
+    reached = max(filter(None, (since, newest)), default=None)
+    warehouse.marks[transforms.FACT_STATE] = {
+        "merged_until": reached and reached.isoformat(),
+        "highest_version": highest_version,
+    }
+
+
+def _unmerged_preferences(
+    warehouse: Warehouse, since: datetime | None, until: datetime | None
+) -> DataFrame:
+    """The raw rows of the loads in between, and of older ones that have only now landed."""
+    log, load_ts = schemas.RAW_PREFERENCES, F.col("load_ts")
+    is_later = load_ts > timestamp(since) if since else F.lit(True)
+    is_due = load_ts <= timestamp(until) if until else F.lit(True)
+    rows = warehouse.read(log).where(is_later & is_due)
+    landed_since = warehouse.read_new(log, _READER)
+    if transforms.FACT_STATE not in warehouse.marks:
+        # A fact that was built elsewhere is taken to reflect all older loads.
+        return rows
+    return rows.unionByName(landed_since.where(~is_later))
 
 
 def _newest_load(rows: DataFrame) -> datetime | None:

@@ -132,8 +132,8 @@ def _append(warehouse: Warehouse, feed: Feed, records: DataFrame) -> None:
         split_fields(F.col("csv_text")).alias("fields"), *schemas.LINEAGE
     )
     values = (
-        field_value(F.get("fields", position)).alias(field.source)
-        for position, field in enumerate(feed.fields)
+        field_value(F.get("fields", position)).alias(name)
+        for position, name in enumerate(feed.sources)
     )
     warehouse.append(feed.log, split.select(*values, *schemas.LINEAGE))
 
@@ -151,7 +151,7 @@ def logged_files(warehouse: Warehouse) -> DataFrame:
     """The files in the raw logs, each with its ``row_count`` and ``null_key_rows``."""
     rows = union_all(
         warehouse.read(feed.log).select(
-            F.lit(feed.entity).alias("entity"), *schemas.LINEAGE, feed.is_dropped.alias("no_key")
+            F.lit(feed.entity).alias("entity"), *schemas.LINEAGE, F.isnull(feed.key).alias("no_key")
         )
         for feed in FEEDS
     )

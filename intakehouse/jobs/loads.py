@@ -60,8 +60,10 @@ def load(
         raise ValueError(f"no step is called {stop_after!r}")
     with scratch_scope():
         for warehouse in _landed_runs(records, warehouse_dir, run_per_delivery):
+            # Checked before anything is saved, so that a refused delivery leaves no trace.
             if strict:
                 require_readable_logs(warehouse)
+            warehouse.save_draft()
             if not _finish(warehouse, stop_after):
                 break
     return Warehouse(records.sparkSession, warehouse_dir)
@@ -81,7 +83,6 @@ def _landed_runs(records: DataFrame, root: str, run_per_delivery: bool) -> Itera
         is_due = F.col("load_ts") == timestamp(load_ts) if run_per_delivery else F.lit(True)
         land(warehouse, records, files.where(is_due))
         warehouse.marks[_PROGRESS] = {"load_ts": load_ts.isoformat(), "done": []}
-        warehouse.save_draft()
         yield warehouse
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakehouse import schemas
-from intakehouse.operators.surrogate_keys import assign_keys, highest_key
+from intakehouse.operators.surrogate_keys import assign_keys
 from intakehouse.operators.versions import mend_timeline
 from intakehouse.plans import history
 from intakehouse.plans.fact import rekeyed
@@ -86,7 +86,7 @@ def recover_rejects(warehouse: Warehouse, applicants: DataFrame | None = None) -
         retried.where(F.col("outcome") == "recovered").withColumn("action", F.lit("inserted")),
         "qualification_sk",
         ["qualification_id"],
-        after=highest_key(star.qualifications, "qualification_sk"),
+        star.qualifications,
     )
     warehouse.append(schemas.DIM_QUALIFICATION, recovered)
     return retried

@@ -37,6 +37,9 @@ SET_ASIDE_ROWS = Table(
     {"entity": "string", "reason": "string", "fields": "map<string,string>", **schemas.LINEAGE},
 )
 
+# The mark that tells an increment how the fact came to be.
+FACT_STATE = "fact.state"
+
 Transform = Callable[[Warehouse], object]
 # Picks the rows that a feed offers to its dimension, at most one per key.
 Offer = Callable[[Warehouse, Feed], DataFrame]
@@ -51,8 +54,7 @@ def keep_unreadable_rows(warehouse: Warehouse, feeds: Iterable[Feed] = FEEDS) ->
     """Copy newly landed rows that staging sets aside, untouched and with the reason."""
 
     def entries(feed: Feed) -> DataFrame:
-        names = [field.source for field in feed.fields]
-        fields = F.map_from_arrays(F.lit(names), F.array(*names))
+        fields = F.map_from_arrays(F.lit(feed.sources), F.array(*feed.sources))
         return feed.set_aside(warehouse.read_new(feed.log, SET_ASIDE_ROWS.name)).select(
             F.lit(feed.entity).alias("entity"), "reason", fields.alias("fields"), *schemas.LINEAGE
         )
@@ -127,8 +129,9 @@ def load_qualifications(warehouse: Warehouse, offer: Offer = candidates) -> None
 
 def rebuild_fact(warehouse: Warehouse) -> None:
     """Replace the fact with the log's winning preferences whose applicant and course are known."""
-    facts = resolve_keys(candidates(warehouse, PREFERENCES), Star.of(warehouse))
-    warehouse.replace(schemas.FACT_PREFERENCE, facts)
+    winners = candidates(warehouse, PREFERENCES).drop(*schemas.LINEAGE)
+    warehouse.replace(schemas.FACT_PREFERENCE, resolve_keys(winners, Star.of(warehouse)))
+    warehouse.marks[FACT_STATE] = {"rebuilt": True}
 
 
 def rebuild_mart(warehouse: Warehouse) -> None:

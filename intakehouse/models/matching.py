@@ -130,9 +130,13 @@ def _random_pairs(people: DataFrame, population: int) -> DataFrame:
 
 def _compare(pairs: DataFrame, people: DataFrame) -> DataFrame:
     def level(name: str) -> Column:
-        edits = F.levenshtein(f"a.{name}", f"b.{name}", FIELDS[name])
-        known = F.when(edits == 0, EQUAL).when(edits > 0, CLOSE).when(edits < 0, DIFFERENT)
-        return known.otherwise(MISSING)
+        a, b = F.col("a")[name], F.col("b")[name]
+        return (
+            F.when(a.isNull() | b.isNull(), MISSING)
+            .when(a == b, EQUAL)
+            .when(F.levenshtein(a, b, FIELDS[name]) > 0, CLOSE)
+            .otherwise(DIFFERENT)
+        )
 
     for side in ("a", "b"):
         details = people.select("applicant_id", F.struct(*FIELDS)).toDF(f"id_{side}", side)

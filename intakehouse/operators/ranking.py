@@ -32,6 +32,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def mark_first_per_key(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """All rows, with a flag that is true on just the first of each key.
+
+    A key's rows compete in one heat per input task, and only the heats' winners meet in a final.
+    """
+    heat = F.col("_heat")
+    wins = F.row_number().over(Window.partitionBy(*keys, heat).orderBy(*sort_columns(order))) == 1
+    return (
+        rows.withColumn("_heat", F.spark_partition_id())
+        .withColumn("_heat", F.when(~wins, heat))
+        .withColumn(name, heat.isNull() & wins)
+        .drop("_heat")
+    )
+
+
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 without gaps. The result is materialised, so it is cheap to reuse.
 

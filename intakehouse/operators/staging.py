@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from intakehouse.functions.parsing import TextFormat
 from intakehouse.operators.ranking import first_per_key
 from intakehouse.sources.tables import Table
 
-LINEAGE = ("load_ts", "source_file")
+# What staging can make of a raw row.
+STAGED, DROPPED, SET_ASIDE = "staged", "dropped", "set_aside"
 
 
 class UnreadableRowsError(ValueError):
@@ -43,19 +44,13 @@ class Field:
         """The staged column's name."""
         return self.rename or self.source
 
-    def value(self) -> Column:
-        """The staged value of a readable row."""
-        cleaned = self.clean(F.col(self.source))
-        return (self.format.read(cleaned) if self.format else cleaned).alias(self.name)
-
-    def faults(self) -> dict[str, Column]:
+    def faults(self, cleaned: Column, value: Column) -> dict[str, Column]:
         """What can be wrong with the field: the condition for each reason."""
-        cleaned = self.clean(F.col(self.source))
         faults = {}
         if self.required:
             faults[f"missing {self.source}"] = cleaned.isNull()
         if self.format:
-            faults[f"unreadable {self.source}"] = self.format.refuses(cleaned)
+            faults[f"unreadable {self.source}"] = self.format.refuses(cleaned, value)
         return faults
 
 
@@ -86,28 +81,20 @@ class Feed:
         return self.fields[0].source
 
     @property
-    def is_dropped(self) -> Column:
-        """Whether a raw row is dropped."""
-        return F.col(self.key).isNull()
-
-    @cached_property
-    def is_set_aside(self) -> Column:
-        """Whether a raw row is set aside."""
-        return ~self.is_dropped & any_of(self._faults.values())
-
-    @cached_property
-    def is_staged(self) -> Column:
-        """Whether a raw row is staged."""
-        return ~self.is_dropped & ~any_of(self._faults.values())
+    def names(self) -> list[str]:
+        """The staged columns, without lineage."""
+        return [field.name for field in self.fields]
 
-    @cached_property
-    def values(self) -> dict[str, Column]:
-        """The staged values of a raw row by name, meaningful where the row is staged."""
-        return {field.name: field.value() for field in self.fields}
+    @property
+    def sources(self) -> list[str]:
+        """The raw log's columns, without lineage."""
+        return [field.source for field in self.fields]
 
-    @cached_property
-    def _faults(self) -> dict[str, Column]:
-        return {reason: when for field in self.fields for reason, when in field.faults().items()}
+    def parse(self, raw: DataFrame) -> DataFrame:
+        """Every row with its ``verdict``, and typed values that count if that is ``staged``."""
+        values = (f"_value_{name} AS {name}" for name in self.names)
+        others = (name for name in raw.columns if name not in self.sources)
+        return self._examined(raw).selectExpr(*values, *others, "verdict")
 
     def stage(self, raw: DataFrame, strict: bool = False) -> DataFrame:
         """The typed rows with their lineage, repeats included.
@@ -117,12 +104,13 @@ class Feed:
         """
         if strict:
             self.require_readable(raw)
-        return raw.where(self.is_staged).select(*self.values.values(), *LINEAGE)
+        return _only(self.parse(raw), STAGED)
 
     def set_aside(self, raw: DataFrame) -> DataFrame:
         """The set-aside rows, untouched, with a ``reason`` that names every fault."""
+        rows = _only(self._examined(raw), SET_ASIDE)
         reasons = (F.when(fault, reason) for reason, fault in self._faults.items())
-        return raw.where(self.is_set_aside).withColumn("reason", F.concat_ws(", ", *reasons))
+        return rows.select(*raw.columns, F.concat_ws(", ", *reasons).alias("reason"))
 
     def require_readable(self, raw: DataFrame) -> None:
         """Raise ``UnreadableRowsError`` if any row would be set aside."""
@@ -137,3 +125,31 @@ class Feed:
     def candidates(self, raw: DataFrame) -> DataFrame:
         """The rows that a raw log offers to the warehouse: its staged winners."""
         return self.winners(self.stage(raw))
+
+    def _examined(self, raw: DataFrame) -> DataFrame:
+        return reduce(DataFrame.withColumns, self._steps, raw)
+
+    @cached_property
+    def _steps(self) -> list[dict[str, Column]]:
+        """Cleaning, typing and judging. As separate projections, each is evaluated once per row."""
+        cleaning, typing = {}, {}
+        for field in self.fields:
+            cleaning[f"_clean_{field.name}"] = field.clean(F.col(field.source))
+            cleaned = F.col(f"_clean_{field.name}")
+            typing[f"_value_{field.name}"] = field.format.read(cleaned) if field.format else cleaned
+        is_faulty = any_of(self._faults.values())
+        verdict = F.when(F.isnull(self.key), DROPPED).when(is_faulty, SET_ASIDE).otherwise(STAGED)
+        return [cleaning, typing, {"verdict": verdict}]
+
+    @cached_property
+    def _faults(self) -> dict[str, Column]:
+        faults = {}
+        for field in self.fields:
+            faults |= field.faults(F.col(f"_clean_{field.name}"), F.col(f"_value_{field.name}"))
+        return faults
+
+
+def _only(rows: DataFrame, verdict: str) -> DataFrame:
+    # Spark would push a plain filter below the projections, and so parse every field twice.
+    once_or_never = F.when(F.col("verdict") == verdict, F.array(F.lit(1)))
+    return rows.withColumn("verdict", F.explode(once_or_never)).drop("verdict")

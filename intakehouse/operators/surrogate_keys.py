@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from intakehouse.functions.comparing import ascending
 from intakehouse.operators.ranking import number_rows
+from intakehouse.session import concurrently
 
 
 def highest_key(dimension: DataFrame, surrogate: str) -> int:
@@ -15,9 +16,9 @@ def highest_key(dimension: DataFrame, surrogate: str) -> int:
 
 
 def assign_keys(
-    rows: DataFrame, surrogate: str, natural_key: Sequence[str], after: int = 0
+    rows: DataFrame, surrogate: str, natural_key: Sequence[str], dimension: DataFrame | None = None
 ) -> DataFrame:
-    """Give rows that have no surrogate key the consecutive keys that follow ``after``.
+    """Give rows that have no surrogate key consecutive ones, after the dimension's or from 1.
 
     Keys are handed out in the order of the natural key, which must be unique, so they depend
     neither on row order nor on partitioning. The result is materialised.
@@ -25,6 +26,10 @@ def assign_keys(
     if surrogate not in rows.columns:
         rows = rows.withColumn(surrogate, F.lit(None).cast("bigint"))
     flagged = rows.withColumn("_has_key", F.col(surrogate).isNotNull())
-    numbered = number_rows(flagged, ascending("_has_key", *natural_key), "_position")
-    key = F.coalesce(surrogate, F.col("_position") + after)
+    numbered, highest = concurrently(
+        rows.sparkSession,
+        lambda: number_rows(flagged, ascending("_has_key", *natural_key), "_position"),
+        lambda: 0 if dimension is None else highest_key(dimension, surrogate),
+    )
+    key = F.coalesce(surrogate, F.col("_position") + highest)
     return numbered.withColumn(surrogate, key).drop("_has_key", "_position")

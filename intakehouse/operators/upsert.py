@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intakehouse.operators.surrogate_keys import assign_keys, highest_key
+from intakehouse.operators.surrogate_keys import assign_keys
 from intakehouse.sources.tables import timestamp
 
 
@@ -39,8 +39,6 @@ def upsert(
             for name in insert_only
         }
     )
-    written = assign_keys(
-        matched.select(*columns, "action"), surrogate, keys, highest_key(dimension, surrogate)
-    )
+    written = assign_keys(matched.select(*columns, "action"), surrogate, keys, dimension)
     kept = dimension.join(written, keys, "anti").select(*columns, F.lit("kept").alias("action"))
     return kept.unionByName(written)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from intakehouse.functions.comparing import ascending, descending, differs
 from intakehouse.operators.joins import lookup, not_matching
 from intakehouse.operators.ranking import first_per_key, with_neighbours
-from intakehouse.operators.surrogate_keys import assign_keys, highest_key
+from intakehouse.operators.surrogate_keys import assign_keys
 from intakehouse.sources.tables import timestamp
 
 
@@ -55,8 +55,7 @@ def merge_versions(
     """
     columns = [name for name in dimension.columns if name != "action"] + ["action"]
     changes = _changes(dimension, candidates, spec)
-    opened = assign_keys(changes, spec.surrogate, spec.keys, highest_key(dimension, spec.surrogate))
-    opened = opened.withColumns(
+    opened = assign_keys(changes, spec.surrogate, spec.keys, dimension).withColumns(
         {
             "valid_from": F.col(spec.changed_on),
             "valid_to": F.lit(None).cast("date"),

@@ -1,51 +1,94 @@
-"""Accounting for raw rows: where each one went, and why."""
+"""Accounting for raw rows: what they hold, where each one went, and why."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakehouse import schemas
-from intakehouse.operators.joins import lookup
-from intakehouse.operators.ranking import rank_per_key
-from intakehouse.operators.staging import Feed
+from intakehouse.functions.comparing import sort_value
+from intakehouse.operators.joins import lookup, union_all
+from intakehouse.operators.profiling import frequent_values, profile_text
+from intakehouse.operators.ranking import mark_first_per_key
+from intakehouse.operators.staging import DROPPED, SET_ASIDE, STAGED, Feed
 from intakehouse.operators.versions import classify_arrivals
-from intakehouse.plans.feeds import APPLICANT_VERSIONS, APPLICANTS, PREFERENCES
-from intakehouse.plans.history import newest_per
+from intakehouse.plans.feeds import (
+    APPLICANT_VERSIONS,
+    APPLICANTS,
+    FEEDS,
+    PREFERENCES,
+    SCORE_PLACEHOLDERS,
+)
+from intakehouse.sources.tables import Table
+
+# The columns that loads join on, and the share of a log from which one value counts as hot.
+JOIN_KEYS = {
+    schemas.RAW_APPLICANTS: ["applicant_id"],
+    schemas.RAW_QUALIFICATIONS: ["applicant_id"],
+    schemas.RAW_PREFERENCES: ["applicant_id", "course_code"],
+}
+HOT_SHARE = 0.005
+
+# Gives the rows of a table, as ``Warehouse.read`` does.
+Reader = Callable[[Table], DataFrame]
+
+
+def raw_profile(read: Reader) -> DataFrame:
+    """Nulls, blanks, placeholders, padding and distinct values of every source column."""
+    return union_all(
+        _named(feed.log, profile_text(read(feed.log), feed.sources, SCORE_PLACEHOLDERS))
+        for feed in FEEDS
+    )
+
+
+def hot_keys(read: Reader) -> DataFrame:
+    """The join key values that hold an outsized share of a log, such as a shared account."""
+    return union_all(
+        _named(table, frequent_values(read(table), columns, HOT_SHARE))
+        for table, columns in JOIN_KEYS.items()
+    )
 
 
-def staging_counts(feed: Feed, raw: DataFrame, *by: str) -> DataFrame:
-    """Per group, the ``row_count`` and how many are ``dropped_rows`` or set-aside ``bad_rows``."""
-    return raw.groupBy(*by).agg(
+def _named(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.select(F.lit(table.name).alias("table_name"), "*")
+
+
+def staging_counts(feed: Feed, raw: DataFrame) -> DataFrame:
+    """Per file, the ``row_count`` and how many are ``dropped_rows`` or set-aside ``bad_rows``."""
+    files = feed.parse(raw).groupBy(F.lit(feed.entity).alias("entity"), *schemas.LINEAGE)
+    return files.agg(
         F.count("*").alias("row_count"),
-        F.count_if(feed.is_dropped).alias("dropped_rows"),
-        F.count_if(feed.is_set_aside).alias("bad_rows"),
+        F.count_if(F.col("verdict") == DROPPED).alias("dropped_rows"),
+        F.count_if(F.col("verdict") == SET_ASIDE).alias("bad_rows"),
     )
 
 
 def reconcile_applicant_loads(raw: DataFrame) -> DataFrame:
     """Per load, the landed applicant rows and the seven counts that they split into."""
-    arrivals = newest_per(APPLICANTS.stage(raw), "load_ts")
-    outcomes = ["late", "first_seen", "changed", "unchanged"]
-    picked = (
-        classify_arrivals(arrivals, APPLICANT_VERSIONS, "load_ts")
-        .groupBy("load_ts")
-        .agg(
-            F.count("*").alias("picked"),
-            *(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes),
-        )
+    verdict, rows, spec = F.col("verdict"), F.col("rows"), APPLICANT_VERSIONS
+    is_staged = verdict == STAGED
+    parsed = APPLICANTS.parse(raw)
+    pick = F.min_by(
+        F.struct(spec.changed_on, *spec.tracked), sort_value(APPLICANTS.precedence, parsed.schema)
     )
-    return (
-        staging_counts(APPLICANTS, raw, "load_ts")
-        .join(picked, "load_ts", "left")
-        .fillna(0)
-        .selectExpr(
-            "load_ts",
-            "row_count AS landed",
-            "dropped_rows AS dropped",
-            "bad_rows AS set_aside",
-            "row_count - dropped_rows - bad_rows - picked AS superseded",
-            *outcomes,
-        )
+    # Unstaged rows go along under no id, which keeps them out of every applicant's history.
+    applicant_id = F.when(is_staged, F.col("applicant_id")).alias("applicant_id")
+    arrivals = (
+        parsed.groupBy(applicant_id, "load_ts", verdict)
+        .agg(F.count("*").alias("rows"), pick.alias("pick"))
+        .select("*", "pick.*")
     )
+    shares = {
+        "landed": rows,
+        "dropped": F.when(verdict == DROPPED, rows),
+        "set_aside": F.when(verdict == SET_ASIDE, rows),
+        "superseded": F.when(is_staged, rows - 1),
+    } | {
+        outcome: F.when(is_staged & (F.col("outcome") == outcome), 1)
+        for outcome in ("late", "first_seen", "changed", "unchanged")
+    }
+    loads = classify_arrivals(arrivals, spec, "load_ts").groupBy("load_ts")
+    return loads.agg(*(F.zeroifnull(F.sum(share)).alias(name) for name, share in shares.items()))
 
 
 def dropped_preferences(raw: DataFrame, applicants: DataFrame, courses: DataFrame) -> DataFrame:
@@ -53,39 +96,40 @@ def dropped_preferences(raw: DataFrame, applicants: DataFrame, courses: DataFram
 
     ``applicants`` and ``courses`` hold the applicant ids and course codes that count as known.
     """
-    unstaged = raw.where(~PREFERENCES.is_staged).withColumn(
-        "reason", F.when(PREFERENCES.is_dropped, "null_id").otherwise("unreadable")
-    )
-
-    ranked = rank_per_key(PREFERENCES.stage(raw), PREFERENCES.grain, PREFERENCES.precedence, "rank")
+    rivals = [*PREFERENCES.grain, "verdict"]
+    rows = mark_first_per_key(PREFERENCES.parse(raw), rivals, PREFERENCES.precedence, "wins")
     for known, key in ((courses, "course_code"), (applicants, "applicant_id")):
         flags = known.select(key).distinct().withColumn(f"known_{key}", F.lit(True))
-        ranked = lookup(ranked, flags, [key])
+        rows = lookup(rows, flags, [key])
     reason = (
-        F.when(F.col("rank") > 1, "duplicate")
-        .when(F.col("known_applicant_id").isNull(), "unknown_applicant")
-        .when(F.col("known_course_code").isNull(), "unknown_course")
+        F.when(F.col("verdict") == DROPPED, "null_id")
+        .when(F.col("verdict") == SET_ASIDE, "unreadable")
+        .when(~F.col("wins"), "duplicate")
+        .when(F.isnull("known_applicant_id"), "unknown_applicant")
+        .when(F.isnull("known_course_code"), "unknown_course")
     )
-    left_out = ranked.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    left_out = rows.select("preference_id", reason.alias("reason"), *schemas.LINEAGE)
+    return left_out.dropna(subset="reason")
 
-    columns = ["preference_id", "reason", *schemas.LINEAGE]
-    return unstaged.select(*columns).unionByName(left_out.select(*columns))
 
-
-def repeated_keys(feed: Feed, raw: DataFrame) -> DataFrame:
+def repeated_keys(read: Reader) -> DataFrame:
     """The source keys that were sent more than once. More than one variant means a conflict."""
-    return (
+    return union_all(_repeated_keys(feed, read(feed.log)) for feed in FEEDS)
+
+
+def _repeated_keys(feed: Feed, raw: DataFrame) -> DataFrame:
+    # One row per variant of a key, and one per load that sent it.
+    counts = (
         feed.stage(raw)
-        .groupBy(feed.key)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(F.struct(*feed.values)).alias("variants"),
-            F.count_distinct("load_ts").alias("loads"),
-            F.min("load_ts").alias("first_load"),
-            F.max("load_ts").alias("last_load"),
-        )
-        .where(F.col("row_count") > 1)
-        .select(F.lit(feed.entity).alias("entity"), "*")
-        .withColumn(feed.key, F.col(feed.key).cast("string"))
-        .withColumnRenamed(feed.key, "source_key")
+        .groupingSets([feed.names, [feed.key, "load_ts"]], *feed.names, "load_ts")
+        .agg(F.count("*").alias("rows"), (F.grouping("load_ts") == 1).alias("is_variant"))
+    )
+    is_variant = F.col("is_variant")
+    keys = counts.groupBy(F.col(feed.key).cast("string").alias("source_key")).agg(
+        F.sum(F.when(is_variant, F.col("rows"))).alias("row_count"),
+        F.count_if(is_variant).alias("variants"),
+        F.count_if(~is_variant).alias("loads"),
+        F.min("load_ts").alias("first_load"),
+        F.max("load_ts").alias("last_load"),
     )
+    return keys.where(F.col("row_count") > 1).select(F.lit(feed.entity).alias("entity"), "*")

@@ -9,12 +9,15 @@ from intakehouse import schemas
 from intakehouse.operators import rules
 from intakehouse.operators.joins import lookup
 from intakehouse.operators.rules import Rule
+from intakehouse.operators.sampling import stratified_sample
 from intakehouse.plans.star import Star, is_accepted, is_offered
 from intakehouse.sources.tables import Table
 
 # A course code: the institution's letters, a hyphen, the subject's letters and a number.
 COURSE_CODE_PATTERN = "[A-Z]{2,4}-[A-Z]{2,4}[0-9]{1,3}"
 
+VERIFY_ONE_IN = 50
+
 
 def applicant_rules(star: Star) -> list[Rule]:
     """Each applicant has at most one current version, and just the current ones are open."""
@@ -104,3 +107,10 @@ def offers_below_cutoff(star: Star) -> DataFrame:
             "score_verified",
         )
     )
+
+
+def verification_sample(star: Star) -> DataFrame:
+    """A repeatable share of qualifications to check by hand, from every type and verified state."""
+    strata = ["qualification_type", "verified"]
+    sample = stratified_sample(star.qualifications, strata, "qualification_sk", VERIFY_ONE_IN)
+    return sample.select("qualification_id", *strata, "stratum_rows")

@@ -1,10 +1,10 @@
-"""Applicant and course history, derived from the raw logs alone."""
+"""Applicant and course history, as the raw logs tell it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakehouse.operators.ranking import first_per_key
-from intakehouse.operators.versions import Versioning, build_history
+from intakehouse.operators.versions import Versioning, build_history, column_changes
 from intakehouse.plans.feeds import APPLICANT_VERSIONS, APPLICANTS, COURSES
 
 # Course rows carry no change date, so their terms count from the load that brought them.
@@ -36,6 +36,11 @@ def backfilled(raw: DataFrame) -> DataFrame:
     return build_history(arrivals, APPLICANT_VERSIONS, "updated_date")
 
 
+def pending_changes(dimension: DataFrame, raw: DataFrame) -> DataFrame:
+    """What the next merge of the log into the dimension would change, column by column."""
+    return column_changes(dimension, APPLICANTS.candidates(raw), APPLICANT_VERSIONS)
+
+
 def course_terms(raw: DataFrame) -> DataFrame:
     """Each course's cutoff, subsidy and status over time, which the dimension overwrites."""
     arrivals = first_per_key(COURSES.stage(raw), ["course_code", "load_ts"], COURSES.precedence)

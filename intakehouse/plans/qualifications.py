@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from intakehouse import schemas
 from intakehouse.functions.comparing import ascending, descending
 from intakehouse.operators.joins import lookup
-from intakehouse.operators.staging import Field
+from intakehouse.operators.staging import STAGED, Field
 from intakehouse.plans.feeds import APPLICANTS, QUALIFICATIONS
 
 ORPHAN_REASON = "orphan_applicant_id"
@@ -49,15 +49,17 @@ def retry_rejects(rejects: DataFrame, dimension: DataFrame, applicants: DataFram
     The outcome is ``unreadable`` (and all values are null), ``superseded`` if the dimension has the
     id by now, ``recovered`` if its applicant has arrived, and otherwise ``waiting``.
     """
-    entries = _REJECTS.winners(rejects.where(~_REJECTS.is_dropped))
-    values = F.struct(*(value for name, value in _REJECTS.values.items() if name != _REJECTS.key))
-    typed = entries.select(_REJECTS.key, F.when(_REJECTS.is_staged, values).alias("values"))
-    loaded = dimension.select(_REJECTS.key).distinct().withColumn("is_loaded", F.lit(True))
+    key, *values = _REJECTS.names
+    is_readable = F.col("verdict") == STAGED
+    entries = _REJECTS.parse(_REJECTS.winners(rejects.dropna(subset=key))).withColumns(
+        {name: F.when(is_readable, F.col(name)) for name in values}
+    )
+    loaded = dimension.select(key).distinct().withColumn("is_loaded", F.lit(True))
     outcome = (
-        F.when(F.col("values").isNull(), "unreadable")
+        F.when(~is_readable, "unreadable")
         .when(F.col("is_loaded"), "superseded")
         .when(F.col("is_orphan"), "waiting")
         .otherwise("recovered")
     )
-    checked = typed.select("*", "values.*").join(loaded, _REJECTS.key, "left")
-    return flag_orphans(checked, applicants).select(*schemas.QUALIFICATION, outcome.alias("outcome"))
+    checked = flag_orphans(entries.join(loaded, key, "left"), applicants)
+    return checked.select(key, *values, outcome.alias("outcome"))

@@ -8,9 +8,9 @@ from intakehouse.functions.comparing import ascending, descending
 from intakehouse.jobs import repairs, transforms
 from intakehouse.operators import versions
 from intakehouse.operators.ranking import first_per_key
-from intakehouse.operators.surrogate_keys import assign_keys, highest_key
-from intakehouse.plans.feeds import APPLICANT_VERSIONS, APPLICANTS, QUALIFICATIONS
-from intakehouse.plans.history import course_terms
+from intakehouse.operators.surrogate_keys import assign_keys
+from intakehouse.plans.feeds import APPLICANT_VERSIONS, QUALIFICATIONS
+from intakehouse.plans.history import course_terms, pending_changes
 from intakehouse.plans.qualifications import applicants_after_merge, flag_orphans
 from intakehouse.queries import inputs
 from intakehouse.sources.tables import timestamp
@@ -75,17 +75,14 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = inputs.read(spark, data_dir, schemas.DIM_QUALIFICATION).select(natural, surrogate)
     logged = QUALIFICATIONS.stage(inputs.read(spark, data_dir, QUALIFICATIONS.log))
     new = logged.select(natural).distinct().join(stored, natural, "anti")
-    keyed = assign_keys(new, surrogate, [natural], after=highest_key(stored, surrogate))
+    keyed = assign_keys(new, surrogate, [natural], stored)
     return stored.withColumn("is_new", F.lit(False)).union(keyed.withColumn("is_new", F.lit(True)))
 
 
 def applicant_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next merge would change, column by column."""
-    return versions.column_changes(
-        inputs.read(spark, data_dir, schemas.DIM_APPLICANT),
-        APPLICANTS.candidates(inputs.read(spark, data_dir, APPLICANTS.log)),
-        APPLICANT_VERSIONS,
-    )
+    dimension = inputs.read(spark, data_dir, schemas.DIM_APPLICANT)
+    return pending_changes(dimension, inputs.read(spark, data_dir, schemas.RAW_APPLICANTS))
 
 
 def replay_applicant_history(spark: SparkSession, data_dir: str) -> DataFrame:

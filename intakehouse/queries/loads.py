@@ -24,8 +24,7 @@ def land_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     width = max(len(feed.fields) for feed in FEEDS)
 
     def by_position(feed: Feed) -> DataFrame:
-        fields = [field.source for field in feed.fields]
-        fields += ["CAST(NULL AS string)"] * (width - len(fields))
+        fields = feed.sources + ["CAST(NULL AS string)"] * (width - len(feed.fields))
         numbered = (f"{field} AS field_{number}" for number, field in enumerate(fields, start=1))
         entity = f"'{feed.entity}' AS entity"
         return warehouse.read(feed.log).selectExpr(entity, "source_file", "load_ts", *numbered)
@@ -78,32 +77,43 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(schemas.ACCEPTED_OFFERS).drop("load_ts")
 
 
+def _exported(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str]:
+    warehouse = inputs.run_on_copy(spark, data_dir, transforms.rebuild_mart)
+    return warehouse, exports.export(warehouse, scratch_folder(spark).uri)
+
+
 def export_warehouse_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored warehouse and its mart, and return the records in the written files."""
-    warehouse, export_dir = inputs.working_copy(spark, data_dir), scratch_folder(spark).uri
-    transforms.rebuild_mart(warehouse)
-    exports.export(warehouse, export_dir)
-    return exports.exported_records(spark, export_dir)
+    _, export = _exported(spark, data_dir)
+    return exports.exported_records(spark, export)
 
 
 def reconcile_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored warehouse and its mart, and check each table against its files."""
-    warehouse, export_dir = inputs.working_copy(spark, data_dir), scratch_folder(spark).uri
+    return exports.reconcile(*_exported(spark, data_dir))
+
+
+def restore_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the stored warehouse to a new folder by way of CSV, and return the mart built there."""
+    _, export = _exported(spark, data_dir)
+    warehouse = Warehouse(spark, scratch_folder(spark).uri)
+    exports.restore(warehouse, export)
     transforms.rebuild_mart(warehouse)
-    exports.export(warehouse, export_dir)
-    return exports.reconcile(warehouse, export_dir)
+    warehouse.publish()
+    return warehouse.read(schemas.ACCEPTED_OFFERS).drop("load_ts")
 
 
 def extracts_to_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, check and export, and return each check's result and each export's size."""
     warehouse = load(inputs.extracts(spark, data_dir), scratch_folder(spark).uri)
-    export_dir = scratch_folder(spark).uri
-    report, _ = concurrently(
-        spark, lambda: quality.run_checks(warehouse), lambda: exports.export(warehouse, export_dir)
+    report, export = concurrently(
+        spark,
+        lambda: quality.run_checks(warehouse),
+        lambda: exports.export(warehouse, scratch_folder(spark).uri),
     )
     warehouse.publish()
 
-    sizes = exports.exported_sizes(spark, export_dir).selectExpr(
+    sizes = exports.exported_sizes(spark, export).selectExpr(
         "'export' AS kind", "table_name AS name", "records AS amount", "'WRITTEN' AS status"
     )
     return sizes.union(report.select(F.lit("check"), "check_name", "violations", "status"))

@@ -6,13 +6,10 @@ from pyspark.sql import functions as F
 from intakehouse import schemas
 from intakehouse.jobs import gates, quality, transforms
 from intakehouse.operators import rules
-from intakehouse.operators.sampling import stratified_sample
 from intakehouse.plans import checks
 from intakehouse.plans.star import Star
 from intakehouse.queries import inputs
 
-VERIFY_ONE_IN = 50
-
 
 def check_applicant_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four checks of the versioned applicant dimension."""
@@ -59,10 +56,7 @@ def constraint_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verification_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 2% of qualifications from every type and verification state."""
-    key, strata = "qualification_sk", ["qualification_type", "verified"]
-    rows = inputs.read(spark, data_dir, schemas.DIM_QUALIFICATION)
-    sample = stratified_sample(rows, strata, key, VERIFY_ONE_IN)
-    return sample.select("qualification_id", *strata, "stratum_rows")
+    return checks.verification_sample(inputs.stored_star(spark, data_dir))
 
 
 def order_constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,2 @@
+-- A round trip through CSV changes nothing, so the mart is that of the stored tables.
+FROM ${accepted_offers}

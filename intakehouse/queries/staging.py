@@ -1,39 +1,22 @@
 """Cleaning, de-duplicating and accounting for the raw logs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakehouse import schemas
 from intakehouse.jobs import gates, transforms
 from intakehouse.operators.joins import union_all
-from intakehouse.operators.profiling import frequent_values, profile_text
 from intakehouse.operators.staging import Feed
 from intakehouse.plans import audits
-from intakehouse.plans.feeds import (
-    APPLICANTS,
-    COURSES,
-    FEEDS,
-    PREFERENCES,
-    QUALIFICATIONS,
-    SCORE_PLACEHOLDERS,
-)
+from intakehouse.plans.feeds import APPLICANTS, COURSES, FEEDS, PREFERENCES, QUALIFICATIONS
 from intakehouse.plans.qualifications import applicants_after_merge
 from intakehouse.queries import inputs
 
-# The columns that loads join on, and the share of a log from which one value counts as hot.
-JOIN_KEYS = {
-    schemas.RAW_APPLICANTS: ["applicant_id"],
-    schemas.RAW_QUALIFICATIONS: ["applicant_id"],
-    schemas.RAW_PREFERENCES: ["applicant_id", "course_code"],
-}
-HOT_SHARE = 0.005
-
 
 def _stage(spark: SparkSession, data_dir: str, feed: Feed, strict: bool) -> DataFrame:
-    warehouse = inputs.working_copy(spark, data_dir)
-    staged = feed.stage(warehouse.read(feed.log), strict)
-    transforms.keep_unreadable_rows(warehouse, [feed])
-    warehouse.publish()
+    staged = feed.stage(inputs.read(spark, data_dir, feed.log), strict)
+    inputs.run_on_copy(spark, data_dir, partial(transforms.keep_unreadable_rows, feeds=[feed]))
     return staged
 
 
@@ -97,28 +80,14 @@ def dropped_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that were sent more than once, telling harmless repeats from conflicts."""
-    return union_all(
-        audits.repeated_keys(feed, inputs.read(spark, data_dir, feed.log)) for feed in FEEDS
-    )
+    return audits.repeated_keys(partial(inputs.read, spark, data_dir))
 
 
 def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, placeholders, padding and distinct values of every source column."""
-    return union_all(
-        profile_text(
-            inputs.read(spark, data_dir, feed.log),
-            [field.source for field in feed.fields],
-            SCORE_PLACEHOLDERS,
-        ).select(F.lit(feed.log.name).alias("table_name"), "*")
-        for feed in FEEDS
-    )
+    return audits.raw_profile(partial(inputs.read, spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The join key values that hold an outsized share of a raw log."""
-    return union_all(
-        frequent_values(inputs.read(spark, data_dir, table), columns, HOT_SHARE).select(
-            F.lit(table.name).alias("table_name"), "*"
-        )
-        for table, columns in JOIN_KEYS.items()
-    )
+    return audits.hot_keys(partial(inputs.read, spark, data_dir))

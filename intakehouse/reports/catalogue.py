@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from intakehouse import schemas
 from intakehouse.jobs import landing, quality
+from intakehouse.jobs.increments import MART_CHANGES
 from intakehouse.jobs.loads import RUN_LOG
 from intakehouse.jobs.transforms import SET_ASIDE_ROWS
 from intakehouse.models import forecast, matching, outcomes, recommendations, scores
@@ -34,7 +35,14 @@ REPORTS: dict[str, Report] = {
     "run-log": lambda warehouse: warehouse.read(RUN_LOG),
     "manifest": landing.manifest,
     "set-aside-rows": lambda warehouse: warehouse.read(SET_ASIDE_ROWS),
+    "quality-log": lambda warehouse: warehouse.read(quality.QUALITY_LOG),
     "violations": quality.violations,
+    "verification-sample": _on_star(checks.verification_sample),
+    "raw-profile": lambda warehouse: audits.raw_profile(warehouse.read),
+    "hot-keys": lambda warehouse: audits.hot_keys(warehouse.read),
+    "repeated-keys": lambda warehouse: audits.repeated_keys(warehouse.read),
+    "pending-changes": _on(history.pending_changes, schemas.DIM_APPLICANT, schemas.RAW_APPLICANTS),
+    "mart-changes": lambda warehouse: warehouse.read(MART_CHANGES),
     "applicant-loads": _on(audits.reconcile_applicant_loads, schemas.RAW_APPLICANTS),
     "dropped-preferences": lambda warehouse: audits.dropped_preferences(
         warehouse.read(schemas.RAW_PREFERENCES),

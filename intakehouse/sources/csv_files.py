@@ -1,9 +1,13 @@
 """Headed CSV files, read and written by many tasks at once."""
 
+from collections.abc import Mapping
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField
 
+from intakehouse.functions.csv_text import field_value, is_record, split_fields
 from intakehouse.operators.joins import lookup
 from intakehouse.sources.scratch import materialize
 
@@ -33,10 +37,10 @@ _WRITE_OPTIONS = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of headed CSV files: nulls empty, booleans as ``t`` and ``f``."""
-    rows.select(*map(as_text, rows.schema)).write.options(**_WRITE_OPTIONS).csv(path)
+    rows.select(*map(_as_text, rows.schema)).write.options(**_WRITE_OPTIONS).csv(path)
 
 
-def as_text(field: StructField) -> Column:
+def _as_text(field: StructField) -> Column:
     """A column's values as they are spelled in a written file, before any quoting."""
     text = F.col(field.name).cast("string")
     if isinstance(field.dataType, BooleanType):
@@ -44,6 +48,24 @@ def as_text(field: StructField) -> Column:
     return text.alias(field.name)
 
 
+def typed_rows(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The inverse of ``write_csv``, from a column ``csv_text`` to the given columns and SQL types.
+
+    A malformed record or an unreadable value fails the job.
+    """
+    text = F.col("csv_text")
+    fields = F.when(is_record(text, len(columns)), split_fields(text)).otherwise(
+        F.raise_error(f"a record is malformed or doesn't have {len(columns)} fields")
+    )
+
+    def typed(position: int, name: str) -> Column:
+        value = field_value(F.get("fields", position))
+        read = F.coalesce(value.try_cast(columns[name]), F.raise_error(f"unreadable {name}"))
+        return F.when(value.isNotNull(), read).alias(name)
+
+    return records.select(fields.alias("fields")).select(*starmap(typed, enumerate(columns)))
+
+
 def read_records(
     spark: SparkSession, *paths: str, max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:

@@ -13,6 +13,11 @@ def timestamp(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def ddl(columns: Mapping[str, str]) -> str:
+    """Column names and SQL types in the form that Spark's readers take."""
+    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name, columns and constraints.
@@ -37,8 +42,8 @@ class Table:
 
     @property
     def ddl(self) -> str:
-        """The schema in the form that Spark's readers take."""
-        return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
+        """The table's schema."""
+        return ddl(self.columns)
 
     def scan(self, spark: SparkSession, *paths: str) -> DataFrame:
         """Parquet data under this table's schema; no rows if there is no path."""

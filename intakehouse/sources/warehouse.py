@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakehouse.functions.comparing import descending
-from intakehouse.operators.joins import not_matching, union_all
+from intakehouse.operators.joins import lookup, union_all
 from intakehouse.operators.ranking import first_per_key
 from intakehouse.sources.files import Folder
 from intakehouse.sources.tables import Table
@@ -46,6 +46,7 @@ class Warehouse:
         self.marks: dict = {}
         self._parts: dict[str, list[str]] = {}
         self._patches: dict[str, list[str]] = {}
+        self._scans: dict[tuple, DataFrame] = {}
         self._releases = self.root / "releases"
         self.release = _newest_number(self._releases)
         if self.release:
@@ -65,8 +66,10 @@ class Warehouse:
             self._scan(table, patch).withColumn("_patch", F.lit(number))
             for number, patch in enumerate(patches)
         )
-        newest = first_per_key(patched, table.key, descending("_patch")).drop("_patch")
-        return not_matching(rows, patched, table.key).unionByName(newest)
+        unpatched = lookup(rows, patched.select(*table.key), table.key, "anti")
+        if len(patches) > 1:
+            patched = first_per_key(patched, table.key, descending("_patch"))
+        return unpatched.unionByName(patched.drop("_patch"))
 
     def read_seen(self, table: Table, reader: str) -> DataFrame:
         """The rows of an append-only table that ``read_new`` has given the named reader so far."""
@@ -150,8 +153,11 @@ class Warehouse:
         self._patches.pop(table.name, None)
 
     def _scan(self, table: Table, *parts: str) -> DataFrame:
-        paths = (part if _is_attached(part) else f"{self.root.uri}/{part}" for part in parts)
-        return table.scan(self.spark, *paths)
+        """Folders never change, so their files are listed just once."""
+        if (table, parts) not in self._scans:
+            paths = (part if _is_attached(part) else f"{self.root.uri}/{part}" for part in parts)
+            self._scans[table, parts] = table.scan(self.spark, *paths)
+        return self._scans[table, parts]
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         part = f"{table.layer}/{table.name}/{self.release + 1:08d}-{uuid4().hex[:12]}"

@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from intakehouse import schemas
 from intakehouse.jobs.repairs import REPLAYED_APPLICANTS
 from intakehouse.operators.joins import lookup, matching
-from intakehouse.operators.surrogate_keys import assign_keys, highest_key
+from intakehouse.operators.surrogate_keys import assign_keys
 from intakehouse.operators.versions import build_history
 from intakehouse.plans.feeds import APPLICANT_VERSIONS, APPLICANTS, QUALIFICATIONS
 from intakehouse.plans.history import newest_per
+from intakehouse.sources.scratch import materialize
 from intakehouse.sources.tables import Table
 from intakehouse.sources.warehouse import Warehouse
 from intakehouse.streaming.runner import read_inbox, read_staged, rows_of, start
@@ -48,8 +49,9 @@ def maintain_applicant_history(
     return start("applicant_history", staged, warehouse_dir, _extend_history, every)
 
 
-def _extend_history(warehouse: Warehouse, staged: DataFrame) -> None:
+def _extend_history(warehouse: Warehouse, batch: DataFrame) -> None:
     """Replay the batch's loads after each applicant's current version, as if that were a load."""
+    staged = materialize(newest_per(batch, "load_ts"), warehouse.spark)
     dimension = warehouse.read(STREAMED_APPLICANTS)
     current = matching(dimension.where("is_current"), staged, ["applicant_id"]).selectExpr(
         *schemas.APPLICANT,
@@ -61,15 +63,11 @@ def _extend_history(warehouse: Warehouse, staged: DataFrame) -> None:
     )
     # One row per load, as in the windows of build_history.
     applicant = Window.partitionBy("applicant_id")
-    arrivals = (
-        newest_per(staged, "load_ts")
-        .unionByName(current, allowMissingColumns=True)
-        .withColumns(
-            {
-                "newest_date": F.max("updated_date").over(applicant),
-                "closed_versions": F.coalesce(F.max("closed_versions").over(applicant), F.lit(0)),
-            }
-        )
+    arrivals = staged.unionByName(current, allowMissingColumns=True).withColumns(
+        {
+            "newest_date": F.max("updated_date").over(applicant),
+            "closed_versions": F.zeroifnull(F.max("closed_versions").over(applicant)),
+        }
     )
     versions = build_history(arrivals, APPLICANT_VERSIONS, "load_ts").withColumns(
         {
@@ -78,8 +76,7 @@ def _extend_history(warehouse: Warehouse, staged: DataFrame) -> None:
             "opened_at": F.col("load_ts"),
         }
     )
-    after = highest_key(dimension, "applicant_sk")
-    keyed = assign_keys(versions, "applicant_sk", ["applicant_id", "version_no"], after)
+    keyed = assign_keys(versions, "applicant_sk", ["applicant_id", "version_no"], dimension)
     warehouse.upsert(STREAMED_APPLICANTS, keyed)
 
 
@@ -95,6 +92,7 @@ def route_qualifications(
 
 
 def _route(warehouse: Warehouse, batch: DataFrame) -> None:
+    batch = materialize(batch, warehouse.spark)
     applicants = rows_of(batch, APPLICANTS).selectExpr("applicant_id", "load_ts AS arrived_at")
     seen_before = matching(warehouse.read(APPLICANT_ARRIVALS), applicants, ["applicant_id"])
     arrivals = applicants.unionByName(seen_before).groupBy("applicant_id")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from intakehouse.jobs.landing import EXTRACT_ARCHIVE, archived_records, csv_records, land_new_files
 from intakehouse.sources.csv_files import CSV_FILES
+from intakehouse.sources.scratch import materialize
 from intakehouse.sources.warehouse import Warehouse
 from intakehouse.streaming.runner import read_inbox, start
 
@@ -39,4 +40,8 @@ def watch_archived_extracts(
 ) -> StreamingQuery:
     """The same for extracts that arrive as rows of an archive, each extract's rows together."""
     records = archived_records(read_inbox(spark, inbox, EXTRACT_ARCHIVE))
-    return start("archived_extracts", records, warehouse_dir, land_new_files, every)
+    return start("archived_extracts", records, warehouse_dir, _land_records, every)
+
+
+def _land_records(warehouse: Warehouse, records: DataFrame) -> None:
+    land_new_files(warehouse, materialize(records, warehouse.spark))

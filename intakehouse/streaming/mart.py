@@ -1,30 +1,26 @@
 """The mart, kept current while all four raw logs stream in, in any order."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from intakehouse import schemas
-from intakehouse.operators.joins import matching, union_all
+from intakehouse.operators.joins import lookup, matching, union_all
 from intakehouse.operators.staging import Feed
 from intakehouse.plans.feeds import APPLICANTS, COURSES, FEEDS, PREFERENCES, QUALIFICATIONS
-from intakehouse.plans.mart import accepted_offers_of
+from intakehouse.plans.mart import accepted_offers
 from intakehouse.plans.star import Star, is_accepted
-from intakehouse.session import concurrently
 from intakehouse.sources.scratch import materialize
-from intakehouse.sources.tables import Table
+from intakehouse.sources.tables import Table, ddl
 from intakehouse.sources.warehouse import Warehouse
 from intakehouse.streaming.runner import read_staged, rows_of, start
 
-# Each feed's winning rows so far, including those whose applicant or course has yet to come.
-WINNERS = {
-    feed: Table(
-        "staging", f"latest_{feed.entity}", schemas.STAGED_COLUMNS[feed.entity], key=feed.grain
-    )
-    for feed in FEEDS
-}
+# All batches so far, as read_staged delivers them. A row's applicant or course may have yet to come.
+STAGED_ROWS = Table(
+    "staging",
+    "staged_rows",
+    {entity: f"struct<{ddl(columns)}>" for entity, columns in schemas.STAGED_COLUMNS.items()},
+)
 
 
 def maintain_mart(
@@ -35,33 +31,39 @@ def maintain_mart(
 
 
 def _apply(warehouse: Warehouse, batch: DataFrame) -> None:
-    affected, *_ = concurrently(
-        warehouse.spark,
-        partial(materialize, _affected_applicants(warehouse, batch)),
-        *(partial(_keep_winners, warehouse, feed, rows_of(batch, feed)) for feed in FEEDS),
-    )
-    # Without versions or stored dimensions, natural keys serve as the surrogate ones.
-    star = Star(
-        warehouse.read(WINNERS[APPLICANTS]).withColumn("is_current", F.lit(True)),
-        warehouse.read(WINNERS[COURSES]).withColumn("course_sk", F.col("course_code")),
-        warehouse.read(WINNERS[QUALIFICATIONS]),
-        warehouse.read(WINNERS[PREFERENCES]).withColumn("course_sk", F.col("course_code")),
-    )
-    warehouse.upsert(schemas.ACCEPTED_OFFERS, accepted_offers_of(star, affected))
-
-
-def _keep_winners(warehouse: Warehouse, feed: Feed, sent: DataFrame) -> None:
-    rivals = matching(warehouse.read(WINNERS[feed]), sent, feed.grain)
-    warehouse.upsert(WINNERS[feed], feed.winners(sent.unionByName(rivals)))
+    earlier = warehouse.read(STAGED_ROWS)
+    warehouse.append(STAGED_ROWS, batch)
+    batch = warehouse.read_new(STAGED_ROWS, schemas.ACCEPTED_OFFERS.name)
+    affected = materialize(_affected_applicants(earlier, batch))
+    star = _star_of(affected, warehouse.read(STAGED_ROWS))
+    warehouse.upsert(schemas.ACCEPTED_OFFERS, accepted_offers(star))
 
 
-def _affected_applicants(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+def _affected_applicants(earlier: DataFrame, batch: DataFrame) -> DataFrame:
     """Those whom the batch names, and those who held its qualifications or accepted its courses."""
-    owned = warehouse.read(WINNERS[QUALIFICATIONS])
-    accepted = warehouse.read(WINNERS[PREFERENCES]).where(is_accepted())
+    owned = rows_of(earlier, QUALIFICATIONS)
+    accepted = rows_of(earlier, PREFERENCES).where(is_accepted())
     concerned = (
         *(rows_of(batch, feed) for feed in (APPLICANTS, QUALIFICATIONS, PREFERENCES)),
         matching(owned, rows_of(batch, QUALIFICATIONS), QUALIFICATIONS.grain),
         matching(accepted, rows_of(batch, COURSES), COURSES.grain),
     )
     return union_all(rows.select("applicant_id") for rows in concerned).distinct()
+
+
+def _star_of(applicant_ids: DataFrame, staged: DataFrame) -> Star:
+    """What a refresh would hold for these applicants, natural keys serving as surrogate ones."""
+
+    def theirs(feed: Feed) -> DataFrame:
+        return lookup(rows_of(staged, feed), applicant_ids, ["applicant_id"], "semi")
+
+    # A qualification's newest row may name someone else, so all of its rows take part.
+    contested = matching(
+        rows_of(staged, QUALIFICATIONS), theirs(QUALIFICATIONS), QUALIFICATIONS.grain
+    )
+    return Star(
+        APPLICANTS.winners(theirs(APPLICANTS)).withColumn("is_current", F.lit(True)),
+        COURSES.winners(rows_of(staged, COURSES)).withColumn("course_sk", F.col("course_code")),
+        QUALIFICATIONS.winners(contested),
+        PREFERENCES.winners(theirs(PREFERENCES)).withColumn("course_sk", F.col("course_code")),
+    )

@@ -6,10 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from intakehouse import schemas
 from intakehouse.functions.comparing import sort_value
-from intakehouse.operators.joins import lookup, matching
+from intakehouse.operators.joins import lookup
+from intakehouse.operators.staging import DROPPED, SET_ASIDE, STAGED
 from intakehouse.plans.fact import resolve_keys
 from intakehouse.plans.feeds import PREFERENCES
 from intakehouse.plans.star import Star, is_accepted, is_offered
+from intakehouse.sources.scratch import materialize
 from intakehouse.sources.tables import Table
 from intakehouse.sources.warehouse import Warehouse
 from intakehouse.streaming.runner import read_inbox, start
@@ -51,7 +53,8 @@ def maintain_fact(
     )
 
     def apply(warehouse: Warehouse, batch: DataFrame) -> None:
-        warehouse.upsert(schemas.FACT_PREFERENCE, resolve_keys(batch, Star.of(warehouse)))
+        facts = resolve_keys(materialize(batch, spark), Star.of(warehouse))
+        warehouse.upsert(schemas.FACT_PREFERENCE, facts)
 
     return start("preference_fact", winners, warehouse_dir, apply, every)
 
@@ -81,19 +84,14 @@ def log_preference_quality(
     spark: SparkSession, inbox: str, warehouse_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Count, per load, the arriving preferences that break each of five checks."""
-    typed = read_inbox(spark, inbox, PREFERENCES.log).select(
-        "load_ts",
-        *PREFERENCES.values.values(),
-        PREFERENCES.is_dropped.alias("null_id"),
-        PREFERENCES.is_staged.alias("is_staged"),
-    )
-    is_staged = F.col("is_staged")
-    flags = typed.select(
+    verdict = F.col("verdict")
+    is_staged = verdict == STAGED
+    flags = PREFERENCES.parse(read_inbox(spark, inbox, PREFERENCES.log)).select(
         "load_ts",
         "course_code",
-        is_staged,
-        "null_id",
-        (~is_staged & ~F.col("null_id")).alias("unreadable"),
+        is_staged.alias("is_staged"),
+        (verdict == DROPPED).alias("null_id"),
+        (verdict == SET_ASIDE).alias("unreadable"),
         (is_staged & is_accepted() & ~is_offered()).alias("accepted_offered"),
         (is_staged & (F.col("response_date") < F.col("offer_date"))).alias("response_before_offer"),
     )
@@ -101,9 +99,10 @@ def log_preference_quality(
 
 
 def _add_violations(warehouse: Warehouse, flags: DataFrame) -> None:
+    tallies = materialize(flags.groupBy(*flags.columns).count(), warehouse.spark)
     courses = warehouse.read(schemas.DIM_COURSE).select("course_code", F.lit(True).alias("known"))
     counted = (
-        lookup(flags.groupBy(*flags.columns).count(), courses.distinct(), ["course_code"])
+        lookup(tallies, courses.distinct(), ["course_code"])
         .withColumn("unknown_course", F.col("is_staged") & F.col("known").isNull())
         .drop("course_code", "is_staged", "known")
         .unpivot(["load_ts", "count"], None, "check_name", "violates")
@@ -111,12 +110,11 @@ def _add_violations(warehouse: Warehouse, flags: DataFrame) -> None:
             "load_ts", "check_name", "count AS rows_seen", "IF(violates, count, 0) AS violations"
         )
     )
-    key = PREFERENCE_QUALITY_LOG.key
-    logged = matching(warehouse.read(PREFERENCE_QUALITY_LOG), flags, ["load_ts"])
+    # With five rows per load, the log is cheaper to rewrite than to patch.
     totals = (
-        counted.unionByName(logged.select(*counted.columns))
-        .groupBy(*key)
+        counted.unionByName(warehouse.read(PREFERENCE_QUALITY_LOG).select(*counted.columns))
+        .groupBy(*PREFERENCE_QUALITY_LOG.key)
         .agg(F.sum("rows_seen").alias("rows_seen"), F.sum("violations").alias("violations"))
         .withColumn("violation_share", F.col("violations") / F.col("rows_seen"))
     )
-    warehouse.upsert(PREFERENCE_QUALITY_LOG, totals)
+    warehouse.replace(PREFERENCE_QUALITY_LOG, totals)

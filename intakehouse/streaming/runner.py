@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from intakehouse.operators.joins import union_all
 from intakehouse.operators.staging import Feed
 from intakehouse.sources.files import Folder
-from intakehouse.sources.scratch import materialize, scratch_scope
+from intakehouse.sources.scratch import scratch_scope
 from intakehouse.sources.tables import Table
 from intakehouse.sources.warehouse import Warehouse
 
@@ -51,22 +51,23 @@ def start(
         name: Names the job's checkpoint, which is kept inside the warehouse folder.
         stream: What to apply; an aggregation delivers the groups that changed.
         warehouse_dir: The warehouse's folder.
-        apply: Writes one batch.
+        apply: Writes one batch, and must compute it exactly once. To use it more often, or in
+            joins, it materialises it in the warehouse's session, which has adaptive execution.
         every: The interval between batches, such as ``"5 minutes"``. With None the job takes what
             has arrived and ends.
     """
     spark, mark = stream.sparkSession, f"streams.{name}"
 
     def publish(batch: DataFrame, number: int) -> None:
+        warehouse = Warehouse(spark, warehouse_dir)
+        if warehouse.marks.get(mark) == number:
+            # Spark commits the stream's state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
         with scratch_scope():
-            # Computed once, even if it is skipped, because doing so commits the stream's state.
-            # The copy belongs to the outer session, where adaptive execution is not turned off.
-            rows = materialize(batch, spark)
-            warehouse = Warehouse(spark, warehouse_dir)
-            if warehouse.marks.get(mark) != number:
-                apply(warehouse, rows)
-                warehouse.marks[mark] = number
-                warehouse.publish()
+            apply(warehouse, batch)
+        warehouse.marks[mark] = number
+        warehouse.publish()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -3,24 +3,25 @@
 import os
 from collections.abc import Iterator
 
+import hypothesis
 import pytest
-from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from intakehouse.session import build_session
 from intakehouse.sources.warehouse import Warehouse
 from tests.awkward_data import write_folder
+from tests.support import settings
 
 # Each example runs Spark jobs, so there are few of them, and the same ones every time.
-settings.register_profile(
+hypothesis.settings.register_profile(
     "spark",
     max_examples=6,
     deadline=None,
     derandomize=True,
     database=None,
-    suppress_health_check=list(HealthCheck),
+    suppress_health_check=list(hypothesis.HealthCheck),
 )
-settings.load_profile("spark")
+hypothesis.settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,9 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+            # Lets all streams share the classes that Spark generates.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -41,6 +45,17 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def as_on_a_cluster(spark) -> Iterator[None]:
+    """Treat small inputs like large ones: neither broadcast nor merged into a single task."""
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, large):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder of realistic content."""

@@ -3,14 +3,17 @@
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from intakehouse import schemas
 from intakehouse.sources.tables import Table
+from intakehouse.sources.warehouse import Warehouse
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -33,7 +36,8 @@ def arrow_table(columns: Mapping[str, str], rows: Iterable[Mapping]) -> pa.Table
 def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of the given tuples."""
     columns = dict(column.split() for column in ddl.split(", "))
-    return spark.createDataFrame(arrow_table(columns, (dict(zip(columns, row)) for row in rows)), ddl)
+    named = (dict(zip(columns, row)) for row in rows)
+    return spark.createDataFrame(arrow_table(columns, named), ddl)
 
 
 def table_frame(spark: SparkSession, table: Table, *rows: Mapping) -> DataFrame:
@@ -41,6 +45,30 @@ def table_frame(spark: SparkSession, table: Table, *rows: Mapping) -> DataFrame:
     return spark.createDataFrame(arrow_table(table.columns, rows), table.ddl)
 
 
+def csv_record(fields: Iterable[str | None]) -> str:
+    """The fields as one CSV record, quoted where they must be."""
+
+    def spell(value: str | None) -> str:
+        if value is None:
+            return ""
+        return '"' + value.replace('"', '""') + '"' if re.search(r'\A\Z|[,"\r\n]', value) else value
+
+    return ",".join(map(spell, fields))
+
+
+def published(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as a reader, or a new run, would find it now."""
+    return Warehouse(warehouse.spark, warehouse.root.uri)
+
+
+def contents(warehouse: Warehouse, *tables: Table) -> dict[str, Counter]:
+    """The rows of the given tables, or of all core tables, without their audit columns."""
+    return {
+        table.name: bag(warehouse.read(table).drop("load_ts", "reject_ts", "action"))
+        for table in tables or schemas.CORE_TABLES
+    }
+
+
 def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
     """Rows as a multiset of tuples, with floats cut to nine places."""
     if isinstance(rows, DataFrame):
@@ -74,6 +102,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def final_plan(rows: DataFrame) -> str:
     """Run the DataFrame and return the physical plan that adaptive execution ended up with."""
-    rows.collect()
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return re.split(r"^\+- == Initial Plan ==", plan, flags=re.MULTILINE)[0]
+    rows.toArrow()
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    return re.split(r"^\+- == Initial Plan ==", plan.getvalue(), flags=re.MULTILINE)[0]

@@ -1,8 +1,11 @@
 """Every query that SQL can state returns exactly what its statement does."""
 
+from functools import partial
+
 import pytest
 
 from intakehouse.queries import dimensions, facts, loads, quality, reports, sql, staging, streams
+from intakehouse.session import concurrently
 from tests.support import bag, duck
 
 QUERIES = {
@@ -14,8 +17,11 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_returns_the_rows_of_its_statement(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    expected = duck(data_dir).sql(sql.statement(name))
-    assert result.columns == expected.columns
-    assert bag(result) == bag(expected.fetchall())
+def test_query_returns_the_rows_of_its_statement(spark, sample_dir, awkward_dir, empty_dir, name):
+    def check(data_dir: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        expected = duck(data_dir).sql(sql.statement(name))
+        assert result.columns == expected.columns, data_dir
+        assert bag(result) == bag(expected.fetchall()), data_dir
+
+    concurrently(spark, *(partial(check, path) for path in (sample_dir, awkward_dir, empty_dir)))

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from intakehouse.plans.audits import JOIN_KEYS
 from intakehouse.plans.feeds import FEEDS
 from intakehouse.queries import quality, reports, sql, staging
 from tests.support import bag, duck
@@ -107,7 +108,7 @@ def test_score_percentiles_stand_near_their_rank(spark, data_dir):
 
 def test_hot_keys_are_all_found_and_counted_exactly(spark, data_dir):
     db, expected = duck(data_dir), []
-    for table, columns in staging.JOIN_KEYS.items():
+    for table, columns in JOIN_KEYS.items():
         for column in columns:
             expected += db.sql(f"""
                 SELECT '{table.name}', '{column}', {column}, count(*),
