@@ -14,7 +14,7 @@ from intakehouse.jobs.loads import load
 from intakehouse.operators.rules import RuleViolationError, raise_on_failure
 from intakehouse.operators.staging import UnreadableRowsError
 from intakehouse.queries.inputs import attach_all
-from intakehouse.reports.catalogue import REPORTS
+from intakehouse.reports.catalogue import REPORTS, TABLES, run_sql
 from intakehouse.session import build_session
 from intakehouse.sources.scratch import materialize
 from intakehouse.sources.warehouse import Warehouse
@@ -80,13 +80,13 @@ def _publishing(spark: SparkSession, options: Options, new: bool = False) -> Ite
 def _land(spark: SparkSession, options: Options) -> None:
     """Land new extracts in the raw logs, for a later refresh or gate."""
     with _publishing(spark, options) as warehouse:
-        land_new_files(warehouse, read_extracts(spark, options.extracts, options.load_ts))
+        land_new_files(warehouse, read_extracts(warehouse, options.extracts, options.load_ts))
 
 
 def _load(spark: SparkSession, options: Options) -> None:
     """Land new extracts and refresh the warehouse, finishing a stopped run first."""
     load(
-        read_extracts(spark, options.extracts, options.load_ts),
+        read_extracts(Warehouse(spark, options.warehouse), options.extracts, options.load_ts),
         options.warehouse,
         run_per_delivery=options.run_per_delivery,
         strict=options.strict,
@@ -172,10 +172,18 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
 
 def _report(spark: SparkSession, options: Options) -> None:
-    """Write a report to a new Parquet folder, or else show its first rows."""
-    rows = REPORTS[options.name](Warehouse(spark, options.warehouse))
-    if options.output:
-        rows.write.parquet(options.output)
+    """Show or write a report."""
+    _deliver(REPORTS[options.name](Warehouse(spark, options.warehouse)), options.output)
+
+
+def _sql(spark: SparkSession, options: Options) -> None:
+    """Show or write the result of a Spark SQL query over the warehouse's tables."""
+    _deliver(run_sql(Warehouse(spark, options.warehouse), options.statement), options.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
         rows.show(truncate=False)
 
@@ -233,7 +241,10 @@ def _parser() -> argparse.ArgumentParser:
 
     report = add("report", _report)
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
-    report.add_argument("--output", help="the folder to write")
+    sql = add("sql", _sql)
+    sql.add_argument("statement", help="over " + ", ".join(table.name for table in TABLES))
+    for reader in (report, sql):
+        reader.add_argument("--output", help="a new Parquet folder; else the first rows are shown")
     add("unused", _unused)
     return parser
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from intakehouse import schemas
 from intakehouse.jobs import transforms
-from intakehouse.operators.joins import lookup, matching, union_all
+from intakehouse.operators.joins import lookup, matching, not_matching, union_all
 from intakehouse.operators.multisets import apply_changes, change_feed
 from intakehouse.operators.staging import Feed
 from intakehouse.operators.surrogate_keys import highest_key
 from intakehouse.plans.fact import is_resolved, resolve_keys
 from intakehouse.plans.feeds import PREFERENCES, QUALIFICATIONS
-from intakehouse.plans.mart import acceptances, accepted_offers_of
-from intakehouse.plans.star import Star
+from intakehouse.plans.mart import COURSE_NAMES, accepted_offers_of
+from intakehouse.plans.star import Star, is_accepted
 from intakehouse.session import concurrently
 from intakehouse.sources.scratch import materialize
 from intakehouse.sources.tables import Table, timestamp
@@ -40,12 +40,15 @@ def merged_until(warehouse: Warehouse) -> datetime | None:
     return _newest_load(warehouse.read(schemas.FACT_PREFERENCE))
 
 
-def merge_new_preferences(warehouse: Warehouse, until: datetime | None = None) -> None:
+def merge_new_preferences(warehouse: Warehouse, until: datetime | None = None) -> DataFrame:
     """Merge the loads since the last increment, up to ``until``, into the fact.
 
     New rows compete with held ones as in a rebuild, so facts keep the load time of their raw row.
     The first increment rewrites the whole fact, which may come with repeats and stale keys. Later
     ones write only the facts of applicants who have new preferences or a new version.
+
+    Returns:
+        The winning preferences that were looked at, with null keys if they have to wait.
     """
     state = warehouse.marks.get(transforms.FACT_STATE, {})
     if state.get("rebuilt"):
@@ -76,6 +79,7 @@ def merge_new_preferences(warehouse: Warehouse, until: datetime | None = None) -
         "merged_until": reached and reached.isoformat(),
         "highest_version": highest_version,
     }
+    return keyed
 
 
 def _unmerged_preferences(
@@ -100,27 +104,51 @@ def _newest_load(rows: DataFrame) -> datetime | None:
 def refresh_incrementally(warehouse: Warehouse) -> None:
     """Take the raw logs into the warehouse, keeping its facts, and log how the mart changes.
 
+    The first time, this merges the whole logs and rewrites the tables. After that it merges the
+    keys that have new rows, and writes just their applicants, qualifications and facts.
+
     The mart must be that of the tables as they are; one that is missing is built first.
     """
     if not warehouse.has(schemas.ACCEPTED_OFFERS):
         transforms.rebuild_mart(warehouse)
-    before = Star.of(warehouse)
-    merge_applicants = partial(transforms.merge_applicants, offer=_changed_candidates)
-    load_qualifications = partial(transforms.load_qualifications, offer=_changed_candidates)
+    courses_before = warehouse.read(schemas.DIM_COURSE)
+    store = _store_changed_rows if warehouse.has(MART_CHANGES) else Warehouse.replace
+    mode = transforms.Mode(_changed_candidates, store)
     transforms.together(
-        warehouse, merge_applicants, transforms.upsert_courses, transforms.keep_unreadable_rows
+        warehouse,
+        partial(transforms.merge_applicants, mode=mode),
+        transforms.upsert_courses,
+        transforms.keep_unreadable_rows,
+    )
+    preferences, _ = transforms.together(
+        warehouse, merge_new_preferences, partial(transforms.load_qualifications, mode=mode)
+    )
+
+    star = Star.of(warehouse)
+    written = F.col("load_ts") == timestamp(warehouse.run_ts)
+    changes = (
+        star.applicants.where(written),
+        star.qualifications.where(written),
+        preferences,
+        _renamed_acceptances(star, courses_before),
     )
-    transforms.together(warehouse, load_qualifications, merge_new_preferences)
-    after = Star.of(warehouse)
+    affected = union_all(rows.select("applicant_id") for rows in changes).distinct()
+    _update_mart(warehouse, materialize(affected))
 
-    affected = materialize(_affected_applicants(before, after))
+
+def _update_mart(warehouse: Warehouse, applicant_ids: DataFrame) -> None:
     mart = warehouse.read(schemas.ACCEPTED_OFFERS).drop("load_ts")
-    old_rows = lookup(mart, affected, ["applicant_id"], "semi")
-    warehouse.append(MART_CHANGES, change_feed(old_rows, accepted_offers_of(after, affected)))
+    old_rows = lookup(mart, applicant_ids, ["applicant_id"], "semi")
+    new_rows = accepted_offers_of(Star.of(warehouse), applicant_ids)
+    warehouse.append(MART_CHANGES, change_feed(old_rows, new_rows))
     feed = warehouse.read_new(MART_CHANGES, schemas.ACCEPTED_OFFERS.name)
     warehouse.replace(schemas.ACCEPTED_OFFERS, apply_changes(mart, feed, ["applicant_id"]))
 
 
+def _store_changed_rows(warehouse: Warehouse, dimension: Table, rows: DataFrame) -> None:
+    warehouse.upsert(dimension, rows.where(F.col("action") != "kept"))
+
+
 def _changed_candidates(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """The log's winners for the keys with rows that no increment has seen, and for rejected ones.
 
@@ -134,11 +162,7 @@ def _changed_candidates(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return feed.winners(new.unionByName(matching(seen, keys, feed.grain)))
 
 
-def _affected_applicants(before: Star, after: Star) -> DataFrame:
-    """The applicants whose mart row can have changed. A renamed course changes its acceptances."""
-    changes = (
-        after.applicants.where(F.col("action") == "opened"),
-        after.qualifications.where(F.col("action") != "kept"),
-        change_feed(acceptances(before), acceptances(after)),
-    )
-    return union_all(rows.select("applicant_id") for rows in changes).distinct()
+def _renamed_acceptances(star: Star, courses_before: DataFrame) -> DataFrame:
+    """The acceptances of courses that the mart now shows under other names."""
+    renamed = not_matching(star.courses, courses_before, ["course_sk", *COURSE_NAMES])
+    return matching(star.preferences.where(is_accepted()), renamed, ["course_sk"])

@@ -18,7 +18,7 @@ from intakehouse.operators.joins import lookup, union_all
 from intakehouse.operators.staging import Feed
 from intakehouse.plans.feeds import FEEDS
 from intakehouse.session import concurrently
-from intakehouse.sources.csv_files import read_records
+from intakehouse.sources.csv_files import exact_paths, list_files, read_records
 from intakehouse.sources.scratch import materialize
 from intakehouse.sources.tables import Table, timestamp
 from intakehouse.sources.warehouse import Warehouse
@@ -40,19 +40,20 @@ MANIFEST = Table(
 )
 
 
-def read_extracts(spark: SparkSession, path: str, load_ts: datetime | None = None) -> DataFrame:
+def read_extracts(warehouse: Warehouse, path: str, load_ts: datetime | None = None) -> DataFrame:
     """The records of a ``.parquet`` archive of extracts, or else of the CSV files under the path.
 
-    A given ``load_ts`` replaces the files' own.
+    CSV files that the warehouse has landed are not opened. A given ``load_ts`` replaces the files'
+    own.
 
     Returns:
         Columns ``entity``, ``source_file``, ``load_ts``, ``is_header`` and ``csv_text``.
     """
+    spark, stamp = warehouse.spark, {"load_ts": timestamp(load_ts)} if load_ts else {}
     if path.rstrip("/").endswith(".parquet"):
-        records = archived_records(EXTRACT_ARCHIVE.scan(spark, path))
-    else:
-        records = csv_records(spark, path)
-    return records.withColumn("load_ts", timestamp(load_ts)) if load_ts else records
+        return archived_records(EXTRACT_ARCHIVE.scan(spark, path)).withColumns(stamp)
+    files = _identified(list_files(spark, path)).withColumns(stamp)
+    return csv_records(spark, _not_landed(files, manifest(warehouse))).withColumns(stamp)
 
 
 def archived_records(archive: DataFrame) -> DataFrame:
@@ -60,23 +61,32 @@ def archived_records(archive: DataFrame) -> DataFrame:
     return archive.select(*FILE, (F.col("record_no") == 1).alias("is_header"), "csv_text")
 
 
-def csv_records(spark: SparkSession, *paths: str) -> DataFrame:
-    """The records of CSV files in the form that landing takes.
+def csv_records(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """The records of the CSV file at each ``path``, in the form that landing takes."""
+    records = read_records(spark, *exact_paths(files))
+    return _identified(records).select(*FILE, "is_header", "csv_text")
 
-    The letters that start a file's name are its entity, as in ``applicants_update.csv``. Its load
-    time is its modification time, which a rerun finds unchanged.
+
+def _identified(rows: DataFrame) -> DataFrame:
+    """Add what identifies the file at ``path``.
+
+    The letters that start its name are its entity, as in ``applicants_update.csv``. Its load time
+    is its modification time, which a rerun finds unchanged.
     """
     encoded_name = F.substring_index("path", "/", -1)
-    name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
-    return read_records(spark, *paths).select(
-        F.lower(F.regexp_extract(encoded_name, "^[A-Za-z]*", 0)).alias("entity"),
-        name.alias("source_file"),
-        F.col("modified_at").alias("load_ts"),
-        "is_header",
-        "csv_text",
+    return rows.withColumns(
+        {
+            "entity": F.lower(F.regexp_extract(encoded_name, "^[A-Za-z]*", 0)),
+            "source_file": F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))),
+            "load_ts": F.col("modified_at"),
+        }
     )
 
 
+def _not_landed(rows: DataFrame, known: DataFrame) -> DataFrame:
+    return lookup(rows, known.where(F.col("status") == "landed"), FILE, "anti")
+
+
 def land_new_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Land the files that aren't in the logs yet, and return their manifest entries."""
     files = judge_new_files(warehouse, records)
@@ -97,7 +107,7 @@ def judge_new_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     )
     lands = entity.isin([feed.entity for feed in FEEDS]) & (F.col("bad_records") == 0)
     verdicts = (
-        lookup(records, known.where(F.col("status") == "landed"), FILE, "anti")
+        _not_landed(records, known)
         .groupBy(*FILE)
         .agg(
             F.count_if(is_data).alias("records"),

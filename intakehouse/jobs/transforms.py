@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +42,6 @@ SET_ASIDE_ROWS = Table(
 FACT_STATE = "fact.state"
 
 Transform = Callable[[Warehouse], object]
-# Picks the rows that a feed offers to its dimension, at most one per key.
-Offer = Callable[[Warehouse, Feed], DataFrame]
 
 
 def candidates(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -50,6 +49,16 @@ def candidates(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return feed.candidates(warehouse.read(feed.log))
 
 
+class Mode(NamedTuple):
+    """Which rows a dimension is offered, at most one per key, and how its new state is stored."""
+
+    offer: Callable[[Warehouse, Feed], DataFrame]
+    store: Callable[[Warehouse, Table, DataFrame], None]
+
+
+IN_FULL = Mode(candidates, Warehouse.replace)
+
+
 def keep_unreadable_rows(warehouse: Warehouse, feeds: Iterable[Feed] = FEEDS) -> None:
     """Copy newly landed rows that staging sets aside, untouched and with the reason."""
 
@@ -80,22 +89,22 @@ def upsert_courses(warehouse: Warehouse) -> None:
     warehouse.replace(schemas.DIM_COURSE, courses)
 
 
-def merged_applicants(warehouse: Warehouse, offer: Offer = candidates) -> DataFrame:
+def merged_applicants(warehouse: Warehouse, mode: Mode = IN_FULL) -> DataFrame:
     """The applicant dimension as ``merge_applicants`` would write it."""
     return merge_versions(
         warehouse.read(schemas.DIM_APPLICANT),
-        offer(warehouse, APPLICANTS),
+        mode.offer(warehouse, APPLICANTS),
         APPLICANT_VERSIONS,
         warehouse.run_ts,
     )
 
 
-def merge_applicants(warehouse: Warehouse, offer: Offer = candidates) -> None:
+def merge_applicants(warehouse: Warehouse, mode: Mode = IN_FULL) -> None:
     """Open a version for each new or changed applicant and close the ones that it succeeds."""
-    warehouse.replace(schemas.DIM_APPLICANT, merged_applicants(warehouse, offer))
+    mode.store(warehouse, schemas.DIM_APPLICANT, merged_applicants(warehouse, mode))
 
 
-def upsert_qualifications(warehouse: Warehouse, routed: DataFrame) -> None:
+def upsert_qualifications(warehouse: Warehouse, routed: DataFrame, mode: Mode = IN_FULL) -> None:
     """Upsert the rows that ``flag_orphans`` let pass. A qualification never changes its owner."""
     qualifications = upsert(
         warehouse.read(schemas.DIM_QUALIFICATION),
@@ -105,7 +114,7 @@ def upsert_qualifications(warehouse: Warehouse, routed: DataFrame) -> None:
         warehouse.run_ts,
         insert_only=["applicant_id"],
     )
-    warehouse.replace(schemas.DIM_QUALIFICATION, qualifications)
+    mode.store(warehouse, schemas.DIM_QUALIFICATION, qualifications)
 
 
 def quarantine_orphans(warehouse: Warehouse, routed: DataFrame) -> None:
@@ -116,13 +125,13 @@ def quarantine_orphans(warehouse: Warehouse, routed: DataFrame) -> None:
     warehouse.append(table, entries)
 
 
-def load_qualifications(warehouse: Warehouse, offer: Offer = candidates) -> None:
+def load_qualifications(warehouse: Warehouse, mode: Mode = IN_FULL) -> None:
     """Send each qualification to the dimension or, without a current applicant, to the rejects."""
     applicants = warehouse.read(schemas.DIM_APPLICANT).where("is_current")
-    routed = materialize(flag_orphans(offer(warehouse, QUALIFICATIONS), applicants))
+    routed = materialize(flag_orphans(mode.offer(warehouse, QUALIFICATIONS), applicants))
     together(
         warehouse,
-        partial(upsert_qualifications, routed=routed),
+        partial(upsert_qualifications, routed=routed, mode=mode),
         partial(quarantine_orphans, routed=routed),
     )
 
@@ -146,9 +155,9 @@ def verify(warehouse: Warehouse) -> None:
     rules.raise_on_failure(rules.report(constraints))
 
 
-def together(warehouse: Warehouse, *transforms: Transform) -> None:
-    """Run transforms that don't depend on each other at the same time."""
-    concurrently(warehouse.spark, *(partial(transform, warehouse) for transform in transforms))
+def together(warehouse: Warehouse, *transforms: Transform) -> list:
+    """Run transforms that don't depend on each other at the same time, and return their results."""
+    return concurrently(warehouse.spark, *(partial(each, warehouse) for each in transforms))
 
 
 # The steps of a refresh in dependency order, each with the transforms that it runs side by side.

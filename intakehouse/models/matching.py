@@ -90,9 +90,8 @@ def _registrations(dimension: DataFrame, raw_applicants: DataFrame) -> DataFrame
 
 
 def _without_shared_values(people: DataFrame) -> DataFrame:
-    holders = (
-        people.unpivot([], _IDENTIFIERS, "field", "value").dropna().groupBy("field", "value").count()
-    )
+    identifiers = people.unpivot([], _IDENTIFIERS, "field", "value").dropna()
+    holders = identifiers.groupBy("field", "value").count()
     typical = holders.groupBy("field").agg(F.avg("count").alias("typical"))
     shared = materialize(
         lookup(holders, typical, ["field"]).where(f"count > {_SHARED_FACTOR} * typical")
@@ -152,7 +151,7 @@ def _patterns(compared: DataFrame) -> dict[tuple[int, ...], int]:
 def fit_weights(
     candidates: dict[tuple[int, ...], int], strangers: dict[tuple[int, ...], int], all_pairs: float
 ) -> Weights:
-    """Fit the model to counts of level patterns. Pairs that are no candidates count as strangers."""
+    """Fit the model to counts of level patterns. All but the candidates count as strangers."""
 
     def one_hot(patterns: dict) -> np.ndarray:
         return np.eye(len(LEVELS))[np.array(list(patterns), int).reshape(-1, len(FIELDS))]

@@ -59,7 +59,8 @@ def _with_inputs(pupils: DataFrame, qualifications: DataFrame, mean: float) -> D
     peers = F.col("school_count") - own_count
     peers_excess = F.col("school_sum") - own_sum - peers * mean
     other_sum, others = F.col("applicant_sum") - own_sum, F.col("applicant_count") - own_count
-    return lookup(lookup(pupils, schools, ["institution_name"]), applicants, ["applicant_id"]).select(
+    with_school = lookup(pupils, schools, ["institution_name"])
+    return lookup(with_school, applicants, ["applicant_id"]).select(
         "qualification_id",
         "held_out",
         "atar_score",

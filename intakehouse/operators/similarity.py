@@ -50,9 +50,8 @@ def similar_pairs(
         lookup(rows, shared_blocks, ["block"], "semi")
         .groupBy("block", "text")
         .count()
-        .withColumns(
-            {"text_no": F.monotonically_increasing_id(), "tiles": F.ceil(F.col("count") / tile_rows)}
-        )
+        .withColumn("text_no", F.monotonically_increasing_id())
+        .withColumn("tiles", F.ceil(F.col("count") / tile_rows))
     )
 
     copies = texts.where(F.col("count") > 1).select("text_no", "text_no")

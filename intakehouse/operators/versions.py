@@ -208,7 +208,8 @@ def timeline_problems(dimension: DataFrame, spec: Versioning) -> DataFrame:
         .where(F.col("problem").isNotNull())
     )
 
-    ended = not_matching(dimension.where("NOT is_current"), dimension.where("is_current"), spec.keys)
+    is_current = F.col("is_current")
+    ended = not_matching(dimension.where(~is_current), dimension.where(is_current), spec.keys)
     last = first_per_key(ended, spec.keys, descending("valid_from", spec.surrogate))
     return misfits.unionByName(
         last.select(spec.surrogate, F.lit("no_current").alias("problem"), *spec.keys)

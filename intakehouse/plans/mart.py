@@ -14,6 +14,9 @@ from intakehouse.plans.star import Star, is_accepted
 QUALIFICATION_LEVELS = ("Bachelor", "Diploma", "Certificate IV", "Certificate III", "Year 12")
 OTHER_LEVEL = 99
 
+# All that the mart takes from the course dimension.
+COURSE_NAMES = ("course_name", "institution_name")
+
 _QUALIFICATION_ORDER = (
     ascending("priority") + descending("year_completed") + ascending("qualification_id")
 )
@@ -26,7 +29,8 @@ def accepted_offers(star: Star) -> DataFrame:
     The course is the accepted one that the applicant ranked highest. Type and score are chosen
     independently, so a diploma can stand beside a school-leaving score.
     """
-    courses = first_per_key(acceptances(star), ["applicant_id"], _ACCEPTANCE_ORDER)
+    acceptances = star.with_course(star.preferences.where(is_accepted()), *COURSE_NAMES)
+    courses = first_per_key(acceptances, ["applicant_id"], _ACCEPTANCE_ORDER)
     levelled = _with_priority(star.qualifications)
     standing = sort_value(_QUALIFICATION_ORDER, levelled.schema)
     credentials = levelled.groupBy("applicant_id").agg(
@@ -55,14 +59,6 @@ def accepted_offers_of(star: Star, applicant_ids: DataFrame) -> DataFrame:
     )
 
 
-def acceptances(star: Star) -> DataFrame:
-    """All that the mart takes from facts and courses: the acceptances of known courses."""
-    names = ("course_name", "institution_name")
-    return star.with_course(star.preferences.where(is_accepted()), *names).select(
-        "applicant_id", "preference_order", "preference_id", "course_code", *names
-    )
-
-
 def ranked_qualifications(star: Star) -> DataFrame:
     """Every qualification with its place among its applicant's; the mart shows the first."""
     levelled = _with_priority(star.qualifications).select(

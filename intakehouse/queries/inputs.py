@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from intakehouse import schemas
-from intakehouse.jobs.landing import EXTRACT_ARCHIVE, read_extracts
+from intakehouse.jobs.landing import EXTRACT_ARCHIVE, archived_records
 from intakehouse.jobs.transforms import Transform
 from intakehouse.plans.star import Star
 from intakehouse.sources.scratch import scratch_folder, scratch_scope
@@ -32,7 +32,7 @@ def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the folder's archived CSV extracts."""
-    return read_extracts(spark, path_of(data_dir, EXTRACT_ARCHIVE))
+    return archived_records(read(spark, data_dir, EXTRACT_ARCHIVE))
 
 
 def stored_star(spark: SparkSession, data_dir: str) -> Star:

@@ -1,5 +1,7 @@
 -- The five courses that share the most lists with each course.
-WITH listed AS (SELECT *, count(*) OVER (PARTITION BY course_code) AS lists FROM ${preference_lists})
+WITH listed AS (
+  SELECT *, count(*) OVER (PARTITION BY course_code) AS lists FROM ${preference_lists}
+)
 SELECT
   a.course_code,
   row_number() OVER (PARTITION BY a.course_code ORDER BY count(*) DESC, b.course_code)::INTEGER

@@ -5,8 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from intakehouse import schemas
-from intakehouse.jobs import landing, quality
-from intakehouse.jobs.increments import MART_CHANGES
+from intakehouse.jobs import gates, increments, landing, quality, repairs
 from intakehouse.jobs.loads import RUN_LOG
 from intakehouse.jobs.transforms import SET_ASIDE_ROWS
 from intakehouse.models import forecast, matching, outcomes, recommendations, scores
@@ -17,9 +16,37 @@ from intakehouse.plans.star import Star
 from intakehouse.reports import applicants, demand, merit, offers
 from intakehouse.sources.tables import Table
 from intakehouse.sources.warehouse import Warehouse
+from intakehouse.streaming.dimensions import ROUTED_QUALIFICATIONS, STREAMED_APPLICANTS
+from intakehouse.streaming.preferences import PREFERENCE_QUALITY_LOG, WEEKLY_OFFERS
 
 Report = Callable[[Warehouse], DataFrame]
 
+# The tables that SQL can name.
+TABLES = (
+    *schemas.CORE_TABLES,
+    landing.MANIFEST,
+    SET_ASIDE_ROWS,
+    RUN_LOG,
+    quality.QUALITY_LOG,
+    increments.MART_CHANGES,
+    increments.WAITING_PREFERENCES,
+    *gates.STAGED_TABLES.values(),
+    repairs.REPLAYED_APPLICANTS,
+    repairs.BACKFILLED_APPLICANTS,
+    STREAMED_APPLICANTS,
+    ROUTED_QUALIFICATIONS,
+    WEEKLY_OFFERS,
+    PREFERENCE_QUALITY_LOG,
+)
+
+
+def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
+    """The result of a Spark SQL statement. The tables that it names become temporary views."""
+    for table in TABLES:
+        if table.name in statement.lower():
+            warehouse.read(table).createOrReplaceTempView(table.name)
+    return warehouse.spark.sql(statement)
+
 
 def _on_star(report: Callable[[Star], DataFrame]) -> Report:
     return lambda warehouse: report(Star.of(warehouse))
@@ -31,18 +58,12 @@ def _on(report: Callable[..., DataFrame], *tables: Table) -> Report:
 
 REPORTS: dict[str, Report] = {
     # Loads and their quality.
-    "accepted-offers": lambda warehouse: warehouse.read(schemas.ACCEPTED_OFFERS),
-    "run-log": lambda warehouse: warehouse.read(RUN_LOG),
-    "manifest": landing.manifest,
-    "set-aside-rows": lambda warehouse: warehouse.read(SET_ASIDE_ROWS),
-    "quality-log": lambda warehouse: warehouse.read(quality.QUALITY_LOG),
     "violations": quality.violations,
     "verification-sample": _on_star(checks.verification_sample),
     "raw-profile": lambda warehouse: audits.raw_profile(warehouse.read),
     "hot-keys": lambda warehouse: audits.hot_keys(warehouse.read),
     "repeated-keys": lambda warehouse: audits.repeated_keys(warehouse.read),
     "pending-changes": _on(history.pending_changes, schemas.DIM_APPLICANT, schemas.RAW_APPLICANTS),
-    "mart-changes": lambda warehouse: warehouse.read(MART_CHANGES),
     "applicant-loads": _on(audits.reconcile_applicant_loads, schemas.RAW_APPLICANTS),
     "dropped-preferences": lambda warehouse: audits.dropped_preferences(
         warehouse.read(schemas.RAW_PREFERENCES),

@@ -60,7 +60,7 @@ ACCEPTED_OFFER = {
 
 LINEAGE = {"load_ts": "timestamp_ntz", "source_file": "string"}
 VALIDITY = {"valid_from": "date", "valid_to": "date", "is_current": "boolean"}
-# When a dimension's row was written, and what the latest run did to it.
+# When a dimension's row got its values, and what the last run to store the row did to it.
 _AUDIT = {"load_ts": "timestamp_ntz", "action": "string"}
 
 RAW_APPLICANTS = Table("raw", "raw_applicants", _text(*APPLICANT, "updated_date") | LINEAGE)

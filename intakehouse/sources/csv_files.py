@@ -1,7 +1,9 @@
 """Headed CSV files, read and written by many tasks at once."""
 
+import re
 from collections.abc import Mapping
 from itertools import starmap
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,6 +68,31 @@ def typed_rows(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return records.select(fields.alias("fields")).select(*starmap(typed, enumerate(columns)))
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``modified_at`` of the CSV files under a folder, without opening them."""
+    return describe_files(spark.read.load(folder, "binaryFile", **CSV_FILES))
+
+
+def describe_files(source: DataFrame, *others: Column) -> DataFrame:
+    """For rows straight from a file source, their file's ``path`` (a URI) and UTC time."""
+    micros = F.unix_micros("_metadata.file_modification_time")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return source.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.timestamp_add("MICROSECOND", micros, epoch).alias("modified_at"),
+        *others,
+    )
+
+
+def exact_paths(files: DataFrame) -> list[str]:
+    """Described files as arguments for a reader, which would take some names for patterns.
+
+    A reader holds its list of files in one place anyway, so collecting them sets no new limit.
+    """
+    uris = (row.path for row in files.select("path").collect())
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
+
+
 def read_records(
     spark: SparkSession, *paths: str, max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:
@@ -101,13 +128,9 @@ def _numbered_lines(spark: SparkSession, paths: tuple[str, ...]) -> DataFrame:
 
     They are materialised, because a second scan need not split the files in the same places.
     """
-    files = spark.read.text(list(paths), lineSep="\n", **CSV_FILES)
-    micros = F.unix_micros("_metadata.file_modification_time")
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = files.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.timestamp_add("MICROSECOND", micros, epoch).alias("modified_at"),
+    lines = describe_files(
+        spark.read.text(list(paths), lineSep="\n", **CSV_FILES),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),

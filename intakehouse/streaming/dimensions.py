@@ -41,23 +41,27 @@ ROUTED_QUALIFICATIONS = Table(
 def maintain_applicant_history(
     spark: SparkSession, inbox: str, warehouse_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the versioned applicant dimension current. Loads must arrive whole and in order.
+    """Keep the versioned applicant dimension current. Loads must arrive whole.
 
-    Each load counts as a merge of its own, however many of them a batch brings.
+    Each load counts as a merge of its own, however many of them a batch brings. One that comes in a
+    later batch than its load time warrants is merged when it comes.
     """
     staged = APPLICANTS.stage(read_inbox(spark, inbox, APPLICANTS.log))
     return start("applicant_history", staged, warehouse_dir, _extend_history, every)
 
 
 def _extend_history(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Replay the batch's loads after each applicant's current version, as if that were a load."""
+    """Replay the batch's loads after each applicant's current version, as if that were a load.
+
+    The current version has no load time, which puts it first.
+    """
     staged = materialize(newest_per(batch, "load_ts"), warehouse.spark)
     dimension = warehouse.read(STREAMED_APPLICANTS)
     current = matching(dimension.where("is_current"), staged, ["applicant_id"]).selectExpr(
         *schemas.APPLICANT,
         "applicant_sk",
         "newest_date AS updated_date",
-        "opened_at AS load_ts",
+        "opened_at",
         "valid_from AS held_since",
         "version_no - 1 AS closed_versions",
     )
@@ -73,7 +77,7 @@ def _extend_history(warehouse: Warehouse, batch: DataFrame) -> None:
         {
             "version_no": F.col("version_no") + F.col("closed_versions"),
             "valid_from": F.coalesce("held_since", "valid_from"),
-            "opened_at": F.col("load_ts"),
+            "opened_at": F.coalesce("opened_at", "load_ts"),
         }
     )
     keyed = assign_keys(versions, "applicant_sk", ["applicant_id", "version_no"], dimension)

@@ -1,12 +1,10 @@
 """Landing extracts as they arrive. A file must appear whole, for example by being moved in."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from intakehouse.jobs.landing import EXTRACT_ARCHIVE, archived_records, csv_records, land_new_files
-from intakehouse.sources.csv_files import CSV_FILES
+from intakehouse.sources.csv_files import CSV_FILES, describe_files
 from intakehouse.sources.scratch import materialize
 from intakehouse.sources.warehouse import Warehouse
 from intakehouse.streaming.runner import read_inbox, start
@@ -23,16 +21,12 @@ def watch_csv_extracts(
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .load(inbox, maxFilesPerTrigger=FILES_PER_BATCH, **CSV_FILES)
-        .select("path")
     )
-    return start("csv_extracts", arrivals, warehouse_dir, _land_named_files, every)
+    return start("csv_extracts", describe_files(arrivals), warehouse_dir, _land_files, every)
 
 
-def _land_named_files(warehouse: Warehouse, arrivals: DataFrame) -> None:
-    # Readers take paths for patterns, so special characters in the names are escaped.
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in arrivals.collect()]
-    if paths:
-        land_new_files(warehouse, csv_records(warehouse.spark, *paths))
+def _land_files(warehouse: Warehouse, files: DataFrame) -> None:
+    land_new_files(warehouse, csv_records(warehouse.spark, files))
 
 
 def watch_archived_extracts(

@@ -15,7 +15,7 @@ from intakehouse.sources.tables import Table, ddl
 from intakehouse.sources.warehouse import Warehouse
 from intakehouse.streaming.runner import read_staged, rows_of, start
 
-# All batches so far, as read_staged delivers them. A row's applicant or course may have yet to come.
+# All batches so far, as read_staged delivers them. A row's applicant or course may come later.
 STAGED_ROWS = Table(
     "staging",
     "staged_rows",

@@ -89,7 +89,8 @@ class _Maker(random.Random):
             person = ["Ana", "Bo", "2001-02-03", "A@x.test", "0412", "nw", "0800"]
             if self.random() < 0.5:
                 changed = self.randrange(len(person))
-                person[changed] = text(["0001-01-01", ""], BAD_DATES) if changed == 2 else text(NAMES)
+                pools = (["0001-01-01", ""], BAD_DATES) if changed == 2 else (NAMES,)
+                person[changed] = text(*pools)
             return [self.applicant_id(), *person, text(days, BAD_DATES), text(days, BAD_DATES)]
         if entity == "courses":
             modes = ["full-time", "PART TIME", "o'clock_2nd", "été/block", ""]
@@ -106,7 +107,8 @@ class _Maker(random.Random):
                 *(text(scores, BAD_DECIMALS), text("YyNn?")),
             ]
         return [
-            *(text([f"P{n}" for n in range(0, 300, 7)]), owner, text([*CODES, "NEW-AA1", "NO-NO1"])),
+            *(text([f"P{n}" for n in range(0, 300, 7)]), owner),
+            text([*CODES, "NEW-AA1", "NO-NO1"]),
             *(text([1, 2, 3], BAD_INTEGERS), text([2023, 2024], BAD_INTEGERS), text(STATUSES)),
             *(text([*days, "null"], BAD_DATES), text([*RESPONSES, "NULL"]), text(days, BAD_DATES)),
         ]
@@ -151,7 +153,8 @@ class _Maker(random.Random):
         flags, people = [True, True, False], APPLICANT_IDS[3:]
 
         def version(key):
-            contacts = [maybe([f"{n}@x.test" for n in range(60)] + [""]), maybe(["000", "", "01"], 0.7)]
+            emails = [f"{n}@x.test" for n in range(60)]
+            contacts = [maybe([*emails, ""]), maybe(["000", "", "01"], 0.7)]
             person = [maybe(NAMES[:7]), "Bo", date(2001, 2, 3), *contacts, maybe("NS"), "0800"]
             if self.random() < 0.2:
                 person = ["Ana", "Bo", date(2001, 2, 3), "a@x.test", "0412", "NW", "0800"]
@@ -196,6 +199,8 @@ class _Maker(random.Random):
             "customer": [[n] for n in range(4)],
             "part": [[n] for n in range(4)],
             "orders": [[n, maybe(few), maybe(moments)] for n in range(2, 12)],
-            "lineitem": [[n % 6, maybe(few), maybe(few), maybe("RA"), maybe("FO")] for n in range(40)],
+            "lineitem": [
+                [n % 6, maybe(few), maybe(few), maybe("RA"), maybe("FO")] for n in range(40)
+            ],
         }
         return {Table("source", name, OTHER_TABLES[name]): rows[name] for name in rows}

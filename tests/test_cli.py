@@ -2,7 +2,7 @@
 
 import pytest
 
-from intakehouse import cli, schemas
+from intakehouse import cli
 from intakehouse.jobs.quality import QUALITY_LOG
 from intakehouse.reports.catalogue import REPORTS
 from intakehouse.sources.warehouse import Warehouse
@@ -42,7 +42,7 @@ def test_a_warehouse_restored_from_single_files_carries_on(spark, run, loaded, t
     assert run("stream", warehouse, "csv-extracts", tmp_path / "inbox") == 0
     assert run("refresh", warehouse, "--strict") == 1
     assert run("refresh", warehouse) == 0
-    assert run("report", warehouse, "accepted-offers", "--output", output) == 0
+    assert run("sql", warehouse, "SELECT * FROM Accepted_Offers", "--output", output) == 0
     assert bag(spark.read.parquet(str(output)).drop("load_ts")) == bag(FINAL_MART)
     assert run("reconcile", warehouse, loaded / "exports") == 1
 

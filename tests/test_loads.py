@@ -23,7 +23,7 @@ from tests.support import bag, contents, duck, published
 def deliver(warehouse: Warehouse, delivery: Delivery, **options) -> Warehouse:
     """Add the files to the warehouse's inbox, which keeps the earlier ones, and load it."""
     inbox = delivery.write_to(local_path(warehouse.root.uri).with_name("inbox"))
-    return load(landing.read_extracts(warehouse.spark, inbox), warehouse.root.uri, **options)
+    return load(landing.read_extracts(warehouse, inbox), warehouse.root.uri, **options)
 
 
 def local_path(uri: str) -> Path:
@@ -87,9 +87,8 @@ def test_an_orphan_is_logged_once_and_loads_when_its_applicant_arrives(after_fir
 
 
 def test_a_run_stamps_the_rows_that_it_writes_with_one_time(after_first, after_second):
-    first, second = (
-        set(bag(run.read(schemas.ACCEPTED_OFFERS), "load_ts")) for run in (after_first, after_second)
-    )
+    first = set(bag(after_first.read(schemas.ACCEPTED_OFFERS), "load_ts"))
+    second = set(bag(after_second.read(schemas.ACCEPTED_OFFERS), "load_ts"))
     assert len(first) == len(second) == 1 and first != second
     for table in (schemas.DIM_COURSE, schemas.DIM_QUALIFICATION, schemas.FACT_PREFERENCE):
         assert set(bag(after_second.read(table), "load_ts")) == second
@@ -113,7 +112,14 @@ def test_refused_files_and_unreadable_rows_are_on_record(after_second):
 
 
 def test_offering_the_same_files_again_does_nothing(after_second, tmp_path):
-    assert deliver(copy_of(after_second, tmp_path), SECOND).release == after_second.release
+    warehouse = copy_of(after_second, tmp_path)
+    assert deliver(warehouse, SECOND).release == after_second.release
+    opened = landing.read_extracts(warehouse, str(tmp_path / "inbox"))
+    assert set(bag(opened, "source_file")) == {("courses_short.csv",), ("invoices.csv",)}
+
+
+def test_an_inbox_without_new_files_is_no_error(after_first, tmp_path):
+    assert deliver(copy_of(after_first, tmp_path), FIRST).release == after_first.release
 
 
 def test_refreshing_again_changes_only_audit_columns(after_second):
@@ -137,7 +143,8 @@ def test_a_failed_run_is_invisible_and_is_resumed_where_it_failed(
     monkeypatch.setitem(transforms.REFRESH_STEPS, "dimensions", (fail,))
     resumed = deliver(warehouse, SECOND)
     assert contents(resumed) == contents(after_second)
-    assert bag(resumed.read(RUN_LOG).drop("run_ts")) == bag(after_second.read(RUN_LOG).drop("run_ts"))
+    counts = ["load_ts", "table_name", "row_count"]
+    assert bag(resumed.read(RUN_LOG), *counts) == bag(after_second.read(RUN_LOG), *counts)
 
 
 def test_a_strict_load_publishes_nothing_and_accepts_the_corrected_file(after_first, tmp_path):
@@ -155,17 +162,17 @@ def test_a_strict_load_publishes_nothing_and_accepts_the_corrected_file(after_fi
 
 
 @pytest.mark.parametrize(
-    ("table", "damage", "failure"),
+    ("table", "damage", "rule"),
     [
-        (schemas.DIM_COURSE, lambda rows: rows.union(rows), "dim_course_key_repeated"),
-        (schemas.DIM_APPLICANT, lambda rows: rows.limit(0), "dim_applicant_key_missing"),
-        (schemas.FACT_PREFERENCE, lambda rows: rows.replace("P1", None), "fact_preference_not_null"),
+        (schemas.DIM_COURSE, lambda rows: rows.union(rows), "key_repeated"),
+        (schemas.DIM_APPLICANT, lambda rows: rows.limit(0), "key_missing"),
+        (schemas.FACT_PREFERENCE, lambda rows: rows.replace("P1", None), "not_null"),
     ],
 )
-def test_verification_finds_broken_constraints(after_second, table, damage, failure):
+def test_verification_finds_broken_constraints(after_second, table, damage, rule):
     warehouse = published(after_second)
     warehouse.replace(table, damage(warehouse.read(table)))
-    with pytest.raises(RuleViolationError, match=rf"^failed checks: {failure} \(\d\)$"):
+    with pytest.raises(RuleViolationError, match=rf"^failed checks: {table.name}_{rule} \(\d\)$"):
         transforms.verify(warehouse)
 
 
@@ -179,7 +186,7 @@ def test_files_on_disk_land_as_their_archived_records_do(spark, sample_dir, tmp_
     logs = []
     for path in (str(tmp_path / "inbox"), inputs.path_of(sample_dir, landing.EXTRACT_ARCHIVE)):
         warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-        landing.land_new_files(warehouse, landing.read_extracts(spark, path))
+        landing.land_new_files(warehouse, landing.read_extracts(warehouse, path))
         # File times are known to the millisecond only.
         lineage = {"load_ts": F.date_format("load_ts", "yyyy-MM-dd HH:mm:ss.SSS")}
         logs.append([bag(warehouse.read(log).withColumns(lineage)) for log in schemas.RAW_LOGS])

@@ -26,7 +26,7 @@ def stored(spark, awkward_dir) -> Warehouse:
 
 def land(warehouse: Warehouse, delivery: Delivery, tmp_path) -> None:
     inbox = delivery.write_to(tmp_path / "inbox")
-    landing.land_new_files(warehouse, landing.read_extracts(warehouse.spark, inbox))
+    landing.land_new_files(warehouse, landing.read_extracts(warehouse, inbox))
 
 
 def test_increments_end_like_full_refreshes_and_their_feeds_add_up(spark, awkward_dir, tmp_path):
@@ -50,13 +50,22 @@ def test_increments_end_like_full_refreshes_and_their_feeds_add_up(spark, awkwar
     assert removed and added - removed == bag(accepted_offers(Star.of(full)))
 
 
-def test_an_increment_takes_up_waiting_rows_and_leaves_the_others_alone(warehouse, tmp_path):
+def test_an_increment_takes_up_waiting_rows_and_writes_only_what_changed(warehouse, tmp_path):
     for delivery in (FIRST, SECOND):
+        warehouse = published(warehouse)
         land(warehouse, delivery, tmp_path)
         increments.refresh_incrementally(warehouse)
+        warehouse.publish()
     assert bag(warehouse.read(schemas.ACCEPTED_OFFERS).drop("load_ts")) == bag(FINAL_MART)
-    actions = warehouse.read(schemas.DIM_QUALIFICATION).select("qualification_id", "action")
-    assert dict(actions.collect()) == {"Q1": "kept", "Q2": "kept", "Q3": "inserted"}
+
+    applicants_written = {
+        schemas.DIM_APPLICANT: [2, 2, 4],
+        schemas.DIM_QUALIFICATION: [4],
+        schemas.FACT_PREFERENCE: [2, 4],
+    }
+    for table, expected in applicants_written.items():
+        files = f"{warehouse.root.uri}/{table.layer}/{table.name}/{warehouse.release:08d}-*"
+        assert bag(table.scan(warehouse.spark, files), "applicant_id") == bag(zip(expected))
 
 
 @pytest.mark.parametrize("earlier_run", [transforms.refresh, increments.refresh_incrementally])
@@ -107,7 +116,8 @@ def test_an_unreadable_value_holds_back_its_load_and_later_ones(warehouse, tmp_p
     land(warehouse, sound, tmp_path)
 
     refused = gates.stage_readable_loads(warehouse).where("NOT load_ok")
-    assert bag(refused, "load_ts", "file_ok") == bag([(SECOND.load_ts, False), (sound.load_ts, True)])
+    is_sound = dict(refused.select("load_ts", "file_ok").collect())
+    assert is_sound == {SECOND.load_ts: False, sound.load_ts: True}
     staged = warehouse.read(gates.STAGED_TABLES["applicants"])
     assert bag(staged, "load_ts") == {(FIRST.load_ts,): 3}
 

@@ -71,7 +71,8 @@ def test_acceptance_chances_beat_the_base_rate_and_the_order(spark, real_dir):
     [(models.predict_offers, "true"), (models.predict_acceptances, "offer_status = 'Offered'")],
 )
 def test_every_row_of_the_latest_year_gets_a_chance(spark, data_dir, query, condition):
-    expected = duck(data_dir).sql(f"SELECT preference_id FROM {FACTS} WHERE is_latest AND {condition}")
+    expected = duck(data_dir).sql(f"""
+        SELECT preference_id FROM {FACTS} WHERE is_latest AND {condition}""")
     result = query(spark, data_dir).collect()
     assert bag(row[:1] for row in result) == bag(expected.fetchall())
     assert all(0 <= row.probability <= 1 for row in result)
@@ -109,7 +110,8 @@ def test_held_out_scores_are_estimated_better_than_by_the_mean(spark, real_dir):
 def test_every_unscored_or_held_out_school_leaver_gets_an_estimate(spark, data_dir):
     expected = duck(data_dir).sql("""
         SELECT qualification_id, atar_score IS NOT NULL, atar_score FROM stored_qualifications
-        WHERE qualification_type = 'Year 12' AND (atar_score IS NULL OR qualification_sk % 5 = 0)""")
+        WHERE qualification_type = 'Year 12'
+          AND (atar_score IS NULL OR qualification_sk % 5 = 0)""")
     result = models.estimate_missing_scores(spark, data_dir).collect()
     assert bag(row[:3] for row in result) == bag(expected.fetchall())
     assert all(0 <= row.estimate <= 100 for row in result)
@@ -174,14 +176,16 @@ def test_everyone_gets_five_known_courses_other_than_their_first(spark, data_dir
 
 def test_later_choices_of_the_latest_year_do_not_affect_recommendations(spark, sample_dir):
     star = stored_star(spark, sample_dir)
-    visible = star.preferences.where(f"application_year < {star.latest_year()} OR preference_order = 1")
+    is_earlier = F.col("application_year") < star.latest_year()
+    visible = star.preferences.where(is_earlier | (F.col("preference_order") == 1))
     blind = bag(recommendations.recommend_courses(star._replace(preferences=visible)))
     assert blind and blind <= bag(recommendations.recommend_courses(star))
 
 
 def test_forecast_of_a_hidden_year_beats_repeating_the_year_before(spark, real_dir):
     star = stored_star(spark, real_dir)
-    past = star._replace(preferences=star.preferences.where(f"application_year < {star.latest_year()}"))
+    is_earlier = F.col("application_year") < star.latest_year()
+    past = star._replace(preferences=star.preferences.where(is_earlier))
     demand = course_demand(star).toPandas().set_index(["application_year", "course_code"])
     truth, before = demand.loc[star.latest_year()], demand.loc[past.latest_year()]
     predicted = forecast.forecast_course_demand(past).toPandas().set_index("course_code")

@@ -4,7 +4,7 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from functools import cache
-from itertools import combinations, permutations
+from itertools import combinations, pairwise, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,7 +136,8 @@ def test_the_version_in_force_is_found_in_short_and_long_histories(spark, rng, s
 def test_components_span_long_chains_and_large_stars(spark, rng):
     nodes = rng.sample(range(-50, 250), 300)
     chain, star, pair, alone = nodes[:130], nodes[130:297], nodes[297:299], nodes[299]
-    links = [*zip(chain, chain[1:]), *((star[0], n) for n in star), pair, pair[::-1], (alone, alone)]
+    spokes = ((star[0], node) for node in star)
+    links = [*pairwise(chain), *spokes, pair, pair[::-1], (alone, alone)]
     assert bag(connected_components(frame(spark, "a bigint, b bigint", links))) == bag(
         (node, min(part)) for part in (chain, star, pair) for node in part if node != min(part)
     )
@@ -180,9 +181,10 @@ def test_blocks_of_turns_end_like_a_single_queue(spark, rng, block_turns):
             room[pool, option] -= 1
             seats[pool, turn] = (pool, turn, option, choice_no)
 
+    offered = [(*option, count) for option, count in places.items()]
     result = allocate_in_turn(
         frame(spark, "pool int, turn bigint, option string, choice_no int", choices),
-        frame(spark, "pool int, option string, places bigint", [(*k, n) for k, n in places.items()]),
+        frame(spark, "pool int, option string, places bigint", offered),
         block_turns,
     )
     assert bag(result) == bag(seats.values())

@@ -90,9 +90,9 @@ def test_a_batch_that_is_cut_short_counts_exactly_once(
     assert bag(inbox.run(job).read(table)) == bag(expected)
 
 
-def test_every_batch_keeps_earlier_keys_and_one_current_version(spark, awkward_dir, inbox):
+def test_loads_in_any_order_keep_earlier_keys_and_one_current_version(spark, awkward_dir, inbox):
     log, keys = inputs.read(spark, awkward_dir, schemas.RAW_APPLICANTS), Counter()
-    for load_ts in LOADS:
+    for load_ts in (LOADS[1], LOADS[4], LOADS[0], LOADS[2]):
         inbox.add(schemas.RAW_APPLICANTS, log.where(F.col("load_ts") == timestamp(load_ts)))
         versions = inbox.run(dimensions.maintain_applicant_history).read(
             dimensions.STREAMED_APPLICANTS
