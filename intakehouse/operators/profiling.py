@@ -1,11 +1,13 @@
-"""Profiles of text columns from fixed-size sketches, without shuffling the values themselves."""
+"""Profiles of text columns from counts and fixed-size sketches, without shuffling their values."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from intakehouse.functions.cleaning import placeholder_to_null
+
 # 2 ** 14 registers give distinct counts a standard error of about 0.8%.
 SKETCH_BITS = 14
 
@@ -36,11 +38,50 @@ def profile_text(rows: DataFrame, columns: Sequence[str], placeholders: Sequence
     return rows.agg(F.array(*map(profile, columns)).alias("all")).select(F.inline("all"))
 
 
+def missing_value_drift(
+    rows: DataFrame,
+    columns: Sequence[str],
+    placeholders: Sequence[str],
+    step: str,
+    min_change: float = 0.05,
+    min_z_score: float = 4.0,
+) -> DataFrame:
+    """Per column and ``step``, the share of missing values beside that of all earlier steps.
+
+    A column has ``drifted`` if the two differ by more than ``min_change``, and by more than chance
+    would explain: ``min_z_score`` standard errors in a two-proportion test.
+    """
+    filled = (F.count(placeholder_to_null(F.col(c), placeholders)).alias(c) for c in columns)
+    size, missing = F.col("row_count"), F.col("row_count") - F.col("_filled")
+    steps = Window.partitionBy("column_name").orderBy(step)
+    earlier = steps.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_size = F.sum(size).over(earlier)
+    pooled = F.sum(missing).over(steps) / F.sum(size).over(steps)
+    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / size + 1 / earlier_size))
+
+    share, earlier_share = missing / size, F.sum(missing).over(earlier) / earlier_size
+    change = F.abs(share - earlier_share)
+    drifted = (change > min_change) & (change > min_z_score * standard_error)
+    return (
+        rows.groupBy(step)
+        .agg(F.count("*").alias("row_count"), *filled)
+        .unpivot([step, "row_count"], list(columns), "column_name", "_filled")
+        .select(
+            "column_name",
+            step,
+            "row_count",
+            share.alias("missing_share"),
+            earlier_share.alias("earlier_share"),
+            drifted.eqNullSafe(True).alias("drifted"),
+        )
+    )
+
+
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The non-null values of text columns that stand on at least ``share`` of the rows.
 
     A first scan finds candidates with a sketch of ``2 / share`` counters, which cannot miss a
-    frequent value; a second counts just these.
+    frequent value and bounds what is broadcast; a second counts just these.
 
     Returns:
         Columns ``column_name``, ``key_value``, ``estimated_rows`` and ``table_rows``.

@@ -31,6 +31,7 @@ class Rule:
         violations: How many violations a row stands for.
         offender: The column by which listings name a violating row; without one they skip the rule.
         severity: ``error`` or ``warn``.
+        details: Where ``rows`` only sums the violations up, one row for each, for listings.
     """
 
     name: str
@@ -38,6 +39,7 @@ class Rule:
     violations: Column
     offender: str | None = None
     severity: str = "error"
+    details: DataFrame | None = None
 
     def as_warning(self) -> "Rule":
         """The same rule, but it never fails a run."""
@@ -85,12 +87,13 @@ def unique(name: str, rows: DataFrame, keys: Sequence[str], offender: str | None
 
 
 def foreign_key(name: str, rows: DataFrame, parent: DataFrame, keys: Mapping[str, str]) -> Rule:
-    """Every row has a parent, ``keys`` giving the parent's key column for each of the row's.
+    """Every row has a parent, ``keys`` giving the parent's column for each of the row's.
 
-    A row with a null key has none.
+    A row with a null key has none. Rows are counted by key before they are shuffled.
     """
     known = parent.select(*(F.col(theirs).alias(ours) for ours, theirs in keys.items())).dropna()
-    return expect_empty(name, lookup(rows, known, list(keys), "anti"))
+    missing = _key_counts(known, [rows], list(keys)).where(F.col("_holders") == 0)
+    return Rule(name, missing, F.col("_referrers"), details=lookup(rows, missing, [*keys], "semi"))
 
 
 def primary_key(
@@ -100,15 +103,22 @@ def primary_key(
 
     Both count keys, not rows.
     """
-    references = (other.select(*keys, F.lit(0).alias("_rows")) for other in referrers)
-    mentions = union_all([rows.select(*keys, F.lit(1).alias("_rows")), *references])
-    sizes = mentions.groupBy(*keys).agg(F.sum("_rows").alias("_rows"))
+    counts = _key_counts(rows, referrers, keys)
     return [
-        forbid(f"{name}_repeated", sizes, F.col("_rows") > 1),
-        forbid(f"{name}_missing", sizes, F.col("_rows") == 0),
+        forbid(f"{name}_repeated", counts, F.col("_holders") > 1),
+        forbid(f"{name}_missing", counts, F.col("_holders") == 0),
     ]
 
 
+def _key_counts(parent: DataFrame, children: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    holds = F.col("_holds")
+    references = (child.select(*keys, F.lit(False).alias("_holds")) for child in children)
+    mentions = union_all([parent.select(*keys, F.lit(True).alias("_holds")), *references])
+    return mentions.groupBy(*keys).agg(
+        F.count_if(holds).alias("_holders"), F.count_if(~holds).alias("_referrers")
+    )
+
+
 def same_count(name: str, rows: DataFrame, others: DataFrame) -> Rule:
     """Both sides have the same number of rows; each row of difference is a violation."""
     signs = rows.select(F.lit(1).alias("_sign")).union(others.select(F.lit(-1)))
@@ -168,16 +178,16 @@ def _result(suite: str, rule: Rule, violations: Column) -> Column:
 
 def offenders(rules: Iterable[Rule]) -> DataFrame:
     """One row per violation that ``report`` counts: ``check_name`` and ``offender`` as text."""
-    found = union_all(
-        rule.rows.select(
+
+    def listing(rule: Rule) -> DataFrame:
+        source = rule if rule.details is None else expect_empty(rule.name, rule.details)
+        return source.rows.select(
             F.lit(rule.name).alias("check_name"),
             F.col(rule.offender).cast("string").alias("offender"),
-            rule.violations.alias("violations"),
+            source.violations.alias("violations"),
         )
-        for rule in rules
-        if rule.offender
-    )
-    return repeat_rows(found, "violations")
+
+    return repeat_rows(union_all(listing(rule) for rule in rules if rule.offender), "violations")
 
 
 def raise_on_failure(results: DataFrame) -> None:

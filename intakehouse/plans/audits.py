@@ -1,6 +1,7 @@
 """Accounting for raw rows: what they hold, where each one went, and why."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from intakehouse import schemas
 from intakehouse.functions.comparing import sort_value
 from intakehouse.operators.joins import lookup, union_all
-from intakehouse.operators.profiling import frequent_values, profile_text
+from intakehouse.operators.profiling import frequent_values, missing_value_drift, profile_text
 from intakehouse.operators.ranking import mark_first_per_key
 from intakehouse.operators.staging import DROPPED, SET_ASIDE, STAGED, Feed
 from intakehouse.operators.versions import classify_arrivals
@@ -41,6 +42,15 @@ def raw_profile(read: Reader) -> DataFrame:
     )
 
 
+def load_drift(read: Reader) -> DataFrame:
+    """Each source column's share of missing values per load, flagged where it suddenly moves.
+
+    A source that stops filling a column breaks no check, but overwrites good values with nulls.
+    """
+    drift = partial(missing_value_drift, placeholders=SCORE_PLACEHOLDERS, step="load_ts")
+    return union_all(_named(feed.log, drift(read(feed.log), feed.sources)) for feed in FEEDS)
+
+
 def hot_keys(read: Reader) -> DataFrame:
     """The join key values that hold an outsized share of a log, such as a shared account."""
     return union_all(

@@ -97,6 +97,11 @@ def near_duplicate_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return applicants.near_duplicates(stored_star(spark, data_dir))
 
 
+def consolidated_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each applicant id with the person behind it, and that person's best-known details."""
+    return applicants.consolidated_applicants(stored_star(spark, data_dir))
+
+
 def applicant_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicants grouped by chains of shared emails and phones."""
     return applicants.identity_clusters(stored_star(spark, data_dir))

@@ -88,6 +88,11 @@ def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.raw_profile(partial(inputs.read, spark, data_dir))
 
 
+def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source column's share of missing values per load, flagged where it suddenly moves."""
+    return audits.load_drift(partial(inputs.read, spark, data_dir))
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The join key values that hold an outsized share of a raw log."""
     return audits.hot_keys(partial(inputs.read, spark, data_dir))

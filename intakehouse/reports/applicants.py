@@ -14,6 +14,10 @@ from intakehouse.operators.similarity import similar_pairs
 from intakehouse.operators.versions import current_versions
 from intakehouse.plans.feeds import APPLICANT_VERSIONS
 from intakehouse.plans.star import Star, is_accepted
+from intakehouse.sources.scratch import materialize
+
+# What two registrations must have in common before their names are compared.
+_MUST_AGREE = ["date_of_birth", "postcode"]
 
 
 def month_end_headcount(star: Star) -> DataFrame:
@@ -76,10 +80,38 @@ def returning_cohorts(star: Star) -> DataFrame:
 
 def near_duplicates(star: Star, max_edits: int = 2) -> DataFrame:
     """Pairs of current applicants with the same birth date and postcode and nearly one name."""
-    people = current_versions(star.applicants, APPLICANT_VERSIONS).withColumn(
-        "name", F.lower(full_name("first_name", "last_name"))
+    return similar_pairs(_named_applicants(star), "applicant_id", _MUST_AGREE, "name", max_edits)
+
+
+def consolidated_applicants(star: Star, max_edits: int = 2) -> DataFrame:
+    """Each current applicant with the person behind the id, and that person's best-known details.
+
+    A person is a chain of near duplicates, and goes by its lowest id. Each detail is the newest
+    that any of their ``registrations`` has, so one that leaves a field empty erases nothing.
+    """
+    people, spelling = materialize(_named_applicants(star)), [*_MUST_AGREE, "name"]
+    # Those who are spelled alike link to one of them, who alone is compared with the others.
+    complete = people.dropna(subset=spelling)
+    firsts = complete.groupBy(*spelling).agg(F.min("applicant_id").alias("first"))
+    alike = lookup(complete, firsts, spelling).select("applicant_id", "first")
+    similar = similar_pairs(firsts, "first", _MUST_AGREE, "name", max_edits).drop("edits")
+    linked = connected_components(alike.union(similar)).toDF("applicant_id", "person_id")
+    members = people.join(linked, "applicant_id", "left").withColumn(
+        "person_id", F.coalesce("person_id", "applicant_id")
     )
-    return similar_pairs(people, "applicant_id", ["date_of_birth", "postcode"], "name", max_edits)
+
+    recency = F.struct("valid_from", "applicant_sk")
+    details = (
+        F.max_by(name, F.when(F.isnotnull(name), recency)).alias(name)
+        for name in APPLICANT_VERSIONS.tracked
+    )
+    persons = members.groupBy("person_id").agg(F.count("*").alias("registrations"), *details)
+    return lookup(members.select("applicant_id", "person_id"), persons, ["person_id"])
+
+
+def _named_applicants(star: Star) -> DataFrame:
+    name = F.lower(full_name("first_name", "last_name"))
+    return current_versions(star.applicants, APPLICANT_VERSIONS).withColumn("name", name)
 
 
 def identity_clusters(star: Star) -> DataFrame:

@@ -61,6 +61,7 @@ REPORTS: dict[str, Report] = {
     "violations": quality.violations,
     "verification-sample": _on_star(checks.verification_sample),
     "raw-profile": lambda warehouse: audits.raw_profile(warehouse.read),
+    "load-drift": lambda warehouse: audits.load_drift(warehouse.read),
     "hot-keys": lambda warehouse: audits.hot_keys(warehouse.read),
     "repeated-keys": lambda warehouse: audits.repeated_keys(warehouse.read),
     "pending-changes": _on(history.pending_changes, schemas.DIM_APPLICANT, schemas.RAW_APPLICANTS),
@@ -78,6 +79,7 @@ REPORTS: dict[str, Report] = {
     "state-moves": _on_star(applicants.state_moves),
     "returning-cohorts": _on_star(applicants.returning_cohorts),
     "near-duplicates": _on_star(applicants.near_duplicates),
+    "consolidated-applicants": _on_star(applicants.consolidated_applicants),
     "identity-clusters": _on_star(applicants.identity_clusters),
     "ranked-qualifications": _on_star(mart.ranked_qualifications),
     # Courses.

@@ -15,6 +15,7 @@ from intakehouse.operators.allocation import allocate_in_turn
 from intakehouse.operators.as_of import as_of
 from intakehouse.operators.cooccurrence import list_partners
 from intakehouse.operators.graphs import connected_components
+from intakehouse.operators.profiling import missing_value_drift
 from intakehouse.operators.sampling import stratified_sample
 from intakehouse.operators.similarity import similar_pairs
 from intakehouse.operators.versions import Versioning
@@ -190,6 +191,18 @@ def test_blocks_of_turns_end_like_a_single_queue(spark, rng, block_turns):
     assert bag(result) == bag(seats.values())
 
 
+def test_only_changes_that_are_both_large_and_unlikely_count_as_drift(spark):
+    # Missing and filled values per load: a start, a slight change, a tiny load and a real change.
+    loads = [(0, 5_000), (200, 4_800), (1, 9), (40, 60)]
+    rows = [
+        (load, text)
+        for load, (missing, filled) in enumerate(loads)
+        for text in [" nil"] * missing + ["x"] * filled
+    ]
+    drift = missing_value_drift(frame(spark, "load int, a string", rows), ["a"], ["NIL"], "load")
+    assert bag(drift.where("drifted"), "load", "missing_share") == bag([(3, 0.4)])
+
+
 def test_a_sample_depends_on_its_seed_but_not_on_row_order(spark):
     rows = spark.range(1_001).withColumn("stratum", F.when(F.col("id") > 0, F.col("id") % 2))
     first, shuffled, reseeded = (
