@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from intakehouse.jobs import exports, gates, increments, quality, repairs, transforms
@@ -61,8 +62,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except (RuleViolationError, UnreadableRowsError) as failure:
         log.error("%s", failure)
         return 1
-    except (FileExistsError, FileNotFoundError) as failure:
-        log.error("%s", failure)
+    except (FileExistsError, FileNotFoundError, AnalysisException) as failure:
+        # Spark appends the whole query plan to its message.
+        log.error("%s", str(failure).strip().partition("\n")[0])
         return 2
     return 0
 

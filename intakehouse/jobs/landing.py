@@ -63,8 +63,12 @@ def archived_records(archive: DataFrame) -> DataFrame:
 
 def csv_records(spark: SparkSession, files: DataFrame) -> DataFrame:
     """The records of the CSV file at each ``path``, in the form that landing takes."""
-    records = read_records(spark, *exact_paths(files))
-    return _identified(records).select(*FILE, "is_header", "csv_text")
+    records, text = read_records(spark, *exact_paths(files)), F.col("csv_text")
+    # An unclosed quote or bare carriage returns let a header swallow the file. It then counts as a
+    # malformed data record, so that the file is refused instead of landing empty.
+    hides_data = text.rlike(r"[\r\n]") & ~is_record(text)
+    is_header = (F.col("is_header") & ~hides_data).alias("is_header")
+    return _identified(records).select(*FILE, is_header, text)
 
 
 def _identified(rows: DataFrame) -> DataFrame:

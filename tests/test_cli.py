@@ -69,6 +69,7 @@ def test_a_gate_fails_once_it_refuses_something(run, tmp_path):
 
 def test_a_mistaken_folder_is_an_error_rather_than_an_empty_warehouse(run, loaded, tmp_path):
     assert run("check", tmp_path / "mistyped") == 2
+    assert run("load", tmp_path / "new", tmp_path / "mistyped") == 2
     assert run("restore", tmp_path / "new", loaded / "inbox") == 2
     assert run("adopt", loaded / "warehouse", tmp_path) == 2
     assert not any(tmp_path.iterdir())

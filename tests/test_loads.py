@@ -176,6 +176,23 @@ def test_verification_finds_broken_constraints(after_second, table, damage, rule
         transforms.verify(warehouse)
 
 
+def test_a_header_may_say_anything_but_may_not_swallow_its_file(warehouse, tmp_path):
+    # These broken headers are made up for the test.
+    headers = {
+        "odd": ('\ufeffa"b"c\n', "landed"),
+        "wrapped": ('"a\nb",c\r\n', "landed"),
+        "unclosed": ('a,"b\n', "refused"),
+        "bare_returns": ("a,b\r", "refused"),
+    }
+    for name, (header, _) in headers.items():
+        text = header + FIRST.files["qualifications.csv"][0]
+        (tmp_path / f"qualifications_{name}.csv").write_bytes(text.encode())
+    files = landing.judge_new_files(warehouse, landing.read_extracts(warehouse, str(tmp_path)))
+    assert bag(files, "source_file", "records", "status") == bag(
+        (f"qualifications_{name}.csv", 1, status) for name, (_, status) in headers.items()
+    )
+
+
 def test_files_on_disk_land_as_their_archived_records_do(spark, sample_dir, tmp_path):
     files = duck(sample_dir).sql("""
         SELECT source_file, load_ts, list(csv_text ORDER BY record_no)[2:]
