@@ -55,7 +55,7 @@ def merge_new_preferences(warehouse: Warehouse, until: datetime | None = None) -
         # A rebuild keeps neither load times nor waiting rows, but it all came from the log.
         warehouse.drop(schemas.FACT_PREFERENCE)
         warehouse.drop(WAITING_PREFERENCES)
-    star, since = Star.of(warehouse), merged_until(warehouse)
+    star, since = Star(warehouse.read), merged_until(warehouse)
     new = _unmerged_preferences(warehouse, since, until)
     offered = PREFERENCES.stage(new).unionByName(warehouse.read(WAITING_PREFERENCES))
 
@@ -124,7 +124,7 @@ def refresh_incrementally(warehouse: Warehouse) -> None:
         warehouse, merge_new_preferences, partial(transforms.load_qualifications, mode=mode)
     )
 
-    star = Star.of(warehouse)
+    star = Star(warehouse.read)
     written = F.col("load_ts") == timestamp(warehouse.run_ts)
     changes = (
         star.applicants.where(written),
@@ -139,7 +139,7 @@ def refresh_incrementally(warehouse: Warehouse) -> None:
 def _update_mart(warehouse: Warehouse, applicant_ids: DataFrame) -> None:
     mart = warehouse.read(schemas.ACCEPTED_OFFERS).drop("load_ts")
     old_rows = lookup(mart, applicant_ids, ["applicant_id"], "semi")
-    new_rows = accepted_offers_of(Star.of(warehouse), applicant_ids)
+    new_rows = accepted_offers_of(Star(warehouse.read), applicant_ids)
     warehouse.append(MART_CHANGES, change_feed(old_rows, new_rows))
     feed = warehouse.read_new(MART_CHANGES, schemas.ACCEPTED_OFFERS.name)
     warehouse.replace(schemas.ACCEPTED_OFFERS, apply_changes(mart, feed, ["applicant_id"]))

@@ -42,4 +42,4 @@ def violations(warehouse: Warehouse) -> DataFrame:
 
 
 def _suites(warehouse: Warehouse) -> dict[str, list[rules.Rule]]:
-    return checks.suites(Star.of(warehouse), warehouse.read(schemas.ACCEPTED_OFFERS))
+    return checks.suites(Star(warehouse.read), warehouse.read(schemas.ACCEPTED_OFFERS))

@@ -62,7 +62,7 @@ def rekey_fact(warehouse: Warehouse) -> DataFrame:
     Returns:
         Every earlier fact with its old and new keys and the ``action`` taken.
     """
-    facts = materialize(rekeyed(Star.of(warehouse)))
+    facts = materialize(rekeyed(Star(warehouse.read)))
     warehouse.replace(schemas.FACT_PREFERENCE, facts.where(F.col("action") != "dropped"))
     return facts
 
@@ -77,7 +77,7 @@ def recover_rejects(warehouse: Warehouse, applicants: DataFrame | None = None) -
     Returns:
         Every rejected qualification with its ``outcome``.
     """
-    star = Star.of(warehouse)
+    star = Star(warehouse.read)
     if applicants is None:
         applicants = star.applicants.where("is_current")
     rejects = warehouse.read(schemas.REJECT_QUALIFICATIONS)

@@ -139,18 +139,17 @@ def load_qualifications(warehouse: Warehouse, mode: Mode = IN_FULL) -> None:
 def rebuild_fact(warehouse: Warehouse) -> None:
     """Replace the fact with the log's winning preferences whose applicant and course are known."""
     winners = candidates(warehouse, PREFERENCES).drop(*schemas.LINEAGE)
-    warehouse.replace(schemas.FACT_PREFERENCE, resolve_keys(winners, Star.of(warehouse)))
+    warehouse.replace(schemas.FACT_PREFERENCE, resolve_keys(winners, Star(warehouse.read)))
     warehouse.marks[FACT_STATE] = {"rebuilt": True}
 
 
 def rebuild_mart(warehouse: Warehouse) -> None:
     """Replace the mart."""
-    warehouse.replace(schemas.ACCEPTED_OFFERS, accepted_offers(Star.of(warehouse)))
+    warehouse.replace(schemas.ACCEPTED_OFFERS, accepted_offers(Star(warehouse.read)))
 
 
-def verify(warehouse: Warehouse) -> None:
-    """Raise ``RuleViolationError`` if the written star breaks a declared constraint."""
-    tables = (*schemas.DIMENSIONS, schemas.FACT_PREFERENCE)
+def verify(warehouse: Warehouse, tables: Iterable[Table] = schemas.STAR_TABLES) -> None:
+    """Raise ``RuleViolationError`` if the written tables break a declared constraint."""
     constraints = declared_constraints({table: warehouse.read(table) for table in tables})
     rules.raise_on_failure(rules.report(constraints))
 

@@ -1,6 +1,5 @@
 """Accounting for raw rows: what they hold, where each one went, and why."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,7 +19,7 @@ from intakehouse.plans.feeds import (
     PREFERENCES,
     SCORE_PLACEHOLDERS,
 )
-from intakehouse.sources.tables import Table
+from intakehouse.sources.tables import Reader, Table
 
 # The columns that loads join on, and the share of a log from which one value counts as hot.
 JOIN_KEYS = {
@@ -30,9 +29,6 @@ JOIN_KEYS = {
 }
 HOT_SHARE = 0.005
 
-# Gives the rows of a table, as ``Warehouse.read`` does.
-Reader = Callable[[Table], DataFrame]
-
 
 def raw_profile(read: Reader) -> DataFrame:
     """Nulls, blanks, placeholders, padding and distinct values of every source column."""

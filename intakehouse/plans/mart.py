@@ -46,17 +46,10 @@ def accepted_offers(star: Star) -> DataFrame:
 
 def accepted_offers_of(star: Star, applicant_ids: DataFrame) -> DataFrame:
     """The mart's rows for the given distinct applicants, computed from their rows alone."""
-
-    def theirs(rows: DataFrame) -> DataFrame:
-        return lookup(rows, applicant_ids, ["applicant_id"], "semi")
-
-    return accepted_offers(
-        star._replace(
-            applicants=theirs(star.applicants),
-            qualifications=theirs(star.qualifications),
-            preferences=theirs(star.preferences),
-        )
-    )
+    for table in (schemas.DIM_APPLICANT, schemas.DIM_QUALIFICATION, schemas.FACT_PREFERENCE):
+        theirs = lookup(star.read(table), applicant_ids, ["applicant_id"], "semi")
+        star = star.replacing(table, theirs)
+    return accepted_offers(star)
 
 
 def ranked_qualifications(star: Star) -> DataFrame:

@@ -1,32 +1,42 @@
 """The star schema, and the notions that its marts, checks and reports share."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intakehouse import schemas
 from intakehouse.operators.joins import lookup
-from intakehouse.sources.warehouse import Warehouse
-
-
-class Star(NamedTuple):
-    """The three dimensions and the fact."""
-
-    applicants: DataFrame
-    courses: DataFrame
-    qualifications: DataFrame
-    preferences: DataFrame
-
-    @classmethod
-    def of(cls, warehouse: Warehouse) -> "Star":
-        """The tables as the warehouse view has them now."""
-        return cls(
-            warehouse.read(schemas.DIM_APPLICANT),
-            warehouse.read(schemas.DIM_COURSE),
-            warehouse.read(schemas.DIM_QUALIFICATION),
-            warehouse.read(schemas.FACT_PREFERENCE),
-        )
+from intakehouse.sources.tables import Reader, Table
+
+
+class Star:
+    """The three dimensions and the fact, each fetched with ``read`` when it is used."""
+
+    def __init__(self, read: Reader):
+        self.read = read
+
+    @property
+    def applicants(self) -> DataFrame:
+        """All applicant versions."""
+        return self.read(schemas.DIM_APPLICANT)
+
+    @property
+    def courses(self) -> DataFrame:
+        """All courses, active or not."""
+        return self.read(schemas.DIM_COURSE)
+
+    @property
+    def qualifications(self) -> DataFrame:
+        """All qualifications, verified or not."""
+        return self.read(schemas.DIM_QUALIFICATION)
+
+    @property
+    def preferences(self) -> DataFrame:
+        """The facts."""
+        return self.read(schemas.FACT_PREFERENCE)
+
+    def replacing(self, table: Table, rows: DataFrame) -> "Star":
+        """The same star with other rows in one of its tables."""
+        return Star(lambda wanted: rows if wanted is table else self.read(wanted))
 
     def best_scores(self) -> DataFrame:
         """Each applicant's highest entrance score, verified or not, if they have any."""

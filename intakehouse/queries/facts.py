@@ -22,7 +22,7 @@ def with_fresh_dimensions(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def keyed_facts(warehouse: Warehouse) -> DataFrame:
     """The written facts with their keys and the start of their applicant version."""
-    facts = fact.with_version_start(Star.of(warehouse))
+    facts = fact.with_version_start(Star(warehouse.read))
     return facts.select(*schemas.PREFERENCE, "applicant_sk", "course_sk", "version_from")
 
 
@@ -30,7 +30,7 @@ def rebuild_preference_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh applicants and courses, rebuild the fact from the log, and return it."""
     warehouse = with_fresh_dimensions(spark, data_dir)
     transforms.rebuild_fact(warehouse)
-    transforms.verify(warehouse)
+    transforms.verify(warehouse, [schemas.FACT_PREFERENCE, *schemas.FACT_PREFERENCE.parents])
     warehouse.publish()
     return keyed_facts(warehouse)
 

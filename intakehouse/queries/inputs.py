@@ -1,11 +1,14 @@
 """The layout of a data folder."""
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from intakehouse import schemas
 from intakehouse.jobs.landing import EXTRACT_ARCHIVE, archived_records
 from intakehouse.jobs.transforms import Transform
 from intakehouse.plans.star import Star
+from intakehouse.sources.files import Folder
 from intakehouse.sources.scratch import scratch_folder, scratch_scope
 from intakehouse.sources.tables import Table
 from intakehouse.sources.warehouse import Warehouse
@@ -37,17 +40,20 @@ def extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_star(spark: SparkSession, data_dir: str) -> Star:
     """The folder's dimensions and fact."""
-    return Star(
-        read(spark, data_dir, schemas.DIM_APPLICANT),
-        read(spark, data_dir, schemas.DIM_COURSE),
-        read(spark, data_dir, schemas.DIM_QUALIFICATION),
-        read(spark, data_dir, schemas.FACT_PREFERENCE),
-    )
+    return Star(cache(partial(read, spark, data_dir)))
 
 
 def attach_all(warehouse: Warehouse, data_dir: str) -> None:
-    """Start a warehouse from the folder's raw logs and stored tables, which stay where they are."""
-    for table in (*schemas.RAW_LOGS, *schemas.WAREHOUSE_TABLES):
+    """Start a warehouse from the folder's raw logs and stored tables, which stay where they are.
+
+    Those that the folder lacks start empty.
+    """
+    present = {f"{data_dir}/{name}" for name in Folder(warehouse.spark, data_dir).names()}
+    tables = (*schemas.RAW_LOGS, *schemas.WAREHOUSE_TABLES)
+    found = [table for table in tables if path_of(data_dir, table) in present]
+    if not found:
+        raise FileNotFoundError(f"{data_dir} holds no raw log or stored table")
+    for table in found:
         warehouse.attach(table, path_of(data_dir, table))
 
 

@@ -25,7 +25,7 @@ def check_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mart and run its three checks on what was written."""
     warehouse = inputs.run_on_copy(spark, data_dir, transforms.rebuild_mart)
     mart = warehouse.read(schemas.ACCEPTED_OFFERS)
-    return rules.report(checks.mart_rules(Star.of(warehouse), mart))
+    return rules.report(checks.mart_rules(Star(warehouse.read), mart))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

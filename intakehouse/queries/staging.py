@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intakehouse import schemas
 from intakehouse.jobs import gates, transforms
 from intakehouse.operators.joins import union_all
 from intakehouse.operators.staging import Feed
 from intakehouse.plans import audits
-from intakehouse.plans.feeds import APPLICANTS, COURSES, FEEDS, PREFERENCES, QUALIFICATIONS
+from intakehouse.plans.feeds import APPLICANTS, COURSES, PREFERENCES, QUALIFICATIONS
 from intakehouse.plans.qualifications import applicants_after_merge
 from intakehouse.queries import inputs
 
@@ -71,11 +72,12 @@ def reconcile_applicant_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw preferences that a refresh would leave out of the fact, each with the reason."""
-    star = inputs.stored_star(spark, data_dir)
-    logs = {feed: inputs.read(spark, data_dir, feed.log) for feed in FEEDS}
-    applicants = applicants_after_merge(star.applicants, logs[APPLICANTS])
-    courses = (rows.select("course_code") for rows in (star.courses, COURSES.stage(logs[COURSES])))
-    return audits.dropped_preferences(logs[PREFERENCES], applicants, union_all(courses))
+    read = partial(inputs.read, spark, data_dir)
+    applicants = applicants_after_merge(read(schemas.DIM_APPLICANT), read(APPLICANTS.log))
+    courses = union_all(
+        [read(schemas.DIM_COURSE), COURSES.stage(read(COURSES.log))], fill_missing=True
+    )
+    return audits.dropped_preferences(read(PREFERENCES.log), applicants, courses)
 
 
 def repeated_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:

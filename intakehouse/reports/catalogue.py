@@ -49,7 +49,7 @@ def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
 
 
 def _on_star(report: Callable[[Star], DataFrame]) -> Report:
-    return lambda warehouse: report(Star.of(warehouse))
+    return lambda warehouse: report(Star(warehouse.read))
 
 
 def _on(report: Callable[..., DataFrame], *tables: Table) -> Report:

@@ -106,15 +106,16 @@ def allocate_places(star: Star) -> DataFrame:
 
     Each year a course has as many places as applicants really accepted it.
     """
-    listed = (
-        star.dated_preferences()
-        .groupBy(*LIST, "course_code")
-        .agg(F.min("preference_order").alias("order"), F.bool_or(is_accepted()).alias("accepted"))
+    facts = star.dated_preferences()
+    listed = facts.groupBy(*LIST, "course_code").agg(F.min("preference_order").alias("order"))
+    places = (
+        facts.where(is_accepted())
+        .groupBy("application_year", "course_code")
+        .agg(F.count_distinct("applicant_id").alias("places"))
     )
-    places = listed.where("accepted").groupBy("application_year", "course_code").count()
 
     queue = number_rows(
-        star.with_best_score(star.dated_preferences().select(*LIST).distinct(), "inner"),
+        star.with_best_score(facts.select(*LIST).distinct(), "inner"),
         ascending("application_year") + descending("best_score") + ascending("applicant_id"),
         "turn",
     )
@@ -122,7 +123,7 @@ def allocate_places(star: Star) -> DataFrame:
     in_list = Window.partitionBy(*LIST).orderBy(*sort_columns(ascending("order", "course_code")))
     choices = listed.withColumn("choice_no", F.row_number().over(in_list)).join(queue, LIST)
 
-    names = {"application_year": "pool", "course_code": "option", "count": "places"}
+    names = {"application_year": "pool", "course_code": "option"}
     seats = allocate_in_turn(choices.withColumnsRenamed(names), places.withColumnsRenamed(names))
     return queue.join(seats, "turn", "left").select(
         "application_year", "applicant_id", F.col("option").alias("course_code"), "choice_no"

@@ -132,7 +132,8 @@ ACCEPTED_OFFERS = Table(
 
 RAW_LOGS = (RAW_APPLICANTS, RAW_COURSES, RAW_QUALIFICATIONS, RAW_PREFERENCES)
 DIMENSIONS = (DIM_APPLICANT, DIM_COURSE, DIM_QUALIFICATION)
-WAREHOUSE_TABLES = (*DIMENSIONS, FACT_PREFERENCE, REJECT_QUALIFICATIONS)
+STAR_TABLES = (*DIMENSIONS, FACT_PREFERENCE)
+WAREHOUSE_TABLES = (*STAR_TABLES, REJECT_QUALIFICATIONS)
 CORE_TABLES = (*RAW_LOGS, *WAREHOUSE_TABLES, ACCEPTED_OFFERS)
 
 # The columns of each entity's staged rows.

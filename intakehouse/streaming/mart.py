@@ -61,9 +61,13 @@ def _star_of(applicant_ids: DataFrame, staged: DataFrame) -> Star:
     contested = matching(
         rows_of(staged, QUALIFICATIONS), theirs(QUALIFICATIONS), QUALIFICATIONS.grain
     )
-    return Star(
-        APPLICANTS.winners(theirs(APPLICANTS)).withColumn("is_current", F.lit(True)),
-        COURSES.winners(rows_of(staged, COURSES)).withColumn("course_sk", F.col("course_code")),
-        QUALIFICATIONS.winners(contested),
-        PREFERENCES.winners(theirs(PREFERENCES)).withColumn("course_sk", F.col("course_code")),
-    )
+    applicants = APPLICANTS.winners(theirs(APPLICANTS))
+    courses = COURSES.winners(rows_of(staged, COURSES))
+    preferences = PREFERENCES.winners(theirs(PREFERENCES))
+    tables = {
+        schemas.DIM_APPLICANT: applicants.withColumn("is_current", F.lit(True)),
+        schemas.DIM_COURSE: courses.withColumn("course_sk", F.col("course_code")),
+        schemas.DIM_QUALIFICATION: QUALIFICATIONS.winners(contested),
+        schemas.FACT_PREFERENCE: preferences.withColumn("course_sk", F.col("course_code")),
+    }
+    return Star(lambda table: tables[table])

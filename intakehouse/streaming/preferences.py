@@ -35,6 +35,9 @@ PREFERENCE_QUALITY_LOG = Table(
     key=("load_ts", "check_name"),
 )
 
+# What makes an offer the same one, under whichever preference id it is sent.
+_OFFER = ["applicant_id", "course_code", "offer_date"]
+
 
 def maintain_fact(
     spark: SparkSession, inbox: str, warehouse_dir: str, every: str | None = None
@@ -53,7 +56,7 @@ def maintain_fact(
     )
 
     def apply(warehouse: Warehouse, batch: DataFrame) -> None:
-        facts = resolve_keys(materialize(batch, spark), Star.of(warehouse))
+        facts = resolve_keys(materialize(batch, spark), Star(warehouse.read))
         warehouse.upsert(schemas.FACT_PREFERENCE, facts)
 
     return start("preference_fact", winners, warehouse_dir, apply, every)
@@ -63,21 +66,24 @@ def count_weekly_offers(
     spark: SparkSession, inbox: str, warehouse_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Count distinct offers per course and week, each week starting on a Monday."""
-    monday = F.date_sub("offer_date", F.weekday("offer_date")).alias("week_start")
-    counts = (
+    # dropDuplicates would send every copy of an offer to one task, whereas an aggregate merges them
+    # first. An offer is new if all its copies so far carry the same batch's time.
+    offers = (
         PREFERENCES.stage(read_inbox(spark, inbox, PREFERENCES.log))
         .where(is_offered())
-        .select("applicant_id", "course_code", "offer_date")
-        .dropna()
-        .dropDuplicates()
-        .groupBy(monday, "course_code")
-        .agg(F.count("*").alias("offers"))
+        .dropna(subset=_OFFER)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*_OFFER)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
+    return start("weekly_offers", offers, warehouse_dir, _add_offers, every)
 
-    def apply(warehouse: Warehouse, batch: DataFrame) -> None:
-        warehouse.upsert(WEEKLY_OFFERS, batch)
 
-    return start("weekly_offers", counts, warehouse_dir, apply, every)
+def _add_offers(warehouse: Warehouse, offers: DataFrame) -> None:
+    monday = F.date_sub("offer_date", F.weekday("offer_date")).alias("week_start")
+    new = offers.where("is_new").select(monday, "course_code", F.lit(1).alias("offers"))
+    weeks = new.unionByName(warehouse.read(WEEKLY_OFFERS)).groupBy(*WEEKLY_OFFERS.key)
+    warehouse.replace(WEEKLY_OFFERS, weeks.agg(F.sum("offers").alias("offers")))
 
 
 def log_preference_quality(
@@ -99,7 +105,7 @@ def log_preference_quality(
 
 
 def _add_violations(warehouse: Warehouse, flags: DataFrame) -> None:
-    tallies = materialize(flags.groupBy(*flags.columns).count(), warehouse.spark)
+    tallies = flags.groupBy(*flags.columns).count()
     courses = warehouse.read(schemas.DIM_COURSE).select("course_code", F.lit(True).alias("known"))
     counted = (
         lookup(tallies, courses.distinct(), ["course_code"])

@@ -52,7 +52,7 @@ def start(
         stream: What to apply; an aggregation delivers the groups that changed.
         warehouse_dir: The warehouse's folder.
         apply: Writes one batch, and must compute it exactly once. To use it more often, or in
-            joins, it materialises it in the warehouse's session, which has adaptive execution.
+            large joins, materialise it in the warehouse's session, which has adaptive execution.
         every: The interval between batches, such as ``"5 minutes"``. With None the job takes what
             has arrived and ends.
     """

@@ -47,7 +47,7 @@ def test_increments_end_like_full_refreshes_and_their_feeds_add_up(spark, awkwar
         bag(feed.where(F.col("change") == change), *schemas.ACCEPTED_OFFER)
         for change in ("added", "removed")
     )
-    assert removed and added - removed == bag(accepted_offers(Star.of(full)))
+    assert removed and added - removed == bag(accepted_offers(Star(full.read)))
 
 
 def test_an_increment_takes_up_waiting_rows_and_writes_only_what_changed(warehouse, tmp_path):
@@ -84,7 +84,7 @@ def test_an_increment_does_not_miss_a_file_that_lands_late(warehouse, tmp_path,
 
 def test_mending_and_rekeying_satisfy_the_structural_checks_for_good(stored):
     def failed() -> set[str]:
-        star = Star.of(stored)
+        star = Star(stored.read)
         report = rules.report([*checks.applicant_rules(star), *checks.fact_rules(star)])
         return {row.check_name for row in report.where("status = 'FAIL'").collect()}
 

@@ -8,10 +8,12 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakehouse import schemas
 from intakehouse.models import forecast, matching, outcomes, recommendations, scores
+from intakehouse.plans.star import Star
 from intakehouse.queries import models, sql
 from intakehouse.queries.inputs import stored_star
 from intakehouse.reports.demand import course_demand
@@ -25,6 +27,10 @@ FACTS = f"""(
     WHERE application_year IS NOT NULL)"""
 
 
+def with_facts(star: Star, facts: DataFrame) -> Star:
+    return star.replacing(schemas.FACT_PREFERENCE, facts)
+
+
 def log_loss(labels: pd.Series, chances) -> float:
     return -np.mean(np.log(np.where(labels, chances, 1 - chances)))
 
@@ -80,7 +86,7 @@ def test_every_row_of_the_latest_year_gets_a_chance(spark, data_dir, query, cond
 
 def test_chances_are_even_with_nothing_to_learn_from(spark, awkward_dir):
     star = stored_star(spark, awkward_dir)
-    one_year = star._replace(preferences=star.preferences.where("application_year = 2023"))
+    one_year = with_facts(star, star.preferences.where("application_year = 2023"))
     assert set(bag(outcomes.predict_offers(one_year), "probability")) == {(0.5,)}
 
 
@@ -91,7 +97,7 @@ def test_chances_are_even_with_nothing_to_learn_from(spark, awkward_dir):
 def test_the_latest_outcomes_do_not_affect_chances(spark, awkward_dir, model, outcome):
     star = stored_star(spark, awkward_dir)
     hidden = F.when(F.col("application_year") < star.latest_year(), F.col(outcome))
-    blind = star._replace(preferences=star.preferences.withColumn(outcome, hidden))
+    blind = with_facts(star, star.preferences.withColumn(outcome, hidden))
     seeing, unseeing = (
         dict(model(s).select("preference_id", "probability").collect()) for s in (star, blind)
     )
@@ -121,7 +127,8 @@ def test_held_out_scores_do_not_affect_estimates(spark, sample_dir):
     star = stored_star(spark, sample_dir)
     is_held_out = F.expr("qualification_type = 'Year 12' AND qualification_sk % 5 = 0")
     halved = F.when(is_held_out, F.col("atar_score") / 2).otherwise(F.col("atar_score"))
-    other = star._replace(qualifications=star.qualifications.withColumn("atar_score", halved))
+    changed = star.qualifications.withColumn("atar_score", halved)
+    other = star.replacing(schemas.DIM_QUALIFICATION, changed)
     first, second = (
         dict(scores.estimate_missing_scores(s).select("qualification_id", "estimate").collect())
         for s in (star, other)
@@ -136,7 +143,7 @@ def test_estimates_from_next_to_nothing(spark, awkward_dir, known, estimate):
         for key, score in enumerate([None, *known], start=1)
     )
     qualifications = table_frame(spark, schemas.DIM_QUALIFICATION, *rows)
-    star = stored_star(spark, awkward_dir)._replace(qualifications=qualifications)
+    star = stored_star(spark, awkward_dir).replacing(schemas.DIM_QUALIFICATION, qualifications)
     assert bag(scores.estimate_missing_scores(star), "estimate") == bag([(estimate,)])
 
 
@@ -178,14 +185,14 @@ def test_later_choices_of_the_latest_year_do_not_affect_recommendations(spark, s
     star = stored_star(spark, sample_dir)
     is_earlier = F.col("application_year") < star.latest_year()
     visible = star.preferences.where(is_earlier | (F.col("preference_order") == 1))
-    blind = bag(recommendations.recommend_courses(star._replace(preferences=visible)))
+    blind = bag(recommendations.recommend_courses(with_facts(star, visible)))
     assert blind and blind <= bag(recommendations.recommend_courses(star))
 
 
 def test_forecast_of_a_hidden_year_beats_repeating_the_year_before(spark, real_dir):
     star = stored_star(spark, real_dir)
     is_earlier = F.col("application_year") < star.latest_year()
-    past = star._replace(preferences=star.preferences.where(is_earlier))
+    past = with_facts(star, star.preferences.where(is_earlier))
     demand = course_demand(star).toPandas().set_index(["application_year", "course_code"])
     truth, before = demand.loc[star.latest_year()], demand.loc[past.latest_year()]
     predicted = forecast.forecast_course_demand(past).toPandas().set_index("course_code")
