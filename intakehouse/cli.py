@@ -133,7 +133,6 @@ def _restore(spark: SparkSession, options: Options) -> None:
     """Start a warehouse from a CSV export of its tables."""
     with _publishing(spark, options, new=True) as warehouse:
         exports.restore(warehouse, options.export)
-        transforms.rebuild_mart(warehouse)
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:

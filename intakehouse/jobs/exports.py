@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakehouse import schemas
+from intakehouse.jobs.transforms import rebuild_mart
 from intakehouse.operators.joins import union_all
 from intakehouse.session import concurrently
 from intakehouse.sources.csv_files import CSV_FILES, read_records, typed_rows, write_csv
@@ -78,7 +79,8 @@ def exported_sizes(spark: SparkSession, export: str) -> DataFrame:
 def restore(warehouse: Warehouse, export: str) -> None:
     """Replace dimensions, fact and rejects with those of an export, keys and history included.
 
-    A table may also be a single file ``<table>.csv``, as a database would export it.
+    The mart is rebuilt from them. A table may also be a single file ``<table>.csv``, as a database
+    would export it.
     """
     found = {name.partition(".")[0] for name in Folder(warehouse.spark, export).names()}
     if missing := [table.name for table in schemas.WAREHOUSE_TABLES if table.name not in found]:
@@ -89,6 +91,7 @@ def restore(warehouse: Warehouse, export: str) -> None:
         warehouse.replace(table, _rows_of(records, table).withColumn("action", F.lit("kept")))
 
     concurrently(warehouse.spark, *(partial(write, table) for table in schemas.WAREHOUSE_TABLES))
+    rebuild_mart(warehouse)
 
 
 def reconcile(warehouse: Warehouse, export: str) -> DataFrame:

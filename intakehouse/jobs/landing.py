@@ -93,12 +93,12 @@ def _not_landed(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 def land_new_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Land the files that aren't in the logs yet, and return their manifest entries."""
-    files = judge_new_files(warehouse, records)
+    files = vet_new_files(warehouse, records)
     land(warehouse, records, files)
     return files
 
 
-def judge_new_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+def vet_new_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """The manifest entries that landing these records would add or change, materialised.
 
     A file is ``refused`` if its entity is unknown or any data record is malformed or has the wrong
@@ -123,7 +123,7 @@ def judge_new_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 
 def land(warehouse: Warehouse, records: DataFrame, files: DataFrame) -> None:
-    """Act on entries from ``judge_new_files``: append the sound files and record all of them."""
+    """Act on entries from ``vet_new_files``: append the sound files and record all of them."""
     is_refused = F.col("status") == "refused"
     has_rows = ~is_refused & (F.col("records") > 0)
     entities, refused = files.agg(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakehouse import schemas
-from intakehouse.jobs.landing import judge_new_files, land
+from intakehouse.jobs.landing import vet_new_files, land
 from intakehouse.jobs.transforms import REFRESH_STEPS, require_readable_logs, together
 from intakehouse.operators.joins import union_all
 from intakehouse.sources.scratch import scratch_scope
@@ -76,7 +76,7 @@ def _landed_runs(records: DataFrame, root: str, run_per_delivery: bool) -> Itera
         log.info("resuming the run of %s", warehouse.run_ts)
         yield warehouse
 
-    files = judge_new_files(warehouse, records)
+    files = vet_new_files(warehouse, records)
     times = files.select("load_ts").distinct() if run_per_delivery else files.agg(F.max("load_ts"))
     for (load_ts,) in sorted(times.dropna().collect()):
         warehouse = Warehouse(records.sparkSession, root)

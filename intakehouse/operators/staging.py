@@ -131,15 +131,15 @@ class Feed:
 
     @cached_property
     def _steps(self) -> list[dict[str, Column]]:
-        """Cleaning, typing and judging. As separate projections, each is evaluated once per row."""
-        cleaning, typing = {}, {}
+        """Clean, cast, then decide. As separate projections, each is evaluated once per row."""
+        texts, values = {}, {}
         for field in self.fields:
-            cleaning[f"_clean_{field.name}"] = field.clean(F.col(field.source))
-            cleaned = F.col(f"_clean_{field.name}")
-            typing[f"_value_{field.name}"] = field.format.read(cleaned) if field.format else cleaned
+            texts[f"_clean_{field.name}"] = field.clean(F.col(field.source))
+            text = F.col(f"_clean_{field.name}")
+            values[f"_value_{field.name}"] = field.format.read(text) if field.format else text
         is_faulty = any_of(self._faults.values())
         verdict = F.when(F.isnull(self.key), DROPPED).when(is_faulty, SET_ASIDE).otherwise(STAGED)
-        return [cleaning, typing, {"verdict": verdict}]
+        return [texts, values, {"verdict": verdict}]
 
     @cached_property
     def _faults(self) -> dict[str, Column]:

@@ -93,16 +93,6 @@ def reconcile_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.reconcile(*_exported(spark, data_dir))
 
 
-def restore_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the stored warehouse to a new folder by way of CSV, and return the mart built there."""
-    _, export = _exported(spark, data_dir)
-    warehouse = Warehouse(spark, scratch_folder(spark).uri)
-    exports.restore(warehouse, export)
-    transforms.rebuild_mart(warehouse)
-    warehouse.publish()
-    return warehouse.read(schemas.ACCEPTED_OFFERS).drop("load_ts")
-
-
 def extracts_to_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, check and export, and return each check's result and each export's size."""
     warehouse = load(inputs.extracts(spark, data_dir), scratch_folder(spark).uri)

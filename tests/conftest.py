@@ -64,7 +64,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """The same at ten times the size, for estimates that need numbers to be judged."""
+    """The same at ten times the size, for estimates whose accuracy shows only in numbers."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -187,7 +187,7 @@ def test_a_header_may_say_anything_but_may_not_swallow_its_file(warehouse, tmp_p
     for name, (header, _) in headers.items():
         text = header + FIRST.files["qualifications.csv"][0]
         (tmp_path / f"qualifications_{name}.csv").write_bytes(text.encode())
-    files = landing.judge_new_files(warehouse, landing.read_extracts(warehouse, str(tmp_path)))
+    files = landing.vet_new_files(warehouse, landing.read_extracts(warehouse, str(tmp_path)))
     assert bag(files, "source_file", "records", "status") == bag(
         (f"qualifications_{name}.csv", 1, status) for name, (_, status) in headers.items()
     )

@@ -1,4 +1,4 @@
-"""The models, judged on data that they did not learn from."""
+"""The models, scored on data that they did not learn from."""
 
 import random
 import string
