@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakehouse.llm import decontamination, line_frequency, mixing, secret_scan, simhash
+from intakehouse.llm import (
+    chat_trees,
+    decontamination,
+    language_model,
+    licences,
+    line_frequency,
+    mixing,
+    repeated_spans,
+    secret_scan,
+    simhash,
+    wrappers,
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -11,6 +22,32 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format the turns as prefix trees, and sum up each conversation as it is read back."""
+    transcript = F.transform(
+        "turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+    )
+    return chat_trees.read_back(chat_trees.format_trees(turns)).select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(transcript, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("bigint").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+
+
+def repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur twice, and what is left."""
+    return repeated_spans.remove_repeats(read(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the first document of its near duplicates."""
     groups = simhash.near_duplicate_groups(read(spark, sf_dir, "documents"))
@@ -53,6 +90,43 @@ def temperature_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability under a model that learnt from four fifths of them."""
+    docs = read(spark, sf_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.smoothing.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article on each web page, as plain text."""
+    texts = wrappers.extract_main_text(read(spark, sf_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's licence, all families that it names, and how sure the classifier is."""
+    classifier = licences.train_classifier(licences.standard_examples(spark))
+    confirmed = F.filter("notices", lambda notice: notice["confirmed"])
+    deciding = F.filter(confirmed, lambda notice: notice["family"] == F.col("licence"))
+    return licences.scan_licences(read(spark, sf_dir, "documents"), classifier).select(
+        "doc_id",
+        "licence",
+        F.round(F.array_max(deciding["probability"]), 4).alias("probability"),
+        F.array_join(F.sort_array(F.array_distinct(confirmed["family"])), ",").alias("families"),
+        F.size(confirmed).cast("bigint").alias("n_confirmed"),
+        (F.size("notices") - F.size(confirmed)).cast("bigint").alias("n_unconfirmed"),
+    )
+
+
 def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text statistics, and whether enough of it is more than boilerplate."""
     judged = line_frequency.judge_documents(read(spark, sf_dir, "documents"))
