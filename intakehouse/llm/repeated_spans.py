@@ -74,7 +74,7 @@ def remove_repeats(
         )
     removed = F.coalesce(_union(F.col("ranges")), F.array())
     return (
-        keyed.join(cuts, "key", "left")
+        _attach(keyed, cuts, "left")
         .select("key.doc_id", "data", removed.alias("removed"))
         .select(
             "doc_id",
@@ -127,7 +127,7 @@ def _segments(keyed: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
     firsts = F.filter("runs", lambda run, n: ~joined(F.get("runs", n - 1), run))
     lasts = F.filter("runs", lambda run, n: ~joined(run, F.get("runs", n + 1)))
     return (
-        keyed.join(per_text, "key")
+        _attach(keyed, per_text, "inner")
         .select("key", F.inline(F.zip_with(firsts, lasts, cut)))
         .withColumn("segment", F.substring(F.unhex(F.sha2("bytes", 256)), 1, 16))
     )
@@ -184,6 +184,11 @@ def _key() -> Column:
     return F.struct(*ROW_KEY).alias("key")
 
 
+def _attach(keyed: DataFrame, per_text: DataFrame, how: str) -> DataFrame:
+    """Rows per text grow with the corpus and are never broadcast. Hashing spares sorting texts."""
+    return keyed.join(per_text.hint("shuffle_hash"), "key", how)
+
+
 def _range(start: Column, stop: Column) -> Column:
     return F.struct(start.alias("start"), stop.alias("stop"))
 
