@@ -32,7 +32,7 @@ WRAPPER_SHAPES = 200
 _MAX_LINK_SHARE = 0.7
 # The share of the varying text that makes an element the article, with a headline or without.
 _HEADLINED_SHARE, _DOMINANT_SHARE = 0.2, 0.6
-_PROSE = HEADINGS | {"p", "blockquote", "pre", TEXT}
+_PROSE = HEADINGS | {"p", "blockquote", "pre", "ul", "ol", "dl", "figure", TEXT}
 
 _SHAPE_KEY = ("host", "shape_id")
 _SLOT = pa.struct({"digest": pa.binary(), "chars": pa.int64(), "link_chars": pa.int64()})
@@ -280,33 +280,38 @@ def _weigh(node: _Aligned, page_weight: int) -> None:
 
 
 def _article(wrapper: _Aligned) -> list[_Aligned]:
-    """The element that holds the article, and any headline that stands apart from it."""
+    """The element that holds the article, and any headlines that stand apart from it."""
     declared = [node for node in wrapper.descendants() if node.label[2] == ARTICLE]
-    best = max(declared, key=lambda node: (node.holds("h1"), node.weight), default=None)
-    if best and (best.holds("h1") or best.weight >= _HEADLINED_SHARE * wrapper.weight):
-        region = best
-    else:
+    region = max(declared, key=lambda node: (node.holds("h1"), node.weight), default=None)
+    headings = []
+    if not region or not (region.holds("h1") or region.weight >= _HEADLINED_SHARE * wrapper.weight):
         region = wrapper
         while inner := _narrower(region):
+            before = region.children[: region.children.index(inner)]
+            headings += [node for node in before if node.weight and node.label[0] in HEADINGS]
             region = inner
-    if region.holds("h1"):
-        return [region]
-    return [region, *_headlines(wrapper)]
+    return [region] if region.holds("h1") else [region, *headings, *_headlines(wrapper)]
 
 
 def _narrower(region: _Aligned) -> _Aligned | None:
     """The child that holds the whole article, if one does."""
-    parts = [child for child in region.children if child.weight and child.label[2] != HEADER]
-    containers = [part for part in parts if part.is_container()]
+    parts = [
+        child
+        for child in region.children
+        if child.weight and child.label[2] != HEADER and child.label[0] not in HEADINGS
+    ]
+    containers, total = [p for p in parts if p.is_container()], sum(p.weight for p in parts)
     if not containers or any(part.label[:2] == ("p", "") for part in parts):
         return None
-    total = sum(part.weight for part in parts if part.label[0] not in HEADINGS)
     for part in containers:
-        if part.holds("h1") and part.weight >= _HEADLINED_SHARE * total:
+        if part.holds("h1") and part.holds("p") and part.weight >= _HEADLINED_SHARE * total:
             return part
     heaviest = max(containers, key=lambda part: part.weight)
-    is_one_of_several = sum(part.label == heaviest.label for part in containers) > 1
-    return heaviest if heaviest.weight >= _DOMINANT_SHARE * total and not is_one_of_several else None
+    has_prose_beside = any(part.label[0] in _PROSE for part in parts)
+    has_its_like_beside = sum(part.label == heaviest.label for part in containers) > 1
+    if heaviest.weight < _DOMINANT_SHARE * total or has_prose_beside or has_its_like_beside:
+        return None
+    return heaviest
 
 
 def _headlines(node: _Aligned) -> Iterator[_Aligned]:
