@@ -109,8 +109,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows for which ``find_leaks`` finds nothing, unchanged."""
     for number, leaks in enumerate(_searches(items, matching)):
-        rows = materialize(pack(docs)) if number else pack(docs)
-        docs = unpack(rows.where(F.size(leaks) == 0))
+        rows = pack(materialize(docs) if number else docs)
+        docs = unpack(rows.where(F.size(leaks) == 0), docs)
     return docs
 
 

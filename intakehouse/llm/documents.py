@@ -1,7 +1,7 @@
 """What all corpus operators assume about documents: a ``doc_id``, a ``text`` and any other columns.
 
-Either may be null or repeated. A null text counts as empty. While an operator works, the input row
-is packed into one struct, so no input column can collide with a working column.
+Either may be null or repeated. A null text counts as empty. While an operator works, the input's
+columns go by their position, so none of them can collide with a working column.
 """
 
 from collections.abc import Callable, Mapping
@@ -14,45 +14,45 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Tells rows apart where ids are null or repeated. Rows that agree on both get the same results.
 ROW_KEY = ("doc_id", "text_hash")
+_INPUT = "_input_"
 
 
 def pack(docs: DataFrame, **extra: Column) -> DataFrame:
-    """Each row as ``document``, beside its row key, its ``text`` (never null) and ``extra``."""
+    """The input's columns out of the way, beside the row key, ``text`` (never null) and ``extra``."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select(
-        F.struct("*").alias("document"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64(text).alias("text_hash"),
-        text.alias("text"),
-        *(value.alias(name) for name, value in extra.items()),
-    )
+    working = dict(doc_id=F.col("doc_id").cast("bigint"), text_hash=F.xxhash64(text), text=text)
+    positions = (f"{_INPUT}{position}" for position in range(len(docs.columns)))
+    return docs.select("*", *working.values(), *extra.values()).toDF(*positions, *working, *extra)
 
 
-def unpack(rows: DataFrame, *results: str) -> DataFrame:
-    """The packed rows with the named columns added, in place of input columns of the same name."""
-    return _unpack_with(rows, {name: F.col(name) for name in results})
+def carried(rows: DataFrame) -> list[str]:
+    """The columns of packed rows that came with the input."""
+    return [name for name in rows.columns if name.startswith(_INPUT)]
 
 
-def unpack_edited(rows: DataFrame, edited: Column) -> DataFrame:
+def unpack(rows: DataFrame, docs: DataFrame, *results: str) -> DataFrame:
+    """Rows packed from ``docs``, with the named columns added in place of any of the same name."""
+    return _unpack_with(rows, docs, {name: F.col(name) for name in results})
+
+
+def unpack_edited(rows: DataFrame, docs: DataFrame, edited: Column) -> DataFrame:
     """The packed rows with a new text where ``edited`` isn't null; ``n_chars`` follows suit."""
-    changes = {"text": F.coalesce(edited, "document.text")}
-    columns = rows.schema["document"].dataType
-    if "n_chars" in columns.names:
-        length = F.length(edited).cast(columns["n_chars"].dataType)
-        changes["n_chars"] = F.coalesce(length, "document.n_chars")
-    return _unpack_with(rows, changes)
+    new, changes = {"text": edited, "n_chars": F.length(edited)}, {}
+    for column, field in zip(carried(rows), docs.schema):
+        if (name := field.name.lower()) in new:
+            changes[name] = F.coalesce(new[name].cast(field.dataType), column)
+    return _unpack_with(rows, docs, changes)
 
 
-def _unpack_with(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    document = F.col("document")
-    for name, value in values.items():
-        document = document.withField(name, value)
-    return rows.select(document.alias("document")).select("document.*")
+def _unpack_with(rows: DataFrame, docs: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    own = (values.get(n.lower(), F.col(c)).alias(n) for c, n in zip(carried(rows), docs.columns))
+    taken = {name.lower() for name in docs.columns}
+    return rows.select(*own, *(values[name].alias(name) for name in values if name not in taken))
 
 
 def tie_break() -> Column:
-    """Orders packed rows that share a row key by their other columns, whatever their types."""
-    return F.xxhash64(F.to_json(F.col("document").dropFields("text")))
+    """For ``pack``: orders rows that share a row key by their other columns, of whatever type."""
+    return F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
 
 
 def words(text: Column) -> Column:

@@ -171,8 +171,8 @@ def scan_licences(
 
     found = F.filter(F.transform(F.split("text", _PARAGRAPH_BREAK), notice), F.isnotnull)
     licence = F.coalesce(F.array_min(F.transform("notices", precedence))["family"], F.lit(UNKNOWN))
-    rows = pack(docs).select("document", once(F.transform(found, confirm)).alias("notices"))
-    return unpack(rows.withColumn("licence", licence), "licence", "notices")
+    rows = pack(docs).withColumn("notices", once(F.transform(found, confirm)))
+    return unpack(rows.withColumn("licence", licence), docs, "licence", "notices")
 
 
 def _fit(examples: DataFrame, max_features: int) -> Classifier:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from intakehouse.llm.documents import (
     WORD,
+    carried,
     let,
     once,
     pack,
@@ -63,7 +64,7 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: Limits = Limi
         n_removed_lines, n_kept_words, clean_text: What was removed and what is left.
     """
     results = ("base_failed", "kept", "n_removed_lines", "n_kept_words", "clean_text")
-    return unpack(_judged(docs, host, limits), *STATISTICS, *results)
+    return unpack(_judged(docs, host, limits), docs, *STATISTICS, *results)
 
 
 def keep_good_documents(
@@ -71,7 +72,7 @@ def keep_good_documents(
 ) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with their own columns and without boilerplate."""
     kept = _judged(docs, host, limits).where("kept")
-    return unpack_edited(kept, F.when(F.col("n_removed_lines") > 0, F.col("clean_text")))
+    return unpack_edited(kept, docs, F.when(F.col("n_removed_lines") > 0, F.col("clean_text")))
 
 
 def boilerplate_lines(
@@ -111,10 +112,11 @@ def _judged(docs: DataFrame, host: str, limits: Limits) -> DataFrame:
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     base_failed = (n_words < limits.min_words) | repetitive
     depleted = (n_kept < limits.min_words) | (100 * n_kept < limits.min_kept_percent * n_words)
+    rows = pack(docs, host=F.col(host))
     return (
-        lookup(pack(docs, host=F.col(host)), per_host, ["host"])
-        .select("document", once(findings).alias("findings"))
-        .select("document", "findings.given.*", "findings.stripped.*")
+        lookup(rows, per_host, ["host"])
+        .withColumn("findings", once(findings))
+        .select(*carried(rows), "findings.given.*", "findings.stripped.*")
         .withColumns(
             {"base_failed": base_failed, "kept": ~base_failed & ~depleted, "n_kept_words": n_kept}
         )

@@ -84,22 +84,23 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     in_block = Window.partitionBy("block").orderBy("draw", "tie")
     offset = F.col("block_offset") + F.col("offset_in_block")
     drawn = (
-        _in_blocks(rows.withColumn("tie", tie_break()), weights, mix)
+        _in_blocks(rows, weights, mix)
         .withColumn("offset_in_block", _sum_before("n_tokens", in_block))
         .join(schedule, "block")
         .where(2 * offset + F.col("n_tokens") <= 2 * F.col("budget"))
         .withColumns({"token_offset": offset, "progress": F.col("block_offset") / F.col("budget")})
     )
-    return unpack(drawn, "n_tokens", "weight", "epoch", "progress", "token_offset")
+    return unpack(drawn, docs, "n_tokens", "weight", "epoch", "progress", "token_offset")
 
 
 def _counted(docs: DataFrame, mix: Mix) -> DataFrame:
     tokens = F.col(mix.tokens).cast("bigint") if mix.tokens else word_count(F.col("text"))
     draw = F.xxhash64(*ROW_KEY, F.lit(mix.seed))
     return (
-        pack(docs, source=F.col(mix.source), n_tokens=once(tokens))
+        pack(docs, source=F.col(mix.source), n_tokens=tokens, tie=tie_break())
+        .withColumn("n_tokens", once(F.col("n_tokens")))
         .where(F.col("n_tokens") > 0)
-        .select("document", "source", "n_tokens", draw.alias("draw"))
+        .withColumn("draw", draw)
     )
 
 

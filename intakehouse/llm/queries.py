@@ -16,6 +16,50 @@ from intakehouse.llm import (
     wrappers,
 )
 
+# What ``line_quality`` returns, in DuckDB's dialect, for documents with distinct ids.
+LINE_QUALITY_SQL = r"""
+WITH docs AS (
+  SELECT doc_id, source, coalesce(text, '') AS body,
+         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+  FROM documents
+),
+lines AS (
+  SELECT *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS n_words,
+         lower(trim(regexp_replace(line, '\PL+', ' ', 'g'))) AS letters
+  FROM (SELECT doc_id, source, md5(body) AS copy, unnest(string_split(body, chr(10))) AS line FROM docs)
+),
+marked AS (
+  SELECT *, letters != '' AND count(DISTINCT copy) OVER (PARTITION BY source, letters)
+    > greatest(10, 0.01 * count(DISTINCT copy) OVER (PARTITION BY source)) AS removed
+  FROM lines
+),
+by_line AS (
+  SELECT doc_id, count(*) FILTER (removed) AS n_removed_lines,
+         sum(if(removed, 0, n_words))::BIGINT AS n_kept_words,
+         count(*) FILTER (n_words > 0) - count(DISTINCT line) FILTER (n_words > 0) AS n_dup_lines
+  FROM marked GROUP BY doc_id
+),
+windows AS (
+  SELECT doc_id, place, list(word) OVER (
+    PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+  FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
+),
+repeats AS (
+  SELECT doc_id, count(DISTINCT place + step) AS covered
+  FROM (FROM windows WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1),
+       range(5) AS steps(step)
+  GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words,
+       coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       n_dup_lines, coalesce(covered, 0) AS n_repeat_words,
+       n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
+       NOT base_failed AND n_kept_words >= 10 AND 4 * n_kept_words >= n_words AS kept,
+       n_removed_lines, n_kept_words
+FROM docs JOIN by_line USING (doc_id) LEFT JOIN repeats USING (doc_id)
+"""
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the folder's tables."""

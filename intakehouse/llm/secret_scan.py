@@ -79,12 +79,12 @@ def find_secrets(docs: DataFrame, test: EfficiencyTest = EfficiencyTest()) -> Da
     may overlap; a random string is reported unless one of them covers it. A null or empty text has
     none. Rows are judged one by one, whatever their ids, and no rows give no rows.
     """
-    return unpack(_scanned(docs, test), "secrets")
+    return unpack(_scanned(docs, test), docs, "secrets")
 
 
 def redact_secrets(docs: DataFrame, test: EfficiencyTest = EfficiencyTest()) -> DataFrame:
     """All rows, with ``PLACEHOLDER`` for each stretch that ``find_secrets`` reports."""
-    return unpack_edited(_scanned(docs, test), F.col("redacted"))
+    return unpack_edited(_scanned(docs, test), docs, F.col("redacted"))
 
 
 def _scanned(docs: DataFrame, test: EfficiencyTest) -> DataFrame:
@@ -104,7 +104,7 @@ def _scanned(docs: DataFrame, test: EfficiencyTest) -> DataFrame:
                     findings[row] = (spans, _redact(text, spans))
             yield pa.array(findings, _FINDINGS)
 
-    return pack(docs).select("document", scan("text").alias("found")).select("document", "found.*")
+    return pack(docs).withColumn("found", scan("text")).select("*", "found.*")
 
 
 def _spans(

@@ -59,9 +59,9 @@ def drop_near_duplicates(
     """Exactly one row of each of the ``near_duplicate_groups``: the lowest id, with null last."""
     _, leaders = _groups(docs, shingle_words, max_distance)
     key = F.struct(*ROW_KEY).alias("key")
-    rows = pack(docs).select("document", key, tie_break().alias("tie"))
+    rows = pack(docs, tie=tie_break()).select("*", key)
     distinct_rows = first_per_key(rows, ["key"], ascending("tie"))
-    return unpack(distinct_rows.join(leaders.select(key).distinct(), "key", "semi"))
+    return unpack(distinct_rows.join(leaders.select(key).distinct(), "key", "semi"), docs)
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
