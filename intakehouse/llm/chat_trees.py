@@ -124,7 +124,7 @@ def format_trees(
 
 
 def read_back(sequences: DataFrame, template: Template = Template()) -> DataFrame:
-    """Each conversation as the model sees it: decoded from the tokens that its last turn attends to.
+    """Each conversation as the model sees it, from the tokens that its last turn attends to.
 
     Returns ``conv_id``, the ``formatted`` text, the ``turns`` that are parsed from it, and the
     ``loss_text`` under the mask, unescaped.
@@ -194,7 +194,8 @@ def _sequences(
         role, text = (encode(encoding, template.escape(turn[name])) for name in ("role", "text"))
         trained = turn["role"] == template.trained_role
         mask = [False] * (len(role) + 2) + [trained] * len(text)
-        return [opening, *role, middle, *text, closing], [*mask, trained & template.trains_end_marker]
+        mask.append(trained and template.trains_end_marker)
+        return [opening, *role, middle, *text, closing], mask
 
     sequence, before, spelled = _Sequence(), [], []
     for conversation in conversations:
@@ -223,10 +224,11 @@ def _conversations(
         texts = [encoding.decode(tokens[run].tolist()) for run in runs]
         formatted = "".join(texts)
         turns = re.findall(turn_pattern, formatted)
+        trained = (text for text, run in zip(texts, runs) if mask[run[0]])
         yield {
             "conv_id": ending["conv_id"],
             "turns": [tuple(map(template.unescape, turn)) for turn in turns],
-            "loss_text": "".join(template.unescape(t) for t, run in zip(texts, runs) if mask[run[0]]),
+            "loss_text": "".join(map(template.unescape, trained)),
             "formatted": formatted,
         }
 

@@ -81,7 +81,8 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     cuts = (r"(?is)^(.*\S)\s+answer:", r"(?s)^(.*(?:[.?!]\s|\n))\s*+\S")
-    question = F.coalesce(*(F.nullif(F.regexp_extract(text, cut, 1), F.lit("")) for cut in cuts), text)
+    before_cuts = (F.nullif(F.regexp_extract(text, cut, 1), F.lit("")) for cut in cuts)
+    question = F.coalesce(*before_cuts, text)
     rest = F.substr(text, F.length(question) + 1)
     answer = F.regexp_replace(rest, r"(?i)^\s+answer:", "")
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))

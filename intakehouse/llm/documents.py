@@ -18,7 +18,7 @@ _INPUT = "_input_"
 
 
 def pack(docs: DataFrame, **extra: Column) -> DataFrame:
-    """The input's columns out of the way, beside the row key, ``text`` (never null) and ``extra``."""
+    """The input's columns by position, then the row key, ``text`` (never null) and ``extra``."""
     text = F.coalesce("text", F.lit(""))
     working = dict(doc_id=F.col("doc_id").cast("bigint"), text_hash=F.xxhash64(text), text=text)
     positions = (f"{_INPUT}{position}" for position in range(len(docs.columns)))

@@ -34,7 +34,9 @@ def build(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return cells
 
 
-def estimate(cells: np.ndarray, first: np.ndarray, size: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def estimate(
+    cells: np.ndarray, first: np.ndarray, size: np.ndarray, keys: np.ndarray
+) -> np.ndarray:
     """The count of each key, in the filter that takes up ``size`` of the cells from ``first``."""
     levels = np.zeros(len(keys), np.uint8)
     asked, size = np.arange(len(keys)), size.astype(np.uint64)

@@ -71,7 +71,9 @@ def _small_node_pairs(fingerprints: DataFrame, budget: _Budget, limit: int) -> I
     """Walk the top of the tries in Spark, until each pair of nodes is small enough for a task."""
     value = F.col("fingerprint")
     shifts = (block * budget.block_bits for block in range(budget.max_distance + 1))
-    turned = [F.shiftleft(value, n).bitwiseOR(F.shiftrightunsigned(value, BITS - n)) for n in shifts]
+    turned = [
+        F.shiftleft(value, n).bitwiseOR(F.shiftrightunsigned(value, BITS - n)) for n in shifts
+    ]
     rows = fingerprints.select(
         value,
         F.posexplode(F.array(*turned)).alias("rotation", "rotated"),

@@ -57,7 +57,7 @@ class Classifier:
 
 
 def standard_examples(spark: SparkSession) -> DataFrame:
-    """Labelled ``text`` and ``family`` from ``licence_wordings``, as worded and with words left out."""
+    """Labelled ``text`` and ``family`` from ``licence_wordings``, also with words left out."""
     names = {**wordings.NAMES, UNKNOWN: wordings.OTHER_NAMES}
     passages = {**wordings.PASSAGES, UNKNOWN: (*wordings.ORDINARY_PROSE, "")}
     rows = [
@@ -187,7 +187,8 @@ def _fit(examples: DataFrame, max_features: int) -> Classifier:
     model = LogisticRegression(
         family="multinomial", regParam=1e-4, standardization=False, maxIter=40
     ).fit(vectorizer.transform(examples).withColumn("label", label))
-    weights = dict(zip(vectorizer.vocabulary, model.coefficientMatrix.toArray().T.round(4).tolist()))
+    by_ngram = model.coefficientMatrix.toArray().T.round(4).tolist()
+    weights = dict(zip(vectorizer.vocabulary, by_ngram))
     return Classifier(families, model.interceptVector.toArray().round(4).tolist(), weights)
 
 
@@ -197,7 +198,7 @@ def _calibrate(classifier: Classifier, held_out: DataFrame, false_alarm_rate: fl
     best_family = F.array_max(F.slice("chances", 2, len(classifier.families)))
     false_alarms = F.percentile(F.when(F.col("label") == 1, best_family), 1 - false_alarm_rate)
     best = (
-        held_out.select(label.alias("label"), once(_logits(classifier, F.col("ngrams"))).alias("logits"))
+        held_out.withColumns({"label": label, "logits": once(_logits(classifier, F.col("ngrams")))})
         .where(F.col("label") > 0)
         .withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
         .withColumn("chances", chances)

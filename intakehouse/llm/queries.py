@@ -26,7 +26,9 @@ WITH docs AS (
 lines AS (
   SELECT *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS n_words,
          lower(trim(regexp_replace(line, '\PL+', ' ', 'g'))) AS letters
-  FROM (SELECT doc_id, source, md5(body) AS copy, unnest(string_split(body, chr(10))) AS line FROM docs)
+  FROM (
+    SELECT doc_id, source, md5(body) AS copy, unnest(string_split(body, chr(10))) AS line FROM docs
+  )
 ),
 marked AS (
   SELECT *, letters != '' AND count(DISTINCT copy) OVER (PARTITION BY source, letters)

@@ -280,8 +280,8 @@ def _anchor_runs(
     # Periodic text has the same anchor at place after place.
     first = run_starts(region, anchor)
     copies = np.diff(first, append=len(anchor))
-    base = region_starts[region[first]]
-    return region[first], start[first] - base, stop[first + copies - 1] - base, anchor[first], copies
+    base, last = region_starts[region[first]], first + copies - 1
+    return region[first], start[first] - base, stop[last] - base, anchor[first], copies
 
 
 def _search(

@@ -58,7 +58,7 @@ def test_each_conversation_sees_what_it_would_see_alone(spark, rng, sequence_tok
         [("system", "Be brief."), *zip(["user", "assistant"] * 2, rng.choices(["yes", "no"], k=n))]
         for n in rng.choices(range(5), k=60)
     ]
-    rows = [(n, at, *turn) for n, turns in enumerate(conversations) for at, turn in enumerate(turns)]
+    rows = [(n, at, *turn) for n, said in enumerate(conversations) for at, turn in enumerate(said)]
     turns = frame(spark, TURNS, rows)
 
     def views(sequences: list) -> dict:
@@ -67,7 +67,8 @@ def test_each_conversation_sees_what_it_would_see_alone(spark, rng, sequence_tok
             for conv_id, last in row.endings:
                 node = row.nodes[last]
                 at = [n for part in (*node.ancestors, node) for n in range(part.start, part.stop)]
-                assert [row.position_ids[n] for n in at] == list(range(len(at))) and at == sorted(at)
+                assert [row.position_ids[n] for n in at] == list(range(len(at)))
+                assert at == sorted(at)
                 seen[conv_id] = [(row.token_ids[n], row.loss_mask[n]) for n in at]
         return seen
 

@@ -67,7 +67,7 @@ def test_leaks_are_found_in_any_place_and_dress(spark, rng, index_text_bytes):
         "“" + ",\n".join(question.title().replace("Ss", "ß").split()) + "”": (0, 1.0, 0.0),
         " ".join([*words[:10], "edited", *words[11:]]): (1, 0.96, 1.0),
         items[5][1]: (None, 1.0, None),
-        **{f"{prose(rng, n)} {' '.join(items[2][1:])} end": (2, 1.0, 1.0) for n in range(0, 140, 9)},
+        **{f"{prose(rng, n)} {' '.join(items[2][1:])} x": (2, 1.0, 1.0) for n in range(0, 140, 9)},
     }
     harmless = [" ".join(sorted(words)), " ".join(words[:8]), "too short"]
     clean = odd_docs(rng) + [(-1, text, None) for text in harmless]

@@ -56,7 +56,8 @@ def test_scores_follow_exact_counts_with_or_without_a_broadcast(spark, rng, orde
     docs = odd_docs(rng) + [(n, " ".join(rng.choices(phrases, k=20)), None) for n in range(60)]
     model = train(documents(spark, docs[:-20]), order, prior=5, shard_text_bytes=100_000)
     scored = in_order(score_documents(documents(spark, docs), model).collect())
-    for row, exact in zip(scored, in_order(by_exact_counts(docs[:-20], docs, order, 5)), strict=True):
+    expected = in_order(by_exact_counts(docs[:-20], docs, order, 5))
+    for row, exact in zip(scored, expected, strict=True):
         assert row[:4] == pytest.approx(exact[:4]) and row[4] == pytest.approx(exact[4], rel=0.15)
     exchanged = score_documents(documents(spark, docs), model, max_broadcast_bytes=0)
     assert model.shard_count > 1 and bag(exchanged) == bag(scored)
@@ -77,6 +78,7 @@ def test_context_helps_on_the_held_out_part_of_the_sample_corpus(spark, sample_d
     rows = queries.language_model_scores(spark, sample_dir).collect()
     assert {row.doc_id for row in rows if not row.held_out} == {doc_id for doc_id, _ in training}
     assert {row.train_tokens for row in rows} == {sum(r.n_tokens for r in rows if not r.held_out)}
-    for row, exact in zip(sorted(rows), in_order(by_exact_counts(training, docs, 1, 1)), strict=True):
+    expected = in_order(by_exact_counts(training, docs, 1, 1))
+    for row, exact in zip(sorted(rows), expected, strict=True):
         assert (row.doc_id, row.n_tokens, row.n_known, row.base_score) == pytest.approx(exact[:4])
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0

@@ -1,4 +1,4 @@
-"""Licence scanning, on wordings that the classifier was not trained on. They are made up for this."""
+"""Licence scanning, on notices that are made up for the tests and were not trained on."""
 
 import pytest
 

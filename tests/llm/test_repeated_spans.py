@@ -17,7 +17,9 @@ from tests.support import bag, duck
 
 def by_counting(docs: list, length: int) -> Counter:
     texts = [(doc_id, (text or "").encode()) for doc_id, text, _ in docs]
-    counts = Counter(hash(data[at : at + length]) for _, data in texts for at in starts(data, length))
+    counts = Counter(
+        hash(data[at : at + length]) for _, data in texts for at in starts(data, length)
+    )
     rows = []
     for doc_id, data in texts:
         stays = np.ones(len(data), bool)
@@ -52,7 +54,7 @@ def test_interval_expansion_finds_the_common_prefixes_up_to_the_threshold(values
 def test_odd_rows_and_strings_on_the_threshold(spark, rng):
     exact, short = ("".join(rng.choices("abcdefg", k=size)) for size in (400, 399))
     passage, period = prose(rng, 9_000), "0123456789" * 41
-    texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", period, period[1:].replace("5", "é")]
+    texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", period, ("uvwxyz" * 68)[3:]]
     texts += [f"é{passage}è", prose(rng, 3_000) + f"©{passage}é", exact[:200], exact[200:]]
     docs = [*odd_docs(rng), *((number, text, None) for number, text in enumerate(texts))]
     assert found(spark, docs) == by_counting(docs, 400)

@@ -1,4 +1,4 @@
-"""Finding and redacting secrets. Every credential here is made up for the tests and opens nothing."""
+"""Finding and redacting secrets. Every credential here is made up for the tests."""
 
 import string
 from hashlib import sha256
