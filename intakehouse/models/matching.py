@@ -4,8 +4,12 @@ This is the model of Fellegi and Sunter ("A Theory for Record Linkage", 1969). E
 is equal, close or different, and each such finding multiplies the odds of a match by how much more
 often it occurs for one person than for two. The rates for two people are measured on pairs drawn at
 random; those for one person are fitted to the candidate pairs by expectation maximisation.
+
+An agreement counts for less the more people hold the value, so an agent's email or a default birth
+date is weak evidence. No value is ever disregarded.
 """
 
+from math import log
 from typing import NamedTuple
 
 import numpy as np
@@ -37,45 +41,62 @@ _CANDIDATE_RULES = (
     (["date_of_birth"], ["first_name", "last_name"]),
     (["email"], ["first_name", "last_name"]),
     (["phone"], ["first_name", "last_name"]),
+    (["postcode"], ["first_name", "last_name"]),
     (["date_of_birth", "email"], ["first_name"]),
     (["date_of_birth", "phone"], ["first_name"]),
 )
-# Values of these fields that many registrations share, such as an agent's address or a default
-# birth date, identify nobody. They count as missing above this many times a typical value's share.
-_IDENTIFIERS = ["date_of_birth", "email", "phone"]
-_SHARED_FACTOR = 20
+_NAMES = ("first_name", "last_name")
 _EM_STEPS = 100
 
 
 class Weights(NamedTuple):
-    """The log odds of a match: the ``prior``, and what each level of each field adds to it."""
+    """The log odds of a match.
+
+    Attributes:
+        prior: The odds before any field is compared.
+        by_level: What each level of each field adds to them, for a value of average frequency.
+        chance_agreement: For each field, the log of how often strangers agree in it.
+    """
 
     prior: float
     by_level: np.ndarray
+    chance_agreement: np.ndarray
 
 
 def applicant_matches(dimension: DataFrame, raw_applicants: DataFrame) -> DataFrame:
     """Candidate pairs ``id_a`` and ``id_b`` with the ``probability`` that they are one person.
 
     ``agreeing`` lists the fields that are equal. Each applicant is taken with their newest details,
-    from the dimension or from rows of the log that are not merged yet.
+    from the dimension or from rows of the log that are not merged yet. Registrations that a rule
+    cannot tell apart are paired with the lowest id among them, so their pairs grow only linearly.
     """
-    people = materialize(_without_shared_values(_registrations(dimension, raw_applicants)))
-    population = people.count()
+    people = materialize(_with_holders(_registrations(dimension, raw_applicants)))
+    spellings = people.groupBy(*FIELDS).agg(F.min("applicant_id").alias("first"))
+    firsts = materialize(lookup(people, spellings, list(FIELDS)).select("first", "applicant_id"))
+    is_first = F.col("first") == F.col("applicant_id")
+    distinct = materialize(people.join(firsts.where(is_first), "applicant_id", "semi"))
+    population = distinct.count()
     candidates, strangers = concurrently(
         people.sparkSession,
-        lambda: materialize(_compare(_candidate_pairs(people), people)),
-        lambda: _patterns(_compare(_random_pairs(people, population), people)),
+        lambda: materialize(_compare(_candidate_pairs(distinct), distinct)),
+        lambda: _patterns(_compare(_random_pairs(distinct, population), distinct)),
     )
-    weights = fit_weights(_patterns(candidates), strangers, population * (population - 1) / 2)
-
-    levels = [F.col("levels")[place] for place in range(len(FIELDS))]
-    terms = (F.lit(row.tolist())[level] for row, level in zip(weights.by_level, levels))
-    agreeing = (F.when(level == EQUAL, name) for name, level in zip(FIELDS, levels))
-    return candidates.select(
+    # However often a person is registered alike, the model learns from just one such pair.
+    copies = _compare(firsts.where(~is_first).toDF("id_a", "id_b"), people)
+    examples = candidates.unionByName(copies.dropDuplicates(["id_a"]))
+    weights = fit_weights(_patterns(examples), strangers, population * (population - 1) / 2)
+
+    def evidence(place: int) -> Column:
+        level, share = F.col("levels")[place], F.log(F.col("holders")[place]) - log(population or 1)
+        rarity = F.when(level == EQUAL, float(weights.chance_agreement[place]) - share).otherwise(0)
+        return F.lit(weights.by_level[place].tolist())[level] + rarity
+
+    odds = sum(map(evidence, range(len(FIELDS))), F.lit(weights.prior))
+    agreeing = (F.when(F.col("levels")[n] == EQUAL, name) for n, name in enumerate(FIELDS))
+    return candidates.unionByName(copies).select(
         "id_a",
         "id_b",
-        (1 / (1 + F.exp(-sum(terms, F.lit(weights.prior))))).alias("probability"),
+        (1 / (1 + F.exp(-odds))).alias("probability"),
         F.concat_ws(",", *agreeing).alias("agreeing"),
     )
 
@@ -89,18 +110,25 @@ def _registrations(dimension: DataFrame, raw_applicants: DataFrame) -> DataFrame
     return materialize(newest.select("applicant_id", *values).replace("", None))
 
 
-def _without_shared_values(people: DataFrame) -> DataFrame:
-    identifiers = people.unpivot([], _IDENTIFIERS, "field", "value").dropna()
-    holders = identifiers.groupBy("field", "value").count()
-    typical = holders.groupBy("field").agg(F.avg("count").alias("typical"))
-    shared = materialize(
-        lookup(holders, typical, ["field"]).where(f"count > {_SHARED_FACTOR} * typical")
+def _with_holders(people: DataFrame) -> DataFrame:
+    """Add, field by field, how many different people hold the registration's value.
+
+    People are told apart by name, and holders of a name by birth date, so that someone who
+    registers again and again does not make their own details look common.
+    """
+    entries = (
+        F.struct(
+            F.lit(place).alias("place"),
+            F.xxhash64(F.lit(place), name).alias("value"),
+            F.xxhash64(*(["date_of_birth"] if name in _NAMES else _NAMES)).alias("holder"),
+        )
+        for place, name in enumerate(FIELDS)
     )
-    for name in _IDENTIFIERS:
-        values = shared.where(F.col("field") == name).select(F.col("value").alias(name), "count")
-        people = lookup(people, values, [name])
-        people = people.withColumn(name, F.when(F.isnull("count"), F.col(name))).drop("count")
-    return people
+    values = people.select("applicant_id", F.inline(F.array(*entries)))
+    counts = values.groupBy("value").agg(F.count_distinct("holder").alias("count"))
+    per_field = (F.max(F.when(F.col("place") == n, F.col("count"))) for n in range(len(FIELDS)))
+    holders = lookup(values, counts, ["value"]).groupBy("applicant_id")
+    return people.join(holders.agg(F.array(*per_field).alias("holders")), "applicant_id")
 
 
 def _candidate_pairs(people: DataFrame) -> DataFrame:
@@ -112,9 +140,14 @@ def _candidate_pairs(people: DataFrame) -> DataFrame:
         )
         for number, (agreeing, similar) in enumerate(_CANDIDATE_RULES)
     )
-    rows = people.select("applicant_id", F.inline(F.array(*entries))).where(F.col("text") != "")
-    pairs = similar_pairs(rows, "applicant_id", ["rule", "value"], "text", max_edits=2)
-    return pairs.select("id_a", "id_b").distinct()
+    rows = people.select("applicant_id", F.inline(F.array(*entries)))
+    rows, spelling = rows.where(F.isnotnull("value") & (F.col("text") != "")), rows.columns[1:]
+    firsts = materialize(
+        rows.groupBy(*spelling).agg(F.min("applicant_id").alias("first"), F.count("*").alias("n"))
+    )
+    alike = lookup(rows, firsts.where("n > 1"), spelling, "inner").where("first != applicant_id")
+    similar = similar_pairs(firsts, "first", ["rule", "value"], "text", max_edits=2)
+    return similar.select("id_a", "id_b").union(alike.select("first", "applicant_id")).distinct()
 
 
 def _random_pairs(people: DataFrame, population: int) -> DataFrame:
@@ -138,9 +171,9 @@ def _compare(pairs: DataFrame, people: DataFrame) -> DataFrame:
         )
 
     for side in ("a", "b"):
-        details = people.select("applicant_id", F.struct(*FIELDS)).toDF(f"id_{side}", side)
-        pairs = lookup(pairs, details, [f"id_{side}"], "inner")
-    return pairs.select("id_a", "id_b", F.array(*map(level, FIELDS)).alias("levels"))
+        details = people.select("applicant_id", F.struct(*FIELDS, "holders"))
+        pairs = lookup(pairs, details.toDF(f"id_{side}", side), [f"id_{side}"], "inner")
+    return pairs.select("id_a", "id_b", F.array(*map(level, FIELDS)).alias("levels"), "a.holders")
 
 
 def _patterns(compared: DataFrame) -> dict[tuple[int, ...], int]:
@@ -168,4 +201,4 @@ def fit_weights(
         prior = np.log((matches.sum() + 1) / (all_pairs - matches.sum() + 1))
         by_level = log_rates(found, matches) - for_two
         matches = pairs / (1 + np.exp(-prior - np.tensordot(found, by_level, 2)))
-    return Weights(float(prior), by_level)
+    return Weights(float(prior), by_level, for_two[:, EQUAL])

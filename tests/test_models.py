@@ -239,11 +239,18 @@ def test_matching_tells_second_registrations_from_namesakes_and_siblings(spark):
     for original in people[150:250]:
         shared = rng.choice([("first_name", "last_name"), ("last_name", "phone", "postcode")])
         people.append(person() | {name: original[name] for name in shared})
+    for original, registrations in zip((250, 251), (40, 5_000)):
+        same |= {(original, len(people) + copy) for copy in range(registrations - 1)}
+        people += [people[original]] * (registrations - 1)
+    # These have nothing in common but a frequent name and their agent's address.
+    through_agent = {"first_name": "sam", "last_name": "hill", "email": "agent@x.test"}
+    people += [person() | through_agent for _ in range(30)]
 
     rows = (details | {"applicant_id": number} for number, details in enumerate(people))
     dimension = table_frame(spark, schemas.DIM_APPLICANT, *rows)
     pairs = matching.applicant_matches(dimension, schemas.RAW_APPLICANTS.scan(spark))
     assert set(bag(pairs.where("probability > 0.5"), "id_a", "id_b")) == same
+    assert pairs.count() < len(people)
 
 
 def test_matches_are_distinct_ordered_pairs_with_a_probability(spark, data_dir):
