@@ -2,23 +2,23 @@
 
 Texts meet only if they share a signature that any two close texts are certain to share. Segments
 come first, because a text has few of them. Texts whose segment is a common one meet through their
-deletion variants instead, of which a text has many but which only close texts share.
+deletion variants instead, of which a text has many but which only close texts share. Long texts
+have too many variants, so a crowd of them is compared tile by tile, in many tasks.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intakehouse.operators.joins import lookup, matching
-from intakehouse.operators.ranking import keys_above
 from intakehouse.sources.scratch import materialize
 
 # A segment that more texts of a block have than this is a common one.
 CROWD = 16
-# Longer texts have too many deletion variants, and segments long enough to be rare.
+# Longer texts have too many deletion variants.
 LONG_TEXT = 64
-# Rows that share a text are paired in tiles of about this many a side.
+# Rows that share a text, and long texts that share a segment, meet in tiles this many a side.
 TILE_ROWS = 1_000
 
 _SIDES = ("first", "second")
@@ -55,7 +55,7 @@ def similar_pairs(
     )
 
     copies = texts.where(F.col("count") > 1).select("text_no", "text_no")
-    pairs = _candidates(texts, max_edits, crowd).union(copies)
+    pairs = _candidates(texts, max_edits, crowd, tile_rows).union(copies)
     for side in _SIDES:
         details = texts.select("text_no", F.struct("block", "text", "tiles"))
         pairs = lookup(pairs, details.toDF(f"{side}_no", side), [f"{side}_no"], "inner")
@@ -65,19 +65,71 @@ def similar_pairs(
     return _row_pairs(close, lookup(rows, texts, ["block", "text"], "inner"))
 
 
-def _candidates(texts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
+def _candidates(texts: DataFrame, max_edits: int, crowd: int, tile_rows: int) -> DataFrame:
     """The numbers of different texts that may be close, each pair once."""
     own, moved = _segments(texts, max_edits, slack=0), _segments(texts, max_edits, slack=max_edits)
-    common = keys_above(own.where(F.length("text") <= LONG_TEXT), ["signature"], crowd)
-    if common.isEmpty():
-        return _sharing_a_signature(own, moved).distinct()
-    rare = lookup(own, common, ["signature"], "anti")
-    in_crowds = matching(texts, lookup(moved, common, ["signature"], "semi"), ["text_no"])
-    variants = _deletion_variants(in_crowds, max_edits)
-    pairs = _sharing_a_signature(rare, moved).union(_sharing_a_signature(variants, variants))
+    common = materialize(
+        own.groupBy("signature", (F.length("text") > LONG_TEXT).alias("is_long"))
+        .agg(F.count("*").alias("holders"))
+        .where(F.col("holders") > crowd)
+    )
+    is_long = F.col("is_long")
+    any_short, any_long = common.agg(F.bool_or(~is_long), F.bool_or(is_long)).first()
+    rare = lookup(own, common, ["signature"], "anti") if any_short or any_long else own
+    pairs = _sharing_a_signature(rare, moved)
+    if any_short:
+        crowded = lookup(moved, common.where(~is_long), ["signature"], "semi")
+        variants = _deletion_variants(matching(texts, crowded, ["text_no"]), max_edits)
+        pairs = pairs.union(_sharing_a_signature(variants, variants))
+    if any_long:
+        side = F.ceil(F.col("holders") / tile_rows).alias("side")
+        crowds = common.where(is_long).select("signature", side)
+        pairs = pairs.union(_close_in_tiles(own, moved, crowds, max_edits))
     return pairs.distinct()
 
 
+def _close_in_tiles(
+    own: DataFrame, moved: DataFrame, crowds: DataFrame, max_edits: int
+) -> DataFrame:
+    """The close pairs of each crowd, which is a square of tiles. No other pair leaves its task."""
+    tile = ["signature", "a_tile", "b_tile"]
+    # A fixed partition count keeps adaptive execution from merging small but costly tiles.
+    tasks = own.sparkSession.sparkContext.defaultParallelism
+
+    def dealt(texts: DataFrame, name: str, other: str) -> DataFrame:
+        members = lookup(texts, crowds, ["signature"], "inner").withColumn("sketch", _pair_sketch())
+        rows = members.select(
+            "signature",
+            F.col("text_no").alias(name),
+            F.col("text").alias(f"{name}_text"),
+            F.col("sketch").alias(f"{name}_sketch"),
+            F.pmod(F.xxhash64("text_no"), "side").alias(f"{name}_tile"),
+            F.explode(F.sequence(F.lit(0), F.col("side") - 1)).alias(f"{other}_tile"),
+        )
+        return rows.repartition(tasks, *tile)
+
+    may_be_close = F.bit_count(F.col("a_sketch").bitwiseXOR(F.col("b_sketch"))) <= 4 * max_edits
+    is_close = may_be_close & (F.levenshtein("a_text", "b_text", max_edits) > 0)
+    # Texts of one length find each other both ways round, and one way is enough.
+    is_needed = (F.col("a") < F.col("b")) | (F.length("a_text") != F.length("b_text"))
+    return (
+        dealt(own, "a", "b")
+        .join(dealt(moved, "b", "a").hint("merge"), tile)
+        .where(is_needed & is_close)
+        .select(F.least("a", "b").alias("first_no"), F.greatest("a", "b").alias("second_no"))
+    )
+
+
+def _pair_sketch() -> Column:
+    """64 bits. Each pair of adjacent characters flips one, so an edit changes up to four."""
+
+    def flip(bits: Column, at: Column) -> Column:
+        place = F.pmod(F.hash(F.substring("text", at, 2)), 64)
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+
+    return F.aggregate(F.sequence(F.lit(1), F.length("text") - 1), F.lit(0).cast("bigint"), flip)
+
+
 def _segments(texts: DataFrame, max_edits: int, slack: int) -> DataFrame:
     """Signatures from cutting a text into one segment more than there may be edits.
 

@@ -1,6 +1,7 @@
 """General operators against plain loops, with their limits set low enough to take every path."""
 
 import random
+import re
 from collections import Counter
 from datetime import date, timedelta
 from functools import cache
@@ -167,6 +168,18 @@ def test_no_similar_pair_is_missed(spark, rng, crowd, tile_rows):
     )
 
 
+def test_a_crowd_of_long_names_is_compared_in_tiles(spark, rng, capsys):
+    names = ["x" * 76 + "".join(rng.choices("abcdefgh", k=24)) for _ in range(2_000)]
+    slips = [name[:80] + name[81:] for name in names[:10]] + ["yy" + n[2:] for n in names[10:20]]
+    rows = ((number, 1, name) for number, name in enumerate(names + slips))
+    people = frame(spark, "id int, block int, name string", rows)
+    pairs = similar_pairs(people, "id", ["block"], "name", 2, tile_rows=250)
+    assert bag(pairs) == bag((n, 2_000 + n, 1 if n < 10 else 2) for n in range(20))
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"hashpartitioning\(signature#\d+L, a_tile#\d+L, b_tile#\d+L", plan)
+
+
 @pytest.mark.parametrize("block_turns", [9, 1_000])
 def test_blocks_of_turns_end_like_a_single_queue(spark, rng, block_turns):
     places = {(pool, option): rng.randint(0, 12) for pool in (1, 2) for option in "abcd"}
