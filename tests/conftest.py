@@ -56,16 +56,22 @@ def as_on_a_cluster(spark) -> Iterator[None]:
         yield
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder of realistic content."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """The same at ten times the size, for estimates whose accuracy shows only in numbers."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
