@@ -24,7 +24,9 @@ _REJECTS = replace(
     QUALIFICATIONS,
     log=schemas.REJECT_QUALIFICATIONS,
     fields=tuple(_REJECT_FIELDS.get(field.source, field) for field in QUALIFICATIONS.fields),
-    precedence=descending("reject_ts") + ascending(*schemas.QUALIFICATION),
+    precedence=ascending("is_undated")
+    + descending("reject_ts")
+    + ascending(*schemas.QUALIFICATION),
 )
 
 
@@ -51,7 +53,8 @@ def retry_rejects(rejects: DataFrame, dimension: DataFrame, applicants: DataFram
     """
     key, *values = _REJECTS.names
     is_readable = F.col("verdict") == STAGED
-    entries = _REJECTS.parse(_REJECTS.winners(rejects.dropna(subset=key))).withColumns(
+    rejects = rejects.dropna(subset=key).withColumn("is_undated", F.isnull("reject_ts"))
+    entries = _REJECTS.parse(_REJECTS.winners(rejects)).withColumns(
         {name: F.when(is_readable, F.col(name)) for name in values}
     )
     loaded = dimension.select(key).distinct().withColumn("is_loaded", F.lit(True))
