@@ -1,3 +1,3 @@
 """A dimensional warehouse for university admissions, built on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

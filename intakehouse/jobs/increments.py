@@ -1,4 +1,8 @@
-"""Keeping fact and mart up to date by working on what has changed, instead of rebuilding them."""
+"""Keeping fact and mart up to date by working on what has changed, instead of rebuilding them.
+
+The first increment lays the tables out in buckets. Later ones read the newly landed rows, and read
+and write only the buckets that hold their keys.
+"""
 
 from datetime import datetime
 from functools import partial
@@ -8,21 +12,28 @@ from pyspark.sql import functions as F
 
 from intakehouse import schemas
 from intakehouse.jobs import transforms
+from intakehouse.jobs.ledger import Ledger, Merge
 from intakehouse.operators.joins import lookup, matching, not_matching, union_all
 from intakehouse.operators.multisets import apply_changes, change_feed
 from intakehouse.operators.staging import Feed
 from intakehouse.operators.surrogate_keys import highest_key
 from intakehouse.plans.fact import is_resolved, resolve_keys
-from intakehouse.plans.feeds import PREFERENCES, QUALIFICATIONS
+from intakehouse.plans.feeds import APPLICANTS, PREFERENCES, QUALIFICATIONS
 from intakehouse.plans.mart import COURSE_NAMES, accepted_offers_of
+from intakehouse.plans.qualifications import flag_orphans
 from intakehouse.plans.star import Star, is_accepted
 from intakehouse.session import concurrently
 from intakehouse.sources.scratch import materialize
 from intakehouse.sources.tables import Table, timestamp
-from intakehouse.sources.warehouse import Warehouse
+from intakehouse.sources.warehouse import Buckets, Warehouse
 
-# Preferences whose applicant or course is not known yet. Every increment tries them again.
-WAITING_PREFERENCES = Table("staging", "waiting_preferences", schemas.STAGED_COLUMNS["preferences"])
+# Preferences whose applicant or course is not known yet. They are tried again when either comes.
+WAITING_PREFERENCES = Table(
+    "staging",
+    "waiting_preferences",
+    schemas.STAGED_COLUMNS["preferences"],
+    bucket_key="applicant_id",
+)
 MART_CHANGES = Table(
     "mart",
     "accepted_offers_changes",
@@ -31,6 +42,7 @@ MART_CHANGES = Table(
 )
 
 _READER = "increments"
+_APPLICANT = ["applicant_id"]
 
 
 def merged_until(warehouse: Warehouse) -> datetime | None:
@@ -40,45 +52,81 @@ def merged_until(warehouse: Warehouse) -> datetime | None:
     return _newest_load(warehouse.read(schemas.FACT_PREFERENCE))
 
 
+def drop_rebuilt_fact(warehouse: Warehouse) -> bool:
+    """Empty the fact, for the whole log to be merged again, if a rebuild wrote it last.
+
+    A rebuild keeps neither load times nor waiting rows, but it all came from the log.
+    """
+    was_rebuilt = warehouse.marks.get(transforms.FACT_STATE, {}).get("rebuilt", False)
+    if was_rebuilt:
+        warehouse.drop(schemas.FACT_PREFERENCE)
+        warehouse.drop(WAITING_PREFERENCES)
+        warehouse.marks[transforms.FACT_STATE] = {}
+    return was_rebuilt
+
+
 def merge_new_preferences(warehouse: Warehouse, until: datetime | None = None) -> DataFrame:
-    """Merge the loads since the last increment, up to ``until``, into the fact.
+    """``merge_preferences`` for the loads since the last increment, up to ``until``."""
+    drop_rebuilt_fact(warehouse)
+    since = merged_until(warehouse)
+    new = _unmerged_preferences(warehouse, since, until)
+    keyed, newest = concurrently(
+        warehouse.spark, partial(merge_preferences, warehouse, new), partial(_newest_load, new)
+    )
+    reached = max(filter(None, (since, newest)), default=None)
+    warehouse.marks[transforms.FACT_STATE] |= {
+        "merged_until": reached and reached.isoformat(),
+        "took_all": until is None,
+    }
+    return keyed
+
+
+def merge_preferences(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Merge raw preferences into the fact, and point facts at versions that opened meanwhile.
 
     New rows compete with held ones as in a rebuild, so facts keep the load time of their raw row.
-    The first increment rewrites the whole fact, which may come with repeats and stale keys. Later
-    ones write only the facts of applicants who have new preferences or a new version.
+    The first merge goes through the whole fact, which may come with repeats and stale keys.
 
     Returns:
         The winning preferences that were looked at, with null keys if they have to wait.
     """
-    state = warehouse.marks.get(transforms.FACT_STATE, {})
-    if state.get("rebuilt"):
-        # A rebuild keeps neither load times nor waiting rows, but it all came from the log.
-        warehouse.drop(schemas.FACT_PREFERENCE)
-        warehouse.drop(WAITING_PREFERENCES)
-    star, since = Star(warehouse.read), merged_until(warehouse)
-    new = _unmerged_preferences(warehouse, since, until)
-    offered = PREFERENCES.stage(new).unionByName(warehouse.read(WAITING_PREFERENCES))
+    state = warehouse.marks.setdefault(transforms.FACT_STATE, {})
+    fact, staged = schemas.FACT_PREFERENCE, PREFERENCES.stage(raw)
+    highest = concurrently(
+        warehouse.spark,
+        *(partial(highest_key, warehouse.used_keys(t), t.surrogate) for t in fact.parents),
+    )
+    touched, buckets = None, warehouse.all_buckets
+    versions = warehouse.read_new(schemas.DIM_APPLICANT, _READER)
+    if "highest_keys" in state:
+        staged = materialize(staged)
+        known_version, known_course = state["highest_keys"]
+        causes = [staged, versions.where(F.col("applicant_sk") > known_version)]
+        if highest[1] > known_course:
+            courses = warehouse.read(schemas.DIM_COURSE).where(F.col("course_sk") > known_course)
+            causes.append(matching(warehouse.read(WAITING_PREFERENCES), courses, ["course_code"]))
+        touched = _applicants_in(*causes)
+        buckets = warehouse.buckets_of(fact, touched)
+
+    def held(table: Table, how: str) -> DataFrame:
+        rows = warehouse.read_live(table, buckets)
+        if touched is None:
+            return rows if how == "semi" else rows.limit(0)
+        return lookup(rows, touched, _APPLICANT, how)
 
-    held, write = star.preferences.drop("applicant_sk", "course_sk"), warehouse.replace
-    if "highest_version" in state:
-        changed = star.applicants.where(F.col("applicant_sk") > state["highest_version"])
-        touched = offered.select("applicant_id").union(changed.select("applicant_id"))
-        held, write = matching(held, touched, ["applicant_id"]), warehouse.upsert
+    def write(table: Table, rows: DataFrame) -> None:
+        rows = held(table, "anti").union(table.conform(rows, warehouse.run_ts))
+        warehouse.replace_live(table, rows, buckets)
 
-    winners = PREFERENCES.winners(held.unionByName(offered, allowMissingColumns=True))
-    keyed = materialize(resolve_keys(winners, star, "left"))
-    highest_version, newest, *_ = concurrently(
+    facts = held(fact, "semi").drop("applicant_sk", "course_sk")
+    pool = union_all([facts, held(WAITING_PREFERENCES, "semi"), staged], fill_missing=True)
+    keyed = materialize(resolve_keys(PREFERENCES.winners(pool), _star(warehouse, buckets), "left"))
+    concurrently(
         warehouse.spark,
-        partial(highest_key, star.applicants, "applicant_sk"),
-        partial(_newest_load, new),
-        partial(write, schemas.FACT_PREFERENCE, keyed.where(is_resolved())),
-        partial(warehouse.replace, WAITING_PREFERENCES, keyed.where(~is_resolved())),
+        partial(write, fact, keyed.where(is_resolved())),
+        partial(write, WAITING_PREFERENCES, keyed.where(~is_resolved())),
     )
-    reached = max(filter(None, (since, newest)), default=None)
-    warehouse.marks[transforms.FACT_STATE] = {
-        "merged_until": reached and reached.isoformat(),
-        "highest_version": highest_version,
-    }
+    state["highest_keys"] = highest
     return keyed
 
 
@@ -87,11 +135,13 @@ def _unmerged_preferences(
 ) -> DataFrame:
     """The raw rows of the loads in between, and of older ones that have only now landed."""
     log, load_ts = schemas.RAW_PREFERENCES, F.col("load_ts")
+    state = warehouse.marks.get(transforms.FACT_STATE)
+    landed_since = warehouse.read_new(log, _READER)
     is_later = load_ts > timestamp(since) if since else F.lit(True)
     is_due = load_ts <= timestamp(until) if until else F.lit(True)
-    rows = warehouse.read(log).where(is_later & is_due)
-    landed_since = warehouse.read_new(log, _READER)
-    if transforms.FACT_STATE not in warehouse.marks:
+    pending = landed_since if state and state.get("took_all") else warehouse.read(log)
+    rows = pending.where(is_later & is_due)
+    if state is None:
         # A fact that was built elsewhere is taken to reflect all older loads.
         return rows
     return rows.unionByName(landed_since.where(~is_later))
@@ -104,65 +154,117 @@ def _newest_load(rows: DataFrame) -> datetime | None:
 def refresh_incrementally(warehouse: Warehouse) -> None:
     """Take the raw logs into the warehouse, keeping its facts, and log how the mart changes.
 
-    The first time, this merges the whole logs and rewrites the tables. After that it merges the
-    keys that have new rows, and writes just their applicants, qualifications and facts.
-
     The mart must be that of the tables as they are; one that is missing is built first.
+
+    Raises:
+        RuleViolationError: If what was written breaks a declared constraint.
     """
     if not warehouse.has(schemas.ACCEPTED_OFFERS):
         transforms.rebuild_mart(warehouse)
-    courses_before = warehouse.read(schemas.DIM_COURSE)
-    store = _store_changed_rows if warehouse.has(MART_CHANGES) else Warehouse.replace
-    mode = transforms.Mode(_changed_candidates, store)
-    transforms.together(
-        warehouse,
-        partial(transforms.merge_applicants, mode=mode),
-        transforms.upsert_courses,
-        transforms.keep_unreadable_rows,
+    ledger, courses_before = Ledger(warehouse, _READER), warehouse.read(schemas.DIM_COURSE)
+    applicants, sent, *_ = concurrently(
+        warehouse.spark,
+        partial(_merge_applicants, ledger),
+        partial(_note_qualifications, ledger),
+        partial(transforms.upsert_courses, warehouse),
+        partial(transforms.keep_unreadable_rows, warehouse),
     )
-    preferences, _ = transforms.together(
-        warehouse, merge_new_preferences, partial(transforms.load_qualifications, mode=mode)
+    preferences, qualifications = concurrently(
+        warehouse.spark,
+        partial(merge_new_preferences, warehouse),
+        partial(_load_qualifications, ledger, sent, applicants),
     )
 
-    star = Star(warehouse.read)
     written = F.col("load_ts") == timestamp(warehouse.run_ts)
-    changes = (
-        star.applicants.where(written),
-        star.qualifications.where(written),
+    affected = _applicants_in(
+        warehouse.read_live(schemas.DIM_APPLICANT, applicants.buckets).where(written),
+        qualifications.where(written),
         preferences,
-        _renamed_acceptances(star, courses_before),
+        _renamed_acceptances(Star(warehouse.read), courses_before),
+    )
+    buckets = warehouse.buckets_of(schemas.ACCEPTED_OFFERS, affected)
+    rewritten = _star(warehouse, buckets | applicants.buckets).replacing(
+        schemas.DIM_QUALIFICATION, qualifications
+    )
+    concurrently(
+        warehouse.spark,
+        partial(_update_mart, ledger, affected, buckets),
+        partial(transforms.verify_rows, {t: rewritten.read(t) for t in schemas.STAR_TABLES}),
     )
-    affected = union_all(rows.select("applicant_id") for rows in changes).distinct()
-    _update_mart(warehouse, materialize(affected))
 
 
-def _update_mart(warehouse: Warehouse, applicant_ids: DataFrame) -> None:
-    mart = warehouse.read(schemas.ACCEPTED_OFFERS).drop("load_ts")
-    old_rows = lookup(mart, applicant_ids, ["applicant_id"], "semi")
-    new_rows = accepted_offers_of(Star(warehouse.read), applicant_ids)
-    warehouse.append(MART_CHANGES, change_feed(old_rows, new_rows))
-    feed = warehouse.read_new(MART_CHANGES, schemas.ACCEPTED_OFFERS.name)
-    warehouse.replace(schemas.ACCEPTED_OFFERS, apply_changes(mart, feed, ["applicant_id"]))
+def _new_winners(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    return materialize(feed.candidates(warehouse.read_new(feed.log, _READER)))
 
 
-def _store_changed_rows(warehouse: Warehouse, dimension: Table, rows: DataFrame) -> None:
-    warehouse.upsert(dimension, rows.where(F.col("action") != "kept"))
+def _merge_applicants(ledger: Ledger) -> Merge:
+    warehouse = ledger.warehouse
+    merge = ledger.merge(APPLICANTS, _new_winners(warehouse, APPLICANTS))
+    versions = transforms.merged_applicants(warehouse, merge.after, merge.buckets)
+    warehouse.replace_live(schemas.DIM_APPLICANT, versions, merge.buckets)
+    return merge
 
 
-def _changed_candidates(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """The log's winners for the keys with rows that no increment has seen, and for rejected ones.
+def _note_qualifications(ledger: Ledger) -> DataFrame:
+    """The winners of the qualifications that have new rows."""
+    warehouse = ledger.warehouse
+    named = new = _new_winners(warehouse, QUALIFICATIONS)
+    if not warehouse.has(ledger.links):
+        rejects = warehouse.read(schemas.REJECT_QUALIFICATIONS).select(
+            "qualification_id", F.col("applicant_id").try_cast("bigint")
+        )
+        inherited = warehouse.read(schemas.DIM_QUALIFICATION)
+        named = union_all(rows.select(*rejects.columns) for rows in (new, inherited, rejects))
+    merge, _ = concurrently(
+        warehouse.spark, partial(ledger.merge, QUALIFICATIONS, new), partial(ledger.link, named)
+    )
+    return merge.after
 
-    The other keys' winners have been merged before, so their rows are never shuffled again.
-    """
-    seen = feed.stage(warehouse.read_seen(feed.log, _READER))
-    new = feed.stage(warehouse.read_new(feed.log, _READER))
-    keys = new.select(*feed.grain)
-    if feed is QUALIFICATIONS:
-        keys = keys.union(warehouse.read(schemas.REJECT_QUALIFICATIONS).select(*feed.grain))
-    return feed.winners(new.unionByName(matching(seen, keys, feed.grain)))
+
+def _load_qualifications(ledger: Ledger, sent: DataFrame, applicants: Merge) -> DataFrame:
+    """Load the sent rows, and any that waited for these applicants. Returns the buckets written."""
+    warehouse, table = ledger.warehouse, schemas.DIM_QUALIFICATION
+    winners = ledger.winners(QUALIFICATIONS)
+    newcomers = not_matching(applicants.after, applicants.before, _APPLICANT)
+    waiting = ledger.qualifications_of(winners, newcomers, applicants.buckets)
+    offered = materialize(QUALIFICATIONS.winners(sent.unionByName(waiting)))
+    buckets, owner_buckets = concurrently(
+        warehouse.spark,
+        *(partial(warehouse.buckets_of, each, offered) for each in (table, schemas.DIM_APPLICANT)),
+    )
+    owners = warehouse.read_live(schemas.DIM_APPLICANT, owner_buckets)
+    routed = materialize(flag_orphans(offered, owners))
+    transforms.together(
+        warehouse,
+        partial(transforms.upsert_qualifications, routed=routed, buckets=buckets),
+        partial(transforms.quarantine_orphans, routed=routed),
+    )
+    return warehouse.read_live(table, buckets)
+
+
+def _update_mart(ledger: Ledger, applicant_ids: DataFrame, buckets: Buckets) -> None:
+    warehouse, table = ledger.warehouse, schemas.DIM_QUALIFICATION
+    qualifications = ledger.qualifications_of(table, applicant_ids, buckets)
+    star = _star(warehouse, buckets).replacing(table, qualifications)
+    mart = star.read(schemas.ACCEPTED_OFFERS).drop("load_ts")
+    old_rows = lookup(mart, applicant_ids, _APPLICANT, "semi")
+    warehouse.append(MART_CHANGES, change_feed(old_rows, accepted_offers_of(star, applicant_ids)))
+    feed = warehouse.read_new(MART_CHANGES, schemas.ACCEPTED_OFFERS.name)
+    warehouse.replace_live(schemas.ACCEPTED_OFFERS, apply_changes(mart, feed, _APPLICANT), buckets)
+
+
+def _star(warehouse: Warehouse, buckets: Buckets) -> Star:
+    """The star, narrowed to these buckets in the tables that are bucketed by applicant."""
+    return Star(lambda t: warehouse.read_live(t, buckets if t.bucket_key in _APPLICANT else None))
+
+
+def _applicants_in(*frames: DataFrame) -> DataFrame:
+    return materialize(union_all(rows.select(*_APPLICANT) for rows in frames).distinct())
 
 
 def _renamed_acceptances(star: Star, courses_before: DataFrame) -> DataFrame:
-    """The acceptances of courses that the mart now shows under other names."""
-    renamed = not_matching(star.courses, courses_before, ["course_sk", *COURSE_NAMES])
-    return matching(star.preferences.where(is_accepted()), renamed, ["course_sk"])
+    """The acceptances of courses whose names changed. Only if any did is the whole fact read."""
+    known = matching(star.courses, courses_before, ["course_sk"])
+    renamed = not_matching(known, courses_before, ["course_sk", *COURSE_NAMES])
+    acceptances = star.preferences.where(is_accepted() & F.lit(not renamed.isEmpty()))
+    return matching(acceptances, renamed, ["course_sk"])

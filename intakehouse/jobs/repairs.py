@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakehouse import schemas
+from intakehouse.jobs.transforms import FACT_STATE
 from intakehouse.operators.surrogate_keys import assign_keys
 from intakehouse.operators.versions import mend_timeline
 from intakehouse.plans import history
@@ -54,6 +55,8 @@ def mend_applicant_timeline(warehouse: Warehouse) -> None:
     """Close the gaps and overlaps in applicant history, leaving one current version each."""
     versions = mend_timeline(warehouse.read(schemas.DIM_APPLICANT), APPLICANT_VERSIONS)
     warehouse.replace(schemas.DIM_APPLICANT, versions)
+    # Any version may have become the current one, so the next increment looks up all keys again.
+    warehouse.marks.get(FACT_STATE, {}).pop("highest_keys", None)
 
 
 def rekey_fact(warehouse: Warehouse) -> DataFrame:

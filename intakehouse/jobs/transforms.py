@@ -1,8 +1,7 @@
 """The transforms from raw logs to mart. Running one again changes nothing but audit columns."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from intakehouse.plans.star import Star
 from intakehouse.session import concurrently
 from intakehouse.sources.scratch import materialize
 from intakehouse.sources.tables import Table
-from intakehouse.sources.warehouse import Warehouse
+from intakehouse.sources.warehouse import Buckets, Warehouse
 
 SET_ASIDE_ROWS = Table(
     "audit",
@@ -49,16 +48,6 @@ def candidates(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return feed.candidates(warehouse.read(feed.log))
 
 
-class Mode(NamedTuple):
-    """Which rows a dimension is offered, at most one per key, and how its new state is stored."""
-
-    offer: Callable[[Warehouse, Feed], DataFrame]
-    store: Callable[[Warehouse, Table, DataFrame], None]
-
-
-IN_FULL = Mode(candidates, Warehouse.replace)
-
-
 def keep_unreadable_rows(warehouse: Warehouse, feeds: Iterable[Feed] = FEEDS) -> None:
     """Copy newly landed rows that staging sets aside, untouched and with the reason."""
 
@@ -89,32 +78,37 @@ def upsert_courses(warehouse: Warehouse) -> None:
     warehouse.replace(schemas.DIM_COURSE, courses)
 
 
-def merged_applicants(warehouse: Warehouse, mode: Mode = IN_FULL) -> DataFrame:
-    """The applicant dimension as ``merge_applicants`` would write it."""
-    return merge_versions(
-        warehouse.read(schemas.DIM_APPLICANT),
-        mode.offer(warehouse, APPLICANTS),
-        APPLICANT_VERSIONS,
-        warehouse.run_ts,
-    )
+def merged_applicants(
+    warehouse: Warehouse, offered: DataFrame, buckets: Buckets = None
+) -> DataFrame:
+    """The buckets' current versions after taking in the offered rows, and those just closed."""
+    table = schemas.DIM_APPLICANT
+    current, used_keys = warehouse.read_live(table, buckets), warehouse.used_keys(table)
+    return merge_versions(current, offered, APPLICANT_VERSIONS, warehouse.run_ts, used_keys)
+
 
+def merge_applicants(warehouse: Warehouse) -> None:
+    """Open a version for each new or changed applicant and close the ones that it succeeds.
 
-def merge_applicants(warehouse: Warehouse, mode: Mode = IN_FULL) -> None:
-    """Open a version for each new or changed applicant and close the ones that it succeeds."""
-    mode.store(warehouse, schemas.DIM_APPLICANT, merged_applicants(warehouse, mode))
+    Versions that were closed before are not written again.
+    """
+    versions = merged_applicants(warehouse, candidates(warehouse, APPLICANTS))
+    warehouse.replace_live(schemas.DIM_APPLICANT, versions)
 
 
-def upsert_qualifications(warehouse: Warehouse, routed: DataFrame, mode: Mode = IN_FULL) -> None:
+def upsert_qualifications(warehouse: Warehouse, routed: DataFrame, buckets: Buckets = None) -> None:
     """Upsert the rows that ``flag_orphans`` let pass. A qualification never changes its owner."""
+    table = schemas.DIM_QUALIFICATION
     qualifications = upsert(
-        warehouse.read(schemas.DIM_QUALIFICATION),
+        warehouse.read_live(table, buckets),
         routed.where("NOT is_orphan"),
-        QUALIFICATIONS.grain,
-        "qualification_sk",
+        table.natural_key,
+        table.surrogate,
         warehouse.run_ts,
         insert_only=["applicant_id"],
+        used_keys=warehouse.used_keys(table),
     )
-    mode.store(warehouse, schemas.DIM_QUALIFICATION, qualifications)
+    warehouse.replace_live(table, qualifications, buckets)
 
 
 def quarantine_orphans(warehouse: Warehouse, routed: DataFrame) -> None:
@@ -125,13 +119,13 @@ def quarantine_orphans(warehouse: Warehouse, routed: DataFrame) -> None:
     warehouse.append(table, entries)
 
 
-def load_qualifications(warehouse: Warehouse, mode: Mode = IN_FULL) -> None:
+def load_qualifications(warehouse: Warehouse) -> None:
     """Send each qualification to the dimension or, without a current applicant, to the rejects."""
     applicants = warehouse.read(schemas.DIM_APPLICANT).where("is_current")
-    routed = materialize(flag_orphans(mode.offer(warehouse, QUALIFICATIONS), applicants))
+    routed = materialize(flag_orphans(candidates(warehouse, QUALIFICATIONS), applicants))
     together(
         warehouse,
-        partial(upsert_qualifications, routed=routed, mode=mode),
+        partial(upsert_qualifications, routed=routed),
         partial(quarantine_orphans, routed=routed),
     )
 
@@ -150,8 +144,12 @@ def rebuild_mart(warehouse: Warehouse) -> None:
 
 def verify(warehouse: Warehouse, tables: Iterable[Table] = schemas.STAR_TABLES) -> None:
     """Raise ``RuleViolationError`` if the written tables break a declared constraint."""
-    constraints = declared_constraints({table: warehouse.read(table) for table in tables})
-    rules.raise_on_failure(rules.report(constraints))
+    verify_rows({table: warehouse.read(table) for table in tables})
+
+
+def verify_rows(rows: Mapping[Table, DataFrame]) -> None:
+    """The same for parts of tables. A parent's part must hold all that its child's refers to."""
+    rules.raise_on_failure(rules.report(declared_constraints(rows)))
 
 
 def together(warehouse: Warehouse, *transforms: Transform) -> list:

@@ -21,15 +21,16 @@ def assign_keys(
     """Give rows that have no surrogate key consecutive ones, after the dimension's or from 1.
 
     Keys are handed out in the order of the natural key, which must be unique, so they depend
-    neither on row order nor on partitioning. The result is materialised.
+    neither on row order nor on partitioning. The numbered rows are materialised; rows that came
+    with a key pass by without a shuffle.
     """
-    if surrogate not in rows.columns:
-        rows = rows.withColumn(surrogate, F.lit(None).cast("bigint"))
-    flagged = rows.withColumn("_has_key", F.col(surrogate).isNotNull())
+    if surrogate in rows.columns:
+        new = rows.where(F.isnull(surrogate)).drop(surrogate)
+        keyed = rows.where(F.isnotnull(surrogate))
+        return keyed.unionByName(assign_keys(new, surrogate, natural_key, dimension))
     numbered, highest = concurrently(
         rows.sparkSession,
-        lambda: number_rows(flagged, ascending("_has_key", *natural_key), "_position"),
+        lambda: number_rows(rows, ascending(*natural_key), surrogate),
         lambda: 0 if dimension is None else highest_key(dimension, surrogate),
     )
-    key = F.coalesce(surrogate, F.col("_position") + highest)
-    return numbered.withColumn(surrogate, key).drop("_has_key", "_position")
+    return numbered.withColumn(surrogate, F.col(surrogate) + highest)

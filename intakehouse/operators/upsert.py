@@ -17,28 +17,29 @@ def upsert(
     surrogate: str,
     run_ts: datetime,
     insert_only: Sequence[str] = (),
+    used_keys: DataFrame | None = None,
 ) -> DataFrame:
     """The dimension after taking in a source that has one row per non-null natural key.
 
     A known key keeps its surrogate key and its ``insert_only`` columns and takes everything else
     from the source, nulls included. A new key gets the next surrogate key. Both have ``load_ts``
     set to the run time. ``action`` tells whether a row was ``inserted``, ``updated`` or ``kept``.
+
+    Where ``dimension`` is only a part of the table, ``used_keys`` holds the highest surrogate key.
     """
     keys = list(keys)
     columns = [name for name in dimension.columns if name != "action"]
-    known = dimension.select(*keys, F.struct(surrogate, *insert_only).alias("_known"))
-    is_known = F.col("_known").isNotNull()
-    matched = source.join(known, keys, "left").withColumns(
-        {
-            surrogate: F.col("_known")[surrogate],
-            "load_ts": timestamp(run_ts),
-            "action": F.when(is_known, "updated").otherwise("inserted"),
-        }
-        | {
-            name: F.when(is_known, F.col("_known")[name]).otherwise(F.col(name))
-            for name in insert_only
-        }
+    source = source.withColumn("load_ts", timestamp(run_ts))
+    new = source.join(dimension, keys, "anti").select(*(c for c in columns if c != surrogate))
+    inserted = assign_keys(new, surrogate, keys, used_keys or dimension)
+
+    replaced = [name for name in columns if name not in (*keys, surrogate, *insert_only)]
+    offers = source.select(*keys, F.struct(*replaced).alias("_offer"))
+    values = F.coalesce("_offer", F.struct(*replaced))
+    action = F.when(F.isnull("_offer"), "kept").otherwise("updated")
+    held = dimension.join(offers, keys, "left").withColumns(
+        {name: values[name] for name in replaced} | {"action": action}
+    )
+    return held.select(*columns, "action").unionByName(
+        inserted.withColumn("action", F.lit("inserted"))
     )
-    written = assign_keys(matched.select(*columns, "action"), surrogate, keys, dimension)
-    kept = dimension.join(written, keys, "anti").select(*columns, F.lit("kept").alias("action"))
-    return kept.unionByName(written)

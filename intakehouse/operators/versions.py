@@ -45,17 +45,24 @@ def current_versions(dimension: DataFrame, spec: Versioning) -> DataFrame:
 
 
 def merge_versions(
-    dimension: DataFrame, candidates: DataFrame, spec: Versioning, run_ts: datetime
+    dimension: DataFrame,
+    candidates: DataFrame,
+    spec: Versioning,
+    run_ts: datetime,
+    used_keys: DataFrame | None = None,
 ) -> DataFrame:
     """The dimension after taking in at most one candidate per key.
 
     A candidate that is new, or differs from a current version, closes the key's current versions
     and opens one stamped with the run time. A candidate dated before a current version is late and
     changes nothing. ``action`` tells whether a version was ``opened``, ``closed`` or ``kept``.
+
+    Only the current versions of the candidates' keys matter. Where others are left out of
+    ``dimension``, ``used_keys`` holds the highest surrogate key.
     """
     columns = [name for name in dimension.columns if name != "action"] + ["action"]
     changes = _changes(dimension, candidates, spec)
-    opened = assign_keys(changes, spec.surrogate, spec.keys, dimension).withColumns(
+    opened = assign_keys(changes, spec.surrogate, spec.keys, used_keys or dimension).withColumns(
         {
             "valid_from": F.col(spec.changed_on),
             "valid_to": F.lit(None).cast("date"),
@@ -84,23 +91,25 @@ def merge_versions(
 
 
 def _changes(dimension: DataFrame, candidates: DataFrame, spec: Versioning) -> DataFrame:
-    # A candidate equals all current versions of its key exactly if it equals the least and the
-    # greatest, so one summary row per key decides, however many versions there are.
-    values = spec.tracked_values
+    # A candidate equals all current versions of its key if its digest is their least and their
+    # greatest, so one narrow row per key decides. The hash skips nulls, so their places go in too.
+    digest = F.xxhash64(*spec.tracked, *map(F.isnull, spec.tracked))
     current = (
         dimension.where("is_current")
         .groupBy(*spec.keys)
         .agg(
             F.max("valid_from").alias("_since"),
-            F.min(values).alias("_least"),
-            F.max(values).alias("_greatest"),
+            F.min(digest).alias("_least"),
+            F.max(digest).alias("_greatest"),
         )
     )
     is_new = F.col("_since").isNull()
     is_timely = F.col(spec.changed_on) >= F.col("_since")
-    is_different = differs(F.col("_least"), values) | differs(F.col("_greatest"), values)
+    is_different = (F.col("_least") != digest) | (F.col("_greatest") != digest)
+    as_stored = {name: F.col(name).cast(dimension.schema[name].dataType) for name in spec.tracked}
     return (
-        candidates.join(current, list(spec.keys), "left")
+        candidates.withColumns(as_stored)
+        .join(current, list(spec.keys), "left")
         .where(is_new | (is_timely & is_different))
         .select(*candidates.columns)
     )

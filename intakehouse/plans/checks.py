@@ -73,7 +73,7 @@ def suites(star: Star, mart: DataFrame) -> dict[str, list[Rule]]:
 def declared_constraints(tables: Mapping[Table, DataFrame]) -> list[Rule]:
     """Required columns are filled, and dimension keys are unique and there for those who use them.
 
-    A rebuild cannot repeat the fact's own key, which spares shuffling the largest table again.
+    No job can repeat the fact's own key, which spares shuffling the largest table again.
     """
     constraints = []
     for table, rows in tables.items():
@@ -81,6 +81,8 @@ def declared_constraints(tables: Mapping[Table, DataFrame]) -> list[Rule]:
         if table in schemas.DIMENSIONS:
             referrers = [tables[other] for other in tables if table in other.parents]
             constraints += rules.primary_key(f"{table.name}_key", rows, table.key, referrers)
+        if table.natural_key:
+            constraints.append(rules.unique(f"{table.name}_natural_key", rows, table.natural_key))
     return constraints
 
 

@@ -40,8 +40,8 @@ def accepted_offers(star: Star) -> DataFrame:
     people = star.applicants.where("is_current").select(
         "applicant_id", full_name("first_name", "last_name").alias("full_name"), "state"
     )
-    outcomes = courses.join(credentials, "applicant_id", "full")
-    return lookup(people, outcomes, ["applicant_id"]).select(*schemas.ACCEPTED_OFFER)
+    placed = people.join(courses, "applicant_id", "left")
+    return placed.join(credentials, "applicant_id", "left").select(*schemas.ACCEPTED_OFFER)
 
 
 def accepted_offers_of(star: Star, applicant_ids: DataFrame) -> DataFrame:

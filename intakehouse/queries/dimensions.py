@@ -13,6 +13,7 @@ from intakehouse.plans.feeds import APPLICANT_VERSIONS, QUALIFICATIONS
 from intakehouse.plans.history import course_terms, pending_changes
 from intakehouse.plans.qualifications import applicants_after_merge, flag_orphans
 from intakehouse.queries import inputs
+from intakehouse.sources.scratch import materialize
 from intakehouse.sources.tables import timestamp
 from intakehouse.sources.warehouse import Warehouse
 
@@ -27,7 +28,7 @@ def _known_applicants(warehouse: Warehouse) -> DataFrame:
 
 def _routed_qualifications(warehouse: Warehouse) -> DataFrame:
     offered = transforms.candidates(warehouse, QUALIFICATIONS)
-    return flag_orphans(offered, _known_applicants(warehouse))
+    return materialize(flag_orphans(offered, _known_applicants(warehouse)))
 
 
 def upsert_courses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def upsert_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_applicant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the applicant log into the stored dimension, and return all versions."""
     warehouse = inputs.run_on_copy(spark, data_dir, transforms.merge_applicants)
-    return warehouse.read(schemas.DIM_APPLICANT).drop("load_ts")
+    return warehouse.read(schemas.DIM_APPLICANT).drop("load_ts").fillna("kept", ["action"])
 
 
 def upsert_qualifications(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,9 @@ DIM_APPLICANT = Table(
     {"applicant_sk": "bigint", **APPLICANT, **VALIDITY, **_AUDIT},
     key=("applicant_sk",),
     not_null=("applicant_sk", "applicant_id", "valid_from", "is_current"),
+    surrogate="applicant_sk",
+    bucket_key="applicant_id",
+    live_flag="is_current",
 )
 DIM_COURSE = Table(
     "warehouse",
@@ -85,6 +88,8 @@ DIM_COURSE = Table(
     {"course_sk": "bigint", **COURSE, **_AUDIT},
     key=("course_sk",),
     not_null=("course_sk", "course_code"),
+    natural_key=("course_code",),
+    surrogate="course_sk",
 )
 DIM_QUALIFICATION = Table(
     "warehouse",
@@ -93,6 +98,9 @@ DIM_QUALIFICATION = Table(
     key=("qualification_sk",),
     not_null=("qualification_sk", "qualification_id", "applicant_id"),
     stamp="load_ts",
+    natural_key=("qualification_id",),
+    surrogate="qualification_sk",
+    bucket_key="qualification_id",
 )
 FACT_PREFERENCE = Table(
     "warehouse",
@@ -110,6 +118,7 @@ FACT_PREFERENCE = Table(
     not_null=("preference_id", "applicant_id", "applicant_sk", "course_code", "course_sk"),
     parents=(DIM_APPLICANT, DIM_COURSE),
     stamp="load_ts",
+    bucket_key="applicant_id",
 )
 REJECT_QUALIFICATIONS = Table(
     "warehouse",
@@ -128,6 +137,7 @@ ACCEPTED_OFFERS = Table(
     {**ACCEPTED_OFFER, "load_ts": "timestamp_ntz"},
     key=("applicant_id",),
     stamp="load_ts",
+    bucket_key="applicant_id",
 )
 
 RAW_LOGS = (RAW_APPLICANTS, RAW_COURSES, RAW_QUALIFICATIONS, RAW_PREFERENCES)

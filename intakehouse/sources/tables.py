@@ -30,6 +30,10 @@ class Table:
         not_null: Columns that must hold a value.
         parents: Tables whose key this one carries, under the same names, as a foreign key.
         stamp: A column that defaults to the run time when rows come without it.
+        natural_key: Columns besides the key that no two rows may agree in.
+        surrogate: A column that numbers the rows in the order of their insertion.
+        bucket_key: The column by whose hash jobs that work in small batches partition the table.
+        live_flag: A column that is false on the rows that can never change again.
     """
 
     layer: str
@@ -39,6 +43,10 @@ class Table:
     not_null: tuple[str, ...] = ()
     parents: tuple["Table", ...] = ()
     stamp: str | None = None
+    natural_key: tuple[str, ...] = ()
+    surrogate: str | None = None
+    bucket_key: str | None = None
+    live_flag: str | None = None
 
     @property
     def ddl(self) -> str:

@@ -2,9 +2,10 @@
 
 ::
 
-    <root>/<layer>/<table>/<unique name>/   the rows of one write
-    <root>/releases/00000007.json           the folders that make up each table in release 7
-    <root>/drafts/00000008/00000002.json    saved progress towards release 8
+    <root>/<layer>/<table>/<unique name>/            the rows of one write
+    <root>/<layer>/<table>/<unique name>/bucket=3/   or one of its partitions
+    <root>/releases/00000007.json                    the folders of each table in release 7
+    <root>/drafts/00000008/00000002.json             saved progress towards release 8
 
 Writes go to new folders, and readers see them only once a release names them. So all tables of a
 run appear together or not at all, and a failed run leaves the last release as it was. One job at a
@@ -16,17 +17,22 @@ from datetime import UTC, datetime
 from itertools import chain
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakehouse.functions.comparing import descending
-from intakehouse.operators.joins import lookup, union_all
-from intakehouse.operators.ranking import first_per_key
+from intakehouse.operators.joins import not_matching, union_all
+from intakehouse.operators.surrogate_keys import highest_key
 from intakehouse.sources.files import Folder
 from intakehouse.sources.tables import Table
 
-# Upserts that may pile up beside a table before it is rewritten with them.
-MAX_PATCHES = 8
+# The setting that gives a new warehouse its number of buckets, and the number without it.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.intakehouse.buckets", 16
+
+# Partitions besides the numbered buckets: rows that cannot change, and all those that can.
+_SETTLED, _LIVE = "settled", "live"
+
+# Some of a table's buckets, or with None the table as a whole.
+Buckets = frozenset[int] | None
 
 
 class Warehouse:
@@ -37,6 +43,7 @@ class Warehouse:
         release: The number of the release that the view is based on; 0 before the first.
         marks: Small JSON values that jobs publish together with their tables, such as how much of
             their input they have merged.
+        all_buckets: Every table has the same buckets, so equal keys lie in equally numbered ones.
     """
 
     def __init__(self, spark: SparkSession, root: str, run_ts: datetime | None = None):
@@ -45,12 +52,13 @@ class Warehouse:
         self.run_ts = run_ts or datetime.now(UTC).replace(tzinfo=None)
         self.marks: dict = {}
         self._parts: dict[str, list[str]] = {}
-        self._patches: dict[str, list[str]] = {}
         self._scans: dict[tuple, DataFrame] = {}
         self._releases = self.root / "releases"
         self.release = _newest_number(self._releases)
         if self.release:
             self._restore(self._releases, self.release)
+        configured = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self.all_buckets = frozenset(range(self.marks.setdefault("buckets", configured)))
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written or attached."""
@@ -58,60 +66,75 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it doesn't exist yet. Later writes don't affect the result."""
-        rows = self._scan(table, *self._parts.get(table.name, ()))
-        patches = self._patches.get(table.name)
-        if not patches:
-            return rows
-        patched = union_all(
-            self._scan(table, patch).withColumn("_patch", F.lit(number))
-            for number, patch in enumerate(patches)
-        )
-        unpatched = lookup(rows, patched.select(*table.key), table.key, "anti")
-        if len(patches) > 1:
-            patched = first_per_key(patched, table.key, descending("_patch"))
-        return unpatched.unionByName(patched.drop("_patch"))
-
-    def read_seen(self, table: Table, reader: str) -> DataFrame:
-        """The rows of an append-only table that ``read_new`` has given the named reader so far."""
-        seen = self.marks.get(f"{reader}.{table.name}", 0)
-        return self._scan(table, *self._parts.get(table.name, [])[:seen])
+        return self._scan(table, *self._parts.get(table.name, ()))
+
+    def read_live(self, table: Table, buckets: Buckets = None) -> DataFrame:
+        """The buckets' rows that can still change. No other partition is opened."""
+        rows = self._scan(table, *self._live_parts(table, buckets))
+        return rows.where(self._is_live(table, buckets))
 
     def read_new(self, table: Table, reader: str) -> DataFrame:
-        """The rows that an append-only table gained since the named reader last asked."""
+        """The rows that were written to the table since the named reader last asked."""
         parts, mark = self._parts.get(table.name, []), f"{reader}.{table.name}"
-        seen, self.marks[mark] = self.marks.get(mark, 0), len(parts)
-        return self._scan(table, *parts[seen:])
+        seen, self.marks[mark] = set(self.marks.get(mark, ())), parts
+        return self._scan(table, *(part for part in parts if part not in seen))
+
+    def used_keys(self, table: Table) -> DataFrame:
+        """Surrogate keys among which is the table's highest: just that one, if it is on record."""
+        highest = self.marks.get(_key_mark(table))
+        if highest is None:
+            return self.read(table).select(table.surrogate)
+        return self.spark.range(highest, highest + 1, numPartitions=1).toDF(table.surrogate)
+
+    def buckets_of(self, table: Table, *rows: DataFrame) -> Buckets:
+        """The table's buckets into which any of the rows would go."""
+        if not table.bucket_key:
+            return None
+        numbers = union_all(each.select(self._bucket(table)) for each in rows).distinct()
+        return frozenset(number for (number,) in numbers.collect())
 
     def attach(self, table: Table, path: str) -> None:
-        """Let existing Parquet data stand as the table's rows, without copying or changing it."""
-        self._set(table, Folder(self.spark, path).uri)
+        """Add existing Parquet data to the table's rows, without copying or changing it."""
+        self._set(table, [*self._parts.get(table.name, ()), Folder(self.spark, path).uri])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the table's contents. The rows may be derived from the table itself."""
-        self._set(table, self._write(table, rows))
+        self._set(table, [self._write(table, rows)])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without rewriting the earlier ones."""
-        part = self._write(table, rows)
-        self._parts.setdefault(table.name, []).append(part)
+        self._set(table, [*self._parts.get(table.name, ()), self._write(table, rows)])
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, at most one per table key, in place of those that have the same key.
+    def replace_live(self, table: Table, rows: DataFrame, buckets: Buckets = None) -> None:
+        """Put rows of these buckets in place of those that ``read_live`` returns.
 
-        Only the given rows are written, so a small batch stays cheap beside a large table.
+        Other partitions stay as they are. Data that was written without partitions gets them now.
         """
-        if not self.has(table):
+        if buckets is None and not table.live_flag:
             self.replace(table, rows)
-            return
-        patch = self._write(table, rows)
-        self._patches.setdefault(table.name, []).append(patch)
-        if len(self._patches[table.name]) > MAX_PATCHES:
-            self.replace(table, self.read(table))
+        elif buckets is None or buckets:
+            old, rows = self._live_parts(table, buckets), table.conform(rows, self.run_ts)
+            coarser = ("",) if buckets is None else ("", _LIVE)
+            mixed = self._scan(table, *(part for part in old if _partition(part) in coarser))
+            rows = rows.union(mixed.where(~self._is_live(table, buckets)))
+            new = self._write_partitions(table, rows, in_buckets=bool(buckets))
+            keys = self.used_keys(table) if buckets and table.surrogate else None
+            self._set(table, [*sorted(set(self._parts.get(table.name, ())) - set(old)), *new])
+            if keys:
+                keys = keys.union(self._scan(table, *new).select(table.surrogate))
+                self.marks[_key_mark(table)] = highest_key(keys, table.surrogate)
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Add rows in place of those with the same key. Materialise them: they are reread."""
+        rows = table.conform(rows, self.run_ts)
+        buckets = self.buckets_of(table, rows)
+        kept = not_matching(self.read_live(table, buckets), rows, table.key)
+        self.replace_live(table, kept.union(rows), buckets)
 
     def drop(self, table: Table) -> None:
         """Leave the table out of the coming releases. Its files stay, for the earlier ones."""
-        self._parts.pop(table.name, None)
-        self._patches.pop(table.name, None)
+        self._set(table, [])
+        del self._parts[table.name]
 
     def publish(self) -> None:
         """Make everything written through this view visible to readers at once."""
@@ -136,21 +159,36 @@ class Warehouse:
 
         Nothing is removed here: how long readers may need old releases is the operator's call.
         """
-        used = set(chain(*self._parts.values(), *self._patches.values()))
-        tables = {part.rpartition("/")[0] for part in used if not _is_attached(part)}
+        used = {part for part in chain(*self._parts.values()) if not _is_attached(part)}
+        partitioned = {part.rpartition("/")[0] for part in used if _partition(part)}
+        parents = {part.rpartition("/")[0] for part in used | partitioned}
+        found = (f"{parent}/{name}" for parent in parents for name in (self.root / parent).names())
         return [
-            f"{self.root.uri}/{table}/{name}"
-            for table in sorted(tables)
-            for name in (self.root / table).names()
-            if name < f"{self.release + 1:08d}" and f"{table}/{name}" not in used
+            f"{self.root.uri}/{folder}"
+            for folder in sorted(set(found) - used - partitioned)
+            if "/_" not in folder and folder.split("/")[2] < f"{self.release + 1:08d}"
         ]
 
     def _drafts(self) -> Folder:
         return self.root / f"drafts/{self.release + 1:08d}"
 
-    def _set(self, table: Table, part: str) -> None:
-        self._parts[table.name] = [part]
-        self._patches.pop(table.name, None)
+    def _set(self, table: Table, parts: list[str]) -> None:
+        self._parts[table.name] = parts
+        self.marks.pop(_key_mark(table), None)
+
+    def _bucket(self, table: Table) -> Column:
+        key = F.col(table.bucket_key).cast(table.columns[table.bucket_key])
+        return F.pmod(F.xxhash64(key), len(self.all_buckets)).alias("bucket")
+
+    def _is_live(self, table: Table, buckets: Buckets = None) -> Column:
+        is_live = F.col(table.live_flag) if table.live_flag else F.lit(True)
+        if buckets in (None, self.all_buckets):
+            return is_live
+        return is_live & self._bucket(table).isin(sorted(buckets))
+
+    def _live_parts(self, table: Table, buckets: Buckets) -> list[str]:
+        wanted = {"", _LIVE, *map(str, self.all_buckets if buckets is None else buckets)}
+        return [part for part in self._parts.get(table.name, ()) if _partition(part) in wanted]
 
     def _scan(self, table: Table, *parts: str) -> DataFrame:
         """Folders never change, so their files are listed just once."""
@@ -159,26 +197,44 @@ class Warehouse:
             self._scans[table, parts] = table.scan(self.spark, *paths)
         return self._scans[table, parts]
 
+    def _new_part(self, table: Table) -> str:
+        return f"{table.layer}/{table.name}/{self.release + 1:08d}-{uuid4().hex[:12]}"
+
     def _write(self, table: Table, rows: DataFrame) -> str:
-        part = f"{table.layer}/{table.name}/{self.release + 1:08d}-{uuid4().hex[:12]}"
+        part = self._new_part(table)
         table.conform(rows, self.run_ts).write.parquet(f"{self.root.uri}/{part}")
         return part
 
+    def _write_partitions(self, table: Table, rows: DataFrame, in_buckets: bool) -> list[str]:
+        part = self._new_part(table)
+        live = self._bucket(table).cast("string") if in_buckets else F.lit(_LIVE)
+        rows = rows.withColumn("bucket", F.when(self._is_live(table), live).otherwise(_SETTLED))
+        # Rebalancing gives each bucket few files, and splits one that holds a hot key.
+        rows = rows.hint("rebalance", "bucket") if in_buckets else rows
+        rows.write.partitionBy("bucket").parquet(f"{self.root.uri}/{part}")
+        return [f"{part}/{name}" for name in (self.root / part).names() if "=" in name]
+
     def _save(self, folder: Folder, number: int) -> None:
-        state = {
-            "run_ts": self.run_ts.isoformat(),
-            "parts": self._parts,
-            "patches": self._patches,
-            "marks": self.marks,
-        }
+        state = {"run_ts": self.run_ts.isoformat(), "parts": self._parts, "marks": self.marks}
         folder.add_text(_file_name(number), json.dumps(state, indent=1))
 
     def _restore(self, folder: Folder, number: int) -> datetime:
         state = json.loads(folder.read_text(_file_name(number)))
-        self._parts, self._patches, self.marks = state["parts"], state["patches"], state["marks"]
+        if "patches" in state:
+            raise ValueError(f"{self.root.uri} is of version 0.1; export it there, and restore")
+        self._parts, self.marks = state["parts"], state["marks"]
         return datetime.fromisoformat(state["run_ts"])
 
 
+def _partition(part: str) -> str:
+    """The name of the partition that a folder is; empty if it is none."""
+    return "" if _is_attached(part) else part.partition("/bucket=")[2]
+
+
+def _key_mark(table: Table) -> str:
+    return f"highest_key.{table.name}"
+
+
 def _is_attached(part: str) -> bool:
     """Attached data is named by URI, written data relative to the root."""
     return ":/" in part

@@ -1,16 +1,20 @@
 """Applicant history and qualifications, maintained from streams of raw rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from intakehouse import schemas
+from intakehouse.jobs.ledger import Ledger
 from intakehouse.jobs.repairs import REPLAYED_APPLICANTS
-from intakehouse.operators.joins import lookup, matching
+from intakehouse.operators.joins import lookup, matching, not_matching
 from intakehouse.operators.surrogate_keys import assign_keys
 from intakehouse.operators.versions import build_history
 from intakehouse.plans.feeds import APPLICANT_VERSIONS, APPLICANTS, QUALIFICATIONS
 from intakehouse.plans.history import newest_per
+from intakehouse.session import concurrently
 from intakehouse.sources.scratch import materialize
 from intakehouse.sources.tables import Table
 from intakehouse.sources.warehouse import Warehouse
@@ -23,18 +27,23 @@ STREAMED_APPLICANTS = Table(
     "dim_applicant_streamed",
     {**REPLAYED_APPLICANTS.columns, "newest_date": "date"},
     key=("applicant_sk",),
+    surrogate="applicant_sk",
+    bucket_key="applicant_id",
+    live_flag="is_current",
 )
 APPLICANT_ARRIVALS = Table(
     "staging",
     "applicant_arrivals",
     {"applicant_id": "bigint", "arrived_at": "timestamp_ntz"},
     key=("applicant_id",),
+    bucket_key="applicant_id",
 )
 ROUTED_QUALIFICATIONS = Table(
     "warehouse",
     "routed_qualifications",
     {**schemas.STAGED_COLUMNS["qualifications"], "status": "string", "parent_late": "boolean"},
     key=QUALIFICATIONS.grain,
+    bucket_key="qualification_id",
 )
 
 
@@ -56,8 +65,9 @@ def _extend_history(warehouse: Warehouse, batch: DataFrame) -> None:
     The current version has no load time, which puts it first.
     """
     staged = materialize(newest_per(batch, "load_ts"), warehouse.spark)
-    dimension = warehouse.read(STREAMED_APPLICANTS)
-    current = matching(dimension.where("is_current"), staged, ["applicant_id"]).selectExpr(
+    buckets = warehouse.buckets_of(STREAMED_APPLICANTS, staged)
+    live = warehouse.read_live(STREAMED_APPLICANTS, buckets)
+    current = matching(live, staged, ["applicant_id"]).selectExpr(
         *schemas.APPLICANT,
         "applicant_sk",
         "newest_date AS updated_date",
@@ -80,8 +90,10 @@ def _extend_history(warehouse: Warehouse, batch: DataFrame) -> None:
             "opened_at": F.coalesce("opened_at", "load_ts"),
         }
     )
-    keyed = assign_keys(versions, "applicant_sk", ["applicant_id", "version_no"], dimension)
-    warehouse.upsert(STREAMED_APPLICANTS, keyed)
+    versions, order = materialize(versions.select(*live.columns)), ["applicant_id", "version_no"]
+    keyed = assign_keys(versions, "applicant_sk", order, warehouse.used_keys(STREAMED_APPLICANTS))
+    others = not_matching(live, staged, ["applicant_id"])
+    warehouse.replace_live(STREAMED_APPLICANTS, others.unionByName(keyed), buckets)
 
 
 def route_qualifications(
@@ -96,25 +108,36 @@ def route_qualifications(
 
 
 def _route(warehouse: Warehouse, batch: DataFrame) -> None:
-    batch = materialize(batch, warehouse.spark)
+    batch, ledger = materialize(batch, warehouse.spark), Ledger(warehouse, "routed")
+    table, sent = ROUTED_QUALIFICATIONS, rows_of(batch, QUALIFICATIONS)
     applicants = rows_of(batch, APPLICANTS).selectExpr("applicant_id", "load_ts AS arrived_at")
-    seen_before = matching(warehouse.read(APPLICANT_ARRIVALS), applicants, ["applicant_id"])
-    arrivals = applicants.unionByName(seen_before).groupBy("applicant_id")
-    warehouse.upsert(APPLICANT_ARRIVALS, arrivals.agg(F.min("arrived_at").alias("arrived_at")))
-
-    # Held rows are looked at again if they have a new rival, or if their applicant is in the batch.
-    sent = rows_of(batch, QUALIFICATIONS)
-    held = warehouse.read(ROUTED_QUALIFICATIONS).select(*sent.columns)
-    contenders = sent.unionByName(matching(held, sent, QUALIFICATIONS.grain)).unionByName(
-        matching(held, applicants, ["applicant_id"])
+    buckets = warehouse.buckets_of(APPLICANT_ARRIVALS, applicants)
+    arrivals = (
+        applicants.unionByName(warehouse.read_live(APPLICANT_ARRIVALS, buckets))
+        .groupBy("applicant_id")
+        .agg(F.min("arrived_at").alias("arrived_at"))
+    )
+    # Held rows are looked at again if their applicant is in the batch, or if they have a new rival.
+    woken, sent_buckets, _ = concurrently(
+        warehouse.spark,
+        partial(ledger.qualifications_of, table, applicants, buckets),
+        partial(warehouse.buckets_of, table, sent),
+        partial(warehouse.replace_live, APPLICANT_ARRIVALS, arrivals, buckets),
     )
+    rivalled = matching(warehouse.read_live(table, sent_buckets), sent, table.key)
+    winners = materialize(QUALIFICATIONS.winners(sent.union(woken.union(rivalled)[sent.columns])))
+
     arrived_at = F.col("arrived_at")
-    routed = lookup(
-        QUALIFICATIONS.winners(contenders), warehouse.read(APPLICANT_ARRIVALS), ["applicant_id"]
-    ).withColumns(
+    owner_buckets = warehouse.buckets_of(APPLICANT_ARRIVALS, winners)
+    known = warehouse.read_live(APPLICANT_ARRIVALS, owner_buckets)
+    routed = lookup(winners, known, ["applicant_id"]).withColumns(
         {
             "status": F.when(arrived_at.isNull(), "orphan").otherwise("loaded"),
             "parent_late": arrived_at > F.col("load_ts"),
         }
     )
-    warehouse.upsert(ROUTED_QUALIFICATIONS, routed)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.upsert(table, materialize(routed)),
+        partial(ledger.link, sent),
+    )

@@ -1,73 +1,80 @@
 """The mart, kept current while all four raw logs stream in, in any order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from intakehouse import schemas
-from intakehouse.operators.joins import lookup, matching, union_all
+from intakehouse.jobs.ledger import Ledger, Merge
+from intakehouse.operators.joins import lookup, matching, not_matching, union_all
 from intakehouse.operators.staging import Feed
 from intakehouse.plans.feeds import APPLICANTS, COURSES, FEEDS, PREFERENCES, QUALIFICATIONS
-from intakehouse.plans.mart import accepted_offers
+from intakehouse.plans.mart import COURSE_NAMES, accepted_offers
 from intakehouse.plans.star import Star, is_accepted
+from intakehouse.session import concurrently
 from intakehouse.sources.scratch import materialize
-from intakehouse.sources.tables import Table, ddl
-from intakehouse.sources.warehouse import Warehouse
+from intakehouse.sources.warehouse import Buckets, Warehouse
 from intakehouse.streaming.runner import read_staged, rows_of, start
 
-# All batches so far, as read_staged delivers them. A row's applicant or course may come later.
-STAGED_ROWS = Table(
-    "staging",
-    "staged_rows",
-    {entity: f"struct<{ddl(columns)}>" for entity, columns in schemas.STAGED_COLUMNS.items()},
-)
-
 
 def maintain_mart(
     spark: SparkSession, inbox: str, warehouse_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Publish the mart after every batch, recomputing only the applicants that it concerns."""
+    """Publish the mart after every batch, recomputing only the applicants that it concerns.
+
+    Raises:
+        FileExistsError: If the warehouse has dimensions or a fact. The streamed rows alone would
+            replace what the mart says of them.
+    """
+    if any(map(Warehouse(spark, warehouse_dir).has, schemas.STAR_TABLES)):
+        raise FileExistsError(f"{warehouse_dir} is loaded in batches; stream into a new warehouse")
     return start("mart", read_staged(spark, inbox, *FEEDS), warehouse_dir, _apply, every)
 
 
 def _apply(warehouse: Warehouse, batch: DataFrame) -> None:
-    earlier = warehouse.read(STAGED_ROWS)
-    warehouse.append(STAGED_ROWS, batch)
-    batch = warehouse.read_new(STAGED_ROWS, schemas.ACCEPTED_OFFERS.name)
-    affected = materialize(_affected_applicants(earlier, batch))
-    star = _star_of(affected, warehouse.read(STAGED_ROWS))
-    warehouse.upsert(schemas.ACCEPTED_OFFERS, accepted_offers(star))
-
-
-def _affected_applicants(earlier: DataFrame, batch: DataFrame) -> DataFrame:
-    """Those whom the batch names, and those who held its qualifications or accepted its courses."""
-    owned = rows_of(earlier, QUALIFICATIONS)
-    accepted = rows_of(earlier, PREFERENCES).where(is_accepted())
+    batch, ledger = materialize(batch, warehouse.spark), Ledger(warehouse, "streamed")
+    _, courses, qualifications, *_ = concurrently(
+        warehouse.spark,
+        *(partial(ledger.merge, feed, rows_of(batch, feed)) for feed in FEEDS),
+        partial(ledger.link, rows_of(batch, QUALIFICATIONS)),
+    )
     concerned = (
         *(rows_of(batch, feed) for feed in (APPLICANTS, QUALIFICATIONS, PREFERENCES)),
-        matching(owned, rows_of(batch, QUALIFICATIONS), QUALIFICATIONS.grain),
-        matching(accepted, rows_of(batch, COURSES), COURSES.grain),
+        qualifications.before,
+        _acceptances_of_renamed(ledger, courses),
     )
-    return union_all(rows.select("applicant_id") for rows in concerned).distinct()
+    affected = materialize(union_all(rows.select("applicant_id") for rows in concerned).distinct())
+
+    mart = schemas.ACCEPTED_OFFERS
+    buckets = warehouse.buckets_of(mart, affected)
+    others = lookup(warehouse.read_live(mart, buckets), affected, ["applicant_id"], "anti")
+    theirs = mart.conform(accepted_offers(_star_of(ledger, affected, buckets)), warehouse.run_ts)
+    warehouse.replace_live(mart, others.union(theirs), buckets)
+
 
+def _acceptances_of_renamed(ledger: Ledger, courses: Merge) -> DataFrame:
+    """Only a batch with a new or renamed course has to look through all preferences."""
+    renamed = not_matching(courses.after, courses.before, [*COURSES.grain, *COURSE_NAMES])
+    preferences = ledger.warehouse.read(ledger.winners(PREFERENCES))
+    acceptances = preferences.where(is_accepted() & F.lit(not renamed.isEmpty()))
+    return matching(acceptances, renamed, COURSES.grain)
 
-def _star_of(applicant_ids: DataFrame, staged: DataFrame) -> Star:
+
+def _star_of(ledger: Ledger, applicant_ids: DataFrame, buckets: Buckets) -> Star:
     """What a refresh would hold for these applicants, natural keys serving as surrogate ones."""
 
     def theirs(feed: Feed) -> DataFrame:
-        return lookup(rows_of(staged, feed), applicant_ids, ["applicant_id"], "semi")
+        rows = ledger.warehouse.read_live(ledger.winners(feed), buckets)
+        return lookup(rows, applicant_ids, ["applicant_id"], "semi")
 
-    # A qualification's newest row may name someone else, so all of its rows take part.
-    contested = matching(
-        rows_of(staged, QUALIFICATIONS), theirs(QUALIFICATIONS), QUALIFICATIONS.grain
-    )
-    applicants = APPLICANTS.winners(theirs(APPLICANTS))
-    courses = COURSES.winners(rows_of(staged, COURSES))
-    preferences = PREFERENCES.winners(theirs(PREFERENCES))
+    courses = ledger.warehouse.read(ledger.winners(COURSES))
+    qualifications = ledger.winners(QUALIFICATIONS)
     tables = {
-        schemas.DIM_APPLICANT: applicants.withColumn("is_current", F.lit(True)),
+        schemas.DIM_APPLICANT: theirs(APPLICANTS).withColumn("is_current", F.lit(True)),
         schemas.DIM_COURSE: courses.withColumn("course_sk", F.col("course_code")),
-        schemas.DIM_QUALIFICATION: QUALIFICATIONS.winners(contested),
-        schemas.FACT_PREFERENCE: preferences.withColumn("course_sk", F.col("course_code")),
+        schemas.DIM_QUALIFICATION: ledger.qualifications_of(qualifications, applicant_ids, buckets),
+        schemas.FACT_PREFERENCE: theirs(PREFERENCES).withColumn("course_sk", F.col("course_code")),
     }
     return Star(lambda table: tables[table])

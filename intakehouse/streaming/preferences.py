@@ -44,9 +44,9 @@ def maintain_fact(
 ) -> StreamingQuery:
     """Keep the winning preference of each applicant, course and year in the fact.
 
-    The state store holds the winners, so a batch never reads the fact, and a fact from elsewhere
-    gives way to any streamed row for its key. Keys are looked up when a preference arrives, so the
-    warehouse's dimensions must be loaded first.
+    The state store holds the winners, and a fact from elsewhere gives way to any streamed row for
+    its key. Keys are looked up when a preference arrives, so the warehouse's dimensions must be
+    loaded first.
     """
     staged = PREFERENCES.stage(read_inbox(spark, inbox, PREFERENCES.log))
     values = F.struct(*(name for name in staged.columns if name not in PREFERENCES.grain))
@@ -57,8 +57,10 @@ def maintain_fact(
     )
 
     def apply(warehouse: Warehouse, batch: DataFrame) -> None:
-        facts = resolve_keys(materialize(batch, spark), Star(warehouse.read))
-        warehouse.upsert(schemas.FACT_PREFERENCE, facts)
+        batch, table = materialize(batch, spark), schemas.DIM_APPLICANT
+        applicants = warehouse.read_live(table, warehouse.buckets_of(table, batch))
+        facts = resolve_keys(batch, Star(warehouse.read).replacing(table, applicants))
+        warehouse.upsert(schemas.FACT_PREFERENCE, materialize(facts))
 
     return start("preference_fact", winners, warehouse_dir, apply, every)
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from intakehouse.operators.joins import union_all
 from intakehouse.operators.staging import Feed
+from intakehouse.session import STATE_ON_DISK
 from intakehouse.sources.files import Folder
 from intakehouse.sources.scratch import scratch_scope
 from intakehouse.sources.tables import Table
@@ -69,6 +70,9 @@ def start(
         warehouse.marks[mark] = number
         warehouse.publish()
 
+    # State grows with the keys, so it goes to disk unless the session has chosen otherwise.
+    for setting, value in STATE_ON_DISK.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")

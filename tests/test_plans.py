@@ -1,6 +1,7 @@
 """The properties of physical plans on which large runs depend."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from intakehouse import schemas
 from intakehouse.functions.comparing import ascending
 from intakehouse.operators.joins import lookup
 from intakehouse.operators.ranking import rank_per_key
+from intakehouse.operators.upsert import upsert
 from intakehouse.plans.fact import resolve_keys
 from intakehouse.plans.feeds import FEEDS, PREFERENCES
 from intakehouse.plans.mart import accepted_offers
@@ -51,6 +53,19 @@ def test_the_mart_reads_only_the_rows_and_columns_that_it_needs(spark, sample_di
     assert not re.findall("email|offer_date|gpa|campus", plan)
 
 
+def test_the_mart_shuffles_each_large_table_once(spark, sample_dir):
+    plan = final_plan(accepted_offers(inputs.stored_star(spark, sample_dir)))
+    assert len(re.findall(r"Exchange hashpartitioning\([^\n]*applicant_id", plan)) == 3
+
+
+def test_an_upsert_numbers_only_the_rows_that_it_inserts(spark):
+    source = spark.range(1_003).selectExpr("id", "id AS name")
+    dimension = spark.range(1_000).selectExpr("id AS sk", "id", "id AS name", "localtimestamp()")
+    dimension = dimension.toDF("sk", "id", "name", "load_ts")
+    numbered = upsert(dimension, source, ["id"], "sk", datetime(2024, 1, 1)).inputFiles()
+    assert spark.read.parquet(*numbered).count() == 3
+
+
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.entity)
 def test_staging_reads_each_field_once_and_drops_losers_before_the_shuffle(spark, sample_dir, feed):
     with settings(spark, IN_FULL):

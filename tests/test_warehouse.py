@@ -8,10 +8,10 @@ import pytest
 from intakehouse.session import concurrently
 from intakehouse.sources.scratch import materialize, scratch_scope
 from intakehouse.sources.tables import Table
-from intakehouse.sources.warehouse import MAX_PATCHES, Warehouse
+from intakehouse.sources.warehouse import BUCKETS_SETTING, Warehouse
 from tests.support import bag, frame, published, settings
 
-STOCK = Table("shop", "stock", {"item": "string", "count": "bigint"}, key=("item",))
+STOCK = Table("shop", "stock", {"item": "string", "count": "bigint"}, ("item",), bucket_key="item")
 SALES = Table("shop", "sales", {"item": "string", "at": "timestamp_ntz"}, stamp="at")
 
 
@@ -52,7 +52,7 @@ def test_the_second_of_two_overlapping_runs_cannot_publish(warehouse):
     rival.publish()
     with pytest.raises(FileExistsError):
         warehouse.publish()
-    assert published(warehouse).marks == {"by": "rival"}
+    assert published(warehouse).marks["by"] == "rival"
 
 
 def test_the_newest_of_many_releases_is_found(warehouse):
@@ -61,15 +61,29 @@ def test_the_newest_of_many_releases_is_found(warehouse):
         assert published(warehouse).release == number
 
 
-def test_upserts_replace_rows_by_key_before_and_after_a_rewrite(spark, warehouse):
-    expected = {}
-    for number in range(MAX_PATCHES + 3):
-        rows = {None: number, f"item {number // 2}": number}
-        warehouse.upsert(STOCK, stock(spark, *rows.items()).coalesce(1))
+def test_upserts_replace_rows_by_key_and_rewrite_only_their_buckets(spark, warehouse):
+    def folders() -> set[str]:
+        return {str(Path(file).parent) for file in warehouse.read(STOCK).inputFiles()}
+
+    expected = {f"item {number}": -1 for number in range(100)}
+    warehouse.replace(STOCK, stock(spark, *expected.items()))
+    for number in range(4):
+        before, rows = folders(), {None: number, f"item {number // 2 * 100}": number}
+        warehouse.upsert(STOCK, stock(spark, *rows.items()))
         expected |= rows
         assert bag(warehouse.read(STOCK)) == bag(expected.items())
-    # What is left is the rewritten table and the one upsert since.
-    assert len({Path(file).parent for file in warehouse.read(STOCK).inputFiles()}) == 2
+    assert len(folders()) == len(warehouse.all_buckets) and 1 <= len(before - folders()) <= 2
+
+    warehouse.publish()
+    unused = [str(Path(folder)) for folder in warehouse.unused_folders()]
+    assert all(folder.startswith(tuple(unused)) for folder in before - folders())
+    assert not any(f"{folder}/".startswith(f"{gone}/") for folder in folders() for gone in unused)
+
+
+def test_a_warehouse_keeps_the_number_of_buckets_that_it_began_with(spark, tmp_path):
+    with settings(spark, {BUCKETS_SETTING: "3"}):
+        Warehouse(spark, str(tmp_path)).publish()
+    assert Warehouse(spark, str(tmp_path)).all_buckets == {0, 1, 2}
 
 
 def test_each_reader_gets_every_appended_row_once(spark, warehouse):
@@ -79,7 +93,6 @@ def test_each_reader_gets_every_appended_row_once(spark, warehouse):
     warehouse.publish()
 
     later = published(warehouse)
-    assert bag(later.read_seen(STOCK, "audit")) == bag([("pen", 1)])
     assert bag(later.read_new(STOCK, "audit")) == bag([("ink", 2)])
     assert later.read_new(STOCK, "audit").isEmpty()
     assert later.read_new(STOCK, "another").count() == 2
