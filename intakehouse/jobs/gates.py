@@ -1,5 +1,6 @@
 """All-or-nothing loading: a table is written only if everything offered for it is in order."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,21 +10,30 @@ from intakehouse import schemas
 from intakehouse.functions.comparing import any_of
 from intakehouse.jobs import transforms
 from intakehouse.operators import rules
-from intakehouse.operators.joins import union_all
+from intakehouse.operators.joins import matching, not_matching, union_all
 from intakehouse.operators.rules import Rule
 from intakehouse.operators.staging import Feed
 from intakehouse.plans.audits import staging_counts
-from intakehouse.plans.feeds import COURSES, FEEDS, PREFERENCES, QUALIFICATIONS
+from intakehouse.plans.feeds import APPLICANTS, COURSES, FEEDS, PREFERENCES, QUALIFICATIONS
 from intakehouse.session import concurrently
 from intakehouse.sources.scratch import materialize
 from intakehouse.sources.tables import Table, timestamp
 from intakehouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 STAGED_TABLES = {
     entity: Table("staging", f"staged_{entity}", columns)
     for entity, columns in schemas.STAGED_COLUMNS.items()
 }
 
+# The feed that offers each table its rows, and the tables in which these must find a parent.
+_FEEDS = dict(zip(schemas.STAR_TABLES, FEEDS))
+_NEEDS = {
+    schemas.DIM_QUALIFICATION: (schemas.DIM_APPLICANT,),
+    schemas.FACT_PREFERENCE: schemas.FACT_PREFERENCE.parents,
+}
+
 
 def stage_readable_loads(warehouse: Warehouse) -> DataFrame:
     """Write each entity's staged rows, up to its first load that holds an unreadable value.
@@ -52,30 +62,59 @@ def load_within_constraints(warehouse: Warehouse) -> DataFrame:
     """Load just the tables whose offered rows meet all constraints as they are.
 
     Unlike in a refresh, repeats and orphans aren't sorted out first: one of them refuses the table,
-    which then keeps its contents.
+    which then keeps its contents. So does a table whose rows need new rows of a refused parent.
 
     Returns:
-        One row per table and constraint, with its ``violations`` and ``write_allowed``.
+        One row per table and constraint, with its ``violations``, whether the table's own rows
+        leave the ``write_allowed``, and whether it was ``written``.
+
+    Raises:
+        RuleViolationError: If what was written breaks a declared constraint all the same.
     """
-    applicants = transforms.merged_applicants(warehouse)
-    results = materialize(rules.suite_report(_constraints(warehouse, applicants)))
+    merged = transforms.merged_applicants(warehouse, transforms.candidates(warehouse, APPLICANTS))
+    versions = merged.unionByName(warehouse.read(schemas.DIM_APPLICANT).where("NOT is_current"))
+    results = materialize(rules.suite_report(_constraints(warehouse, versions)))
     allowed = {row.suite for row in results.where("suite_passed").collect()}
 
     loaders = {
-        schemas.DIM_APPLICANT: lambda target: target.replace(schemas.DIM_APPLICANT, applicants),
+        schemas.DIM_APPLICANT: lambda target: target.replace_live(schemas.DIM_APPLICANT, merged),
         schemas.DIM_COURSE: transforms.upsert_courses,
         schemas.DIM_QUALIFICATION: transforms.load_qualifications,
         schemas.FACT_PREFERENCE: transforms.rebuild_fact,
     }
+    written: list[Table] = []
     for table, loader in loaders.items():
-        if table.name in allowed:
+        if table.name in allowed and not _needs_refused_parent(warehouse, table, written):
             loader(warehouse)
-
-    return results.select("suite", "check_name", "violations", "suite_passed").toDF(
-        "table_name", "constraint_name", "violations", "write_allowed"
+            written.append(table)
+    if written:
+        transforms.verify(warehouse, set(written).union(*(table.parents for table in written)))
+
+    return results.select(
+        F.col("suite").alias("table_name"),
+        F.col("check_name").alias("constraint_name"),
+        "violations",
+        F.col("suite_passed").alias("write_allowed"),
+        F.col("suite").isin([table.name for table in written]).alias("written"),
     )
 
 
+def _needs_refused_parent(warehouse: Warehouse, table: Table, written: list[Table]) -> bool:
+    """Whether any row offered for the table names a key that only a refused write would add."""
+
+    def offered(target: Table) -> DataFrame:
+        return _FEEDS[target].stage(warehouse.read(_FEEDS[target].log))
+
+    for parent in _NEEDS.get(table, ()):
+        if parent not in written:
+            key = _FEEDS[parent].grain
+            withheld = not_matching(offered(parent), warehouse.read_live(parent), key)
+            if not matching(offered(table), withheld, key).isEmpty():
+                log.warning("%s is left as it was, because %s was refused", table.name, parent.name)
+                return True
+    return False
+
+
 def _constraints(warehouse: Warehouse, applicants: DataFrame) -> dict[str, list[Rule]]:
     courses, qualifications, preferences = (
         feed.stage(warehouse.read(feed.log)) for feed in (COURSES, QUALIFICATIONS, PREFERENCES)

@@ -51,7 +51,7 @@ def constraint_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = inputs.working_copy(spark, data_dir)
     results = gates.load_within_constraints(warehouse)
     warehouse.publish()
-    return results
+    return results.drop("written")
 
 
 def verification_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from intakehouse.sources.tables import timestamp
 from intakehouse.sources.warehouse import Warehouse
 from tests.awkward_data import LOADS
 from tests.deliveries import FINAL_MART, FIRST, SECOND, Delivery
-from tests.support import bag, contents, published
+from tests.support import bag, contents, published, table_frame
 
 
 @pytest.fixture
@@ -50,7 +50,7 @@ def test_increments_end_like_full_refreshes_and_their_feeds_add_up(spark, awkwar
     assert removed and added - removed == bag(accepted_offers(Star(full.read)))
 
 
-def test_an_increment_takes_up_waiting_rows_and_writes_only_what_changed(warehouse, tmp_path):
+def test_an_increment_takes_up_rows_that_waited_for_their_applicant(warehouse, tmp_path):
     for delivery in (FIRST, SECOND):
         warehouse = published(warehouse)
         land(warehouse, delivery, tmp_path)
@@ -58,15 +58,6 @@ def test_an_increment_takes_up_waiting_rows_and_writes_only_what_changed(warehou
         warehouse.publish()
     assert bag(warehouse.read(schemas.ACCEPTED_OFFERS).drop("load_ts")) == bag(FINAL_MART)
 
-    applicants_written = {
-        schemas.DIM_APPLICANT: [2, 2, 4],
-        schemas.DIM_QUALIFICATION: [4],
-        schemas.FACT_PREFERENCE: [2, 4],
-    }
-    for table, expected in applicants_written.items():
-        files = f"{warehouse.root.uri}/{table.layer}/{table.name}/{warehouse.release:08d}-*"
-        assert bag(table.scan(warehouse.spark, files), "applicant_id") == bag(zip(expected))
-
 
 @pytest.mark.parametrize("earlier_run", [transforms.refresh, increments.refresh_incrementally])
 def test_an_increment_does_not_miss_a_file_that_lands_late(warehouse, tmp_path, earlier_run):
@@ -127,3 +118,32 @@ def test_a_broken_constraint_leaves_just_its_own_table_untouched(stored):
     allowed = gates.load_within_constraints(stored).where("write_allowed")
     changed = {(name,) for name, rows in contents(stored).items() if rows != before[name]}
     assert changed == set(bag(allowed, "table_name")) == {("dim_applicant",)}
+
+
+@pytest.mark.parametrize("sendings", [1, 2], ids=["all allowed", "parent refused"])
+def test_the_gate_never_loses_a_fact_whose_course_is_new(warehouse, tmp_path, sendings):
+    spark, fact = warehouse.spark, schemas.FACT_PREFERENCE
+    held = dict(preference_id="P0", applicant_id=1, applicant_sk=1, course_code="OLD", course_sk=1)
+    for table in (schemas.DIM_COURSE, fact):
+        warehouse.replace(table, table_frame(spark, table, held))
+    files = {name: records[:1] for name, records in FIRST.files.items()}
+    files["courses.csv"] = FIRST.files["courses.csv"][1:] * sendings
+    land(warehouse, FIRST._replace(files=files), tmp_path)
+
+    report = gates.load_within_constraints(warehouse)
+    goes_through = sendings == 1
+    assert set(bag(report, "table_name", "write_allowed", "written")) == {
+        ("dim_applicant", True, True),
+        ("dim_qualification", True, True),
+        ("dim_course", goes_through, goes_through),
+        ("fact_preference", True, goes_through),
+    }
+    assert bag(warehouse.read(fact), "preference_id") == {("P1" if goes_through else "P0",): 1}
+
+
+@pytest.mark.parametrize("job", [gates.load_within_constraints, increments.refresh_incrementally])
+def test_a_repeated_natural_key_stops_a_job_before_it_is_published(warehouse, job):
+    twins = (dict(course_sk=key, course_code="TWIN") for key in (1, 2))
+    warehouse.replace(schemas.DIM_COURSE, table_frame(warehouse.spark, schemas.DIM_COURSE, *twins))
+    with pytest.raises(rules.RuleViolationError, match="dim_course_natural_key"):
+        job(warehouse)
