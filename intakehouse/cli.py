@@ -9,8 +9,20 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from intakehouse.jobs import exports, gates, increments, quality, repairs, transforms
-from intakehouse.jobs.landing import land_new_files, read_extracts
+from intakehouse import schemas
+from intakehouse.jobs import (
+    exports,
+    gates,
+    increments,
+    late_files,
+    purges,
+    quality,
+    repairs,
+    restores,
+    transforms,
+)
+from intakehouse.jobs.attempts import attempt_load
+from intakehouse.jobs.landing import RefusedFilesError, land_new_files, read_extracts
 from intakehouse.jobs.loads import load
 from intakehouse.operators.rules import RuleViolationError, raise_on_failure
 from intakehouse.operators.staging import UnreadableRowsError
@@ -23,17 +35,18 @@ from intakehouse.streaming import dimensions, landing, mart, preferences
 
 log = logging.getLogger(__name__)
 
+# Each repair, with the tables whose constraints must hold after it.
 REPAIRS = {
-    "mend-timeline": repairs.mend_applicant_timeline,
-    "rekey-fact": repairs.rekey_fact,
-    "recover-rejects": repairs.recover_rejects,
-    "replay-applicants": repairs.replay_applicants,
-    "backfill-applicants": repairs.backfill_applicants,
-    "rebuild-mart": transforms.rebuild_mart,
+    "mend-timeline": (repairs.mend_applicant_timeline, [schemas.DIM_APPLICANT]),
+    "rekey-fact": (repairs.rekey_fact, [schemas.FACT_PREFERENCE, *schemas.FACT_PREFERENCE.parents]),
+    "recover-rejects": (repairs.recover_rejects, [schemas.DIM_QUALIFICATION]),
+    "replay-applicants": (repairs.replay_applicants, []),
+    "backfill-applicants": (repairs.backfill_applicants, []),
+    "rebuild-mart": (transforms.rebuild_mart, []),
 }
 GATES = {
     "readable": (gates.stage_readable_loads, "load_ok"),
-    "constraints": (gates.load_within_constraints, "write_allowed"),
+    "constraints": (gates.load_within_constraints, "written"),
 }
 STREAMS = {
     "csv-extracts": landing.watch_csv_extracts,
@@ -46,6 +59,13 @@ STREAMS = {
     "mart": mart.maintain_mart,
 }
 
+DATA_FAULTS = (
+    RefusedFilesError,
+    UnreadableRowsError,
+    RuleViolationError,
+    restores.DamagedExportError,
+)
+
 Options = argparse.Namespace
 
 
@@ -59,7 +79,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         if not options.may_create and not Warehouse(spark, options.warehouse).release:
             raise FileNotFoundError(f"{options.warehouse} holds no warehouse")
         options.command(spark, options)
-    except (RuleViolationError, UnreadableRowsError) as failure:
+    except DATA_FAULTS as failure:
         log.error("%s", failure)
         return 1
     except (FileExistsError, FileNotFoundError, AnalysisException) as failure:
@@ -79,16 +99,20 @@ def _publishing(spark: SparkSession, options: Options, new: bool = False) -> Ite
     warehouse.publish()
 
 
+def _extracts(warehouse: Warehouse, options: Options) -> DataFrame:
+    return read_extracts(warehouse, options.extracts, options.load_ts, dict(options.entity))
+
+
 def _land(spark: SparkSession, options: Options) -> None:
     """Land new extracts in the raw logs, for a later refresh or gate."""
     with _publishing(spark, options) as warehouse:
-        land_new_files(warehouse, read_extracts(warehouse, options.extracts, options.load_ts))
+        land_new_files(warehouse, _extracts(warehouse, options), options.strict)
 
 
 def _load(spark: SparkSession, options: Options) -> None:
     """Land new extracts and refresh the warehouse, finishing a stopped run first."""
     load(
-        read_extracts(Warehouse(spark, options.warehouse), options.extracts, options.load_ts),
+        _extracts(Warehouse(spark, options.warehouse), options),
         options.warehouse,
         run_per_delivery=options.run_per_delivery,
         strict=options.strict,
@@ -96,6 +120,11 @@ def _load(spark: SparkSession, options: Options) -> None:
     )
 
 
+def _attempt(spark: SparkSession, options: Options) -> None:
+    """For schedulers: land the sound files, and refresh, or fail if any file was refused."""
+    attempt_load(spark, options.extracts, options.warehouse, options.load_ts, dict(options.entity))
+
+
 def _check(spark: SparkSession, options: Options) -> None:
     """Run and log the thirteen checks, and fail if one at error level does."""
     with _publishing(spark, options) as warehouse:
@@ -117,22 +146,41 @@ def _run(spark: SparkSession, options: Options) -> None:
 
 
 def _reconcile(spark: SparkSession, options: Options) -> None:
-    """Compare the current export with the warehouse, and fail if a table differs."""
-    export = exports.current_export(spark, options.exports)
-    _require(exports.reconcile(Warehouse(spark, options.warehouse), export), "identical")
+    """Compare an export with the warehouse, and fail if a table differs."""
+    _require(exports.reconcile(Warehouse(spark, options.warehouse), options.exports), "identical")
 
 
 def _adopt(spark: SparkSession, options: Options) -> None:
     """Start a warehouse from the raw logs and stored tables of a data folder."""
     with _publishing(spark, options, new=True) as warehouse:
         attach_all(warehouse, options.data)
-        transforms.rebuild_mart(warehouse)
+        if not options.unverified:
+            transforms.verify(warehouse, schemas.WAREHOUSE_TABLES)
+        transforms.together(warehouse, restores.log_inherited_facts, transforms.rebuild_mart)
 
 
 def _restore(spark: SparkSession, options: Options) -> None:
-    """Start a warehouse from a CSV export of its tables."""
+    """Start a warehouse from a CSV export, or from the newest sound one in an archive."""
     with _publishing(spark, options, new=True) as warehouse:
-        exports.restore(warehouse, options.export)
+        if not options.export.rstrip("/").endswith(".parquet"):
+            restores.restore(warehouse, options.export)
+        elif not restores.recover(warehouse, restores.EXPORT_ARCHIVE.scan(spark, options.export)):
+            raise restores.DamagedExportError(f"{options.export} holds no sound export")
+
+
+def _merge_arrivals(spark: SparkSession, options: Options) -> None:
+    """Merge the preference files that are announced by now, however late, and rebuild the mart."""
+    with _publishing(spark, options) as warehouse:
+        announcements = late_files.ANNOUNCEMENTS.scan(spark, options.announcements)
+        files = late_files.file_arrivals(warehouse.read(schemas.RAW_PREFERENCES), announcements)
+        late_files.merge_arrived_files(warehouse, files, warehouse.run_ts)
+        transforms.together(warehouse, transforms.rebuild_mart, transforms.verify)
+
+
+def _purge(spark: SparkSession, options: Options) -> None:
+    """Write a new warehouse without the applicants who last applied before a year."""
+    purged = purges.purge(Warehouse(spark, options.warehouse), options.target, options.before)
+    purged.read(purges.PURGE_LOG).show(truncate=False)
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
@@ -163,8 +211,12 @@ def _require(results: DataFrame, passed: str) -> None:
 def _repair(spark: SparkSession, options: Options) -> None:
     """Make the repairs in the given order, and publish them together."""
     with _publishing(spark, options) as warehouse:
-        for name in options.repairs:
-            REPAIRS[name](warehouse)
+        written = set()
+        for repair, tables in map(REPAIRS.get, options.repairs):
+            repair(warehouse)
+            written.update(tables)
+        if written:
+            transforms.verify(warehouse, written)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -214,19 +266,28 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     _add_load_options(add("load", _load, may_create=True))
+    _add_extract_options(add("attempt", _attempt, may_create=True))
     add("check", _check)
     _add_export_options(add("export", _export))
     run = add("run", _run, may_create=True)
     _add_load_options(run)
     _add_export_options(run)
-    add("reconcile", _reconcile).add_argument("exports", help="the folder of numbered exports")
+    add("reconcile", _reconcile).add_argument("exports", help="the export's folder")
 
     adopt = add("adopt", _adopt, may_create=True)
     adopt.add_argument("data", help="a folder of raw_ and stored_ Parquet tables")
+    adopt.add_argument("--unverified", action="store_true", help="take broken keys, to repair them")
     restore = add("restore", _restore, may_create=True)
-    restore.add_argument("export", help="a folder with <table>.csv or <table>/ for each table")
-
-    _add_extract_options(add("land", _land, may_create=True))
+    restore.add_argument("export", help="a folder of <table>.csv or <table>/, or an archive")
+    purge = add("purge", _purge)
+    purge.add_argument("target", help="the folder for the new warehouse")
+    purge.add_argument("--before", type=int, required=True, help="the first year that is retained")
+
+    land = add("land", _land, may_create=True)
+    _add_extract_options(land)
+    land.add_argument("--strict", action="store_true", help="fail on a refused file")
+    arrivals = add("merge-arrivals", _merge_arrivals)
+    arrivals.add_argument("announcements", help="Parquet rows of source_file and arrived_ts")
     add("gate", _gate).add_argument("gate", choices=GATES)
     modes = add("refresh", _refresh).add_mutually_exclusive_group()
     modes.add_argument("--strict", action="store_true", help="fail on an unreadable value")
@@ -255,6 +316,14 @@ def _add_extract_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--load-ts", type=datetime.fromisoformat, help="the load time, in place of the files' own"
     )
+    parser.add_argument(
+        "--entity",
+        action="append",
+        default=[],
+        type=lambda statement: statement.rpartition("=")[::2],
+        metavar="PATTERN=ENTITY",
+        help="what files hold, as in '2026_app*.csv=applicants'; may be repeated",
+    )
 
 
 def _add_load_options(parser: argparse.ArgumentParser) -> None:
@@ -262,14 +331,16 @@ def _add_load_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--run-per-delivery", action="store_true", help="make one run for each load time"
     )
-    parser.add_argument("--strict", action="store_true", help="fail on an unreadable value")
+    parser.add_argument(
+        "--strict", action="store_true", help="fail on a refused file or an unreadable value"
+    )
     parser.add_argument(
         "--stop-after", choices=transforms.REFRESH_STEPS, help="leave the rest to the next load"
     )
 
 
 def _add_export_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("exports", help="the folder that holds the numbered exports")
+    parser.add_argument("exports", help="the export's folder; an earlier export is replaced")
     parser.add_argument(
         "--single-file", action="store_true", help="one file per table, for small warehouses"
     )

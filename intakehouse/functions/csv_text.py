@@ -16,7 +16,8 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 def is_record(text: Column, field_count: int | None = None) -> Column:
     """Whether the text is valid UTF-8 and exactly one well-formed record, of that many fields."""
     further = f"{{{field_count - 1}}}" if field_count else "*+"
-    return F.is_valid_utf8(text) & matches(text, f"{_FIELD}(?:,{_FIELD}){further}")
+    is_text = text.isNotNull() & F.is_valid_utf8(text)
+    return is_text & matches(text, f"{_FIELD}(?:,{_FIELD}){further}")
 
 
 def split_fields(record: Column) -> Column:

@@ -5,6 +5,7 @@ decimal. Each format here pairs a cast with the exact spelling that it accepts,
 same with ANSI mode on or off.
 """
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -33,8 +34,20 @@ class TextFormat(NamedTuple):
 INT = TextFormat("int", "[+-]?[0-9]++")
 BIGINT = TextFormat("bigint", INT.pattern)
 ISO_DATE = TextFormat("date", "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}")
+ISO_TIMESTAMP = TextFormat(
+    "timestamp_ntz", ISO_DATE.pattern + r" [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+)
+T_OR_F = TextFormat("boolean", "[tf]")
 
 
 def decimal(precision: int, scale: int) -> TextFormat:
     """Plain decimal notation; surplus places are rounded half away from zero."""
     return TextFormat(f"decimal({precision},{scale})", r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)")
+
+
+def format_of(sql_type: str) -> TextFormat:
+    """How a table's values of any type but text are spelled in a CSV export."""
+    if sql_type.startswith("decimal"):
+        return decimal(*map(int, re.findall("[0-9]+", sql_type)))
+    formats = (INT, BIGINT, ISO_DATE, ISO_TIMESTAMP, T_OR_F)
+    return {known.sql_type: known for known in formats}[sql_type]

@@ -1,66 +1,75 @@
 """CSV exports for downstream readers.
 
-Each export goes to the next numbered folder, ``<export folder>/00000001/<table>/*.csv``, and gets a
-``_COMPLETE`` file last. The highest complete one replaces the earlier ones, which are left alone,
-so a reader never meets a half-written or half-removed export.
+An export is ``<export folder>/<table>/*.csv`` for each table, with a ``_COMPLETE`` file that is
+there only while all tables belong together. It takes the place of the export before, which moves to
+the hidden folder ``.replaced``; how long that is kept is the operator's call.
 """
 
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakehouse import schemas
-from intakehouse.jobs.transforms import rebuild_mart
 from intakehouse.operators.joins import union_all
 from intakehouse.session import concurrently
 from intakehouse.sources.csv_files import CSV_FILES, read_records, typed_rows, write_csv
-from intakehouse.sources.files import Folder
+from intakehouse.sources.files import Folder, TemporaryFolder
 from intakehouse.sources.tables import Table
 from intakehouse.sources.warehouse import Warehouse
 
 EXPORTED_COLUMNS = {
-    **{
-        table: [name for name in table.columns if name != "action"]
-        for table in schemas.WAREHOUSE_TABLES
-    },
-    schemas.ACCEPTED_OFFERS: list(schemas.ACCEPTED_OFFER),
+    table: [name for name in table.columns if name != "action"]
+    for table in (*schemas.WAREHOUSE_TABLES, schemas.ACCEPTED_OFFERS)
 }
 
-_COMPLETE = "_COMPLETE"
+COMPLETE = "_COMPLETE"
 
 
 def export(warehouse: Warehouse, export_dir: str, single_file: bool = False) -> str:
-    """Export the five warehouse tables and the mart, and return the new export's folder.
+    """Export the five warehouse tables and the mart, and return the export's folder.
 
-    ``single_file`` writes each table with one task, which suits small warehouses only.
+    The export before stays in place until all tables are written. ``single_file`` writes each table
+    with one task, which suits small warehouses only.
     """
-    exports = Folder(warehouse.spark, export_dir)
-    last = max(map(int, _numbered(exports)), default=0)
-    target = exports / f"{last + 1:08d}"
+    target = Folder(warehouse.spark, export_dir)
+    pending = TemporaryFolder(warehouse.spark, target.uri, ".pending")
+    names = [table.name for table in EXPORTED_COLUMNS]
 
     def write(table: Table) -> None:
         rows = warehouse.read(table).select(*EXPORTED_COLUMNS[table])
-        write_csv(rows.coalesce(1) if single_file else rows, f"{target.uri}/{table.name}")
-
-    concurrently(warehouse.spark, *(partial(write, table) for table in EXPORTED_COLUMNS))
-    target.add_text(_COMPLETE, f"{warehouse.run_ts.isoformat()}\n")
+        write_csv(rows.coalesce(1) if single_file else rows, f"{pending.uri}/{table.name}")
+
+    try:
+        concurrently(warehouse.spark, *(partial(write, table) for table in EXPORTED_COLUMNS))
+        replaced = target / f".replaced/{warehouse.run_ts:%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+        for name in filter(target.holds, (COMPLETE, *names)):
+            replaced.create()
+            replaced.move_in(target / name, name)
+        for name in names:
+            target.move_in(pending / name, name)
+    finally:
+        pending.remove()
+    target.add_text(COMPLETE, f"{warehouse.run_ts.isoformat()}\n")
     return target.uri
 
 
-def current_export(spark: SparkSession, export_dir: str) -> str:
-    """The folder of the newest complete export."""
-    exports = Folder(spark, export_dir)
-    for name in reversed(_numbered(exports)):
-        if (exports / name).holds(_COMPLETE):
-            return (exports / name).uri
-    raise FileNotFoundError(f"no complete export in {export_dir}")
+def exported_records(spark: SparkSession, export: str) -> DataFrame:
+    """The records of an export's files: ``table_name``, ``file``, ``is_header`` and ``csv_text``.
 
+    A table may also be a single file ``<table>.csv``, as a database would export it.
+    """
+    return read_records(spark, export, kind=_table_name()).selectExpr(
+        "kind AS table_name", "substring_index(path, '/', -1) AS file", "is_header", "csv_text"
+    )
 
-def exported_records(spark: SparkSession, export: str) -> DataFrame:
-    """The data records in the files of one export, as ``table_name`` and ``csv_text``."""
-    records = read_records(spark, export).where("NOT is_header")
-    return records.select(_table_name().alias("table_name"), "csv_text")
+
+def rows_of(records: DataFrame, table: Table) -> DataFrame:
+    """One table's data records as ``typed_rows``, each with its ``file``."""
+    columns = {name: table.columns[name] for name in EXPORTED_COLUMNS[table]}
+    data = records.where((F.col("table_name") == table.name) & ~F.col("is_header"))
+    return typed_rows(data, columns, "file")
 
 
 def exported_sizes(spark: SparkSession, export: str) -> DataFrame:
@@ -76,61 +85,38 @@ def exported_sizes(spark: SparkSession, export: str) -> DataFrame:
     return sizes.agg(*per_table).unpivot([], names, "table_name", "records").fillna(0)
 
 
-def restore(warehouse: Warehouse, export: str) -> None:
-    """Replace dimensions, fact and rejects with those of an export, keys and history included.
-
-    The mart is rebuilt from them. A table may also be a single file ``<table>.csv``, as a database
-    would export it.
-    """
-    found = {name.partition(".")[0] for name in Folder(warehouse.spark, export).names()}
-    if missing := [table.name for table in schemas.WAREHOUSE_TABLES if table.name not in found]:
-        raise FileNotFoundError(f"{export} lacks {', '.join(missing)}")
-    records = exported_records(warehouse.spark, export)
-
-    def write(table: Table) -> None:
-        warehouse.replace(table, _rows_of(records, table).withColumn("action", F.lit("kept")))
-
-    concurrently(warehouse.spark, *(partial(write, table) for table in schemas.WAREHOUSE_TABLES))
-    rebuild_mart(warehouse)
-
-
 def reconcile(warehouse: Warehouse, export: str) -> DataFrame:
     """Check that an export holds the warehouse's rows, by parsing its files again.
 
     Each side is reduced to a row count and a sum of row hashes, so no row is shuffled for it.
 
     Returns:
-        Columns ``table_name``, ``table_rows``, ``exported_rows`` and ``identical``.
+        Columns ``table_name``, ``table_rows``, ``exported_rows``, how many of those are
+        ``damaged_records``, the first ``damaged_file``, and ``identical``.
     """
     records = exported_records(warehouse.spark, export)
 
     def compare(table: Table) -> DataFrame:
         columns, side = EXPORTED_COLUMNS[table], F.col("side")
         held = warehouse.read(table).select(*columns, F.lit(1).alias("side"))
-        exported = _rows_of(records, table).withColumn("side", F.lit(-1))
+        exported = rows_of(records, table).withColumn("side", F.lit(-1))
         # The hash skips nulls, so their places are hashed as well.
         digest = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20,0)")
-        return held.union(exported).agg(
+        balances = F.zeroifnull(F.sum(digest * side)) == 0
+        return held.unionByName(exported, allowMissingColumns=True).agg(
             F.lit(table.name).alias("table_name"),
             F.count_if(side == 1).alias("table_rows"),
             F.count_if(side == -1).alias("exported_rows"),
-            (F.zeroifnull(F.sum(digest * side)) == 0).alias("identical"),
+            F.count("damage").alias("damaged_records"),
+            F.min(F.when(F.isnotnull("damage"), F.col("file"))).alias("damaged_file"),
+            (balances & (F.count("damage") == 0)).alias("identical"),
         )
 
     return union_all(map(compare, EXPORTED_COLUMNS))
 
 
-def _rows_of(records: DataFrame, table: Table) -> DataFrame:
-    columns = {name: table.columns[name] for name in EXPORTED_COLUMNS[table]}
-    return typed_rows(records.where(F.col("table_name") == table.name), columns)
-
-
 def _table_name() -> Column:
     """The table that the file at ``path`` belongs to: its folder's name, or else its own."""
     name = F.substring_index("path", "/", -1)
     folder = F.substring_index(F.substring_index("path", "/", -2), "/", 1)
     return F.when(name.startswith("part-"), folder).otherwise(F.substring_index(name, ".", 1))
-
-
-def _numbered(exports: Folder) -> list[str]:
-    return [name for name in exports.names() if name.isdecimal()]

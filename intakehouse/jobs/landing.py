@@ -1,24 +1,28 @@
 """Landing CSV extracts in the raw logs: each file whole or not at all, and only once.
 
-A file is identified by its entity, name and load time. The manifest records every file that was
-offered, with the verdict on it.
+A file on disk is known by its name, size and a digest of its records, so touching, copying or
+restamping an inbox lands nothing again. An archived file is known by its entity, name and load
+time. The manifest records every file that was offered, with the verdict on it.
 """
 
 import logging
+import re
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakehouse import schemas
-from intakehouse.functions.comparing import any_of
+from intakehouse.functions.comparing import any_of, ascending
 from intakehouse.functions.csv_text import field_value, is_record, split_fields
 from intakehouse.operators.joins import lookup, union_all
+from intakehouse.operators.ranking import first_per_key
 from intakehouse.operators.staging import Feed
 from intakehouse.plans.feeds import FEEDS
 from intakehouse.session import concurrently
-from intakehouse.sources.csv_files import exact_paths, list_files, read_records
+from intakehouse.sources.csv_files import FILE_DETAILS, exact_paths, list_files, read_records
 from intakehouse.sources.scratch import materialize
 from intakehouse.sources.tables import Table, timestamp
 from intakehouse.sources.warehouse import Warehouse
@@ -27,6 +31,8 @@ log = logging.getLogger(__name__)
 
 _FILE_COLUMNS = {"entity": "string", "source_file": "string", "load_ts": "timestamp_ntz"}
 FILE = tuple(_FILE_COLUMNS)
+_CONTENT = ("source_file", "size", "digest")
+_NAMES_IN_A_MESSAGE = 20
 
 # Extracts kept as Parquet, one row per CSV record; record 1 of a file is its header.
 EXTRACT_ARCHIVE = Table(
@@ -35,91 +41,154 @@ EXTRACT_ARCHIVE = Table(
 MANIFEST = Table(
     "audit",
     "extract_manifest",
-    {**_FILE_COLUMNS, "records": "bigint", "bad_records": "bigint", "status": "string"},
-    key=FILE,
+    {
+        **_FILE_COLUMNS,
+        **{"records": "bigint", "bad_records": "bigint", "status": "string"},
+        **FILE_DETAILS,
+        "digest": "string",
+    },
+    key=(*FILE, "digest"),
 )
 
 
-def read_extracts(warehouse: Warehouse, path: str, load_ts: datetime | None = None) -> DataFrame:
+class RefusedFilesError(ValueError):
+    """A load that must take all of its files had to refuse some."""
+
+
+def read_extracts(
+    warehouse: Warehouse,
+    path: str,
+    load_ts: datetime | None = None,
+    entities: Mapping[str, str] | None = None,
+) -> DataFrame:
     """The records of a ``.parquet`` archive of extracts, or else of the CSV files under the path.
 
-    CSV files that the warehouse has landed are not opened. A given ``load_ts`` replaces the files'
-    own.
+    Args:
+        warehouse: CSV files that it has landed, and that look unchanged, are not opened.
+        path: The archive or folder.
+        load_ts: The load time; by default an archive's own, or a file's modification time.
+        entities: The entity for each pattern of paths, such as ``{"2026_app*.csv": "applicants"}``.
+            Other files go by the letters that start their name, as in ``applicants_update.csv``.
 
     Returns:
-        Columns ``entity``, ``source_file``, ``load_ts``, ``is_header`` and ``csv_text``.
+        The ``FILE`` columns, the ``FILE_DETAILS`` of files on disk, ``is_header`` and ``csv_text``.
     """
     spark, stamp = warehouse.spark, {"load_ts": timestamp(load_ts)} if load_ts else {}
     if path.rstrip("/").endswith(".parquet"):
         return archived_records(EXTRACT_ARCHIVE.scan(spark, path)).withColumns(stamp)
-    files = _identified(list_files(spark, path)).withColumns(stamp)
-    return csv_records(spark, _not_landed(files, manifest(warehouse))).withColumns(stamp)
+
+    def with_place(files: DataFrame) -> DataFrame:
+        return files.withColumn("place", F.substring_index("path", "/", -2))
+
+    files, landed = with_place(list_files(spark, path)), with_place(_landed(warehouse))
+    new = lookup(files, landed, ["place", "size", "modified_at"], "anti")
+    return csv_records(spark, new, entities).withColumns(stamp)
 
 
 def archived_records(archive: DataFrame) -> DataFrame:
     """An archive's rows in the form that landing takes."""
-    return archive.select(*FILE, (F.col("record_no") == 1).alias("is_header"), "csv_text")
+    unknown = (F.lit(None).cast(sql_type).alias(name) for name, sql_type in FILE_DETAILS.items())
+    return archive.select(*FILE, *unknown, (F.col("record_no") == 1).alias("is_header"), "csv_text")
 
 
-def csv_records(spark: SparkSession, files: DataFrame) -> DataFrame:
+def csv_records(
+    spark: SparkSession, files: DataFrame, entities: Mapping[str, str] | None = None
+) -> DataFrame:
     """The records of the CSV file at each ``path``, in the form that landing takes."""
-    records, text = read_records(spark, *exact_paths(files)), F.col("csv_text")
-    # An unclosed quote or bare carriage returns let a header swallow the file. It then counts as a
-    # malformed data record, so that the file is refused instead of landing empty.
+    text = F.col("csv_text")
+    # Bare carriage returns let a header swallow the file. It then counts as a malformed data
+    # record, so that the file is refused instead of landing empty.
     hides_data = text.rlike(r"[\r\n]") & ~is_record(text)
-    is_header = (F.col("is_header") & ~hides_data).alias("is_header")
-    return _identified(records).select(*FILE, is_header, text)
+    return read_records(spark, *exact_paths(files), kind=_entity(entities or {})).select(
+        F.coalesce("kind", F.lit("")).alias("entity"),
+        F.substring_index(_decoded_path(), "/", -1).alias("source_file"),
+        F.col("modified_at").alias("load_ts"),
+        *FILE_DETAILS,
+        (F.col("is_header") & ~hides_data).alias("is_header"),
+        text,
+    )
 
 
-def _identified(rows: DataFrame) -> DataFrame:
-    """Add what identifies the file at ``path``.
+def _decoded_path() -> Column:
+    return F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
 
-    The letters that start its name are its entity, as in ``applicants_update.csv``. Its load time
-    is its modification time, which a rerun finds unchanged.
-    """
-    encoded_name = F.substring_index("path", "/", -1)
-    return rows.withColumns(
-        {
-            "entity": F.lower(F.regexp_extract(encoded_name, "^[A-Za-z]*", 0)),
-            "source_file": F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))),
-            "load_ts": F.col("modified_at"),
-        }
-    )
+
+def _entity(entities: Mapping[str, str]) -> Column:
+    def ends_like(pattern: str) -> Column:
+        wildcards = re.escape(pattern).replace(r"\*", "[^/]*").replace(r"\?", "[^/]")
+        return _decoded_path().rlike(rf"/{wildcards}\z")
+
+    stated = (F.when(ends_like(pattern), entity) for pattern, entity in entities.items())
+    first_letters = F.regexp_extract(F.substring_index("path", "/", -1), "^[A-Za-z]*", 0)
+    return F.coalesce(*stated, F.lower(first_letters))
 
 
-def _not_landed(rows: DataFrame, known: DataFrame) -> DataFrame:
-    return lookup(rows, known.where(F.col("status") == "landed"), FILE, "anti")
+def _landed(warehouse: Warehouse) -> DataFrame:
+    return manifest(warehouse).where(F.col("status") == "landed")
 
 
-def land_new_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+def land_new_files(warehouse: Warehouse, records: DataFrame, strict: bool = False) -> DataFrame:
     """Land the files that aren't in the logs yet, and return their manifest entries."""
-    files = vet_new_files(warehouse, records)
+    files = vet_new_files(warehouse, records, strict)
     land(warehouse, records, files)
     return files
 
 
-def vet_new_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """The manifest entries that landing these records would add or change, materialised.
+def vet_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """A manifest entry for each file among the records that hasn't landed, materialised.
 
     A file is ``refused`` if its entity is unknown or any data record is malformed or has the wrong
-    number of fields. A refused file is examined again whenever it is offered.
+    number of fields. It is examined again whenever it is offered, but ``is_new`` only at first.
     """
-    known = manifest(warehouse)
-    entity, is_data = F.col("entity"), ~F.col("is_header")
+    entity, is_data, on_disk = F.col("entity"), ~F.col("is_header"), F.isnotnull("path")
     is_sound = any_of(
         (entity == feed.entity) & is_record(F.col("csv_text"), len(feed.fields)) for feed in FEEDS
     )
     lands = entity.isin([feed.entity for feed in FEEDS]) & (F.col("bad_records") == 0)
+    # A sum of hashes is the same wherever a file is split.
+    digest = F.sum(F.when(on_disk, F.xxhash64("csv_text").cast("decimal(20,0)"))).cast("string")
+    landed = _landed(warehouse)
+    # Where either side has no digest, the load time tells a file from its namesakes.
+    by_time = landed.groupBy(*FILE).agg(F.bool_and(on_disk).alias("has_digest"))
     verdicts = (
-        _not_landed(records, known)
-        .groupBy(*FILE)
+        lookup(records, by_time, FILE)
+        .where(F.isnull("has_digest") | (F.col("has_digest") & on_disk))
+        .groupBy(*FILE, *FILE_DETAILS)
         .agg(
             F.count_if(is_data).alias("records"),
             F.count_if(is_data & ~is_sound).alias("bad_records"),
+            digest.alias("digest"),
         )
         .withColumn("status", F.when(lands, "landed").otherwise("refused"))
     )
-    return materialize(lookup(verdicts, known, verdicts.columns, "anti"))
+    unseen = lookup(verdicts, landed.where(on_disk), _CONTENT, "anti")
+    distinct = first_per_key(
+        unseen.withColumn("archived_at", F.when(~on_disk, F.col("load_ts"))),
+        ["entity", *_CONTENT, "archived_at"],
+        ascending("load_ts", "path"),
+    ).drop("archived_at")
+    entry = [*MANIFEST.key, "records", "bad_records", "status"]
+    recorded = manifest(warehouse).select(*entry, F.lit(False).alias("is_new")).distinct()
+    return materialize(lookup(distinct, recorded, entry).fillna(True, ["is_new"]))
+
+
+def vet_new_files(warehouse: Warehouse, records: DataFrame, strict: bool = False) -> DataFrame:
+    """The entries of ``vet_files`` that would change the manifest.
+
+    Raises:
+        RefusedFilesError: If ``strict`` and any file is refused, now or as before.
+    """
+    files = vet_files(warehouse, records)
+    if strict:
+        require_no_refusal(files)
+    return files.where("is_new").drop("is_new")
+
+
+def require_no_refusal(files: DataFrame) -> None:
+    """Raise ``RefusedFilesError``, with names, if any of the vetted files is refused."""
+    refused = files.where(F.col("status") == "refused").select("source_file").orderBy("source_file")
+    if names := [name for (name,) in refused.take(_NAMES_IN_A_MESSAGE)]:
+        raise RefusedFilesError(f"{refused.count()} file(s) refused: {', '.join(names)}")
 
 
 def land(warehouse: Warehouse, records: DataFrame, files: DataFrame) -> None:
@@ -132,11 +201,11 @@ def land(warehouse: Warehouse, records: DataFrame, files: DataFrame) -> None:
     if refused:
         log.warning("%d file(s) refused; see the table %s", refused, MANIFEST.name)
 
-    data = lookup(records.where(~F.col("is_header")), files.where(has_rows), FILE, "semi")
-    entries = files if warehouse.has(MANIFEST) else manifest(warehouse).unionByName(files)
+    data = lookup(records.where("NOT is_header"), files.where(has_rows), [*FILE, "path"], "semi")
+    earlier = lookup(manifest(warehouse), files, MANIFEST.key, "anti")
     concurrently(
         warehouse.spark,
-        partial(warehouse.upsert, MANIFEST, entries),
+        partial(warehouse.replace, MANIFEST, earlier.union(files.select(*MANIFEST.columns))),
         *(partial(_append, warehouse, feed, data) for feed in FEEDS if feed.entity in entities),
     )
 
@@ -156,9 +225,10 @@ def manifest(warehouse: Warehouse) -> DataFrame:
     """The manifest. Logs that were attached without one count as landed file by file."""
     if warehouse.has(MANIFEST):
         return warehouse.read(MANIFEST)
-    return logged_files(warehouse).selectExpr(
+    logged = logged_files(warehouse).selectExpr(
         *FILE, "row_count AS records", "0L AS bad_records", "'landed' AS status"
     )
+    return warehouse.read(MANIFEST).unionByName(logged, allowMissingColumns=True)
 
 
 def logged_files(warehouse: Warehouse) -> DataFrame:

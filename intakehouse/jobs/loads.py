@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakehouse import schemas
-from intakehouse.jobs.landing import vet_new_files, land
+from intakehouse.jobs.landing import land, vet_new_files
 from intakehouse.jobs.transforms import REFRESH_STEPS, require_readable_logs, together
 from intakehouse.operators.joins import union_all
 from intakehouse.sources.scratch import scratch_scope
@@ -50,7 +50,8 @@ def load(
         warehouse_dir: The warehouse's folder.
         run_per_delivery: Make one run for each load time, oldest first, instead of one in all.
             Applicant history then shows the state after every delivery.
-        strict: Fail if a raw log holds an unreadable value, instead of setting its row aside.
+        strict: Fail, and publish nothing, if a file is refused or a raw log holds an unreadable
+            value, instead of going on without them.
         stop_after: A step of ``REFRESH_STEPS`` after which to stop, leaving the run unpublished.
 
     Returns:
@@ -59,7 +60,7 @@ def load(
     if stop_after not in (None, *REFRESH_STEPS):
         raise ValueError(f"no step is called {stop_after!r}")
     with scratch_scope():
-        for warehouse in _landed_runs(records, warehouse_dir, run_per_delivery):
+        for warehouse in _landed_runs(records, warehouse_dir, run_per_delivery, strict):
             # Checked before anything is saved, so that a refused delivery leaves no trace.
             if strict:
                 require_readable_logs(warehouse)
@@ -69,14 +70,16 @@ def load(
     return Warehouse(records.sparkSession, warehouse_dir)
 
 
-def _landed_runs(records: DataFrame, root: str, run_per_delivery: bool) -> Iterator[Warehouse]:
+def _landed_runs(
+    records: DataFrame, root: str, run_per_delivery: bool, strict: bool
+) -> Iterator[Warehouse]:
     """The runs to make, each with its files landed. One must be published before the next."""
     warehouse = Warehouse(records.sparkSession, root)
     if warehouse.resume_draft():
         log.info("resuming the run of %s", warehouse.run_ts)
         yield warehouse
 
-    files = vet_new_files(warehouse, records)
+    files = vet_new_files(warehouse, records, strict)
     times = files.select("load_ts").distinct() if run_per_delivery else files.agg(F.max("load_ts"))
     for (load_ts,) in sorted(times.dropna().collect()):
         warehouse = Warehouse(records.sparkSession, root)

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakehouse import schemas
-from intakehouse.jobs import increments, repairs, transforms
+from intakehouse.jobs import increments, late_files, repairs, transforms
+from intakehouse.operators.joins import lookup
 from intakehouse.plans import fact, mart
+from intakehouse.plans.feeds import PREFERENCES
 from intakehouse.plans.star import Star
 from intakehouse.queries import inputs
 from intakehouse.sources.tables import timestamp
@@ -56,6 +58,26 @@ def incremental_preference_fact(spark: SparkSession, data_dir: str) -> DataFrame
     return warehouse.read(schemas.FACT_PREFERENCE).select(*schemas.PREFERENCE, origin)
 
 
+def late_preference_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the log's files into the stored fact in order of arrival, and return it.
+
+    Each row has its file and that file's arrival; ``origin`` tells whether it came late.
+    """
+    warehouse = with_fresh_dimensions(spark, data_dir)
+    log = warehouse.read(schemas.RAW_PREFERENCES)
+    files = late_files.file_arrivals(log, inputs.read(spark, data_dir, late_files.ANNOUNCEMENTS))
+    for until in late_files.replay_times(files):
+        warehouse = Warehouse(spark, warehouse.root.uri)
+        late_files.merge_arrived_files(warehouse, files, until)
+        warehouse.publish()
+
+    merged = late_files.MERGED_FILES
+    sent = lookup(PREFERENCES.candidates(log), warehouse.read(merged), merged.key, "inner")
+    facts = lookup(warehouse.read(schemas.FACT_PREFERENCE), sent, [*schemas.PREFERENCE, "load_ts"])
+    origin = F.when(F.col("is_late"), "late").when(~F.col("is_late"), "on_time").otherwise("stored")
+    return facts.select(*schemas.PREFERENCE, "source_file", origin.alias("origin"), "arrived_ts")
+
+
 def rekey_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point the stored facts at current dimension rows, and return what happened to each."""
     warehouse = inputs.working_copy(spark, data_dir)

@@ -1,5 +1,7 @@
 """From CSV extracts to a warehouse, and from a warehouse to CSV exports."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from intakehouse.session import concurrently
 from intakehouse.sources.scratch import scratch_folder
 from intakehouse.sources.warehouse import Warehouse
 
+# When the stored warehouse had its last run, which is the time on its mart.
+STORED_RUN_TS = datetime(2023, 6, 30, 3, 15, 0, 250_000)
+
 
 def land_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the extracts in new raw logs, and return the logs' rows with fields by position."""
@@ -78,14 +83,17 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exported(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str]:
-    warehouse = inputs.run_on_copy(spark, data_dir, transforms.rebuild_mart)
+    warehouse = Warehouse(spark, inputs.working_copy(spark, data_dir).root.uri, STORED_RUN_TS)
+    transforms.rebuild_mart(warehouse)
+    warehouse.publish()
     return warehouse, exports.export(warehouse, scratch_folder(spark).uri)
 
 
 def export_warehouse_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored warehouse and its mart, and return the records in the written files."""
     _, export = _exported(spark, data_dir)
-    return exports.exported_records(spark, export)
+    records = exports.exported_records(spark, export)
+    return records.where("NOT is_header").select("table_name", "csv_text")
 
 
 def reconcile_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ WITH records(table_name, fields) AS (
   SELECT 'reject_qualifications', [*COLUMNS(*)]
   FROM (SELECT COLUMNS(*)::VARCHAR FROM stored_rejects)
   UNION ALL
-  SELECT 'accepted_offers', [*COLUMNS(*)] FROM (SELECT COLUMNS(*)::VARCHAR FROM ${accepted_offers})
+  SELECT 'accepted_offers', [*COLUMNS(*)]
+  FROM (SELECT COLUMNS(*)::VARCHAR, '2023-06-30 03:15:00.25' AS load_ts FROM ${accepted_offers})
 ),
 flags(table_name, places) AS (
   VALUES ('dim_applicant', [13]), ('dim_course', [10, 11]), ('dim_qualification', [9])

@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from intakehouse import schemas
-from intakehouse.jobs import gates, increments, landing, quality, repairs
+from intakehouse.jobs import gates, increments, landing, purges, quality, repairs, restores
+from intakehouse.jobs.attempts import ATTEMPT_LOG
+from intakehouse.jobs.late_files import MERGED_FILES
 from intakehouse.jobs.loads import RUN_LOG
 from intakehouse.jobs.transforms import SET_ASIDE_ROWS
 from intakehouse.models import forecast, matching, outcomes, recommendations, scores
@@ -27,6 +29,10 @@ TABLES = (
     landing.MANIFEST,
     SET_ASIDE_ROWS,
     RUN_LOG,
+    ATTEMPT_LOG,
+    MERGED_FILES,
+    restores.RECOVERY_LOG,
+    purges.PURGE_LOG,
     quality.QUALITY_LOG,
     increments.MART_CHANGES,
     increments.WAITING_PREFERENCES,

@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Mapping
-from itertools import starmap
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,14 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField
 
 from intakehouse.functions.csv_text import field_value, is_record, split_fields
+from intakehouse.functions.parsing import format_of
 from intakehouse.operators.joins import lookup
 from intakehouse.sources.scratch import materialize
 
 # The reader options that select all CSV files under a folder.
 CSV_FILES = {"pathGlobFilter": "*.{csv,CSV}", "recursiveFileLookup": True}
 
-# A quote that stays open for longer than this is taken for an unclosed one.
-MAX_RECORD_BYTES = 64 * 1024 * 1024
+# What is known of a file without opening it.
+FILE_DETAILS = {"path": "string", "size": "bigint", "modified_at": "timestamp_ntz"}
 
 # Quotes are counted in blocks of 2 ** 10 consecutive lines.
 _BLOCK_BITS = 10
@@ -50,35 +50,37 @@ def _as_text(field: StructField) -> Column:
     return text.alias(field.name)
 
 
-def typed_rows(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def typed_rows(records: DataFrame, columns: Mapping[str, str], *carried: str) -> DataFrame:
     """The inverse of ``write_csv``, from a column ``csv_text`` to the given columns and SQL types.
 
-    A malformed record or an unreadable value fails the job.
+    ``damage`` says why a record is malformed or unreadable. Its values then mean nothing.
     """
     text = F.col("csv_text")
-    fields = F.when(is_record(text, len(columns)), split_fields(text)).otherwise(
-        F.raise_error(f"a record is malformed or doesn't have {len(columns)} fields")
-    )
-
-    def typed(position: int, name: str) -> Column:
-        value = field_value(F.get("fields", position))
-        read = F.coalesce(value.try_cast(columns[name]), F.raise_error(f"unreadable {name}"))
-        return F.when(value.isNotNull(), read).alias(name)
-
-    return records.select(fields.alias("fields")).select(*starmap(typed, enumerate(columns)))
+    fields = F.when(is_record(text, len(columns)), split_fields(text))
+    values, damage = [], [F.when(F.isnull("fields"), "malformed record")]
+    for position, (name, sql_type) in enumerate(columns.items()):
+        value = spelled = field_value(F.get("fields", position))
+        if sql_type != "string":
+            value = format_of(sql_type).read(spelled)
+            damage.append(F.when(format_of(sql_type).refuses(spelled, value), f"unreadable {name}"))
+        values.append(value.alias(name))
+    # As the output of a generator, the fields are split once, whatever is filtered on later.
+    split = records.select(*carried, F.explode_outer(F.array(fields)).alias("fields"))
+    return split.select(*carried, *values, F.coalesce(*damage).alias("damage"))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``modified_at`` of the CSV files under a folder, without opening them."""
+    """The ``FILE_DETAILS`` of the CSV files under a folder, without opening them."""
     return describe_files(spark.read.load(folder, "binaryFile", **CSV_FILES))
 
 
 def describe_files(source: DataFrame, *others: Column) -> DataFrame:
-    """For rows straight from a file source, their file's ``path`` (a URI) and UTC time."""
+    """For rows straight from a file source, their file's ``path`` (a URI), size and UTC time."""
     micros = F.unix_micros("_metadata.file_modification_time")
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return source.select(
         F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("size"),
         F.timestamp_add("MICROSECOND", micros, epoch).alias("modified_at"),
         *others,
     )
@@ -93,29 +95,42 @@ def exact_paths(files: DataFrame) -> list[str]:
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
 
 
-def read_records(
-    spark: SparkSession, *paths: str, max_record_bytes: int = MAX_RECORD_BYTES
-) -> DataFrame:
+def read_records(spark: SparkSession, *paths: str, kind: Column | None = None) -> DataFrame:
     """The records of all ``.csv`` files under the paths, as text without their terminators.
 
     Spark's own reader handles quoted line breaks only by giving each file to one task. Here files
     are split like any text, and quotes are counted instead: a line continues the record before it
     exactly if an odd number of quotes precedes it in its file. Only the lines of such records are
-    brought together.
+    brought together, however many they are.
+
+    A file with an odd number of quotes leaves one open, and there is no telling where its records
+    end. It gives a single row, whose text is null.
+
+    Args:
+        spark: The session.
+        paths: Files or folders.
+        kind: Sorts files into a few kinds by their ``path``. A filter on it skips the other files.
 
     Returns:
-        Columns ``path`` (a URI), ``modified_at`` (UTC), ``is_header`` and ``csv_text``.
+        The ``FILE_DETAILS``, ``kind``, ``is_header`` and ``csv_text``.
     """
-    lines = _numbered_lines(spark, paths)
+    lines = _numbered_lines(spark, paths, F.lit("any") if kind is None else kind)
+    blocks, file = _notable_blocks(lines), [*FILE_DETAILS, "kind"]
+    toggles = blocks.groupBy("path").agg(F.sum(F.array_size("toggling_lines")).alias("toggles"))
+    unclosed = materialize(toggles.where(F.col("toggles") % 2 == 1).select("path"))
+    broken = lookup(lines.where("toggles"), unclosed, ["path"], "semi").select(*file).distinct()
+
     in_block = F.array_size(F.filter("toggling_lines", lambda number: number < F.col("line")))
-    lines = lookup(lines, _notable_blocks(lines), _BLOCK).withColumns(
+    lines = lookup(lookup(lines, unclosed, ["path"], "anti"), blocks, _BLOCK).withColumns(
         {
             "toggles_before": F.zeroifnull("before_block") + F.zeroifnull(in_block),
             "is_header": F.col("line").eqNullSafe(F.col("header_line")),
         }
     )
     is_whole = ~F.col("toggles") & (F.col("toggles_before") % 2 == 0)
-    stitched = _stitch(materialize(lines.where(~is_whole).drop("toggling_lines")), max_record_bytes)
+    stitched = materialize(
+        _stitch(lines.where(~is_whole), file).union(broken.select("*", F.lit(False), F.lit(None)))
+    )
     records = lines.where(is_whole).select(*stitched.columns).union(stitched)
 
     text = F.col("text")
@@ -123,7 +138,7 @@ def read_records(
     return records.withColumn("csv_text", without_return).drop("text")
 
 
-def _numbered_lines(spark: SparkSession, paths: tuple[str, ...]) -> DataFrame:
+def _numbered_lines(spark: SparkSession, paths: tuple[str, ...], kind: Column) -> DataFrame:
     """Lines, numbered in order within a file's split. One with an unpaired quote ``toggles``.
 
     They are materialised, because a second scan need not split the files in the same places.
@@ -136,7 +151,8 @@ def _numbered_lines(spark: SparkSession, paths: tuple[str, ...]) -> DataFrame:
         F.col("value").alias("text"),
         (quotes % 2 == 1).alias("toggles"),
     )
-    return materialize(lines).withColumn("block", F.shiftright("line", _BLOCK_BITS))
+    lines = materialize(lines.withColumn("kind", kind), partition_by="kind")
+    return lines.withColumn("block", F.shiftright("line", _BLOCK_BITS))
 
 
 def _notable_blocks(lines: DataFrame) -> DataFrame:
@@ -173,23 +189,14 @@ def _notable_blocks(lines: DataFrame) -> DataFrame:
     )
 
 
-def _stitch(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Join the lines of each record that has several.
-
-    The lines of an oversized record stay apart, so the rest of a broken file never meets in one
-    task. The first of them is no valid record, which gets the file refused.
-    """
-    pieces = pieces.withColumn("record", F.shiftright("toggles_before", 1))
-    record = ["path", "modified_at", "record"]
-    sizes = pieces.groupBy(*record).agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
-    oversized = sizes.where(F.col("bytes") > max_record_bytes)
+def _stitch(pieces: DataFrame, file: list[str]) -> DataFrame:
+    """Join the lines of each record that has several."""
     in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
     return (
-        lookup(pieces, oversized, record)
-        .groupBy(*record, F.when(F.col("bytes").isNotNull(), F.col("line")))
+        pieces.groupBy(*file, F.shiftright("toggles_before", 1))
         .agg(
             F.bool_or("is_header").alias("is_header"),
             F.array_join(in_order["text"], "\n").alias("text"),
         )
-        .select("path", "modified_at", "is_header", "text")
+        .select(*file, "is_header", "text")
     )

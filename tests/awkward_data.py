@@ -13,6 +13,8 @@ import pyarrow.parquet as pq
 
 from intakehouse import schemas
 from intakehouse.jobs.landing import EXTRACT_ARCHIVE
+from intakehouse.jobs.late_files import ANNOUNCEMENTS
+from intakehouse.jobs.restores import EXPORT_ARCHIVE
 from intakehouse.plans.feeds import FEEDS
 from intakehouse.queries.inputs import path_of
 from intakehouse.sources.tables import Table
@@ -66,7 +68,7 @@ class _Maker(random.Random):
     def tables(self) -> dict[Table, list]:
         tables = {feed.log: self.log(feed.entity) for feed in FEEDS}
         tables[EXTRACT_ARCHIVE] = list(self.extracts())
-        return tables | self.stored() | self.others()
+        return tables | self.stored() | self.others() | self.announcements_and_exports()
 
     def maybe(self, values, missing=0.1):
         return None if self.random() < missing else self.choice(values)
@@ -204,3 +206,9 @@ class _Maker(random.Random):
             ],
         }
         return {Table("source", name, OTHER_TABLES[name]): rows[name] for name in rows}
+
+    def announcements_and_exports(self) -> dict[Table, list]:
+        return {
+            ANNOUNCEMENTS: [("a.csv", LOADS[4]), ("a.csv", LOADS[2]), ("unknown.csv", LOADS[0])],
+            EXPORT_ARCHIVE: [("dim_course.csv", date(2021, 1, 1), "dim_course", 1, "not a header")],
+        }

@@ -1,13 +1,15 @@
 """The command line: what each command leaves behind, and the status that it ends with."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from intakehouse import cli
+from intakehouse import cli, schemas
 from intakehouse.jobs.quality import QUALITY_LOG
+from intakehouse.queries.inputs import path_of
 from intakehouse.reports.catalogue import REPORTS
 from intakehouse.sources.warehouse import Warehouse
 from tests.deliveries import FINAL_MART, FIRST, SECOND
-from tests.support import bag
+from tests.support import bag, contents
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +34,7 @@ def test_a_warning_is_logged_but_does_not_fail_the_run(spark, run, loaded):
 
 def test_a_warehouse_restored_from_single_files_carries_on(spark, run, loaded, tmp_path):
     (tmp_path / "export").mkdir()
-    for file in (loaded / "exports").glob("*/*/*.csv"):
+    for file in (loaded / "exports").glob("*/*.csv"):
         (tmp_path / "export" / f"{file.parent.name}.csv").write_bytes(file.read_bytes())
     warehouse, output = tmp_path / "warehouse", tmp_path / "mart"
     for delivery in (FIRST, SECOND):
@@ -48,7 +50,8 @@ def test_a_warehouse_restored_from_single_files_carries_on(spark, run, loaded, t
 
 
 def test_failed_checks_end_in_failure_after_the_full_report(run, awkward_dir, tmp_path, capsys):
-    assert run("adopt", tmp_path, awkward_dir) == 0
+    assert run("adopt", tmp_path, awkward_dir) == 1
+    assert run("adopt", tmp_path, awkward_dir, "--unverified") == 0
     assert run("check", tmp_path) == 1
     before = capsys.readouterr().out
     assert sum(map(before.count, ("PASS", "WARN", "FAIL"))) == 13
@@ -61,6 +64,36 @@ def test_failed_checks_end_in_failure_after_the_full_report(run, awkward_dir, tm
     assert "/mart/accepted_offers/" in folder
 
 
+def test_adopted_facts_outlast_a_refresh_that_has_no_raw_row_for_them(spark, run, loaded, tmp_path):
+    original = Warehouse(spark, str(loaded / "warehouse"))
+    for table in schemas.STAR_TABLES:
+        original.read(table).write.parquet(path_of(str(tmp_path / "data"), table))
+    assert run("adopt", tmp_path / "warehouse", tmp_path / "data") == 0
+    assert run("refresh", tmp_path / "warehouse") == 0
+    tables = (schemas.FACT_PREFERENCE, schemas.ACCEPTED_OFFERS)
+    refreshed = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert contents(refreshed, *tables) == contents(original, *tables)
+
+
+def test_purged_applicants_leave_no_trace_and_do_not_come_back(spark, run, loaded, tmp_path):
+    for _ in range(2):
+        assert run("purge", loaded / "warehouse", tmp_path, "--before", 2025) == 0
+    assert run("purge", loaded / "warehouse", tmp_path, "--before", 2024) == 2
+    assert run("load", tmp_path, loaded / "inbox") == 0
+    assert bag(Warehouse(spark, str(tmp_path)).read(schemas.ACCEPTED_OFFERS), "full_name") == {
+        ("Cy Marn",): 1
+    }
+    tables = map(pq.read_table, tmp_path.rglob("*.parquet"))
+    stored = (row for table in tables for row in table.to_pylist())
+    assert {int(row["applicant_id"]) for row in stored if "applicant_id" in row} == {3, 4}
+
+
+def test_a_strict_landing_fails_on_a_refused_file(run, tmp_path):
+    inbox = SECOND.write_to(tmp_path / "inbox")
+    assert run("land", tmp_path / "warehouse", inbox, "--strict", "--entity", "inv*=courses") == 1
+    assert not (tmp_path / "warehouse").exists()
+
+
 def test_a_gate_fails_once_it_refuses_something(run, tmp_path):
     for delivery, status in ((FIRST, 0), (SECOND, 1)):
         assert run("land", tmp_path / "warehouse", delivery.write_to(tmp_path / "inbox")) == 0

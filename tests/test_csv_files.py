@@ -6,7 +6,6 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 
 from intakehouse.sources.csv_files import read_records, typed_rows, write_csv
 from tests.support import bag, csv_record, frame, settings
@@ -32,8 +31,8 @@ SPELLINGS = {
 }
 
 
-def records_in(spark, folder: Path, **options):
-    records = read_records(spark, str(folder), **options).collect()
+def records_in(spark, folder: Path):
+    records = read_records(spark, str(folder)).collect()
     return bag((Path(row.path).name, row.is_header, row.csv_text) for row in records)
 
 
@@ -46,15 +45,21 @@ def test_values_are_quoted_only_where_they_must_be(spark, tmp_path):
 def test_written_rows_are_read_back_exactly(spark, tmp_path):
     write_csv(frame(spark, DDL, SPELLINGS), str(tmp_path / "out"))
     records = read_records(spark, str(tmp_path)).where("NOT is_header")
-    assert bag(typed_rows(records, COLUMNS)) == bag(SPELLINGS)
-
-
-@pytest.mark.parametrize(
-    ("record", "message"), [("a,t", "doesn't have 5 fields"), ("a,t,many,,", "unreadable score")]
-)
-def test_a_damaged_record_is_never_read_as_nulls(spark, record, message):
-    with pytest.raises(PySparkException, match=message):
-        typed_rows(frame(spark, "csv_text string", [(record,)]), COLUMNS).collect()
+    assert bag(typed_rows(records, COLUMNS)) == bag((*row, None) for row in SPELLINGS)
+
+
+def test_a_damaged_record_is_never_taken_for_a_sound_one(spark):
+    damage = {
+        "a,t": "malformed record",
+        None: "malformed record",
+        "a,yes,,,": "unreadable flag",
+        "a,t,many,,": "unreadable score",
+        "a,t,1000,,": "unreadable score",
+        "a,t,,2024,": "unreadable day",
+        "a,t,,,2024-01-01": "unreadable at",
+    }
+    rows = typed_rows(frame(spark, "csv_text string", zip(damage)), COLUMNS, "csv_text")
+    assert bag(rows, "csv_text", "damage") == bag(damage.items())
 
 
 @pytest.mark.parametrize("split_bytes", ["997", "1m"])
@@ -76,13 +81,10 @@ def test_records_are_whole_wherever_files_are_split(spark, tmp_path, split_bytes
         assert records_in(spark, tmp_path) == bag(expected)
 
 
-def test_an_unclosed_quote_does_not_gather_the_rest_of_its_file(spark, tmp_path):
-    (tmp_path / "broken.csv").write_text('h\n"open\n' + "more\n" * 50)
-    (tmp_path / "sound.csv").write_text('h\n"a\nb"\n')
-    assert records_in(spark, tmp_path, max_record_bytes=100) == {
-        ("broken.csv", True, "h"): 1,
-        ("broken.csv", False, '"open'): 1,
-        ("broken.csv", False, "more"): 50,
-        ("sound.csv", True, "h"): 1,
-        ("sound.csv", False, '"a\nb"'): 1,
-    }
+def test_a_record_is_whole_however_long_and_an_unclosed_quote_gives_no_fragments(spark, tmp_path):
+    (tmp_path / "broken.csv").write_text('h\n"open\n"a",b\n' + "more\n" * 50)
+    (tmp_path / "sound.csv").write_text('h\n"' + ("x" * 9_999 + "\n") * 7_000 + '"\n')
+    records, name = read_records(spark, str(tmp_path)), "substring_index(path, '/', -1)"
+    assert bag(records.selectExpr(name, "is_header", "length(csv_text)")) == bag(
+        [("broken.csv", False, None), ("sound.csv", True, 1), ("sound.csv", False, 70_000_002)]
+    )

@@ -1,8 +1,8 @@
-"""Whole runs, from CSV files on disk to CSV exports."""
+"""Whole runs, from CSV files on disk to a published release."""
 
-import csv
+import re
 import shutil
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,14 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from intakehouse import schemas
-from intakehouse.jobs import exports, landing, transforms
+from intakehouse.jobs import landing, transforms
+from intakehouse.jobs.attempts import ATTEMPT_LOG, attempt_load
 from intakehouse.jobs.loads import RUN_LOG, load
 from intakehouse.operators.rules import RuleViolationError
 from intakehouse.operators.staging import UnreadableRowsError
+from intakehouse.plans.feeds import COURSES
 from intakehouse.queries import inputs
 from intakehouse.sources.warehouse import Warehouse
 from tests.deliveries import FINAL_MART, FIRST, SECOND, Delivery
-from tests.support import bag, contents, duck, published
+from tests.support import bag, contents, duck, final_plan, published
 
 
 def deliver(warehouse: Warehouse, delivery: Delivery, **options) -> Warehouse:
@@ -149,14 +151,16 @@ def test_a_failed_run_is_invisible_and_is_resumed_where_it_failed(
 
 def test_a_strict_load_publishes_nothing_and_accepts_the_corrected_file(after_first, tmp_path):
     warehouse = copy_of(after_first, tmp_path)
-    with pytest.raises(UnreadableRowsError, match="date_of_birth"):
+    with pytest.raises(landing.RefusedFilesError, match="courses_short.csv, invoices.csv"):
         deliver(warehouse, SECOND, strict=True)
+    update, *refused = SECOND.files
+    for name in refused:
+        (tmp_path / "inbox" / name).rename(tmp_path / name)
+    with pytest.raises(UnreadableRowsError, match="date_of_birth"):
+        deliver(warehouse, SECOND._replace(files={}), strict=True)
     assert published(warehouse).release == after_first.release
 
-    files = {
-        name: [record.replace("31/12/2004", "2004-12-31") for record in records]
-        for name, records in SECOND.files.items()
-    }
+    files = {update: [text.replace("31/12/2004", "2004-12-31") for text in SECOND.files[update]]}
     corrected = deliver(warehouse, SECOND._replace(files=files), strict=True)
     assert corrected.read(schemas.ACCEPTED_OFFERS).count() == 5
 
@@ -164,7 +168,9 @@ def test_a_strict_load_publishes_nothing_and_accepts_the_corrected_file(after_fi
 @pytest.mark.parametrize(
     ("table", "damage", "rule"),
     [
-        (schemas.DIM_COURSE, lambda rows: rows.union(rows), "key_repeated"),
+        (schemas.DIM_APPLICANT, lambda rows: rows.union(rows), "key_repeated"),
+        (schemas.DIM_COURSE, lambda rows: rows.replace("AB-ART2", "AB-LAW1"), "natural_key"),
+        (schemas.DIM_QUALIFICATION, lambda rows: rows.replace("Q1", "Q2"), "natural_key"),
         (schemas.DIM_APPLICANT, lambda rows: rows.limit(0), "key_missing"),
         (schemas.FACT_PREFERENCE, lambda rows: rows.replace("P1", None), "not_null"),
     ],
@@ -210,26 +216,50 @@ def test_files_on_disk_land_as_their_archived_records_do(spark, sample_dir, tmp_
     assert all(logs[0]) and logs[0] == logs[1]
 
 
-def test_an_export_replaces_the_one_before_only_once_it_is_complete(
-    spark, after_first, after_second, tmp_path
-):
-    first = exports.export(after_first, str(tmp_path))
-    (tmp_path / "00000002" / "dim_course").mkdir(parents=True)
-    assert exports.current_export(spark, str(tmp_path)) == first
-
-    second = exports.export(after_second, str(tmp_path), single_file=True)
-    assert exports.current_export(spark, str(tmp_path)) == second
-    [file] = (local_path(second) / "accepted_offers").glob("*.csv")
-    header, *rows = csv.reader(file.read_text().splitlines(keepends=True))
-    assert header == list(schemas.ACCEPTED_OFFER)
-    assert bag(rows) == bag([str(value or "") for value in row] for row in FINAL_MART)
-
-    unchanged = exports.reconcile(after_second, first).where("identical")
-    assert bag(unchanged) == bag([("reject_qualifications", 1, 1, True)])
-
-
-def test_a_restored_export_equals_the_original(spark, data_dir, warehouse, tmp_path):
-    original = inputs.working_copy(spark, data_dir)
-    exports.restore(warehouse, exports.export(original, str(tmp_path / "exports")))
-    for table in schemas.WAREHOUSE_TABLES:
-        assert bag(warehouse.read(table).drop("action")) == bag(original.read(table).drop("action"))
+def test_a_touched_or_restamped_inbox_lands_nothing_twice_and_corrections_win(warehouse, tmp_path):
+    def course(cutoff: int) -> list[str]:
+        return [f"AB-LAW1,Law,AB,Abbey,North,full-time,4,{cutoff},Y,1"]
+
+    def cutoffs_after(day: int, files: dict, load_ts: datetime | None = None) -> list[str]:
+        inbox = Delivery(datetime(2024, 1, day), files).write_to(tmp_path / "inbox")
+        landing.land_new_files(warehouse, landing.read_extracts(warehouse, inbox, load_ts))
+        return [row.atar_cutoff for row in warehouse.read(COURSES.log).sort("load_ts").collect()]
+
+    assert cutoffs_after(1, {"courses.csv": course(80)}) == ["80"]
+    touched_and_fixed = {"courses.csv": course(80), "courses_fix.csv": course(90)}
+    assert cutoffs_after(2, touched_and_fixed, datetime(2024, 1, 3)) == ["80", "90"]
+    shutil.copytree(tmp_path / "inbox", tmp_path / "copy")
+    (tmp_path / "copy").rename(tmp_path / "inbox" / "copy")
+    assert cutoffs_after(4, {"courses.csv": course(95)}) == ["80", "90", "95"]
+
+
+def test_a_stated_entity_goes_before_the_name_and_is_read_on_its_own(warehouse, tmp_path):
+    files = {"2026 people.csv": FIRST.files["applicants.csv"], "courses.csv": ["AB-ART2,,,,,,,,,"]}
+    inbox = Delivery(FIRST.load_ts, files).write_to(tmp_path / "inbox")
+    records = landing.read_extracts(warehouse, inbox, entities={"2026 p*.csv": "applicants"})
+    landed = landing.land_new_files(warehouse, records, strict=True)
+    assert bag(landed, "entity", "records") == bag([("applicants", 3), ("courses", 1)])
+    plan = final_plan(records.where("entity = 'courses'"))
+    assert re.search(r"PartitionFilters: \[[^\]]*kind[^\]]* = courses", plan)
+
+
+def test_an_attempt_fails_on_a_refused_file_and_the_next_takes_what_landed(after_first, tmp_path):
+    warehouse, inbox = copy_of(after_first, tmp_path), SECOND.write_to(tmp_path / "inbox")
+    with pytest.raises(landing.RefusedFilesError, match="courses_short.csv, invoices.csv"):
+        attempt_load(warehouse.spark, inbox, warehouse.root.uri, SECOND.load_ts)
+    for name in ("courses_short.csv", "invoices.csv"):
+        Path(inbox, name).rename(tmp_path / name)
+    attempt_load(warehouse.spark, inbox, warehouse.root.uri, SECOND.load_ts)
+    assert bag(published(warehouse).read(ATTEMPT_LOG).drop("load_ts")) == bag(
+        [(1, "failed", 1, 4, 2, 19, 3, 3, 1), (2, "published", 0, 5, 0, 19, 5, 4, 2)]
+    )
+
+
+def test_versions_that_were_closed_before_are_not_written_again(after_second):
+    def files(warehouse: Warehouse, which: str) -> set:
+        return set(bag(warehouse.read(schemas.DIM_APPLICANT).where(which), "_metadata.file_path"))
+
+    again = published(after_second)
+    transforms.merge_applicants(again)
+    assert files(again, "NOT is_current") == files(after_second, "NOT is_current") != set()
+    assert not files(again, "is_current") & files(again, "NOT is_current")

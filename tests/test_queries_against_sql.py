@@ -4,13 +4,23 @@ from functools import partial
 
 import pytest
 
-from intakehouse.queries import dimensions, facts, loads, quality, reports, sql, staging, streams
+from intakehouse.queries import (
+    dimensions,
+    facts,
+    lifecycle,
+    loads,
+    quality,
+    reports,
+    sql,
+    staging,
+    streams,
+)
 from intakehouse.session import concurrently
 from tests.support import bag, duck
 
 QUERIES = {
     name: function
-    for module in (dimensions, facts, loads, quality, reports, staging, streams)
+    for module in (dimensions, facts, lifecycle, loads, quality, reports, staging, streams)
     for name, function in vars(module).items()
     if sql.has_statement(name) and function.__module__ == module.__name__
 }
