@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from intakehouse.llm.batches import GOLDEN, run_starts, slices, spread, whole_groups
 from intakehouse.llm.bwt import window_classes
-from intakehouse.llm.documents import ROW_KEY, let, pack
+from intakehouse.llm.documents import ROW_KEY, pack
 from intakehouse.operators.joins import lookup
 from intakehouse.sources.scratch import materialize
 
