@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from intakehouse.llm.batches import GOLDEN, run_starts, slices, spread, whole_groups
 from intakehouse.llm.bwt import window_classes
-from intakehouse.llm.documents import ROW_KEY, pack
+from intakehouse.llm.documents import ROW_KEY, let, pack
 from intakehouse.operators.joins import lookup
 from intakehouse.sources.scratch import materialize
 
@@ -80,7 +80,7 @@ def remove_repeats(
             "doc_id",
             F.length("data").cast("bigint").alias("n_bytes"),
             "removed",
-            _without(F.col("data"), F.col("removed")).alias("kept"),
+            let(F.col("data"), lambda data: _without(data, F.col("removed"))).alias("kept"),
         )
     )
 
@@ -116,19 +116,21 @@ def _segments(keyed: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
         meet = (run["stop"] == following["start"]) & (run["lane"] == following["lane"])
         return meet.eqNullSafe(True)
 
-    def cut(first: Column, last: Column) -> Column:
+    def cut(data: Column, first: Column, last: Column) -> Column:
         size = last["stop"] - first["start"] + (length - 1)
         return F.struct(
             first["start"].alias("offset"),
             first["lane"]["home"].alias("home"),
-            F.substring("data", first["start"] + 1, size).alias("bytes"),
+            F.substring(data, first["start"] + 1, size).alias("bytes"),
         )
 
     firsts = F.filter("runs", lambda run, n: ~joined(F.get("runs", n - 1), run))
     lasts = F.filter("runs", lambda run, n: ~joined(run, F.get("runs", n + 1)))
+    # Every read of a binary column copies it, so it is read once for all of its segments.
+    pieces = let(F.col("data"), lambda data: F.zip_with(firsts, lasts, partial(cut, data)))
     return (
         _attach(keyed, per_text, "inner")
-        .select("key", F.inline(F.zip_with(firsts, lasts, cut)))
+        .select("key", F.inline(pieces))
         .withColumn("segment", F.substring(F.unhex(F.sha2("bytes", 256)), 1, 16))
     )
 
