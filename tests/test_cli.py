@@ -85,7 +85,7 @@ def test_purged_applicants_leave_no_trace_and_do_not_come_back(spark, run, loade
     }
     tables = map(pq.read_table, tmp_path.rglob("*.parquet"))
     stored = (row for table in tables for row in table.to_pylist())
-    assert {int(row["applicant_id"]) for row in stored if "applicant_id" in row} == {3, 4}
+    assert {int(row["applicant_id"]) for row in stored if "applicant_id" in row} == {3}
 
 
 def test_a_strict_landing_fails_on_a_refused_file(run, tmp_path):
