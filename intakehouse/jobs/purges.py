@@ -95,7 +95,8 @@ def _copy_without(source: Warehouse, target: Warehouse, lapsed: DataFrame) -> No
     }
     concurrently(source.spark, *(partial(target.replace, *copy) for copy in copies.items()))
     if FACT_STATE in source.marks:
-        target.marks[FACT_STATE] = {"rebuilt": True}
+        # With nothing on record as merged, the next increment goes through the whole log.
+        target.marks[FACT_STATE] = {"rebuilt": source.marks[FACT_STATE].get("rebuilt", False)}
 
 
 def _with_person(warehouse: Warehouse, table: Table) -> DataFrame:

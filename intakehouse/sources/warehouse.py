@@ -116,7 +116,7 @@ class Warehouse:
             old, rows = self._live_parts(table, buckets), table.conform(rows, self.run_ts)
             coarser = ("",) if buckets is None else ("", _LIVE)
             mixed = self._scan(table, *(part for part in old if _partition(part) in coarser))
-            rows = rows.union(mixed.where(~self._is_live(table, buckets)))
+            rows = rows.union(mixed.where(~self._is_live(table, buckets).eqNullSafe(True)))
             new = self._write_partitions(table, rows, in_buckets=bool(buckets))
             keys = self.used_keys(table) if buckets and table.surrogate else None
             self._set(table, [*sorted(set(self._parts.get(table.name, ())) - set(old)), *new])

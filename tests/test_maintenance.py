@@ -10,6 +10,7 @@ from intakehouse.jobs import gates, increments, landing, repairs, transforms
 from intakehouse.operators import rules
 from intakehouse.plans import checks
 from intakehouse.plans.mart import accepted_offers
+from intakehouse.plans.qualifications import retry_rejects
 from intakehouse.plans.star import Star
 from intakehouse.queries import inputs
 from intakehouse.sources.tables import timestamp
@@ -100,6 +101,16 @@ def test_recovered_rejects_are_inserted_once_and_stay_on_record(stored):
     assert contents(stored) == after
 
 
+def test_a_dated_reject_entry_is_retried_before_an_undated_one(spark):
+    entries = [
+        dict(qualification_id="Q1", applicant_id="1"),
+        dict(qualification_id="Q1", applicant_id="2", reject_ts=LOADS[0]),
+    ]
+    rejects = table_frame(spark, schemas.REJECT_QUALIFICATIONS, *entries)
+    nothing = schemas.DIM_QUALIFICATION.scan(spark)
+    assert bag(retry_rejects(rejects, nothing, nothing), "applicant_id") == {(2,): 1}
+
+
 def test_an_unreadable_value_holds_back_its_load_and_later_ones(warehouse, tmp_path):
     sound = Delivery(datetime(2024, 5, 1), {"applicants_3.csv": FIRST.files["applicants.csv"]})
     for delivery in (FIRST, SECOND):

@@ -123,3 +123,9 @@ def test_the_mart_follows_changes_to_rows_that_do_not_name_the_applicant(spark,
     send(1, schemas.RAW_COURSES, dict(course_code="C", course_name="Art"))
     send(1, schemas.RAW_QUALIFICATIONS, score | {"applicant_id": "3"})
     assert outcomes() == bag([(1, "Art", None), (2, None, None), (3, None, 70)])
+
+
+def test_the_mart_of_a_loaded_warehouse_is_not_streamed_over(spark, empty_dir, tmp_path):
+    loaded = inputs.working_copy(spark, empty_dir)
+    with pytest.raises(FileExistsError, match="loaded in batches"):
+        mart.maintain_mart(spark, str(tmp_path), loaded.root.uri)
