@@ -9,7 +9,7 @@ all shards together fit the broadcast limit, scoring is one pass without a shuff
 shards stay where they are and the probes travel to them, with the same results.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -110,16 +110,17 @@ def score_documents(
 
 def _score_by_broadcast(texts: DataFrame, model: Model) -> DataFrame:
     smoothing, shard_count = model.smoothing, model.shard_count
-    shards = {row.shard: row for row in model.shards.toLocalIterator()}
     shared = texts.sparkSession.sparkContext.broadcast(
-        _joined([shards.pop(number, None) for number in range(shard_count)])
+        _joined(((row.shard, row) for row in model.shards.toLocalIterator()), shard_count)
     )
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counts_of(keys: np.ndarray) -> np.ndarray:
             return _look_up(shared.value, _shard_of(keys, shard_count), keys)
 
-        return (_score_chunk(chunk, smoothing, counts_of) for chunk in _chunks(batches))
+        yield from (_score_chunk(chunk, smoothing, counts_of) for chunk in _chunks(batches))
+        # Every idle worker would otherwise keep a copy. The next task reads the executor's again.
+        vars(shared).pop("_value", None)
 
     return texts.mapInArrow(score, _SCORES)
 
@@ -145,7 +146,7 @@ def _score_by_exchange(texts: DataFrame, model: Model) -> DataFrame:
                 yield questions.append_column("chunk", pa.repeat(chunk, len(questions)))
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        tables, answers = _joined(shard.to_pylist() or [None]), []
+        tables, answers = _joined(enumerate(shard.to_pylist()), 1), []
         for asked in questions["keys"]:
             keys = np.frombuffer(asked.as_buffer(), np.uint64)
             answers.append(_look_up(tables, np.zeros(len(keys), np.int64), keys).tobytes())
@@ -245,25 +246,31 @@ def _build_shard(
     )
 
 
-def _joined(shards: list) -> tuple[np.ndarray, ...]:
-    """The cells of consecutive shards, the bounds of each filter, and their words and counts."""
-    shards = [shard or {"cells": bytes(8), "words": b"", "counts": b""} for shard in shards]
-    cells, words, counts = (
-        np.frombuffer(b"".join(shard[name] for shard in shards), np.uint64)
-        for name in ("cells", "words", "counts")
-    )
-    return cells, np.cumsum([0, *(len(shard["cells"]) // 8 for shard in shards)]), words, counts
-
-
-def _look_up(tables: tuple[np.ndarray, ...], shard: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    cells, bounds, words, word_counts = tables
-    counts = np.zeros(len(keys))
-    single = keys & _SINGLE == _SINGLE
-    if len(words):
-        place = np.searchsorted(words[:-1], keys[single])
-        counts[single] = np.where(words[place] == keys[single], word_counts[place], 0)
-    first, size = bounds[shard[~single]], np.diff(bounds)[shard[~single]]
-    counts[~single] = frequency_bloom.estimate(cells, first, size, keys[~single])
+def _joined(shards: Iterable[tuple[int, Mapping]], count: int) -> tuple:
+    """Numbered shards, taken one at a time and in any order, as the tables for ``_look_up``."""
+    # Shards that are missing share one empty cell.
+    cells, first, size, vocabularies = bytearray(8), np.zeros(count, int), np.ones(count, int), {}
+    for number, shard in shards:
+        first[number], size[number] = len(cells) // 8, len(shard["cells"]) // 8
+        cells += shard["cells"]
+        if shard["words"]:
+            words, counts = (np.frombuffer(shard[name], np.uint64) for name in ("words", "counts"))
+            vocabularies[number] = words, counts.astype(np.min_scalar_type(counts.max()))
+    return np.frombuffer(cells, np.uint64), first, size, vocabularies
+
+
+def _look_up(tables: tuple, shard: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The counts of ascending keys: exact for single tokens, and from the filter for the rest."""
+    cells, first, size, vocabularies = tables
+    counts, longer = np.zeros(len(keys)), keys & _SINGLE == 0
+    own = shard[longer]
+    counts[longer] = frequency_bloom.estimate(cells, first[own], size[own], keys[longer])
+    single = np.flatnonzero(~longer)
+    for asked in np.split(single, run_starts(shard[single]))[1:]:
+        if shard[asked[0]] in vocabularies:
+            words, word_counts = vocabularies[shard[asked[0]]]
+            place = np.searchsorted(words[:-1], keys[asked])
+            counts[asked] = np.where(words[place] == keys[asked], word_counts[place], 0)
     return counts
 
 
