@@ -15,18 +15,18 @@ Hashes only decide where to look, so the result is exact.
 """
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intakehouse.llm.batches import GOLDEN, run_starts, slices, spread, whole_groups
 from intakehouse.llm.bwt import window_classes
 from intakehouse.llm.documents import ROW_KEY, let, pack
+from intakehouse.llm.settings import EARLY_SHUFFLE_CLEANUP, using
 from intakehouse.operators.joins import lookup
 from intakehouse.sources.scratch import materialize
 
@@ -36,7 +36,6 @@ BLOCK_BYTES = 1 << 19
 # The windows in a region of a text. No segment has more.
 _REGION = 1 << 15
 _BYTES_AT_ONCE = 1 << 16
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _ANCHORS = "doc_id bigint, text_hash bigint, start int, stop int, anchor bigint, copies int"
 # A range of repeated windows of a segment or, where ``hash`` is given, one window to compare.
@@ -60,7 +59,7 @@ def remove_repeats(
         raise ValueError("min_bytes must be positive")
     texts = pack(docs).select(*ROW_KEY, F.col("text").cast("binary").alias("data"))
     keyed = texts.select(_key(), "data")
-    with _early_shuffle_cleanup(docs.sparkSession):
+    with using(docs.sparkSession, EARLY_SHUFFLE_CLEANUP):
         anchors = materialize(texts.mapInArrow(partial(_anchor, min_bytes), _ANCHORS))
         places = materialize(_segments(keyed, anchors, min_bytes))
         windows = _repeated_windows(places, min_bytes, block_bytes)
@@ -85,17 +84,6 @@ def remove_repeats(
     )
 
 
-@contextmanager
-def _early_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Every step is written out, so its shuffle files can go as soon as it has ended."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def _segments(keyed: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
     """Each stretch of a text whose windows have shared anchors with one home, and its bytes."""
     region = F.floor(F.col("start") / _REGION)
