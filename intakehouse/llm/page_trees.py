@@ -4,7 +4,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 TEXT = "#text"
 # What an element's markup says it is. Most elements say nothing.
@@ -17,10 +17,7 @@ _BLOCKS = HEADINGS | set(
     td th tr ul""".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSHOWN = set(
-    """audio button canvas iframe noscript object script select style svg template textarea title
-    video""".split()
-)
+_UNSHOWN = set("audio button canvas iframe noscript object select svg template video".split())
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 # The words of a class, id or role that name the furniture around an article.
 _FURNITURE_NAME = re.compile(
@@ -40,6 +37,16 @@ _ENDED_BY = {
     **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
+# All that is not text: an element whose content is not markup and isn't shown, a comment, a
+# declaration, or a tag with its slash, name and attributes. Each may be cut off by the page's end.
+_MARKUP = re.compile(
+    r"""<(?: (script|style|textarea|title) (?![^\s/>]) (?: [^<]++ | <(?!/\1) )*+ [^>]*+ >?
+           | !-- .*? (?: --> | \Z )
+           | [!?] [^>]*+ >?
+           | (/?) ([a-z][^\s/>]*+) ((?: [^>=]++ | = \s*+ (?: "[^"]*+" | '[^']*+' )?+ )*+) >? )""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # As in browsers, deeper elements become siblings. Their text is kept.
 _MAX_DEPTH = 64
 
@@ -47,7 +54,7 @@ _MAX_DEPTH = 64
 Label = tuple[str, str, str]
 
 
-@dataclass
+@dataclass(slots=True)
 class Block:
     """A text that is shown as one block, its number in the page, and how much of it is links."""
 
@@ -56,7 +63,7 @@ class Block:
     link_chars: int
 
 
-@dataclass
+@dataclass(slots=True)
 class Node:
     """An element that holds text, or a slot: a leaf with the blocks at one place in the tree."""
 
@@ -81,15 +88,21 @@ def parse_page(html: str) -> Node:
     that differ only in their number of paragraphs or menu items have the same ``shape``.
     """
     builder = _TreeBuilder()
-    # The standard parser raises on unknown marked sections, which browsers read as comments.
-    builder.feed(html.replace("<![", "<!-["))
-    builder.close()
+    first_text, *pieces = _MARKUP.split(html.removeprefix("\ufeff"))
+    builder.add_text(first_text)
+    for slash, tag, attributes, text in zip(*(pieces[group::5] for group in range(1, 5))):
+        if slash:
+            builder.close(tag.lower())
+        elif tag:
+            builder.open(tag.lower(), attributes)
+        if text:
+            builder.add_text(text)
     builder.end_block()
     _fold(builder.root)
     return builder.root
 
 
-@dataclass
+@dataclass(slots=True)
 class _Open:
     tag: str
     node: Node
@@ -99,28 +112,32 @@ class _Open:
     in_link: bool = False
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.root = Node(("html", "", PLAIN))
         self._stack = [_Open("", self.root, depth=0, block=0)]
         self._open_tags: Counter[str] = Counter()
+        self._labels: dict[tuple, Label] = {}
         self._pieces: list[str] = []
         self._link_chars = self._blocks = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, spelled_attributes: str) -> None:
         if tag in _BLOCKS:
             self._break()
             ended = _ENDED_BY.get(tag, set()) | {"p"}
             while (open_tag := self._stack[self._stack[-1].block].tag) in ended:
-                self.handle_endtag(open_tag)
+                self.close(open_tag)
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         if tag in _VOID or tag in ("html", "head"):
             return
-        attributes = {name: value or "" for name, value in attrs}
-        label, outer = _label(tag, attributes), self._stack[-1]
-        hides = tag in _UNSHOWN or _is_hidden(attributes)
+        if tag in _UNSHOWN and spelled_attributes.endswith("/"):
+            return
+        found = _ATTRIBUTE.findall(spelled_attributes) if spelled_attributes else ()
+        attributes = {name.lower(): value.strip("\"'") for name, value in found}
+        names, outer = (tag, *map(attributes.get, ("class", "id", "role"))), self._stack[-1]
+        label = self._labels.get(names) or self._labels.setdefault(names, _label(*names))
+        hides = tag in _UNSHOWN or bool(attributes) and _is_hidden(attributes)
         hides |= tag not in _BLOCKS and label[2] == FURNITURE
         opened = _Open(tag, outer.node, outer.depth, outer.block, outer.hidden or hides)
         opened.in_link = outer.in_link or (tag == "a" and "href" in attributes)
@@ -132,7 +149,7 @@ class _TreeBuilder(HTMLParser):
         self._stack.append(opened)
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._break()
         while self._open_tags[tag]:
@@ -143,10 +160,10 @@ class _TreeBuilder(HTMLParser):
             if closed == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         if not self._stack[-1].hidden:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._stack[-1].in_link else 0
+            self._pieces.append(unescape(text))
+            self._link_chars += len(text.strip()) if self._stack[-1].in_link else 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -156,7 +173,7 @@ class _TreeBuilder(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
     def _break(self) -> None:
-        if not self._stack[-1].hidden:
+        if self._pieces and not self._stack[-1].hidden:
             self.end_block()
 
 
@@ -164,21 +181,22 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
 
 
-def _label(tag: str, attributes: dict[str, str]) -> Label:
-    first_class, words = "", []
-    if attributes:
-        classes = attributes.get("class", "").split()
-        first_class = re.sub(r"\d+", "", classes[0]) if classes else ""
-        names = [*classes, attributes.get("id", ""), attributes.get("role", "")]
-        named = " ".join(name for name in names if not _DESCRIPTIVE.match(name))
-        words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", named)]
+def _label(tag: str, class_list: str | None, element_id: str | None, role: str | None) -> Label:
+    classes = (class_list or "").split()
+    first_class = re.sub(r"\d+", "", classes[0]) if classes else ""
+    words = [
+        word.lower()
+        for name in (*classes, element_id, role)
+        if name and not _DESCRIPTIVE.match(name)
+        for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)
+    ]
     # A heading's id usually repeats its words, so it says nothing about what the heading is.
     is_named = tag not in HEADINGS and tag not in ("body", "main")
     if tag in _FURNITURE_TAGS or is_named and any(map(_FURNITURE_NAME.fullmatch, words)):
         return tag, first_class, FURNITURE
     if tag == "header" or is_named and "header" in words:
         return tag, first_class, HEADER
-    return tag, first_class, ARTICLE if "article" in (tag, attributes.get("role")) else PLAIN
+    return tag, first_class, ARTICLE if "article" in (tag, role) else PLAIN
 
 
 def _fold(node: Node) -> None:

@@ -5,7 +5,8 @@ aligned into one tree by simple tree matching (Yang, 1991). A slot whose text ne
 template; those that vary are content, if they lie in the article. Menus, adverts and comments vary
 too, and are told from the article by their markup, their links and their place in the tree.
 
-Every page takes part, but only digests are shuffled, and a task sees shapes instead of pages.
+Every page takes part and is parsed once. Only digests are shuffled, and the task that aligns a
+host sees shapes instead of pages.
 """
 
 import json
@@ -15,11 +16,12 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh64_digest
 
 from intakehouse.functions.comparing import ascending
 from intakehouse.llm import page_trees
+from intakehouse.llm.batches import text_slices
 from intakehouse.llm.page_trees import ARTICLE, FURNITURE, HEADER, HEADINGS, TEXT, Label, Node
 from intakehouse.operators.joins import lookup
 from intakehouse.operators.ranking import first_per_key
@@ -29,6 +31,7 @@ from intakehouse.sources.scratch import materialize
 MIN_PAGES = 4
 # About so many shapes are aligned into one wrapper. A host with more gets several wrappers.
 WRAPPER_SHAPES = 200
+_BYTES_AT_ONCE = 2 << 20
 _MAX_LINK_SHARE = 0.7
 # The share of the varying text that makes an element the article, with a headline or without.
 _HEADLINED_SHARE, _DOMINANT_SHARE = 0.2, 0.6
@@ -36,18 +39,17 @@ _PROSE = HEADINGS | {"p", "blockquote", "pre", "ul", "ol", "dl", "figure", TEXT}
 
 _SHAPE_KEY = ("host", "shape_id")
 _SLOT = pa.struct({"digest": pa.binary(), "chars": pa.int64(), "link_chars": pa.int64()})
-_SURVEYS = pa.schema(
+_PARSED = pa.schema(
     {
-        "host": pa.string(),
+        "page_id": pa.int64(),
+        "url": pa.string(),
         "shape_id": pa.binary(),
         "shape": pa.string(),
         "page": pa.binary(),
         "slots": pa.list_(_SLOT),
+        "blocks": pa.list_(pa.struct({"slot": pa.int32(), "text": pa.string()})),
     }
 )
-_BLOCKS = pa.struct(
-    {"shape_id": pa.binary(), "slots": pa.list_(pa.int32()), "texts": pa.list_(pa.string())}
-)
 _WRAPPERS = pa.schema(
     {"host": pa.string(), "shape_id": pa.binary(), "is_content": pa.list_(pa.bool_())}
 )
@@ -64,24 +66,17 @@ def extract_main_text(
     judged by its markup alone. Repeated rows and copies each get their text, but count as one page,
     so a copied article is not template. Other columns are ignored, and no rows give no rows.
     """
-
-    @F.arrow_udf(from_arrow_type(_BLOCKS))
-    def text_blocks(htmls: pa.Array) -> pa.Array:
-        return pa.array((_blocks(html.as_py() or "") for html in htmls), _BLOCKS)
-
-    wrappers = materialize(induce_wrappers(pages, min_pages, wrapper_shapes))
-    parsed = pages.select("page_id", "url", _host(), text_blocks("html").alias("page"))
-    content = F.filter("texts", lambda _, number: F.col("is_content")[F.col("slots")[number]])
-    return lookup(parsed.select("page_id", "url", "host", "page.*"), wrappers, _SHAPE_KEY).select(
-        "page_id", "url", F.coalesce(F.array_join(content, "\n\n"), F.lit("")).alias("text")
+    given = pages.select(F.col("page_id").cast("bigint"), "url", "html")
+    parsed = materialize(given.mapInArrow(_parse, from_arrow_schema(_PARSED))).select("*", _host())
+    wrappers = materialize(_wrappers(parsed, min_pages, wrapper_shapes))
+    content = F.filter("blocks", lambda block: F.col("is_content")[block["slot"]])
+    return lookup(parsed, wrappers, _SHAPE_KEY).select(
+        "page_id", "url", F.array_join(content["text"], "\n\n").alias("text")
     )
 
 
-def induce_wrappers(
-    pages: DataFrame, min_pages: int = MIN_PAGES, wrapper_shapes: int = WRAPPER_SHAPES
-) -> DataFrame:
+def _wrappers(parsed: DataFrame, min_pages: int, wrapper_shapes: int) -> DataFrame:
     """For each ``host`` and ``shape_id`` of a page with text, whether each slot ``is_content``."""
-    surveys = pages.select(_host(), "html").mapInArrow(_survey, from_arrow_schema(_SURVEYS))
     evidence = F.struct(
         F.count("*").alias("pages"),
         F.when(F.min("slot.digest") == F.max("slot.digest"), F.min("slot.digest")).alias("digest"),
@@ -90,7 +85,7 @@ def induce_wrappers(
     )
     in_order = F.sort_array(F.collect_list(F.struct("number", "evidence")))["evidence"]
     shapes = materialize(
-        first_per_key(surveys, [*_SHAPE_KEY, "page"], ascending("slots"))
+        first_per_key(parsed, [*_SHAPE_KEY, "page"], ascending("slots"))
         .select(*_SHAPE_KEY, F.inline(F.transform("slots", _numbered_slot)))
         .groupBy(*_SHAPE_KEY, "number")
         .agg(F.max("shape").alias("shape"), evidence.alias("evidence"))
@@ -123,38 +118,27 @@ def _digest(slots: Iterable[Node]) -> bytes:
     return xxh64_digest("\n".join(block.text for slot in slots for block in slot.blocks).encode())
 
 
-def _survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def describe(host: pa.Scalar, html: pa.Scalar) -> dict:
-        tree = page_trees.parse_page(html.as_py() or "")
-        shape = json.dumps(tree.shape)
-        slots = [
-            (
-                _digest([slot]),
-                sum(len(block.text) for block in slot.blocks),
-                sum(block.link_chars for block in slot.blocks),
-            )
-            for slot in tree.slots()
-        ]
-        page = _digest(tree.slots(skipping=FURNITURE))
-        shape_id = xxh64_digest(shape.encode())
-        return dict(host=host.as_py(), shape_id=shape_id, shape=shape, page=page, slots=slots)
-
+def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = list(map(describe, batch["host"], batch["html"]))
-        yield pa.RecordBatch.from_pylist(rows, _SURVEYS)
+        for rows in text_slices(batch["html"].fill_null(""), _BYTES_AT_ONCE):
+            pages = [page | _describe(page["html"] or "") for page in batch[rows].to_pylist()]
+            yield pa.RecordBatch.from_pylist(pages, _PARSED)
 
 
-def _blocks(html: str) -> dict:
+def _describe(html: str) -> dict:
+    """A page's shape, its slots and blocks, and a digest that copies of the ``page`` share."""
     tree = page_trees.parse_page(html)
-    blocks = sorted(
-        (block.number, number, block.text)
-        for number, slot in enumerate(tree.slots())
-        for block in slot.blocks
-    )
+    shape, slots, blocks = json.dumps(tree.shape), [], []
+    for number, slot in enumerate(tree.slots()):
+        chars = sum(len(block.text) for block in slot.blocks)
+        slots.append((_digest([slot]), chars, sum(block.link_chars for block in slot.blocks)))
+        blocks += ((block.number, number, block.text) for block in slot.blocks)
     return {
-        "shape_id": xxh64_digest(json.dumps(tree.shape).encode()),
-        "slots": [slot for _, slot, _ in blocks],
-        "texts": [text for _, _, text in blocks],
+        "shape_id": xxh64_digest(shape.encode()),
+        "shape": shape,
+        "page": _digest(list(tree.slots(skipping=FURNITURE)) or tree.slots()),
+        "slots": slots,
+        "blocks": [block[1:] for block in sorted(blocks)],
     }
 
 
