@@ -50,7 +50,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 # As in browsers, deeper elements become siblings. Their text is kept.
 _MAX_DEPTH = 64
 
-# An element's tag, its first class without digits, and what its markup says it is.
+# An element's tag, its first class without serial numbers, and what its markup says it is.
 Label = tuple[str, str, str]
 
 
@@ -84,6 +84,8 @@ class Node:
 def parse_page(html: str) -> Node:
     """The tree of any text, however broken its markup.
 
+    One line break is white space, and two in a row end a block.
+
     Of siblings with the same shape, all but the first and the last are folded into one. So pages
     that differ only in their number of paragraphs or menu items have the same ``shape``.
     """
@@ -120,6 +122,7 @@ class _TreeBuilder:
         self._labels: dict[tuple, Label] = {}
         self._pieces: list[str] = []
         self._link_chars = self._blocks = 0
+        self._ends_in_line_break = False
 
     def open(self, tag: str, spelled_attributes: str) -> None:
         if tag in _BLOCKS:
@@ -128,7 +131,10 @@ class _TreeBuilder:
             while (open_tag := self._stack[self._stack[-1].block].tag) in ended:
                 self.close(open_tag)
         if tag == "br":
+            if self._ends_in_line_break:
+                self._break()
             self.add_text(" ")
+            self._ends_in_line_break = True
         if tag in _VOID or tag in ("html", "head"):
             return
         if tag in _UNSHOWN and spelled_attributes.endswith("/"):
@@ -138,7 +144,8 @@ class _TreeBuilder:
         names, outer = (tag, *map(attributes.get, ("class", "id", "role"))), self._stack[-1]
         label = self._labels.get(names) or self._labels.setdefault(names, _label(*names))
         hides = tag in _UNSHOWN or bool(attributes) and _is_hidden(attributes)
-        hides |= tag not in _BLOCKS and label[2] == FURNITURE
+        # Highlighted code has classes such as "comment" too.
+        hides |= tag not in _BLOCKS and label[2] == FURNITURE and not self._open_tags["pre"]
         opened = _Open(tag, outer.node, outer.depth, outer.block, outer.hidden or hides)
         opened.in_link = outer.in_link or (tag == "a" and "href" in attributes)
         if tag in _BLOCKS or hides:
@@ -163,6 +170,7 @@ class _TreeBuilder:
     def add_text(self, text: str) -> None:
         if not self._stack[-1].hidden:
             self._pieces.append(unescape(text))
+            self._ends_in_line_break &= text.isspace()
             self._link_chars += len(text.strip()) if self._stack[-1].in_link else 0
 
     def end_block(self) -> None:
@@ -183,7 +191,7 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 def _label(tag: str, class_list: str | None, element_id: str | None, role: str | None) -> Label:
     classes = (class_list or "").split()
-    first_class = re.sub(r"\d+", "", classes[0]) if classes else ""
+    first_class = re.sub(r"\d{3,}", "", classes[0]) if classes else ""
     words = [
         word.lower()
         for name in (*classes, element_id, role)

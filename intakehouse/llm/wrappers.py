@@ -33,9 +33,13 @@ MIN_PAGES = 4
 WRAPPER_SHAPES = 200
 _BYTES_AT_ONCE = 2 << 20
 _MAX_LINK_SHARE = 0.7
+# In a shape's mean length of a slot, the mean of the whole wrapper counts as so many pages.
+_PRIOR_PAGES = 3
 # The share of the varying text that makes an element the article, with a headline or without.
 _HEADLINED_SHARE, _DOMINANT_SHARE = 0.2, 0.6
 _PROSE = HEADINGS | {"p", "blockquote", "pre", "ul", "ol", "dl", "figure", TEXT}
+# Children of these are parts of the layout, even if they look alike.
+_FRAMES = {"html", "body", "table", "tr"}
 
 _SHAPE_KEY = ("host", "shape_id")
 _SLOT = pa.struct({"digest": pa.binary(), "chars": pa.int64(), "link_chars": pa.int64()})
@@ -146,18 +150,25 @@ def _describe(html: str) -> dict:
 class _Aligned:
     """A node of a wrapper, with what the pages hold there.
 
-    A slot has a ``digest`` as long as its text is the same on all of them. ``weight`` is the
-    varying text below a node that may belong to the article.
+    A slot has a ``digest`` as long as its text is the same on all of them, and its ``members`` are
+    the slots of the shapes that were aligned with it. ``weight`` is the varying text below a node
+    that may belong to the article.
     """
 
     label: Label
     children: list["_Aligned"] = field(default_factory=list)
     pages: int = 0
     digest: bytes | None = None
-    chars: int = 0
-    link_chars: int = 0
+    chars: float = 0
+    link_chars: float = 0
     members: list[tuple[int, int]] = field(default_factory=list)
-    weight: int = 0
+    weight: float = 0
+
+    def slots(self) -> Iterator["_Aligned"]:
+        if self.label[0] == TEXT:
+            yield self
+        for child in self.children:
+            yield from child.slots()
 
     def descendants(self) -> Iterator["_Aligned"]:
         """This node and those below it, as far as they have weight."""
@@ -176,23 +187,36 @@ class _Aligned:
 
 def _induce(shapes: list[dict], min_pages: int) -> pa.Table:
     shapes.sort(key=lambda shape: (-len(shape["slots"]), shape["shape_id"]))
-    wrapper, *others = (
-        _tree(json.loads(shape["shape"]), number, enumerate(shape["slots"]))
-        for number, shape in enumerate(shapes)
-    )
+
+    def trees() -> Iterator[_Aligned]:
+        for number, shape in enumerate(shapes):
+            yield _tree(json.loads(shape["shape"]), number, enumerate(shape["slots"]))
+
+    wrapper, *others = trees()
     for tree in others:
         _merge(wrapper, tree, _match(wrapper, tree)[1])
-    _weigh(wrapper, _varying_chars(wrapper))
-    for shape in shapes:
-        shape["is_content"] = [False] * len(shape["slots"])
-    for part in _article(wrapper):
-        for slot in _article_slots(part):
-            if slot.digest is None or slot.pages < min_pages:
-                for shape, number in slot.members:
-                    shapes[shape]["is_content"][number] = True
+    aligned = {member: slot for slot in wrapper.slots() for member in slot.members}
+    # A host may have several layouts, so the article is looked for in each shape.
+    for shape, tree in zip(shapes, trees()):
+        slots = list(tree.slots())
+        for slot in slots:
+            _inform(slot, aligned[slot.members[0]])
+        _weigh(tree, _varying_chars(tree))
+        article = {slot for part in _article(tree) for slot in _article_slots(part)}
+        shape["is_content"] = [
+            slot in article and (slot.digest is None or slot.pages < min_pages) for slot in slots
+        ]
     return pa.Table.from_pylist(shapes, _WRAPPERS)
 
 
+def _inform(slot: _Aligned, aligned: _Aligned) -> None:
+    """Let a shape's slot take on whether the wrapper's varies, and mean lengths for its sums."""
+    prior, pages = _PRIOR_PAGES / aligned.pages, slot.pages + _PRIOR_PAGES
+    slot.chars = (slot.chars + prior * aligned.chars) / pages
+    slot.link_chars = (slot.link_chars + prior * aligned.link_chars) / pages
+    slot.digest, slot.pages = aligned.digest, aligned.pages
+
+
 def _tree(shape: list, shape_number: int, slots: Iterator[tuple[int, dict]]) -> _Aligned:
     label, *children = shape
     if label[0] == TEXT:
@@ -237,13 +261,13 @@ def _merge(ours: _Aligned, theirs: _Aligned, chain: tuple) -> None:
     ours.children[:0] = theirs.children[:unplaced]
 
 
-def _varying_chars(node: _Aligned) -> int:
+def _varying_chars(node: _Aligned) -> float:
     if node.children:
         return sum(map(_varying_chars, node.children))
     return 0 if node.digest is not None and node.pages > 1 else node.chars
 
 
-def _weigh(node: _Aligned, page_weight: int) -> None:
+def _weigh(node: _Aligned, page_weight: float) -> None:
     """Sum up the evidence, and cut off the furniture and the lists of links."""
     if node.label[0] == TEXT:
         node.weight = _varying_chars(node)
@@ -257,7 +281,8 @@ def _weigh(node: _Aligned, page_weight: int) -> None:
     is_links = tag in ("ul", "ol", "div") and node.link_chars > _MAX_LINK_SHARE * node.chars
     if kind == FURNITURE or is_links and not node.holds("h1", "p"):
         # Some sites wrap the whole page in a form, or name its frame after the sidebar.
-        if 2 * node.weight > page_weight and node.holds("h1", "main") and node.holds("p"):
+        is_frame = node.holds("p") and (tag == "form" or node.holds("h1", "main"))
+        if is_frame and 2 * node.weight > page_weight:
             node.label = (tag, name, page_trees.PLAIN)
         else:
             node.children, node.chars, node.link_chars, node.weight = [], 0, 0, 0
@@ -292,8 +317,9 @@ def _narrower(region: _Aligned) -> _Aligned | None:
             return part
     heaviest = max(containers, key=lambda part: part.weight)
     has_prose_beside = any(part.label[0] in _PROSE for part in parts)
-    has_its_like_beside = sum(part.label == heaviest.label for part in containers) > 1
-    if heaviest.weight < _DOMINANT_SHARE * total or has_prose_beside or has_its_like_beside:
+    alike = sum(part.label == heaviest.label for part in containers)
+    is_a_section = alike > 1 and (heaviest.label[0] == "section" or region.label[0] not in _FRAMES)
+    if heaviest.weight < _DOMINANT_SHARE * total or has_prose_beside or is_a_section:
         return None
     return heaviest
 

@@ -24,12 +24,16 @@ SITES = {
         </main><form><label>{noise}</label></form><footer>{noise}</footer>""",
     "unnamed": """<div class=a1><a href=/>{noise}</a></div><div class=b>We use cookies.</div>
         <div class=c><div class=d><h1>{title}</h1><div class=e>Read this first.</div>{body}</div>
-        <div class=f><div><p>{noise}</p><p>{noise}</p></div></div></div><div class=g>{noise}</div>""",
+        <div class=f><div><p>{noise}</p><p>{noise}</p></div></div></div>
+        <div class=g>{noise}</div>""",
     "tables": """<form><table><tr><td class=leftSidebar>{noise}<td><h1>{title}</h1><div>{body}</div>
         <tr><td>Made with pride by the site's many makers.</table></form>""",
+    "bare": """<body><div><a href=/>{noise}</a> | <a href=/>Home</a></div><h2>{title}</h2>
+        <div>{body}</div><div><h3>See also</h3><p>{noise}</p></div><div>(c) The site</div>""",
     "split": """<body class=has-sidebar><h1 id=menu>{title}</h1><div class=x>{body}
         <div class="ad-slot">{noise}</div></div><div>{noise}</div>""",
 }
+PIECES = "<p> </p> <div> </div> <b> </b> <li> <td> <h1> <br> <hr> x".split()
 ALONE = {
     None: "",
     "": "",
@@ -37,28 +41,33 @@ ALONE = {
     "<nav>Only a menu</nav><script>'<p>x</p>'</script><!-- <p>y</p> -->": "",
     "<p>a<b>b</b>c<br>d&nbsp;<p><i>e<p hidden>f<p>g<button>h</button>i": "abc d\n\ne\n\ngi",
     "<![if x]><![odd]><ul><li>a<li>b<ul><li>c</ul>d</ul></div>": "a\n\nb\n\nc\n\nd",
+    "\ufeff<P title='a>b'>1 < 2<svg/> &lt;i&gt;<SCRIPT>x</script ><p>cut<a b=": "1 < 2 <i>\n\ncut",
+    "<p>a<span class=ad>b</span><pre>c <span class=comment># d</span>": "a\n\nc # d",
+    "<td>a<br>b<br/>\n<br>c": "a b\n\nc",
     "<div>" * 5_000 + "deep": "deep",
     "".join(f"<p>{n}<h2>h" for n in range(20_000)): "\n\n".join(f"{n}\n\nh" for n in range(20_000)),
 }
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <b> </b> <li> <td> <h1> <br> <hr> x".split())))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_no_nesting_of_tags_loses_or_reorders_text(pieces):
     html = "".join(f" {n} " if piece == "x" else piece for n, piece in enumerate(pieces))
     blocks = sorted((b.number, b.text) for slot in parse_page(html).slots() for b in slot.blocks)
     assert " ".join(text for _, text in blocks).split() == re.findall(r" (\d+) ", html)
 
 
-@pytest.mark.parametrize("wrapper_shapes", [2, 200])
-def test_constant_text_is_template_and_varying_text_is_content(spark, rng, wrapper_shapes):
+@pytest.mark.parametrize(
+    ("host", "wrapper_shapes"), [("{}", 2), ("one", 200)], ids=["split hosts", "mixed layouts"]
+)
+def test_constant_text_is_template_and_varying_text_is_content(spark, rng, host, wrapper_shapes):
     rows, expected = [], []
     for site, template in SITES.items():
         for _ in range(40):
             title, paragraphs = prose(rng, 4), [prose(rng, 30) for _ in range(rng.randint(1, 5))]
             body = "".join(f"<p>{text}</p>" for text in paragraphs)
             html = template.format(title=title, body=body, noise=prose(rng, 5))
-            rows.append((len(rows), f"https://{site.upper()}.test:80/{len(rows)}", html))
+            rows.append((len(rows), f"https://{host.format(site)}.Test:80/{len(rows)}", html))
             expected.append((*rows[-1][:2], "\n\n".join([title, *paragraphs])))
     found = extract_main_text(frame(spark, PAGES, rows), wrapper_shapes=wrapper_shapes)
     assert sorted(bag(found).elements()) == expected
