@@ -24,6 +24,7 @@ from xxhash import xxh64_intdigest
 from intakehouse.llm import frequency_bloom
 from intakehouse.llm.batches import hash_ngrams, hash_words, run_starts, text_slices
 from intakehouse.llm.documents import pack
+from intakehouse.llm.settings import SMALL_ARROW_BATCHES, using
 from intakehouse.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 192 << 20
@@ -35,6 +36,7 @@ _END = np.uint64(xxh64_intdigest(b""))
 # The lowest bit of a key is set for a single token, and clear for a longer n-gram.
 _SINGLE = np.uint64(1)
 
+_COUNTS = "shard bigint, keys binary, n binary"
 _SHARDS = "shard bigint, cells binary, words binary, counts binary, tokens bigint, bytes bigint"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -82,11 +84,9 @@ def train(
     texts = pack(docs).select("doc_id", "text")
     text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     shard_count = ceil(text_bytes * max(order - 1, 1) / shard_text_bytes)
-    shards = materialize(
-        texts.mapInArrow(partial(_count, order, shard_count), "shard bigint, keys binary, n binary")
-        .groupBy("shard")
-        .applyInArrow(_build_shard, _SHARDS)
-    )
+    counts = texts.mapInArrow(partial(_count, order, shard_count), _COUNTS)
+    with using(docs.sparkSession, SMALL_ARROW_BATCHES):
+        shards = materialize(counts.groupBy("shard").applyInArrow(_build_shard, _SHARDS))
     totals = shards.agg(F.sum("tokens"), F.sum(F.length("words")), F.sum("bytes")).first()
     tokens, word_bytes, size = (total or 0 for total in totals)
     return Model(Smoothing(order, prior, tokens, word_bytes // 8), shards, shard_count, size)
@@ -122,7 +122,10 @@ def _score_by_broadcast(texts: DataFrame, model: Model) -> DataFrame:
         # Every idle worker would otherwise keep a copy. The next task reads the executor's again.
         vars(shared).pop("_value", None)
 
-    return texts.mapInArrow(score, _SCORES)
+    with using(texts.sparkSession, SMALL_ARROW_BATCHES):
+        scores = materialize(texts.mapInArrow(score, _SCORES))
+    shared.destroy()
+    return scores
 
 
 def _score_by_exchange(texts: DataFrame, model: Model) -> DataFrame:
