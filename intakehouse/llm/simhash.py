@@ -48,24 +48,27 @@ def near_duplicate_groups(
     are linked like any other. Repeated rows and ids each get their row, other columns are ignored,
     and no rows give no rows.
     """
-    members, leaders = _groups(docs, shingle_words, max_distance)
-    leaders = leaders.select("fingerprint", F.col("doc_id").alias("component_id"))
-    return lookup(members.select("doc_id", "fingerprint"), leaders, ["fingerprint"])
+    members, grouped = _groups(docs, shingle_words, max_distance)
+    first_ids = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    components = lookup(grouped.select("fingerprint", "group"), first_ids, ["group"]).drop("group")
+    return lookup(members.select("doc_id", "fingerprint"), components, ["fingerprint"])
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``: the lowest id, with null last."""
-    _, leaders = _groups(docs, shingle_words, max_distance)
-    key = F.struct(*ROW_KEY).alias("key")
+    _, grouped = _groups(docs, shingle_words, max_distance)
+    leaders = first_per_key(grouped, ["group"], ascending(*ROW_KEY))
+    # With one type on both sides, down to its nulls, the join reuses the shuffle of the texts.
+    key = F.struct(*ROW_KEY).cast("struct<doc_id:bigint,text_hash:bigint>").alias("key")
     rows = pack(docs, tie=tie_break()).select("*", key)
     distinct_rows = first_per_key(rows, ["key"], ascending("tie"))
-    return unpack(distinct_rows.join(leaders.select(key).distinct(), "key", "semi"), docs)
+    return unpack(distinct_rows.join(leaders.select(key), "key", "semi"), docs)
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's key and fingerprint, and for each fingerprint the key of its group's first row.
+    """Each row's key and fingerprint, and each fingerprint's first row key and ``group``.
 
     Copies share a fingerprint, so the join and the components see each text once.
     """
@@ -74,11 +77,8 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Dat
     distinct = materialize(first_per_key(members, ["fingerprint"], ascending(*ROW_KEY)))
     links = spanning_links(distinct.select("fingerprint"), max_distance)
     components = connected_components(links).toDF("fingerprint", "group")
-    grouped = lookup(distinct, components, ["fingerprint"]).withColumn(
-        "group", F.coalesce("group", "fingerprint")
-    )
-    leaders = first_per_key(grouped.drop("fingerprint"), ["group"], ascending(*ROW_KEY))
-    return members, lookup(grouped.select("fingerprint", "group"), leaders, ["group"])
+    grouped = lookup(distinct, components, ["fingerprint"])
+    return members, grouped.withColumn("group", F.coalesce("group", "fingerprint"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 from intakehouse.llm import simhash
 from intakehouse.llm.hamming_trie import spanning_links
 from tests.llm.corpus import documents, lower_ascii, odd_docs, prose, words_of
-from tests.support import bag, frame
+from tests.support import bag, final_plan, frame
 
 
 def fingerprint(text: str | None) -> int:
@@ -78,5 +78,12 @@ def test_odd_rows_are_grouped_and_exactly_one_of_each_group_stays(spark, rng):
     )
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_texts_are_shuffled_once(spark, rng):
+    plan = final_plan(simhash.drop_near_duplicates(documents(spark, odd_docs(rng, long_words=9))))
+    text_side = plan[: plan.index("RoundRobinPartitioning")]
+    assert text_side.count("Exchange hashpartitioning") == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
