@@ -44,6 +44,18 @@ def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return group, np.arange(len(group)) - (np.cumsum(counts) - counts)[group]
 
 
+def to_binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive runs of so many numbers, each packed into one binary value."""
+    offsets = pa.array(np.append(0, np.cumsum(sizes)) * values.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
+def from_binary(packed: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The numbers in values from ``to_binary``, end to end."""
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype)
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.Table, np.ndarray]]:

@@ -6,7 +6,8 @@ distribution. Every longer n-gram of the corpus goes into the filter; none is pr
 
 The model is cut into shards by hash, so that no task builds more than a few megabytes of it. While
 all shards together fit the broadcast limit, scoring is one pass without a shuffle. Beyond it the
-shards stay where they are and the probes travel to them, with the same results.
+shards stay where they are and the probes travel to them, with the same results. A shard that nearly
+every text asks, such as the one with the commonest word, is copied to several tasks.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -22,8 +23,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from intakehouse.llm import frequency_bloom
-from intakehouse.llm.batches import hash_ngrams, hash_words, run_starts, text_slices
+from intakehouse.llm.batches import (
+    from_binary,
+    hash_ngrams,
+    hash_words,
+    run_starts,
+    text_slices,
+    to_binary,
+)
 from intakehouse.llm.documents import pack
+from intakehouse.llm.hot_keys import salt
 from intakehouse.llm.settings import SMALL_ARROW_BATCHES, using
 from intakehouse.sources.scratch import materialize
 
@@ -149,14 +158,14 @@ def _score_by_exchange(texts: DataFrame, model: Model) -> DataFrame:
                 yield questions.append_column("chunk", pa.repeat(chunk, len(questions)))
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        tables, answers = _joined(enumerate(shard.to_pylist()), 1), []
-        for asked in questions["keys"]:
-            keys = np.frombuffer(asked.as_buffer(), np.uint64)
-            answers.append(_look_up(tables, np.zeros(len(keys), np.int64), keys).tobytes())
-        return questions.drop_columns("keys").append_column("n", pa.array(answers, pa.binary()))
+        tables = _joined(enumerate(shard.to_pylist()), 1)
+        keys = from_binary(questions["keys"], np.uint64)
+        counts = _look_up(tables, np.zeros(len(keys), np.int64), keys)
+        sizes = pc.binary_length(questions["keys"]).to_numpy() // keys.itemsize
+        return questions.select(["shard", "chunk"]).append_column("n", to_binary(counts, sizes))
 
     def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        counts = np.frombuffer(b"".join(answers.sort_by("shard")["n"].to_pylist()), np.float64)
+        counts = from_binary(answers.sort_by("shard")["n"], np.float64)
         tokens = np.frombuffer(stored["tokens"][0].as_buffer(), np.uint64)
         lengths = np.frombuffer(stored["lengths"][0].as_buffer(), np.int64)
         chunk = (stored["ids"][0].values, tokens, lengths)
@@ -168,10 +177,11 @@ def _score_by_exchange(texts: DataFrame, model: Model) -> DataFrame:
             "chunk", F.monotonically_increasing_id()
         )
     )
+    questions = chunks.mapInArrow(ask, "shard bigint, keys binary, chunk bigint")
+    questions, shards, meeting = salt(questions, model.shards, ["shard"])
     answers = (
-        chunks.mapInArrow(ask, "shard bigint, keys binary, chunk bigint")
-        .groupBy("shard")
-        .cogroup(model.shards.groupBy("shard"))
+        questions.groupBy(meeting)
+        .cogroup(shards.groupBy(meeting))
         .applyInArrow(answer, "shard bigint, chunk bigint, n binary")
     )
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORES)
@@ -204,10 +214,8 @@ def _by_shard(shard_count: int, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per shard, with its part of the sorted ``keys`` and of the columns beside them."""
     shard = _shard_of(columns["keys"], shard_count)
     starts = run_starts(shard)
-    packed = {
-        name: [part.tobytes() for part in np.split(values, starts[1:])]
-        for name, values in columns.items()
-    }
+    sizes = np.diff(starts, append=len(shard))
+    packed = {name: to_binary(values, sizes) for name, values in columns.items()}
     return pa.record_batch({"shard": shard[starts], **packed})
 
 
@@ -228,8 +236,8 @@ def _build_shard(
 ) -> Iterator[pa.RecordBatch]:
     keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
     for batch in batches:
-        keys = np.append(keys, np.frombuffer(b"".join(batch["keys"].to_pylist()), np.uint64))
-        counts = np.append(counts, np.frombuffer(b"".join(batch["n"].to_pylist()), np.uint32))
+        keys = np.append(keys, from_binary(batch["keys"], np.uint64))
+        counts = np.append(counts, from_binary(batch["n"], np.uint32))
         order = np.argsort(keys)
         starts = run_starts(keys[order])
         keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts)

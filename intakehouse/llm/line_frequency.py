@@ -1,7 +1,8 @@
 """Quality rules: strip the lines that a host repeats across its documents, and reject what's thin.
 
 Built from Spark's own functions only. Line hashes are shuffled; texts stay where they are as long
-as the list of boilerplate is small enough for Spark to broadcast it.
+as the list of boilerplate is small enough for Spark to broadcast it. Beyond that they go to their
+host's list, and a large host is salted.
 """
 
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from intakehouse.llm.documents import (
     word_count,
     words,
 )
+from intakehouse.llm.hot_keys import salted_lookup
 from intakehouse.operators.joins import lookup
 from intakehouse.sources.scratch import materialize
 
@@ -114,7 +116,7 @@ def _judged(docs: DataFrame, host: str, limits: Limits) -> DataFrame:
     depleted = (n_kept < limits.min_words) | (100 * n_kept < limits.min_kept_percent * n_words)
     rows = pack(docs, host=F.col(host))
     return (
-        lookup(rows, per_host, ["host"])
+        salted_lookup(rows, per_host, ["host"])
         .withColumn("findings", once(findings))
         .select(*carried(rows), "findings.given.*", "findings.stripped.*")
         .withColumns(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from intakehouse.llm.documents import ROW_KEY, once, pack, tie_break, unpack, word_count
+from intakehouse.llm.hot_keys import salted_lookup
 from intakehouse.operators.joins import lookup
 from intakehouse.sources.scratch import materialize
 
@@ -79,12 +80,13 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     rows = _counted(docs, mix)
     sizes = materialize(rows.select("source", "draw", "n_tokens"))
     weights = _weights(sizes, mix)
-    schedule = materialize(_schedule(_in_blocks(sizes, weights, mix), weights, mix.seed))
+    counts = sizes.groupBy("source").count()
+    schedule = materialize(_schedule(_in_blocks(sizes, counts, weights, mix), weights, mix.seed))
 
     in_block = Window.partitionBy("block").orderBy("draw", "tie")
     offset = F.col("block_offset") + F.col("offset_in_block")
     drawn = (
-        _in_blocks(rows, weights, mix)
+        _in_blocks(rows, counts, weights, mix)
         .withColumn("offset_in_block", _sum_before("n_tokens", in_block))
         .join(schedule, "block")
         .where(2 * offset + F.col("n_tokens") <= 2 * F.col("budget"))
@@ -161,10 +163,11 @@ def _measure(sources: DataFrame, low: float, high: float) -> list[Row]:
     )
 
 
-def _in_blocks(rows: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+def _in_blocks(rows: DataFrame, counts: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     blocks = F.ceil(F.col("source_tokens") / mix.block_tokens).alias("blocks")
     block = F.struct("source", F.pmod("draw", "blocks").alias("number"))
-    return lookup(rows, weights.select("source", blocks), ["source"]).withColumn("block", block)
+    sized = salted_lookup(rows, weights.select("source", blocks), ["source"], sizes=counts)
+    return sized.withColumn("block", block)
 
 
 def _schedule(sizes: DataFrame, weights: DataFrame, seed: int) -> DataFrame:

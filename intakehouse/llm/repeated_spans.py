@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from intakehouse.llm.batches import GOLDEN, run_starts, slices, spread, whole_groups
 from intakehouse.llm.bwt import window_classes
 from intakehouse.llm.documents import ROW_KEY, let, pack
+from intakehouse.llm.hot_keys import salted_lookup
 from intakehouse.llm.settings import EARLY_SHUFFLE_CLEANUP, using
 from intakehouse.operators.joins import lookup
 from intakehouse.sources.scratch import materialize
@@ -67,7 +68,7 @@ def remove_repeats(
             F.col("offset") + F.col("start"), F.col("offset") + F.col("stop") + (min_bytes - 1)
         )
         cuts = materialize(
-            lookup(places.select("key", "offset", "segment"), windows, ["segment"], "inner")
+            salted_lookup(places.select("key", "offset", "segment"), windows, ["segment"], "inner")
             .groupBy("key")
             .agg(F.sort_array(F.collect_set(covered)).alias("ranges"))
         )
@@ -87,15 +88,14 @@ def remove_repeats(
 def _segments(keyed: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
     """Each stretch of a text whose windows have shared anchors with one home, and its bytes."""
     region = F.floor(F.col("start") / _REGION)
-    homes = (
+    homes = materialize(
         anchors.groupBy("anchor")
-        .agg(F.sum("copies").alias("copies"), F.min(F.xxhash64(*ROW_KEY, region)).alias("home"))
-        .where(F.col("copies") > 1)
-        .drop("copies")
+        .agg(F.sum("copies").alias("count"), F.min(F.xxhash64(*ROW_KEY, region)).alias("home"))
+        .where(F.col("count") > 1)
     )
     lane = F.struct("home", region.alias("region")).alias("lane")
     per_text = (
-        lookup(anchors, homes, ["anchor"], "inner")
+        salted_lookup(anchors, homes, ["anchor"], "inner", sizes=homes)
         .groupBy(_key())
         .agg(F.sort_array(F.collect_set(F.struct("start", "stop", lane))).alias("runs"))
     )

@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 from intakehouse.functions.comparing import ascending
 from intakehouse.llm.documents import ROW_KEY, pack, tie_break, unpack
 from intakehouse.llm.hamming_trie import BITS, spanning_links
+from intakehouse.llm.hot_keys import salted_lookup
 from intakehouse.operators.graphs import connected_components
 from intakehouse.operators.joins import lookup
 from intakehouse.operators.ranking import first_per_key
@@ -50,8 +51,9 @@ def near_duplicate_groups(
     """
     members, grouped = _groups(docs, shingle_words, max_distance)
     first_ids = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    components = lookup(grouped.select("fingerprint", "group"), first_ids, ["group"]).drop("group")
-    return lookup(members.select("doc_id", "fingerprint"), components, ["fingerprint"])
+    components = salted_lookup(grouped.select("fingerprint", "group"), first_ids, ["group"])
+    labelled = salted_lookup(members, components, ["fingerprint"])
+    return labelled.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

@@ -22,6 +22,7 @@ from xxhash import xxh64_digest
 from intakehouse.functions.comparing import ascending
 from intakehouse.llm import page_trees
 from intakehouse.llm.batches import text_slices
+from intakehouse.llm.hot_keys import salted_lookup
 from intakehouse.llm.page_trees import ARTICLE, FURNITURE, HEADER, HEADINGS, TEXT, Label, Node
 from intakehouse.operators.joins import lookup
 from intakehouse.operators.ranking import first_per_key
@@ -74,7 +75,7 @@ def extract_main_text(
     parsed = materialize(given.mapInArrow(_parse, from_arrow_schema(_PARSED))).select("*", _host())
     wrappers = materialize(_wrappers(parsed, min_pages, wrapper_shapes))
     content = F.filter("blocks", lambda block: F.col("is_content")[block["slot"]])
-    return lookup(parsed, wrappers, _SHAPE_KEY).select(
+    return salted_lookup(parsed, wrappers, _SHAPE_KEY).select(
         "page_id", "url", F.array_join(content["text"], "\n\n").alias("text")
     )
 
@@ -102,7 +103,7 @@ def _wrappers(parsed: DataFrame, min_pages: int, wrapper_shapes: int) -> DataFra
         return _induce(group.to_pylist(), min_pages)
 
     return (
-        lookup(shapes, per_host, ["host"])
+        salted_lookup(shapes, per_host, ["host"])
         .groupBy("host", F.pmod(F.xxhash64("shape_id"), "wrappers"))
         .applyInArrow(induce, from_arrow_schema(_WRAPPERS))
     )
