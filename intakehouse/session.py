@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, a shuffle of over 2,000 partitions reports average sizes, which hide hot keys.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A run generates more classes than Spark keeps by default; the next run or batch reuses them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
