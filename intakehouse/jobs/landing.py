@@ -9,7 +9,7 @@ import logging
 import re
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -214,11 +214,15 @@ def _append(warehouse: Warehouse, feed: Feed, records: DataFrame) -> None:
     split = records.where(F.col("entity") == feed.entity).select(
         split_fields(F.col("csv_text")).alias("fields"), *schemas.LINEAGE
     )
-    values = (
+    warehouse.append(feed.log, split.select(*_field_values(feed), *schemas.LINEAGE))
+
+
+@cache
+def _field_values(feed: Feed) -> list[Column]:
+    return [
         field_value(F.get("fields", position)).alias(name)
         for position, name in enumerate(feed.sources)
-    )
-    warehouse.append(feed.log, split.select(*values, *schemas.LINEAGE))
+    ]
 
 
 def manifest(warehouse: Warehouse) -> DataFrame:

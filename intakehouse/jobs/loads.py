@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from intakehouse import schemas
 from intakehouse.jobs.landing import land, vet_new_files
-from intakehouse.jobs.transforms import REFRESH_STEPS, require_readable_logs, together
+from intakehouse.jobs.transforms import REFRESH_STEPS, rebuild_mart, require_readable_logs, together
 from intakehouse.operators.joins import union_all
 from intakehouse.sources.scratch import scratch_scope
 from intakehouse.sources.tables import Table, timestamp
@@ -95,18 +95,23 @@ def _finish(warehouse: Warehouse, stop_after: str | None) -> bool:
     for step, transforms in REFRESH_STEPS.items():
         if step not in progress["done"]:
             with scratch_scope():
-                together(warehouse, *transforms)
+                together(warehouse, *(_last_write if t is rebuild_mart else t for t in transforms))
             progress["done"].append(step)
             warehouse.save_draft()
         if step == stop_after:
             return False
-    _log_row_counts(warehouse, datetime.fromisoformat(progress["load_ts"]))
     del warehouse.marks[_PROGRESS]
     warehouse.publish()
     log.info("published release %d", warehouse.release)
     return True
 
 
+def _last_write(warehouse: Warehouse) -> None:
+    """No table changes after the mart, so rows are counted while constraints are still verified."""
+    rebuild_mart(warehouse)
+    _log_row_counts(warehouse, datetime.fromisoformat(warehouse.marks[_PROGRESS]["load_ts"]))
+
+
 def _log_row_counts(warehouse: Warehouse, load_ts: datetime) -> None:
     tables = schemas.CORE_TABLES
     rows = union_all(warehouse.read(t).select(F.lit(t.name).alias("table")) for t in tables)

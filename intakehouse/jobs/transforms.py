@@ -149,7 +149,7 @@ def verify(warehouse: Warehouse, tables: Iterable[Table] = schemas.STAR_TABLES)
 
 def verify_rows(rows: Mapping[Table, DataFrame]) -> None:
     """The same for parts of tables. A parent's part must hold all that its child's refers to."""
-    rules.raise_on_failure(rules.report(declared_constraints(rows)))
+    rules.enforce(declared_constraints(rows))
 
 
 def together(warehouse: Warehouse, *transforms: Transform) -> list:

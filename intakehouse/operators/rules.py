@@ -144,20 +144,15 @@ def suite_report(suites: Mapping[str, Iterable[Rule]]) -> DataFrame:
 
     Only violating rows leave the rules' passes, and a single aggregate sums them for all rules.
     """
-    members = ((suite, rule) for suite, rules in suites.items() for rule in rules)
-    results, passes = [], {}
-    for number, (suite, rule) in enumerate(members):
-        column = f"_violations_{number}"
-        results.append(_result(suite, rule, F.coalesce(F.sum(column), F.lit(0))))
-        passes.setdefault(rule.rows, {})[column] = rule.violations
-    violating = (
-        rows.withColumns(counts).select(*counts).where(any_of(F.col(name) > 0 for name in counts))
-        for rows, counts in passes.items()
+    members = [(suite, rule) for suite, rules in suites.items() for rule in rules]
+    violating = _violating_rows(rule for _, rule in members)
+    results = (
+        _result(suite, rule, F.coalesce(F.sum(column), F.lit(0)))
+        for (suite, rule), column in zip(members, violating.columns)
     )
     failed_suites = F.filter("_results", lambda result: result["status"] == "FAIL")["suite"]
     return (
-        union_all(violating, fill_missing=True)
-        .agg(F.array(*results).alias("_results"))
+        violating.agg(F.array(*results).alias("_results"))
         .select(F.inline("_results"), failed_suites.alias("_failed"))
         .withColumn("suite_passed", ~F.array_contains("_failed", F.col("suite")))
         .withColumn("run_passed", F.size("_failed") == 0)
@@ -165,6 +160,19 @@ def suite_report(suites: Mapping[str, Iterable[Rule]]) -> DataFrame:
     )
 
 
+def _violating_rows(rules: Iterable[Rule]) -> DataFrame:
+    """The rows that break any rule, with a column of violations for each rule, in order."""
+    columns, passes = [], {}
+    for number, rule in enumerate(rules):
+        columns.append(f"_violations_{number}")
+        passes.setdefault(rule.rows, {})[columns[-1]] = rule.violations
+    violating = (
+        rows.withColumns(counts).select(*counts).where(any_of(F.col(name) > 0 for name in counts))
+        for rows, counts in passes.items()
+    )
+    return union_all(violating, fill_missing=True).selectExpr(*columns)
+
+
 def _result(suite: str, rule: Rule, violations: Column) -> Column:
     status = F.when(violations == 0, "PASS").otherwise(_STATUS_WHEN_VIOLATED[rule.severity])
     return F.struct(
@@ -192,7 +200,18 @@ def offenders(rules: Iterable[Rule]) -> DataFrame:
 
 def raise_on_failure(results: DataFrame) -> None:
     """Raise ``RuleViolationError``, naming every failed rule, if a report holds any."""
-    failed = results.where(F.col("status") == "FAIL").select("check_name", "violations").collect()
+    failed = results.where(F.col("status") == "FAIL")
+    _raise_for(failed.select("check_name", "violations").collect())
+
+
+def enforce(rules: Iterable[Rule]) -> None:
+    """Raise like ``raise_on_failure``, without building a report or counting mere warnings."""
+    if blocking := [rule for rule in rules if rule.severity == "error"]:
+        totals = _violating_rows(blocking).groupBy().sum().first()
+        _raise_for([(rule.name, n) for rule, n in zip(blocking, totals, strict=True) if n])
+
+
+def _raise_for(failed: Sequence[tuple[str, int]]) -> None:
     if failed:
         names = ", ".join(f"{name} ({violations})" for name, violations in sorted(failed))
         raise RuleViolationError(f"failed checks: {names}")

@@ -60,3 +60,18 @@ def test_errors_fail_their_suite_and_the_run_but_warnings_do_not(pets, owners):
     rules.raise_on_failure(report.where("suite = 'soft'"))
     with pytest.raises(rules.RuleViolationError, match=r"^failed checks: any \(5\)$"):
         rules.raise_on_failure(report)
+
+
+def test_enforcing_names_the_broken_errors_and_ignores_warnings(pets, owners):
+    warning = rules.expect_empty("noisy", pets).as_warning()
+    sound = rules.same_count("same", pets, pets)
+    rules.enforce([warning])
+    rules.enforce([warning, sound])
+    broken = [
+        rules.not_null("named", pets, ["name"]),
+        rules.expect_empty("nobody", owners),
+        rules.not_null("numbered", pets, ["id"]),
+    ]
+    message = r"^failed checks: named \(1\), nobody \(4\), numbered \(2\)$"
+    with pytest.raises(rules.RuleViolationError, match=message):
+        rules.enforce([warning, sound, *broken])
