@@ -29,6 +29,11 @@ def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy(), limit)
 
 
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows as Python values, converted one at a time because any of them may be large."""
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """The positions at which any of the equally long arrays takes a new value."""
     new = np.zeros(len(keys[0]), bool)

@@ -3,41 +3,50 @@
 Conversations are sorted by their turns, which is the depth-first order of their prefix tree, and
 cut into training sequences. A turn that many conversations share is emitted once per sequence.
 Position ids and attention intervals make each conversation look to the model as if it stood alone.
-Sorting by ranges spreads even a system prompt that all conversations share over the cluster.
+Sorting by ranges spreads even a system prompt that all conversations share over the cluster, and
+a conversation of very many turns is formatted in parts, each by a task of its own.
 """
 
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from intakehouse.llm.batches import run_starts
+from intakehouse.functions.comparing import ascending
+from intakehouse.llm.batches import run_starts, single_rows
 from intakehouse.llm.vocabulary import broadcast_ranks, encode, load_encoding
+from intakehouse.operators.joins import lookup
+from intakehouse.operators.ranking import by_key_size, rank_per_key
+from intakehouse.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 8192
-_ROWS_AT_ONCE = 64
+# The most turns that are gathered into one row. So many fill a sequence even if they are empty.
+PART_TURNS = 4096
+_VALUES_AT_ONCE = 1 << 18
 
 _INTERVAL = {"start": pa.int32(), "stop": pa.int32()}
 _NODE = _INTERVAL | {"conversations": pa.int32(), "ancestors": pa.list_(pa.struct(_INTERVAL))}
 _SEQUENCES = pa.schema(
     {
         "token_ids": pa.list_(pa.int32()),
-        "position_ids": pa.list_(pa.int32()),
+        "position_ids": pa.list_(pa.int64()),
         "loss_mask": pa.list_(pa.bool_()),
         "nodes": pa.list_(pa.struct(_NODE)),
         "endings": pa.list_(pa.struct({"conv_id": pa.int64(), "node": pa.int32()})),
+        "part": pa.int64(),
     }
 )
 _CONVERSATIONS = pa.schema(
     {
         "conv_id": pa.int64(),
+        "part": pa.int64(),
         "turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})),
         "loss_text": pa.string(),
         "formatted": pa.string(),
@@ -85,14 +94,18 @@ class Template:
 
 
 def format_trees(
-    turns: DataFrame, template: Template = Template(), sequence_tokens: int = SEQUENCE_TOKENS
+    turns: DataFrame,
+    template: Template = Template(),
+    sequence_tokens: int = SEQUENCE_TOKENS,
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """Training sequences from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A null role or text is empty. Null turn numbers come last, ties go by role and text, and
     repeated rows are repeated turns. Rows with a null id are one conversation. Other columns are
-    ignored, and no rows give no rows. No conversation is cut: one that is longer than
-    ``sequence_tokens`` makes a longer sequence.
+    ignored, and no rows give no rows. Nothing is cut off: a conversation that is longer than
+    ``sequence_tokens`` makes a longer sequence, and goes on in a further one after every
+    ``part_turns`` turns.
 
     Returns, for each sequence:
         token_ids: The turns of one or more trees, depth first.
@@ -102,22 +115,30 @@ def format_trees(
             that hold it (the weight of its loss), and the intervals of its ``ancestors``. A token
             attends to those, and to its own turn up to itself.
         endings: Each ``conv_id`` with the index of the ``node`` that is its last turn.
+        part: Null for whole conversations. Otherwise the sequence is this part, from 0, of a single
+            one. Its positions go on from the earlier parts, and its tokens attend to all of them.
     """
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
     ranks = broadcast_ranks(turns.sparkSession, template.vocabulary)
-    said = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", said.alias("said"))))
+
+    @F.arrow_udf("bigint")
+    def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoding = load_encoding(ranks.value, template.markers)
+        for parts in batches:
+            spelled = ((_spell(template, encoding, turn) for turn in p.as_py()) for p in parts)
+            yield pa.array([sum(len(tokens) for tokens, _ in part) for part in spelled], pa.int64())
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks.value, template.markers)
-        sequences = _sequences(_rows(batches), template, encoding, sequence_tokens)
-        return _batches(sequences, _SEQUENCES)
+        sequences = _sequences(single_rows(batches), template, encoding, sequence_tokens)
+        return _batches(sequences, _SEQUENCES, "token_ids")
 
     return (
-        turns.groupBy(F.col("conv_id").cast("bigint").alias("conv_id"))
-        .agg(in_order["said"].alias("turns"))
+        _gathered(turns, part_turns, token_count("turns"))
         .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
-        .repartitionByRange("path", "conv_id")
-        .sortWithinPartitions("path", "conv_id")
+        .repartitionByRange("path", "conv_id", "part")
+        .sortWithinPartitions("path", "conv_id", "part")
         .drop("path")
         .mapInArrow(pack, from_arrow_schema(_SEQUENCES))
     )
@@ -127,7 +148,7 @@ def read_back(sequences: DataFrame, template: Template = Template()) -> DataFram
     """Each conversation as the model sees it, from the tokens that its last turn attends to.
 
     Returns ``conv_id``, the ``formatted`` text, the ``turns`` that are parsed from it, and the
-    ``loss_text`` under the mask, unescaped.
+    ``loss_text`` under the mask, unescaped. One that is formatted in parts has a row per ``part``.
     """
     ranks = broadcast_ranks(sequences.sparkSession, template.vocabulary)
 
@@ -139,17 +160,44 @@ def read_back(sequences: DataFrame, template: Template = Template()) -> DataFram
             for sequence in batch.to_struct_array()
             for conversation in _conversations(sequence, template, encoding)
         )
-        return _batches(conversations, _CONVERSATIONS)
+        return _batches(conversations, _CONVERSATIONS, "formatted")
 
-    needed = sequences.select("token_ids", "loss_mask", "nodes", "endings")
+    needed = sequences.select("token_ids", "loss_mask", "nodes", "endings", "part")
     return needed.mapInArrow(decode, from_arrow_schema(_CONVERSATIONS))
 
 
+def _gathered(turns: DataFrame, part_turns: int, token_count: Column) -> DataFrame:
+    """The ordered ``turns`` of each conversation or ``part``, with their first ``position``."""
+    said = F.struct("role", "text").alias("said")
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", said)))["said"]
+
+    def whole(short: DataFrame) -> DataFrame:
+        gathered = short.groupBy("conv_id").agg(in_order.alias("turns"))
+        return gathered.withColumns({"part": F.lit(None).cast("bigint"), "position": F.lit(0)})
+
+    def in_parts(long: DataFrame) -> DataFrame:
+        keys = ["conv_id", "part"]
+        parts = materialize(
+            rank_per_key(long, ["conv_id"], ascending("turn", "role", "text"), "place")
+            .groupBy("conv_id", F.floor((F.col("place") - 1) / part_turns).alias("part"))
+            .agg(in_order.alias("turns"))
+            .withColumn("tokens", token_count)
+        )
+        so_far = F.sum("tokens").over(Window.partitionBy("conv_id").orderBy("part"))
+        starts = parts.select(*keys, (so_far - F.col("tokens")).alias("position"))
+        return lookup(parts.drop("tokens"), starts, keys)
+
+    texts = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    rows = turns.select(F.col("conv_id").cast("bigint"), "turn", *texts)
+    return by_key_size(rows, ["conv_id"], part_turns, whole, in_parts)
+
+
 class _Sequence:
     """A sequence in the making. ``path`` holds the nodes of the conversation that came last."""
 
-    def __init__(self) -> None:
-        self.row: dict[str, list] = {name: [] for name in _SEQUENCES.names}
+    def __init__(self, part: int | None = None, position: int = 0) -> None:
+        self.row: dict = {name: [] for name in _SEQUENCES.names} | {"part": part}
+        self.position = position
         self.path: list[int] = []
 
     def add(self, conv_id: int | None, turns: list[tuple[list[int], list[bool]]], shared: int):
@@ -158,7 +206,7 @@ class _Sequence:
         del self.path[shared:]
         for tokens, mask in turns[len(self.path) :]:
             ancestors = _visible_from(nodes[self.path[-1]]) if self.path else []
-            position = sum(interval["stop"] - interval["start"] for interval in ancestors)
+            position = self.position + sum(seen["stop"] - seen["start"] for seen in ancestors)
             start = len(self.row["token_ids"])
             self.path.append(len(nodes))
             nodes.append(
@@ -185,21 +233,30 @@ def _visible_from(node: dict) -> list[dict]:
     return [*intervals, {"start": start, "stop": node["stop"]}]
 
 
-def _sequences(
-    conversations: Iterable[dict], template: Template, encoding: tiktoken.Encoding, limit: int
-) -> Iterator[dict]:
+def _spell(
+    template: Template, encoding: tiktoken.Encoding, turn: dict
+) -> tuple[list[int], list[bool]]:
+    """A turn's tokens and their loss mask."""
     opening, middle, closing = map(encoding.encode_single_token, template.markers)
+    role, text = (encode(encoding, template.escape(turn[name])) for name in ("role", "text"))
+    trained = turn["role"] == template.trained_role
+    mask = [False] * (len(role) + 2) + [trained] * len(text)
+    mask.append(trained and template.trains_end_marker)
+    return [opening, *role, middle, *text, closing], mask
 
-    def spell(turn: dict) -> tuple[list[int], list[bool]]:
-        role, text = (encode(encoding, template.escape(turn[name])) for name in ("role", "text"))
-        trained = turn["role"] == template.trained_role
-        mask = [False] * (len(role) + 2) + [trained] * len(text)
-        mask.append(trained and template.trains_end_marker)
-        return [opening, *role, middle, *text, closing], mask
 
+def _sequences(
+    conversations: Iterable[dict], template: Template, encoding: tiktoken.Encoding, limit: int
+) -> Iterator[dict]:
+    spell = partial(_spell, template, encoding)
     sequence, before, spelled = _Sequence(), [], []
     for conversation in conversations:
         turns, shared = conversation["turns"], 0
+        if conversation["part"] is not None:
+            alone = _Sequence(conversation["part"], conversation["position"])
+            alone.add(conversation["conv_id"], list(map(spell, turns)), shared)
+            yield alone.row
+            continue
         while shared < min(len(turns), len(before)) and turns[shared] == before[shared]:
             shared += 1
         before, spelled[shared:] = turns, map(spell, turns[shared:])
@@ -227,18 +284,20 @@ def _conversations(
         trained = (text for text, run in zip(texts, runs) if mask[run[0]])
         yield {
             "conv_id": ending["conv_id"],
+            "part": sequence["part"].as_py(),
             "turns": [tuple(map(template.unescape, turn)) for turn in turns],
             "loss_text": "".join(map(template.unescape, trained)),
             "formatted": formatted,
         }
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
-
-
-def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(rows, _ROWS_AT_ONCE)):
-        yield pa.RecordBatch.from_pylist(some, schema)
+def _batches(rows: Iterable[dict], schema: pa.Schema, longest: str) -> Iterator[pa.RecordBatch]:
+    """Batches that are sized by the length of the rows' ``longest`` column."""
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        size += len(row[longest])
+        if size >= _VALUES_AT_ONCE:
+            yield pa.RecordBatch.from_pylist(some, schema)
+            some, size = [], 0
+    yield pa.RecordBatch.from_pylist(some, schema)

@@ -15,6 +15,7 @@ from intakehouse.llm import (
     simhash,
     wrappers,
 )
+from intakehouse.llm.chat_digests import summarize
 
 # What ``line_quality`` returns, in DuckDB's dialect, for documents with distinct ids.
 LINE_QUALITY_SQL = r"""
@@ -70,17 +71,7 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format the turns as prefix trees, and sum up each conversation as it is read back."""
-    transcript = F.transform(
-        "turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
-    )
-    return chat_trees.read_back(chat_trees.format_trees(turns)).select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(transcript, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("bigint").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
-    )
+    return summarize(chat_trees.read_back(chat_trees.format_trees(turns)))
 
 
 def repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Prefix trees of conversations. All chat turns are made up for the tests."""
 
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from intakehouse.llm.chat_trees import Template, format_trees, read_back
+from intakehouse.llm.chat_digests import summarize
+from intakehouse.llm.chat_trees import PART_TURNS, Template, format_trees, read_back
+from intakehouse.operators.ranking import HOT_KEY_ROWS
 from tests.llm.corpus import prose
 from tests.support import bag, frame
 
@@ -87,3 +90,39 @@ def test_each_conversation_sees_what_it_would_see_alone(spark, rng, sequence_tok
 def test_copies_of_one_conversation_are_spread_over_tasks(spark):
     turns = spark.range(2_000).selectExpr("id AS conv_id", "0 AS turn", "'user' role", "'Hi' text")
     assert max(len(row.endings) for row in format_trees(turns).collect()) < 500
+
+
+def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, rng):
+    roles, texts = ["user", "assistant", None], ["yes", "</s> 😀", "", None]
+    rows = [
+        (conv_id, rng.choice([None, *range(9)]), rng.choice(roles), rng.choice(texts))
+        for conv_id, length in [(None, 23), (1, 5), (2, 6), (3, 10), (4, 1)]
+        for _ in range(length)
+    ]
+    turns = frame(spark, TURNS, rows).withColumns(dict.fromkeys(["part", "place"], F.lit("x")))
+    whole, cut = (format_trees(turns, sequence_tokens=1, part_turns=n) for n in (100, 5))
+
+    def tokens(sequences: list) -> dict:
+        joined = defaultdict(list)
+        for row in sorted(sequences, key=lambda row: row.part or 0):
+            joined[row.endings[0].conv_id] += zip(row.token_ids, row.position_ids, row.loss_mask)
+        return joined
+
+    parts = cut.collect()
+    assert len(parts) == 11 and max(len(row.nodes) for row in parts) == 5
+    assert tokens(parts) == tokens(whole.collect())
+    assert bag(summarize(read_back(cut))) == bag(summarize(read_back(whole)))
+    assert summarize(read_back(cut.limit(0))).isEmpty()
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_conversation_of_equal_turns_that_holds_all_rows_is_spread_over_tasks(spark):
+    count = HOT_KEY_ROWS + 1
+    turns = spark.range(count).selectExpr("7 conv_id", "0 turn", "'assistant' role", "'Hi' text")
+    sequences = format_trees(turns)
+    sizes = sequences.groupBy(F.spark_partition_id()).agg(F.sum(F.size("nodes"))).collect()
+    assert max(size for _, size in sizes) <= 3 * PART_TURNS
+    (summary,) = summarize(read_back(sequences)).collect()
+    assert (summary.n_turns, summary.loss_chars) == (count, 2 * count)
+    assert summary.turns_sha256 == sha256(b"assistant\nHi\n" * count).hexdigest()
+    assert summary.loss_sha256 == sha256(b"Hi" * count).hexdigest()
