@@ -10,7 +10,7 @@ a conversation of very many turns is formatted in parts, each by a task of its o
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -80,11 +80,19 @@ class Template:
 
     def escape(self, text: str) -> str:
         r"""Break each control string with a backslash, as in ``<\/s>``; broken ones get another."""
-        return re.sub(self._opening(""), r"\g<0>\\", text)
+        return self._any_opening.sub(r"\g<0>\\", text)
 
     def unescape(self, text: str) -> str:
         """Undo ``escape``."""
-        return re.sub(self._opening(r"\\"), lambda found: found[0][:-1], text)
+        return self._broken_opening.sub(lambda found: found[0][:-1], text)
+
+    @cached_property
+    def _any_opening(self) -> re.Pattern:
+        return re.compile(self._opening(""))
+
+    @cached_property
+    def _broken_opening(self) -> re.Pattern:
+        return re.compile(self._opening(r"\\"))
 
     def _opening(self, backslash: str) -> str:
         return "|".join(

@@ -15,7 +15,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_FILE_BYTES = 32 << 20
 
 # The tokenizer's pattern matcher overflows on huge runs, so these are encoded a stretch at a time.
-_LONG_RUN = re.compile(r"(\S{1000}|\s{1000})")
+_STRETCH = 1000
+_LONG_RUN = re.compile(rf"(\S{{{_STRETCH}}}|\s{{{_STRETCH}}})")
+_HALF_RUN = re.compile(rf"\S{{{_STRETCH // 2}}}|\s{{{_STRETCH // 2}}}")
 
 
 def broadcast_ranks(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -39,4 +41,7 @@ def load_encoding(ranks: dict[bytes, int], markers: tuple[str, ...] = ()) -> tik
 
 def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
     """The tokens of a text of any length. None of them is a marker."""
+    # A long run covers a whole half stretch at one of these places, so the others need no look.
+    if not any(_HALF_RUN.match(text, place) for place in range(0, len(text), _STRETCH // 2)):
+        return encoding.encode_ordinary(text)
     return [token for part in _LONG_RUN.split(text) for token in encoding.encode_ordinary(part)]
