@@ -1,8 +1,8 @@
 """Quality rules: strip the lines that a host repeats across its documents, and reject what's thin.
 
-Built from Spark's own functions only. Line hashes are shuffled; texts stay where they are as long
-as the list of boilerplate is small enough for Spark to broadcast it. Beyond that they go to their
-host's list, and a large host is salted.
+Built from Spark's own functions only. Line hashes are counted and then joined to the frequent ones,
+so a text meets only its own boilerplate, however much of it the host has. Texts are shuffled once
+at most. Very common lines and much-copied texts are salted.
 """
 
 from dataclasses import dataclass
@@ -22,13 +22,16 @@ from intakehouse.llm.documents import (
     words,
 )
 from intakehouse.llm.hot_keys import salted_lookup
-from intakehouse.operators.joins import lookup
+from intakehouse.llm.settings import EARLY_SHUFFLE_CLEANUP, using
 from intakehouse.sources.scratch import materialize
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_TEXT_KEY = ("host", "text_hash")
+_LINE_KEY = ("host", "line")
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -36,14 +39,13 @@ class Limits:
 
     Attributes:
         line_documents: A line is boilerplate if more than this many documents of a host hold it,
-        line_share: and also more than this share of the host's documents.
+            however small a share of the host they are.
         min_words: The words that a document needs, both before and after boilerplate is removed.
         min_kept_percent: How much of its words a document must have left.
         max_repeat_percent: How much of its words may lie in windows that it repeats.
     """
 
     line_documents: int = 10
-    line_share: float = 0.01
     min_words: int = 10
     min_kept_percent: int = 25
     max_repeat_percent: int = 20
@@ -80,32 +82,41 @@ def keep_good_documents(
 def boilerplate_lines(
     docs: DataFrame, host: str = "source", limits: Limits = Limits()
 ) -> DataFrame:
-    """The hash of each ``line`` that is above a ``host``'s limits, with its ``documents``."""
+    """The hash of each ``line`` that is above the limit in a ``host``, with its ``documents``."""
+    return _frequent_lines(_distinct_texts(docs, host), limits)
+
+
+def _distinct_texts(docs: DataFrame, host: str) -> DataFrame:
+    """Each ``host`` and ``text_hash`` with its distinct ``lines`` and its ``count`` of rows."""
     hashes = F.array_compact(F.array_distinct(F.transform(F.split("text", "\n"), _line_hash)))
-    # Every document also holds the null line, whose count is therefore the size of the host.
-    lines = pack(docs, host=F.col(host)).select(
-        "host", "text_hash", F.explode(F.array_append(hashes, None)).alias("line")
-    )
-    counts = materialize(
-        lines.groupBy("host", "line")
-        .agg(F.count_distinct("text_hash").alias("documents"))
-        .where(F.col("documents") > limits.line_documents)
-    )
-    hosts = counts.where(F.isnull("line")).select("host", F.col("documents").alias("host_size"))
+    hashed = pack(docs, host=F.col(host)).select(*_TEXT_KEY, hashes.alias("lines"))
+    return hashed.groupBy(*_TEXT_KEY, "lines").count()
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    return texts.select(*_TEXT_KEY, F.explode("lines").alias("line"))
+
+
+def _frequent_lines(texts: DataFrame, limits: Limits) -> DataFrame:
+    counts = _lines(texts).groupBy(*_LINE_KEY).agg(F.count("*").alias("documents"))
+    return counts.where(F.col("documents") > limits.line_documents)
+
+
+def _boilerplate_per_text(texts: DataFrame, limits: Limits) -> DataFrame:
+    """The texts that have any ``boilerplate``, with the hashes of those lines in order."""
+    frequent = materialize(_frequent_lines(texts, limits))
+    sizes = frequent.withColumnRenamed("documents", "count")
     return (
-        lookup(counts.where(F.isnotnull("line")), hosts, ["host"])
-        .where(F.col("documents") > limits.line_share * F.col("host_size"))
-        .drop("host_size")
+        salted_lookup(_lines(texts), frequent.drop("documents"), _LINE_KEY, "inner", sizes)
+        .groupBy(*_TEXT_KEY)
+        .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
     )
 
 
 def _judged(docs: DataFrame, host: str, limits: Limits) -> DataFrame:
-    # However large a host is, its list is at most 1 / line_share times its mean document's lines.
-    per_host = materialize(
-        boilerplate_lines(docs, host, limits)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
-    )
+    with using(docs.sparkSession, EARLY_SHUFFLE_CLEANUP):
+        texts = materialize(_distinct_texts(docs, host))
+        per_text = materialize(_boilerplate_per_text(texts, limits))
     text = F.col("text")
     findings = F.struct(
         _statistics(text).alias("given"), _strip(text, F.col("boilerplate")).alias("stripped")
@@ -115,8 +126,9 @@ def _judged(docs: DataFrame, host: str, limits: Limits) -> DataFrame:
     base_failed = (n_words < limits.min_words) | repetitive
     depleted = (n_kept < limits.min_words) | (100 * n_kept < limits.min_kept_percent * n_words)
     rows = pack(docs, host=F.col(host))
+    # The lists grow with the corpus and compress so well that Spark would broadcast too many.
     return (
-        salted_lookup(rows, per_host, ["host"])
+        salted_lookup(rows, per_text.hint("merge"), _TEXT_KEY, sizes=texts)
         .withColumn("findings", once(findings))
         .select(*carried(rows), "findings.given.*", "findings.stripped.*")
         .withColumns(

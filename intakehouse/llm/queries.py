@@ -32,8 +32,8 @@ lines AS (
   )
 ),
 marked AS (
-  SELECT *, letters != '' AND count(DISTINCT copy) OVER (PARTITION BY source, letters)
-    > greatest(10, 0.01 * count(DISTINCT copy) OVER (PARTITION BY source)) AS removed
+  SELECT *,
+    letters != '' AND count(DISTINCT copy) OVER (PARTITION BY source, letters) > 10 AS removed
   FROM lines
 ),
 by_line AS (

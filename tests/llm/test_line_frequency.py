@@ -42,6 +42,14 @@ def test_a_host_loses_its_frequent_lines_and_the_documents_that_were_little_else
     assert bag(kept) == bag(documents(spark, cleaned + elsewhere + copies))
 
 
+def test_a_frequent_line_goes_however_large_its_host_is(spark, rng, as_on_a_cluster):
+    footer, quote = prose(rng, 8), prose(rng, 8)
+    texts = [prose(rng, 15) + (f"\n{quote}" if 5 <= n < 15 else "") for n in range(3_000)]
+    docs = [(n, f"{text}\n{footer}" if n < 11 else text, "web") for n, text in enumerate(texts)]
+    kept = keep_good_documents(documents(spark, docs))
+    assert bag(kept, "doc_id", "text") == bag(enumerate(texts))
+
+
 def test_no_rows_give_no_rows(spark):
     assert judge_documents(documents(spark, [])).isEmpty()
 
