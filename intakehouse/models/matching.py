@@ -67,8 +67,9 @@ def applicant_matches(dimension: DataFrame, raw_applicants: DataFrame) -> DataFr
     """Candidate pairs ``id_a`` and ``id_b`` with the ``probability`` that they are one person.
 
     ``agreeing`` lists the fields that are equal. Each applicant is taken with their newest details,
-    from the dimension or from rows of the log that are not merged yet. Registrations that a rule
-    cannot tell apart are paired with the lowest id among them, so their pairs grow only linearly.
+    from the dimension or from rows of the log that are not merged yet. Registrations that are equal
+    in all fields are paired with the lowest id among them, which stands for them in other pairs.
+    Every pair of different registrations that meets a rule is scored.
     """
     people = materialize(_with_holders(_registrations(dimension, raw_applicants)))
     spellings = people.groupBy(*FIELDS).agg(F.min("applicant_id").alias("first"))
@@ -79,12 +80,16 @@ def applicant_matches(dimension: DataFrame, raw_applicants: DataFrame) -> DataFr
     candidates, strangers = concurrently(
         people.sparkSession,
         lambda: materialize(_compare(_candidate_pairs(distinct), distinct)),
-        lambda: _patterns(_compare(_random_pairs(distinct, population), distinct)),
+        lambda: _patterns(_compare(_random_pairs(distinct, population), distinct), F.lit(1)),
     )
     # However often a person is registered alike, the model learns from just one such pair.
     copies = _compare(firsts.where(~is_first).toDF("id_a", "id_b"), people)
-    examples = candidates.unionByName(copies.dropDuplicates(["id_a"]))
-    weights = fit_weights(_patterns(examples), strangers, population * (population - 1) / 2)
+    alike = copies.dropDuplicates(["id_a"]).withColumn("weight", F.lit(1))
+    # A registration's pairs with earlier ones count as one example together. Otherwise a crowd of
+    # namesakes would count by the square of its size, and be learned as what a match looks like.
+    shares = candidates.groupBy("id_b").agg((1 / F.count("*")).alias("weight"))
+    examples = _patterns(lookup(candidates, shares, ["id_b"]).unionByName(alike), F.col("weight"))
+    weights = fit_weights(examples, strangers, population * (population - 1) / 2)
 
     def evidence(place: int) -> Column:
         level, share = F.col("levels")[place], F.log(F.col("holders")[place]) - log(population or 1)
@@ -141,13 +146,9 @@ def _candidate_pairs(people: DataFrame) -> DataFrame:
         for number, (agreeing, similar) in enumerate(_CANDIDATE_RULES)
     )
     rows = people.select("applicant_id", F.inline(F.array(*entries)))
-    rows, spelling = rows.where(F.isnotnull("value") & (F.col("text") != "")), rows.columns[1:]
-    firsts = materialize(
-        rows.groupBy(*spelling).agg(F.min("applicant_id").alias("first"), F.count("*").alias("n"))
-    )
-    alike = lookup(rows, firsts.where("n > 1"), spelling, "inner").where("first != applicant_id")
-    similar = similar_pairs(firsts, "first", ["rule", "value"], "text", max_edits=2)
-    return similar.select("id_a", "id_b").union(alike.select("first", "applicant_id")).distinct()
+    rows = rows.where(F.isnotnull("value") & (F.col("text") != ""))
+    similar = similar_pairs(rows, "applicant_id", ["rule", "value"], "text", max_edits=2)
+    return similar.select("id_a", "id_b").distinct()
 
 
 def _random_pairs(people: DataFrame, population: int) -> DataFrame:
@@ -176,13 +177,17 @@ def _compare(pairs: DataFrame, people: DataFrame) -> DataFrame:
     return pairs.select("id_a", "id_b", F.array(*map(level, FIELDS)).alias("levels"), "a.holders")
 
 
-def _patterns(compared: DataFrame) -> dict[tuple[int, ...], int]:
-    """The number of pairs for each combination of levels, of which there are 4 ** 6 at most."""
-    return {tuple(levels): pairs for levels, pairs in compared.groupBy("levels").count().collect()}
+def _patterns(compared: DataFrame, weight: Column) -> dict[tuple[int, ...], float]:
+    """The weight of the pairs for each combination of levels, of which there are 4 ** 6 at most."""
+    # Decimals give the same sum in any order.
+    sums = compared.groupBy("levels").agg(F.sum(weight.cast("decimal(24, 16)")))
+    return {tuple(levels): float(pairs) for levels, pairs in sums.collect()}
 
 
 def fit_weights(
-    candidates: dict[tuple[int, ...], int], strangers: dict[tuple[int, ...], int], all_pairs: float
+    candidates: dict[tuple[int, ...], float],
+    strangers: dict[tuple[int, ...], float],
+    all_pairs: float,
 ) -> Weights:
     """Fit the model to counts of level patterns. All but the candidates count as strangers."""
 

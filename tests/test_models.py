@@ -4,6 +4,7 @@ import random
 import string
 from collections import Counter
 from datetime import date, timedelta
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -253,6 +254,23 @@ def test_matching_tells_second_registrations_from_namesakes_and_siblings(spark):
     assert pairs.count() < len(people)
 
 
+def test_a_namesake_with_a_lower_id_hides_no_pair(spark):
+    # All people and their contact details are made up for the test.
+    people = [
+        ("sam", "hill", date(1970, 5, 5), "namesake@x.test", "0111111111", "2000"),
+        ("sam", "hill", date(2001, 2, 3), "sam.hill@x.test", "0222222222", "2000"),
+        ("sam", "hill", date(2001, 2, 4), "sam_hill@x.test", "0222222223", "2000"),
+        ("sam", "hil", date(2001, 2, 5), "samhill@x.test", "0222222224", "2000"),
+    ]
+    rows = (
+        dict(zip(matching.FIELDS, details), applicant_id=number)
+        for number, details in enumerate([*people, people[1]])
+    )
+    dimension = table_frame(spark, schemas.DIM_APPLICANT, *rows)
+    pairs = matching.applicant_matches(dimension, schemas.RAW_APPLICANTS.scan(spark))
+    assert bag(pairs, "id_a", "id_b") == bag([*combinations(range(4), 2), (1, 4)])
+
+
 def test_matches_are_distinct_ordered_pairs_with_a_probability(spark, data_dir):
     result = models.learn_applicant_matches(spark, data_dir).collect()
     assert len({row[:2] for row in result}) == len(result)
