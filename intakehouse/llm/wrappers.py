@@ -5,10 +5,12 @@ aligned into one tree by simple tree matching (Yang, 1991). A slot whose text ne
 template; those that vary are content, if they lie in the article. Menus, adverts and comments vary
 too, and are told from the article by their markup, their links and their place in the tree.
 
-Every page takes part and is parsed once. Only digests are shuffled, and the task that aligns a
-host sees shapes instead of pages.
+Every page takes part and is parsed once. Only digests are shuffled, and the tasks that align a
+host see shapes instead of pages. A host with many shapes is aligned in parts, which are merged in
+turn until one wrapper is left, so every slot is judged on all pages of its host.
 """
 
+import heapq
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -30,7 +32,7 @@ from intakehouse.sources.scratch import materialize
 
 # On so many different pages must a text within the article be the same to count as template.
 MIN_PAGES = 4
-# About so many shapes are aligned into one wrapper. A host with more gets several wrappers.
+# About so many shapes, or partial wrappers, are aligned at once.
 WRAPPER_SHAPES = 200
 _BYTES_AT_ONCE = 2 << 20
 _MAX_LINK_SHARE = 0.7
@@ -55,6 +57,18 @@ _PARSED = pa.schema(
         "blocks": pa.list_(pa.struct({"slot": pa.int32(), "text": pa.string()})),
     }
 )
+_EVIDENCE = pa.struct([("pages", pa.int64()), *_SLOT])
+_MEMBER = pa.struct({"shape_id": pa.binary(), "number": pa.int32()})
+_MERGED = pa.schema(
+    {
+        "host": pa.string(),
+        "shape_id": pa.binary(),
+        "parts": pa.int64(),
+        "shape": pa.string(),
+        "slots": pa.list_(_EVIDENCE),
+        "members": pa.list_(pa.list_(_MEMBER)),
+    }
+)
 _WRAPPERS = pa.schema(
     {"host": pa.string(), "shape_id": pa.binary(), "is_content": pa.list_(pa.bool_())}
 )
@@ -97,16 +111,38 @@ def _wrappers(parsed: DataFrame, min_pages: int, wrapper_shapes: int) -> DataFra
         .groupBy(*_SHAPE_KEY)
         .agg(F.max("shape").alias("shape"), in_order.alias("slots"))
     )
-    per_host = shapes.groupBy("host").agg(F.ceil(F.count("*") / wrapper_shapes).alias("wrappers"))
+    aligned = _aligned_slots(shapes, wrapper_shapes).groupBy(*_SHAPE_KEY)
 
-    def induce(group: pa.Table) -> pa.Table:
-        return _induce(group.to_pylist(), min_pages)
+    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch["shape"], _BYTES_AT_ONCE):
+                judged = [shape | _judge(shape, min_pages) for shape in batch[rows].to_pylist()]
+                yield pa.RecordBatch.from_pylist(judged, _WRAPPERS)
 
-    return (
-        salted_lookup(shapes, per_host, ["host"])
-        .groupBy("host", F.pmod(F.xxhash64("shape_id"), "wrappers"))
-        .applyInArrow(induce, from_arrow_schema(_WRAPPERS))
+    informed = shapes.join(aligned.agg(in_order.alias("aligned")), list(_SHAPE_KEY))
+    return informed.mapInArrow(judge, from_arrow_schema(_WRAPPERS))
+
+
+def _aligned_slots(trees: DataFrame, at_once: int) -> DataFrame:
+    """For each slot ``number`` of each tree, the ``evidence`` from all trees of its ``host``.
+
+    The trees are shapes at first. Partial wrappers have the same columns, and are aligned in turn.
+    """
+    parts = trees.groupBy("host").agg(F.ceil(F.count("*") / max(at_once, 2)).alias("parts"))
+    merged = materialize(
+        salted_lookup(trees, parts, ["host"])
+        .groupBy("host", F.pmod(F.xxhash64("shape_id", "parts"), "parts"))
+        .applyInArrow(_align, from_arrow_schema(_MERGED))
     )
+    numbered = F.posexplode(F.arrays_zip(F.col("slots").alias("evidence"), "members"))
+    slots = merged.select(*_SHAPE_KEY, "parts", numbered.alias("number", "slot"))
+    slots = slots.select(*_SHAPE_KEY, "parts", "number", "slot.*")
+    partial = merged.where("parts > 1").drop("parts", "members")
+    if not partial.isEmpty():
+        above = _aligned_slots(partial, at_once)
+        informed = slots.where("parts > 1").drop("evidence").join(above, [*_SHAPE_KEY, "number"])
+        slots = slots.where("parts = 1").unionByName(informed)
+    return slots.select("host", "evidence", F.inline("members"))
 
 
 def _host() -> Column:
@@ -152,7 +188,7 @@ class _Aligned:
     """A node of a wrapper, with what the pages hold there.
 
     A slot has a ``digest`` as long as its text is the same on all of them, and its ``members`` are
-    the slots of the shapes that were aligned with it. ``weight`` is the varying text below a node
+    the slots of the trees that were aligned with it. ``weight`` is the varying text below a node
     that may belong to the article.
     """
 
@@ -162,9 +198,12 @@ class _Aligned:
     digest: bytes | None = None
     chars: float = 0
     link_chars: float = 0
-    members: list[tuple[int, int]] = field(default_factory=list)
+    members: list[tuple[bytes, int]] = field(default_factory=list)
     weight: float = 0
 
+    def shape(self) -> tuple:
+        return self.label, *(child.shape() for child in self.children)
+
     def slots(self) -> Iterator["_Aligned"]:
         if self.label[0] == TEXT:
             yield self
@@ -186,28 +225,33 @@ class _Aligned:
         return self.label[0] not in _PROSE and (slots > 1 or self.holds("p"))
 
 
-def _induce(shapes: list[dict], min_pages: int) -> pa.Table:
-    shapes.sort(key=lambda shape: (-len(shape["slots"]), shape["shape_id"]))
+def _align(group: pa.Table) -> pa.Table:
+    """Merge trees of one host into a wrapper, which goes by the id of the first of them."""
+    rows = sorted(group.to_pylist(), key=lambda row: (-len(row["slots"]), row["shape_id"]))
+    wrapper = _read_tree(rows[0])
+    for tree in map(_read_tree, rows[1:]):
+        _merge(wrapper, tree, _match(wrapper, tree)[1])
+    merged = {
+        "shape": json.dumps(wrapper.shape()),
+        "slots": [vars(slot) for slot in wrapper.slots()],
+        "members": [slot.members for slot in wrapper.slots()],
+    }
+    return pa.Table.from_pylist([rows[0] | merged], _MERGED)
 
-    def trees() -> Iterator[_Aligned]:
-        for number, shape in enumerate(shapes):
-            yield _tree(json.loads(shape["shape"]), number, enumerate(shape["slots"]))
 
-    wrapper, *others = trees()
-    for tree in others:
-        _merge(wrapper, tree, _match(wrapper, tree)[1])
-    aligned = {member: slot for slot in wrapper.slots() for member in slot.members}
-    # A host may have several layouts, so the article is looked for in each shape.
-    for shape, tree in zip(shapes, trees()):
-        slots = list(tree.slots())
-        for slot in slots:
-            _inform(slot, aligned[slot.members[0]])
-        _weigh(tree, _varying_chars(tree))
-        article = {slot for part in _article(tree) for slot in _article_slots(part)}
-        shape["is_content"] = [
+def _judge(shape: dict, min_pages: int) -> dict:
+    """A host may have several layouts, so the article is looked for in each shape."""
+    tree = _read_tree(shape)
+    slots = list(tree.slots())
+    for slot, evidence in zip(slots, shape["aligned"], strict=True):
+        _inform(slot, _Aligned(slot.label, **evidence))
+    _weigh(tree, _varying_chars(tree))
+    article = {slot for part in _article(tree) for slot in _article_slots(part)}
+    return {
+        "is_content": [
             slot in article and (slot.digest is None or slot.pages < min_pages) for slot in slots
-        ]
-    return pa.Table.from_pylist(shapes, _WRAPPERS)
+        ],
+    }
 
 
 def _inform(slot: _Aligned, aligned: _Aligned) -> None:
@@ -218,12 +262,16 @@ def _inform(slot: _Aligned, aligned: _Aligned) -> None:
     slot.digest, slot.pages = aligned.digest, aligned.pages
 
 
-def _tree(shape: list, shape_number: int, slots: Iterator[tuple[int, dict]]) -> _Aligned:
+def _read_tree(row: dict) -> _Aligned:
+    return _tree(json.loads(row["shape"]), row["shape_id"], enumerate(row["slots"]))
+
+
+def _tree(shape: list, shape_id: bytes, slots: Iterator[tuple[int, dict]]) -> _Aligned:
     label, *children = shape
     if label[0] == TEXT:
         number, evidence = next(slots)
-        return _Aligned(tuple(label), members=[(shape_number, number)], **evidence)
-    return _Aligned(tuple(label), [_tree(child, shape_number, slots) for child in children])
+        return _Aligned(tuple(label), members=[(shape_id, number)], **evidence)
+    return _Aligned(tuple(label), [_tree(child, shape_id, slots) for child in children])
 
 
 def _match(ours: _Aligned, theirs: _Aligned) -> tuple[int, tuple]:
@@ -232,15 +280,21 @@ def _match(ours: _Aligned, theirs: _Aligned) -> tuple[int, tuple]:
     Returns the size of the best matching, and its pairs of children as a chain from the last to the
     first: both indexes, the matching below the pair, and the rest of the chain.
     """
-    best: list[tuple[int, tuple]] = [(0, ())] * (len(theirs.children) + 1)
-    for i, our_child in enumerate(ours.children):
+    # Wrappers of many shapes are wide, so children whose label the other side lacks are skipped.
+    shared = {child.label for child in ours.children} & {child.label for child in theirs.children}
+    our_children, their_children = (
+        [(index, child) for index, child in enumerate(node.children) if child.label in shared]
+        for node in (ours, theirs)
+    )
+    best: list[tuple[int, tuple]] = [(0, ())] * (len(their_children) + 1)
+    for i, our_child in our_children:
         above, best = best, [(0, ())]
-        for j, their_child in enumerate(theirs.children):
-            choice = max(above[j + 1], best[j], key=lambda option: option[0])
+        for at, (j, their_child) in enumerate(their_children):
+            choice = max(above[at + 1], best[at], key=lambda option: option[0])
             if our_child.label == their_child.label:
                 size, below = _match(our_child, their_child)
-                if above[j][0] + size > choice[0]:
-                    choice = (above[j][0] + size, (i, j, below, above[j][1]))
+                if above[at][0] + size > choice[0]:
+                    choice = (above[at][0] + size, (i, j, below, above[at][1]))
             best.append(choice)
     same_text = ours.digest is not None and ours.digest == theirs.digest
     return best[-1][0] + 1 + same_text, best[-1][1]
@@ -253,13 +307,18 @@ def _merge(ours: _Aligned, theirs: _Aligned, chain: tuple) -> None:
     ours.link_chars += theirs.link_chars
     ours.members += theirs.members
     ours.digest = ours.digest if ours.digest == theirs.digest else None
-    unplaced = len(theirs.children)
+    our_end, their_end = len(ours.children), len(theirs.children)
     while chain:
         i, j, below, chain = chain
         _merge(ours.children[i], theirs.children[j], below)
-        ours.children[i + 1 : i + 1] = theirs.children[j + 1 : unplaced]
-        unplaced = j
-    ours.children[:0] = theirs.children[:unplaced]
+        _fill_gap(ours, slice(i + 1, our_end), theirs.children[j + 1 : their_end])
+        our_end, their_end = i, j
+    _fill_gap(ours, slice(our_end), theirs.children[:their_end])
+
+
+def _fill_gap(node: _Aligned, gap: slice, others: list[_Aligned]) -> None:
+    """Nodes whose order no page shows go by label, so that partial wrappers agree on it."""
+    node.children[gap] = heapq.merge(others, node.children[gap], key=lambda child: child.label)
 
 
 def _varying_chars(node: _Aligned) -> float:

@@ -84,6 +84,20 @@ def test_pages_of_different_shapes_teach_each_other_the_template(spark, rng):
     assert bag(found, "page_id", "text") == bag((n, "\n\n".join(two)) for n, two in texts.items())
 
 
+@pytest.mark.parametrize("wrapper_shapes", [20, 200, 2_000])
+def test_a_host_of_many_shapes_is_judged_on_all_its_pages(spark, rng, wrapper_shapes):
+    rows, expected = [], []
+    for number in range(1_000):
+        title, body, credit = prose(rng, 4), prose(rng, 20), "By us." if number else "By a guest."
+        notice = f"<div class=n{number % 5}>Fixed {number % 5}.</div>" if number < 50 else ""
+        html = f"""<article><h1>{title}</h1>{notice}<div class=by>{credit}</div>
+            <p class=c{"-".join(str(number))}>{body}</p></article>"""
+        rows.append((number, "//a.test", html))
+        expected.append((number, f"{title}\n\n{credit}\n\n{body}"))
+    found = extract_main_text(frame(spark, PAGES, rows), wrapper_shapes=wrapper_shapes)
+    assert bag(found, "page_id", "text") == bag(expected)
+
+
 def test_odd_pages_and_copies_keep_their_text(spark):
     rows = [(n, f"http://host{n}.test", html) for n, html in enumerate(ALONE)]
     expected = [(*row[:2], text) for row, text in zip(rows, ALONE.values())]
