@@ -4,6 +4,8 @@ Spark first sums up, for each shape of page on a host, what stands in each slot.
 aligned into one tree by simple tree matching (Yang, 1991). A slot whose text never changes is
 template; those that vary are content, if they lie in the article. Menus, adverts and comments vary
 too, and are told from the article by their markup, their links and their place in the tree.
+Where siblings are folded into one slot, each of its blocks is compared too: one that stands there
+equally often on every page is template.
 
 Every page takes part and is parsed once. Only digests are shuffled, and the tasks that align a
 host see shapes instead of pages. A host with many shapes is aligned in parts, which are merged in
@@ -26,7 +28,7 @@ from intakehouse.llm import page_trees
 from intakehouse.llm.batches import text_slices
 from intakehouse.llm.hot_keys import salted_lookup
 from intakehouse.llm.page_trees import ARTICLE, FURNITURE, HEADER, HEADINGS, TEXT, Label, Node
-from intakehouse.operators.joins import lookup
+from intakehouse.llm.settings import EARLY_SHUFFLE_CLEANUP, using
 from intakehouse.operators.ranking import first_per_key
 from intakehouse.sources.scratch import materialize
 
@@ -57,7 +59,8 @@ _PARSED = pa.schema(
         "blocks": pa.list_(pa.struct({"slot": pa.int32(), "text": pa.string()})),
     }
 )
-_EVIDENCE = pa.struct([("pages", pa.int64()), *_SLOT])
+_CONSTANTS = pa.list_(pa.struct({"text_hash": pa.int64(), "times": pa.int64()}))
+_EVIDENCE = pa.struct([("pages", pa.int64()), *_SLOT, ("constants", _CONSTANTS)])
 _MEMBER = pa.struct({"shape_id": pa.binary(), "number": pa.int32()})
 _MERGED = pa.schema(
     {
@@ -70,7 +73,12 @@ _MERGED = pa.schema(
     }
 )
 _WRAPPERS = pa.schema(
-    {"host": pa.string(), "shape_id": pa.binary(), "is_content": pa.list_(pa.bool_())}
+    {
+        "host": pa.string(),
+        "shape_id": pa.binary(),
+        "is_content": pa.list_(pa.bool_()),
+        "template": pa.list_(pa.list_(pa.int64())),
+    }
 )
 
 
@@ -87,15 +95,28 @@ def extract_main_text(
     """
     given = pages.select(F.col("page_id").cast("bigint"), "url", "html")
     parsed = materialize(given.mapInArrow(_parse, from_arrow_schema(_PARSED))).select("*", _host())
-    wrappers = materialize(_wrappers(parsed, min_pages, wrapper_shapes))
-    content = F.filter("blocks", lambda block: F.col("is_content")[block["slot"]])
+    with using(pages.sparkSession, EARLY_SHUFFLE_CLEANUP):
+        wrappers = materialize(_wrappers(parsed, min_pages, wrapper_shapes))
+
+    def is_content(block: Column) -> Column:
+        is_template = F.array_contains(F.col("template")[block["slot"]], F.xxhash64(block["text"]))
+        return F.col("is_content")[block["slot"]] & ~is_template
+
+    content = F.filter("blocks", is_content)
     return salted_lookup(parsed, wrappers, _SHAPE_KEY).select(
         "page_id", "url", F.array_join(content["text"], "\n\n").alias("text")
     )
 
 
 def _wrappers(parsed: DataFrame, min_pages: int, wrapper_shapes: int) -> DataFrame:
-    """For each ``host`` and ``shape_id`` of a page with text, whether each slot ``is_content``."""
+    """For each ``host`` and ``shape_id`` of a page with text, whether each slot ``is_content``.
+
+    ``template`` lists, slot by slot, the hashes of the blocks that are to go even if it is.
+    """
+    hashed = parsed.select(
+        *_SHAPE_KEY, "page", "shape", "slots", F.transform("blocks", _hashed_block).alias("blocks")
+    )
+    pages = materialize(first_per_key(hashed, [*_SHAPE_KEY, "page"], ascending("slots")))
     evidence = F.struct(
         F.count("*").alias("pages"),
         F.when(F.min("slot.digest") == F.max("slot.digest"), F.min("slot.digest")).alias("digest"),
@@ -103,11 +124,13 @@ def _wrappers(parsed: DataFrame, min_pages: int, wrapper_shapes: int) -> DataFra
         F.sum("slot.link_chars").alias("link_chars"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("number", "evidence")))["evidence"]
+    constants = F.coalesce("constants", F.array())
     shapes = materialize(
-        first_per_key(parsed, [*_SHAPE_KEY, "page"], ascending("slots"))
-        .select(*_SHAPE_KEY, F.inline(F.transform("slots", _numbered_slot)))
+        pages.select(*_SHAPE_KEY, F.inline(F.transform("slots", _numbered_slot)))
         .groupBy(*_SHAPE_KEY, "number")
         .agg(F.max("shape").alias("shape"), evidence.alias("evidence"))
+        .join(_constant_blocks(pages), [*_SHAPE_KEY, "number"], "left")
+        .withColumn("evidence", F.col("evidence").withField("constants", constants))
         .groupBy(*_SHAPE_KEY)
         .agg(F.max("shape").alias("shape"), in_order.alias("slots"))
     )
@@ -123,6 +146,26 @@ def _wrappers(parsed: DataFrame, min_pages: int, wrapper_shapes: int) -> DataFra
     return informed.mapInArrow(judge, from_arrow_schema(_WRAPPERS))
 
 
+def _constant_blocks(pages: DataFrame) -> DataFrame:
+    """The ``constants`` of each slot ``number``: blocks that all its pages hold equally often."""
+    sizes = pages.groupBy(*_SHAPE_KEY).agg(
+        F.count("*").alias("pages"), F.sum(F.size("blocks")).alias("count")
+    )
+    blocks = (
+        pages.select(*_SHAPE_KEY, "page", F.inline("blocks"))
+        .groupBy(*_SHAPE_KEY, "page", "number", "text_hash")
+        .agg(F.count("*").alias("times"))
+        .groupBy(*_SHAPE_KEY, "number", "text_hash", "times")
+        .agg(F.count("*").alias("holders"))
+    )
+    return (
+        salted_lookup(blocks, sizes.drop("count"), _SHAPE_KEY, "inner", sizes)
+        .where(F.col("holders") >= F.col("pages"))
+        .groupBy(*_SHAPE_KEY, "number")
+        .agg(F.collect_list(F.struct("text_hash", "times")).alias("constants"))
+    )
+
+
 def _aligned_slots(trees: DataFrame, at_once: int) -> DataFrame:
     """For each slot ``number`` of each tree, the ``evidence`` from all trees of its ``host``.
 
@@ -155,6 +198,10 @@ def _numbered_slot(slot: Column, number: Column) -> Column:
     return F.struct(number.alias("number"), slot.alias("slot"), shape)
 
 
+def _hashed_block(block: Column) -> Column:
+    return F.struct(block["slot"].alias("number"), F.xxhash64(block["text"]).alias("text_hash"))
+
+
 def _digest(slots: Iterable[Node]) -> bytes:
     return xxh64_digest("\n".join(block.text for slot in slots for block in slot.blocks).encode())
 
@@ -189,7 +236,7 @@ class _Aligned:
 
     A slot has a ``digest`` as long as its text is the same on all of them, and its ``members`` are
     the slots of the trees that were aligned with it. ``weight`` is the varying text below a node
-    that may belong to the article.
+    that may belong to the article. A slot's ``constants`` are the blocks that all pages share.
     """
 
     label: Label
@@ -198,6 +245,7 @@ class _Aligned:
     digest: bytes | None = None
     chars: float = 0
     link_chars: float = 0
+    constants: list[dict] = field(default_factory=list)
     members: list[tuple[bytes, int]] = field(default_factory=list)
     weight: float = 0
 
@@ -247,11 +295,14 @@ def _judge(shape: dict, min_pages: int) -> dict:
         _inform(slot, _Aligned(slot.label, **evidence))
     _weigh(tree, _varying_chars(tree))
     article = {slot for part in _article(tree) for slot in _article_slots(part)}
-    return {
-        "is_content": [
-            slot in article and (slot.digest is None or slot.pages < min_pages) for slot in slots
-        ],
-    }
+    is_content = [
+        slot in article and (slot.digest is None or slot.pages < min_pages) for slot in slots
+    ]
+    template = [
+        [block["text_hash"] for block in slot.constants if kept and slot.pages >= min_pages]
+        for slot, kept in zip(slots, is_content)
+    ]
+    return {"is_content": is_content, "template": template}
 
 
 def _inform(slot: _Aligned, aligned: _Aligned) -> None:
@@ -259,7 +310,7 @@ def _inform(slot: _Aligned, aligned: _Aligned) -> None:
     prior, pages = _PRIOR_PAGES / aligned.pages, slot.pages + _PRIOR_PAGES
     slot.chars = (slot.chars + prior * aligned.chars) / pages
     slot.link_chars = (slot.link_chars + prior * aligned.link_chars) / pages
-    slot.digest, slot.pages = aligned.digest, aligned.pages
+    slot.digest, slot.pages, slot.constants = aligned.digest, aligned.pages, aligned.constants
 
 
 def _read_tree(row: dict) -> _Aligned:
@@ -307,6 +358,8 @@ def _merge(ours: _Aligned, theirs: _Aligned, chain: tuple) -> None:
     ours.link_chars += theirs.link_chars
     ours.members += theirs.members
     ours.digest = ours.digest if ours.digest == theirs.digest else None
+    their_constants = {tuple(block.values()) for block in theirs.constants}
+    ours.constants = [block for block in ours.constants if tuple(block.values()) in their_constants]
     our_end, their_end = len(ours.children), len(theirs.children)
     while chain:
         i, j, below, chain = chain

@@ -98,6 +98,20 @@ def test_a_host_of_many_shapes_is_judged_on_all_its_pages(spark, rng, wrapper_sh
     assert bag(found, "page_id", "text") == bag(expected)
 
 
+@pytest.mark.parametrize("wrapper_shapes", [2, 200])
+def test_a_constant_paragraph_among_varying_ones_is_template(spark, rng, wrapper_shapes):
+    rows, expected = [], []
+    for number in range(15):
+        host, notices = "//a.test" if number < 12 else "//few.test", ["Subscribe.", "Goodbye."]
+        own = [prose(rng, 20) for _ in range(1 + number % 4)] + ["Yes"] * (1 + number % 3)
+        own += ["On all pages but one."] if number else []
+        body = "".join(f"<p>{text}</p>" for text in own + notices)
+        rows.append((number, host, f"<nav class=n{number % 6}>Home</nav><article>{body}</article>"))
+        expected.append((number, "\n\n".join(own if number < 12 else own + notices)))
+    found = extract_main_text(frame(spark, PAGES, rows * 2), wrapper_shapes=wrapper_shapes)
+    assert bag(found, "page_id", "text") == bag(expected * 2)
+
+
 def test_odd_pages_and_copies_keep_their_text(spark):
     rows = [(n, f"http://host{n}.test", html) for n, html in enumerate(ALONE)]
     expected = [(*row[:2], text) for row, text in zip(rows, ALONE.values())]
