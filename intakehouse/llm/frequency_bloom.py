@@ -15,12 +15,17 @@ from intakehouse.llm.batches import GOLDEN, mix
 # With these, about one probe in a hundred is a false positive.
 BITS_PER_INSERTION = 12
 BITS_SET = 5
+# The working arrays for so many keys stay in a processor's cache.
+_KEYS_AT_ONCE = 1 << 15
 
 # The lowest count of each level: 0, 1, 2, 3, 4, 6, 8, 12, 18 and so on.
 LEVEL_FLOORS = np.append(0, np.unique(np.ceil(1.5 ** np.arange(100))))
 # What a level is read as: the geometric middle of its counts.
 LEVEL_COUNTS = np.sqrt(LEVEL_FLOORS * np.append(LEVEL_FLOORS[1:] - 1, LEVEL_FLOORS[-1]))
 
+# For each value of twelve bits, the two bits of a cell that its halves choose.
+_BIT_PAIRS = np.array([1 << (n & 63) | 1 << (n >> 6) for n in range(1 << 12)], np.uint64)
+
 
 def build(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The cells of a filter that is sized for these distinct keys and their counts."""
@@ -38,20 +43,32 @@ def estimate(
     cells: np.ndarray, first: np.ndarray, size: np.ndarray, keys: np.ndarray
 ) -> np.ndarray:
     """The count of each key, in the filter that takes up ``size`` of the cells from ``first``."""
+    counts = np.empty(len(keys))
+    for start in range(0, len(keys), _KEYS_AT_ONCE):
+        part = slice(start, start + _KEYS_AT_ONCE)
+        counts[part] = LEVEL_COUNTS[_levels(cells, first[part], size[part], keys[part])]
+    return counts
+
+
+def _levels(cells: np.ndarray, first: np.ndarray, size: np.ndarray, keys: np.ndarray) -> np.ndarray:
     levels = np.zeros(len(keys), np.uint8)
     asked, size = np.arange(len(keys)), size.astype(np.uint64)
     for level in range(1, len(LEVEL_FLOORS)):
-        cell, bits = _address(keys[asked], level, size[asked])
-        asked = asked[cells[first[asked] + cell] & bits == bits]
-        if not len(asked):
+        cell, bits = _address(keys, level, size)
+        found = np.flatnonzero(cells[first + cell] & bits == bits)
+        if not len(found):
             break
+        asked, keys, first, size = asked[found], keys[found], first[found], size[found]
         levels[asked] = level
-    return LEVEL_COUNTS[levels]
+    return levels
 
 
 def _address(keys: np.ndarray, level: int, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hashes = mix(keys + np.uint64(level * int(GOLDEN) % (1 << 64)))
     choices, bits = mix(hashes), np.zeros(len(keys), np.uint64)
-    for number in range(BITS_SET):
-        bits |= np.uint64(1) << (choices >> 6 * number & 63)
+    for _ in range(BITS_SET // 2):
+        bits |= _BIT_PAIRS[(choices & 4095).view(np.int64)]
+        choices >>= 12
+    if BITS_SET % 2:
+        bits |= np.uint64(1) << (choices & 63)
     return (hashes % size).view(np.int64), bits

@@ -28,12 +28,19 @@ from intakehouse.llm.batches import (
     hash_ngrams,
     hash_words,
     run_starts,
+    single_rows,
     text_slices,
     to_binary,
 )
 from intakehouse.llm.documents import pack
 from intakehouse.llm.hot_keys import salt
-from intakehouse.llm.settings import SMALL_ARROW_BATCHES, using
+from intakehouse.llm.settings import (
+    EARLY_SHUFFLE_CLEANUP,
+    FEW_PARQUET_ROWS,
+    SMALL_ARROW_BATCHES,
+    using,
+)
+from intakehouse.operators.joins import union_all
 from intakehouse.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 192 << 20
@@ -41,12 +48,17 @@ MAX_BROADCAST_BYTES = 192 << 20
 SHARD_TEXT_BYTES = 4 << 20
 # The text that a task counts or scores at once. A frequent n-gram leaves it as a single entry.
 _CHUNK_BYTES = 2 << 20
+# Probes outweigh their texts, so they travel in waves, each of which frees its disk for the next.
+_WAVES = 4
 _END = np.uint64(xxh64_intdigest(b""))
 # The lowest bit of a key is set for a single token, and clear for a longer n-gram.
 _SINGLE = np.uint64(1)
 
 _COUNTS = "shard bigint, keys binary, n binary"
 _SHARDS = "shard bigint, cells binary, words binary, counts binary, tokens bigint, bytes bigint"
+_CHUNKS = "ids array<bigint>, words binary, codes binary, lengths binary"
+_QUESTIONS = "shard bigint, keys binary, chunk bigint"
+_ANSWERS = "shard bigint, chunk bigint, counts binary, levels binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 # A chunk's ids, its tokens, and the number of tokens of each text.
@@ -94,7 +106,8 @@ def train(
     text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     shard_count = ceil(text_bytes * max(order - 1, 1) / shard_text_bytes)
     counts = texts.mapInArrow(partial(_count, order, shard_count), _COUNTS)
-    with using(docs.sparkSession, SMALL_ARROW_BATCHES):
+    spark = docs.sparkSession
+    with using(spark, SMALL_ARROW_BATCHES), using(spark, EARLY_SHUFFLE_CLEANUP):
         shards = materialize(counts.groupBy("shard").applyInArrow(_build_shard, _SHARDS))
     totals = shards.agg(F.sum("tokens"), F.sum(F.length("words")), F.sum("bytes")).first()
     tokens, word_bytes, size = (total or 0 for total in totals)
@@ -138,53 +151,101 @@ def _score_by_broadcast(texts: DataFrame, model: Model) -> DataFrame:
 
 
 def _score_by_exchange(texts: DataFrame, model: Model) -> DataFrame:
-    smoothing, shard_count = model.smoothing, model.shard_count
-
-    def store(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, tokens, lengths in _chunks(batches):
-            yield pa.record_batch(
-                {
-                    "ids": pa.ListArray.from_arrays([0, len(ids)], ids),
-                    "tokens": [tokens.tobytes()],
-                    "lengths": [lengths.tobytes()],
-                }
-            )
+    spark, smoothing, shard_count = texts.sparkSession, model.smoothing, model.shard_count
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk, tokens in zip(batch["chunk"], batch["tokens"]):
-                grams = _ngrams(np.frombuffer(tokens.as_buffer(), np.uint64), smoothing.order)
-                questions = _by_shard(shard_count, keys=np.unique(np.concatenate(grams)))
-                yield questions.append_column("chunk", pa.repeat(chunk, len(questions)))
-
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        tables = _joined(enumerate(shard.to_pylist()), 1)
-        keys = from_binary(questions["keys"], np.uint64)
-        counts = _look_up(tables, np.zeros(len(keys), np.int64), keys)
-        sizes = pc.binary_length(questions["keys"]).to_numpy() // keys.itemsize
-        return questions.select(["shard", "chunk"]).append_column("n", to_binary(counts, sizes))
-
-    def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        counts = from_binary(answers.sort_by("shard")["n"], np.float64)
-        tokens = np.frombuffer(stored["tokens"][0].as_buffer(), np.uint64)
-        lengths = np.frombuffer(stored["lengths"][0].as_buffer(), np.int64)
-        chunk = (stored["ids"][0].values, tokens, lengths)
-        return pa.table(_score_chunk(chunk, smoothing, lambda keys: counts))
-
-    # Chunks are written out with their numbers, so a retried task finds them as they were.
-    chunks = materialize(
-        texts.mapInArrow(store, "ids array<bigint>, tokens binary, lengths binary").withColumn(
-            "chunk", F.monotonically_increasing_id()
+        for stored in single_rows(batches):
+            keys = np.sort(np.concatenate(_ngrams(_tokens_of(stored), smoothing.order)))
+            questions = _by_shard(shard_count, keys=keys[run_starts(keys)])
+            yield questions.append_column("chunk", pa.repeat(stored["chunk"], len(questions)))
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        (stored,), answers = rows.drop_columns("ids").to_pylist(), answers.sort_by("shard")
+
+        def counts_of(keys: np.ndarray) -> np.ndarray:
+            counts, longer = np.empty(len(keys)), keys & _SINGLE == 0
+            counts[longer] = frequency_bloom.LEVEL_COUNTS[from_binary(answers["levels"], np.uint8)]
+            counts[~longer] = from_binary(answers["counts"], np.float64)
+            return counts
+
+        lengths = np.frombuffer(stored["lengths"], np.int64)
+        chunk = (rows["ids"][0].values, _tokens_of(stored), lengths)
+        return pa.table(_score_chunk(chunk, smoothing, counts_of))
+
+    def exchange(chunks: DataFrame, count: int) -> DataFrame:
+        questions = chunks.drop("ids", "lengths").mapInArrow(ask, _QUESTIONS)
+        # A chunk asks a shard once at most, so the questions need not be made just to count them.
+        sizes = spark.range(0, shard_count, 1, 1).toDF("shard").withColumn("count", F.lit(count))
+        questions, shards, meeting = salt(questions, model.shards, ["shard"], sizes)
+        asked = questions.groupBy(meeting).cogroup(shards.groupBy(meeting))
+        answers = asked.applyInArrow(_answer, _ANSWERS).groupBy("chunk")
+        return materialize(chunks.groupBy("chunk").cogroup(answers).applyInArrow(score, _SCORES))
+
+    with (
+        using(spark, SMALL_ARROW_BATCHES),
+        using(spark, FEW_PARQUET_ROWS),
+        using(spark, EARLY_SHUFFLE_CLEANUP),
+    ):
+        # Chunks are written out with their numbers, so a retried task finds them as they were.
+        marks = {"chunk": F.monotonically_increasing_id(), "wave": F.spark_partition_id() % _WAVES}
+        chunks = materialize(texts.mapInArrow(_store, _CHUNKS).withColumns(marks))
+        waves = chunks.groupBy("wave").count().collect() or [(0, 0)]
+        return union_all(exchange(chunks.where(F.col("wave") == n), count) for n, count in waves)
+
+
+def _store(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per chunk. Its tokens are short codes into a list of its distinct words."""
+    for ids, tokens, lengths in _chunks(batches):
+        words, codes = _distinct(tokens)
+        yield pa.record_batch(
+            {
+                "ids": pa.ListArray.from_arrays([0, len(ids)], ids),
+                "words": [words.tobytes()],
+                "codes": [codes.astype(np.min_scalar_type(len(words))).tobytes()],
+                "lengths": [lengths.tobytes()],
+            }
         )
+
+
+def _tokens_of(stored: Mapping) -> np.ndarray:
+    words = np.frombuffer(stored["words"], np.uint64)
+    return words[np.frombuffer(stored["codes"], np.min_scalar_type(len(words)))]
+
+
+def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
+    """The counts of single tokens, and a byte with the filter's level for each longer n-gram."""
+    keys = from_binary(questions["keys"], np.uint64)
+    # Frequent n-grams take the most probes and come from every chunk, so each is looked up once.
+    distinct, place = _distinct(keys)
+    tables = _joined(enumerate(shard.to_pylist()), 1)
+    counts = _look_up(tables, np.zeros(len(distinct), np.int64), distinct)
+    levels = np.searchsorted(frequency_bloom.LEVEL_COUNTS, counts).astype(np.uint8)
+    sizes = pc.binary_length(questions["keys"]).to_numpy() // keys.itemsize
+    single = keys & _SINGLE == _SINGLE
+    singles = np.add.reduceat(single, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return (
+        questions.select(["shard", "chunk"])
+        .append_column("counts", to_binary(counts[place[single]], singles))
+        .append_column("levels", to_binary(levels[place[~single]], sizes - singles))
     )
-    questions = chunks.mapInArrow(ask, "shard bigint, keys binary, chunk bigint")
-    questions, shards, meeting = salt(questions, model.shards, ["shard"])
-    answers = (
-        questions.groupBy(meeting)
-        .cogroup(shards.groupBy(meeting))
-        .applyInArrow(answer, "shard bigint, chunk bigint, n binary")
-    )
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORES)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and each key's place among them.
+
+    Sorting values is much faster than ``argsort``, so each key's low bits carry its position. The
+    few keys that differ only there are put right by a second sort, which finds the rest in order.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
+    ascending = keys[order]
+    if (ascending[1:] < ascending[:-1]).any():
+        order = order[np.argsort(ascending, kind="stable")]
+        ascending = keys[order]
+    is_new = np.append(True, ascending[1:] != ascending[:-1])[: len(keys)]
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.cumsum(is_new) - 1
+    return ascending[is_new], place
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
@@ -291,7 +352,7 @@ def _score_chunk(
     """``counts_of`` is asked once, for the chunk's distinct keys in ascending order."""
     ids, tokens, lengths = chunk
     grams = _ngrams(tokens, smoothing.order)
-    keys, place = np.unique(np.concatenate(grams), return_inverse=True)
+    keys, place = _distinct(np.concatenate(grams))
     by_length = np.split(counts_of(keys)[place], np.cumsum([len(part) for part in grams[:-1]]))
 
     seen = known = by_length[0][-len(tokens) :]

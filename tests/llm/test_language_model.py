@@ -5,9 +5,10 @@ from math import log10
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from intakehouse.llm import frequency_bloom, queries
+from intakehouse.llm import frequency_bloom, language_model, queries
 from intakehouse.llm.language_model import score_documents, train
 from tests.llm.corpus import documents, lower_ascii, odd_docs, prose, words_of
 from tests.support import bag, duck
@@ -82,3 +83,33 @@ def test_context_helps_on_the_held_out_part_of_the_sample_corpus(spark, sample_d
     for row, exact in zip(sorted(rows), expected, strict=True):
         assert (row.doc_id, row.n_tokens, row.n_known, row.base_score) == pytest.approx(exact[:4])
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
+
+
+def test_tokens_wait_for_their_counts_as_short_codes(rng):
+    words = prose(rng, 1_000).split()
+    texts = pa.record_batch({"doc_id": [1], "text": [" ".join(rng.choices(words, k=50_000))]})
+    ((_, tokens, _),), (stored,) = language_model._chunks([texts]), language_model._store([texts])
+    assert language_model._tokens_of(stored.to_pylist()[0]).tolist() == tokens.tolist()
+    assert stored.nbytes < 3 * len(tokens)
+
+
+def test_an_ngram_that_many_chunks_ask_for_is_probed_once_and_answered_in_a_byte(monkeypatch):
+    keys, probed, estimate = np.arange(2, 202, 2, dtype=np.uint64), [], frequency_bloom.estimate
+
+    def counted(*arguments: np.ndarray) -> np.ndarray:
+        probed.extend(arguments[-1])
+        return estimate(*arguments)
+
+    monkeypatch.setattr(frequency_bloom, "estimate", counted)
+    cells = frequency_bloom.build(keys, np.full(100, 3))
+    questions = pa.table({"shard": [0] * 50, "keys": [keys.tobytes()] * 50, "chunk": range(50)})
+    shard = pa.table({"cells": [cells.tobytes()], "words": [b""]})
+    (levels,) = set(language_model._answer(questions, shard)["levels"].to_pylist())
+    assert probed == keys.tolist() and len(levels) == 100 and min(levels) == 3
+
+
+@pytest.mark.parametrize(("size", "highest"), [(0, 1), (1, 1), (999, 50), (999, 2**64)])
+def test_keys_are_told_apart_even_by_their_lowest_bits(size, highest):
+    keys = np.tile(np.random.default_rng(0).integers(0, highest, size, np.uint64), 2)
+    distinct, place = language_model._distinct(keys)
+    assert distinct.tolist() == sorted(set(keys.tolist())) and (distinct[place] == keys).all()
