@@ -92,7 +92,10 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those with a known shape, and all spans."""
+    """Each document's secrets: counts and a digest of those with a known shape, and all spans.
+
+    Spans are whole matches, so an assignment's begins at its keyword.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -100,8 +103,16 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}")
 
+    def whole_match(span: Column) -> Column:
+        kind, start = span["kind"], span["match_start"]
+        return F.struct(
+            start.alias("start"),
+            F.array_position(F.lit(list(secret_scan.KINDS)), kind).alias("kind_no"),
+            F.concat_ws(":", kind, start, span["end"]).alias("spelled"),
+        )
+
     def listed(spans: Column) -> Column:
-        spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        spelled = F.sort_array(F.transform(spans, whole_match))["spelled"]
         return F.array_join(spelled, ",")
 
     return secret_scan.find_secrets(read(spark, sf_dir, "documents")).select(

@@ -52,10 +52,19 @@ def test_redaction_changes_only_rows_with_secrets_and_leaves_none(spark, rng):
 def test_the_summary_lists_spans_by_start_and_kind(spark, tmp_path):
     rows = [(1, f"😀 token={HEX} {RANDOM}"), (2, None)]
     frame(spark, "doc_id bigint, text string", rows).write.parquet(f"{tmp_path}/documents.parquet")
-    shaped = "assign:8:32,hex:8:32"
+    shaped = "assign:2:32,hex:8:32"
     assert bag(queries.secret_spans(spark, str(tmp_path))) == bag(
         [
             (1, 1, 0, 1, sha256(shaped.encode()).hexdigest(), f"{shaped},random:33:59", 1),
             (2, 0, 0, 0, sha256().hexdigest(), "", 0),
         ]
     )
+
+
+def test_an_assignment_is_listed_from_its_keyword_but_only_its_value_is_redacted(spark, tmp_path):
+    docs = frame(spark, "doc_id bigint, text string", [(1, f"{ACCESS} Secret' : '{HEX}'")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "access:0:20,assign:21:56,hex:32:56"
+    summary = (1, 1, 1, 1, sha256(spans.encode()).hexdigest(), spans, 0)
+    assert bag(queries.secret_spans(spark, str(tmp_path))) == {summary: 1}
+    assert bag(redact_secrets(docs), "text") == {("[SECRET] Secret' : '[SECRET]'",): 1}
