@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from intakehouse.functions.comparing import ascending, descending
-from intakehouse.operators import joins, multisets, ranking
+from intakehouse.operators import joins, multisets, ranking, similarity
 from intakehouse.operators.allocation import allocate_in_turn
 from intakehouse.operators.as_of import as_of
 from intakehouse.operators.cooccurrence import list_partners
@@ -20,7 +20,7 @@ from intakehouse.operators.profiling import missing_value_drift
 from intakehouse.operators.sampling import stratified_sample
 from intakehouse.operators.similarity import similar_pairs
 from intakehouse.operators.versions import Versioning
-from tests.support import bag, frame
+from tests.support import bag, final_plan, frame
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -168,6 +168,20 @@ def test_no_similar_pair_is_missed(spark, rng, crowd, tile_rows):
     )
 
 
+@pytest.mark.parametrize("task_rows", [40, 1_000])
+def test_only_blocks_too_large_for_a_task_shuffle_signatures(spark, rng, monkeypatch, task_rows):
+    monkeypatch.setattr(similarity, "TASK_ROWS", task_rows)
+    rows = [(n, min(n % 4, 1), "".join(rng.choices("abc", k=rng.randint(0, 8)))) for n in range(80)]
+    people = frame(spark, "id int, block int, name string", rows)
+    pairs = similar_pairs(people, "id", ["block"], "name", 2)
+    assert ("hashpartitioning(signature" in final_plan(pairs)) == (task_rows < 60)
+    assert bag(pairs) == bag(
+        (a[0], b[0], edits(a[2], b[2]))
+        for a, b in combinations(rows, 2)
+        if a[1] == b[1] and edits(a[2], b[2]) <= 2
+    )
+
+
 def test_a_crowd_of_long_names_is_compared_in_tiles(spark, rng, capsys):
     names = ["x" * 76 + "".join(rng.choices("abcdefgh", k=24)) for _ in range(2_000)]
     slips = [name[:80] + name[81:] for name in names[:10]] + ["yy" + n[2:] for n in names[10:20]]
