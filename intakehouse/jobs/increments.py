@@ -17,7 +17,7 @@ from intakehouse.operators.joins import lookup, matching, not_matching, union_al
 from intakehouse.operators.multisets import apply_changes, change_feed
 from intakehouse.operators.staging import Feed
 from intakehouse.operators.surrogate_keys import highest_key
-from intakehouse.plans.fact import is_resolved, resolve_keys
+from intakehouse.plans.fact import is_resolved, keyed_winners
 from intakehouse.plans.feeds import APPLICANTS, PREFERENCES, QUALIFICATIONS
 from intakehouse.plans.mart import COURSE_NAMES, accepted_offers_of
 from intakehouse.plans.qualifications import flag_orphans
@@ -88,10 +88,10 @@ def merge_preferences(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     The first merge goes through the whole fact, which may come with repeats and stale keys.
 
     Returns:
-        The winning preferences that were looked at, with null keys if they have to wait.
+        The winning preferences of the applicants concerned, with null keys if they have to wait.
     """
     state = warehouse.marks.setdefault(transforms.FACT_STATE, {})
-    fact, staged = schemas.FACT_PREFERENCE, PREFERENCES.stage(raw)
+    fact, staged = schemas.FACT_PREFERENCE, materialize(PREFERENCES.stage(raw))
     highest = concurrently(
         warehouse.spark,
         *(partial(highest_key, warehouse.used_keys(t), t.surrogate) for t in fact.parents),
@@ -99,7 +99,6 @@ def merge_preferences(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     touched, buckets = None, warehouse.all_buckets
     versions = warehouse.read_new(schemas.DIM_APPLICANT, _READER)
     if "highest_keys" in state:
-        staged = materialize(staged)
         known_version, known_course = state["highest_keys"]
         causes = [staged, versions.where(F.col("applicant_sk") > known_version)]
         if highest[1] > known_course:
@@ -108,26 +107,19 @@ def merge_preferences(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         touched = _applicants_in(*causes)
         buckets = warehouse.buckets_of(fact, touched)
 
-    def held(table: Table, how: str) -> DataFrame:
-        rows = warehouse.read_live(table, buckets)
-        if touched is None:
-            return rows if how == "semi" else rows.limit(0)
-        return lookup(rows, touched, _APPLICANT, how)
-
-    def write(table: Table, rows: DataFrame) -> None:
-        rows = held(table, "anti").union(table.conform(rows, warehouse.run_ts))
-        warehouse.replace_live(table, rows, buckets)
-
-    facts = held(fact, "semi").drop("applicant_sk", "course_sk")
-    pool = union_all([facts, held(WAITING_PREFERENCES, "semi"), staged], fill_missing=True)
-    keyed = materialize(resolve_keys(PREFERENCES.winners(pool), _star(warehouse, buckets), "left"))
+    # Buckets are rewritten whole, and picking out the touched rows costs more than taking all.
+    facts = warehouse.read_live(fact, buckets).drop("applicant_sk", "course_sk")
+    waiting = warehouse.read_live(WAITING_PREFERENCES, buckets)
+    pool = union_all([facts, waiting, staged], fill_missing=True)
+    keyed = materialize(keyed_winners(pool, _star(warehouse, buckets)))
+    write = partial(warehouse.replace_live, buckets=buckets, rebalance=False)
     concurrently(
         warehouse.spark,
         partial(write, fact, keyed.where(is_resolved())),
         partial(write, WAITING_PREFERENCES, keyed.where(~is_resolved())),
     )
     state["highest_keys"] = highest
-    return keyed
+    return keyed if touched is None else lookup(keyed, touched, _APPLICANT, "semi")
 
 
 def _unmerged_preferences(

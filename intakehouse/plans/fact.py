@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from intakehouse.operators.as_of import as_of
 from intakehouse.operators.joins import lookup
-from intakehouse.plans.feeds import APPLICANT_VERSIONS
+from intakehouse.operators.ranking import HOT_KEY_ROWS, by_key_size
+from intakehouse.plans.feeds import APPLICANT_VERSIONS, PREFERENCES
 from intakehouse.plans.star import Star
 
 
@@ -14,11 +15,35 @@ def resolve_keys(preferences: DataFrame, star: Star, how: str = "inner") -> Data
 
     An inner join leaves out preferences for which either is unknown; a left join gives them nulls.
     """
+    with_course = lookup(preferences, _course_keys(star), ["course_code"], how)
+    return lookup(with_course, _version_keys(star), ["applicant_id"], how)
+
+
+def keyed_winners(staged: DataFrame, star: Star, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The winning preferences with the keys of ``resolve_keys``, null where they are unknown.
+
+    One shuffle by applicant serves both the contest and the join. Only applicants with more than
+    ``hot_rows`` rows take a shuffle for each, which spreads them over tasks.
+    """
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        winners = PREFERENCES.winners(rows.repartition("applicant_id"))
+        keyed = winners.join(_version_keys(star), "applicant_id", "left")
+        return lookup(keyed, _course_keys(star), ["course_code"])
+
+    def across_tasks(rows: DataFrame) -> DataFrame:
+        return resolve_keys(PREFERENCES.winners(rows), star, "left")
+
+    return by_key_size(staged, ["applicant_id"], hot_rows, in_one_task, across_tasks)
+
+
+def _version_keys(star: Star) -> DataFrame:
     current = star.applicants.where("is_current")
-    versions = current.groupBy("applicant_id").agg(F.max("applicant_sk").alias("applicant_sk"))
-    courses = star.courses.groupBy("course_code").agg(F.max("course_sk").alias("course_sk"))
-    with_course = lookup(preferences, courses, ["course_code"], how)
-    return lookup(with_course, versions, ["applicant_id"], how)
+    return current.groupBy("applicant_id").agg(F.max("applicant_sk").alias("applicant_sk"))
+
+
+def _course_keys(star: Star) -> DataFrame:
+    return star.courses.groupBy("course_code").agg(F.max("course_sk").alias("course_sk"))
 
 
 def is_resolved() -> Column:
