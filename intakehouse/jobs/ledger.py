@@ -42,9 +42,12 @@ class Ledger:
         """Let a batch's staged rows compete with the winners so far."""
         warehouse, table = self.warehouse, self.winners(feed)
         buckets = warehouse.buckets_of(table, staged)
-        held = warehouse.read_live(table, buckets)
-        warehouse.replace_live(table, feed.winners(held.unionByName(staged)), buckets)
+        held, is_first = warehouse.read_live(table, buckets), not warehouse.has(table)
+        winners = feed.winners(held.unionByName(staged))
+        warehouse.replace_live(table, winners, buckets, rebalance=False)
         written = warehouse.read_live(table, buckets)
+        if is_first:
+            return Merge(held, written, buckets)
         return Merge(*(matching(rows, staged, feed.grain) for rows in (held, written)), buckets)
 
     def link(self, qualifications: DataFrame) -> None:
@@ -52,7 +55,7 @@ class Ledger:
         warehouse, new = self.warehouse, qualifications.select(*_LINK).dropna()
         buckets = warehouse.buckets_of(self.links, new)
         links = warehouse.read_live(self.links, buckets).union(new).distinct()
-        warehouse.replace_live(self.links, links, buckets)
+        warehouse.replace_live(self.links, links, buckets, rebalance=False)
 
     def qualifications_of(self, table: Table, applicants: DataFrame, buckets: Buckets) -> DataFrame:
         """The rows of the buckets' given applicants, from a table bucketed by qualification."""

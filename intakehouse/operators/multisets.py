@@ -33,7 +33,7 @@ def change_feed(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows to take from ``old`` and add to it to get ``new``, marked in a ``change`` column."""
     net = _net_counts(_weighted(old, F.lit(-1)).unionByName(_weighted(new, F.lit(1))))
     change = F.when(F.col("_count") > 0, "added").otherwise("removed").alias("change")
-    return repeat_rows(net.select(change, *old.columns, F.abs("_count").alias("_count")), "_count")
+    return _spelled_out(net.select(change, *old.columns, F.abs("_count").alias("_count")))
 
 
 def apply_changes(table: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,10 +44,17 @@ def apply_changes(table: DataFrame, feed: DataFrame, keys: Sequence[str]) -> Dat
     sign = F.when(F.col("change") == "added", 1).otherwise(-1)
     changes = _weighted(feed, sign).select(*table.columns, "_count")
     touched = _weighted(matching(table, feed, keys), F.lit(1))
-    changed = repeat_rows(_net_counts(touched.unionByName(changes)), "_count")
+    changed = _spelled_out(_net_counts(touched.unionByName(changes)))
     return not_matching(table, feed, keys).unionByName(changed)
 
 
+def _spelled_out(counted: DataFrame) -> DataFrame:
+    """Each row ``_count`` times. Rows that come once, as nearly all do, are not shuffled again."""
+    count = F.col("_count")
+    once = counted.where(count == 1).drop("_count")
+    return once.unionByName(repeat_rows(counted.where(count > 1), "_count"))
+
+
 def _weighted(rows: DataFrame, count: Column) -> DataFrame:
     return rows.withColumn("_count", count.cast("bigint"))
 

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from intakehouse import schemas
+from intakehouse.jobs.ledger import Ledger
 from intakehouse.plans.fact import keyed_winners
 from intakehouse.plans.feeds import PREFERENCES
 from intakehouse.plans.star import Star
@@ -27,3 +28,11 @@ def test_only_a_hot_applicant_needs_a_second_shuffle_for_winners_and_keys(spark,
     assert bag(keyed, "preference_id", "applicant_sk", "course_sk") == bag(
         [("P1", 7, 9), ("P3", 7, None), ("P4", None, 9)]
     )
+
+
+def test_the_first_winners_of_a_ledger_are_read_back_without_a_shuffle(spark, warehouse):
+    sent = (dict(preference_id=name, applicant_id="1") for name in ("P2", "P1"))
+    staged = PREFERENCES.stage(table_frame(spark, PREFERENCES.log, *sent))
+    merge = Ledger(warehouse, "job").merge(PREFERENCES, staged)
+    assert "Exchange" not in final_plan(merge.after)
+    assert merge.before.isEmpty() and bag(merge.after, "preference_id") == {("P1",): 1}
