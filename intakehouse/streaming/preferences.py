@@ -60,7 +60,7 @@ def maintain_fact(
         batch, table = materialize(batch, spark), schemas.DIM_APPLICANT
         applicants = warehouse.read_live(table, warehouse.buckets_of(table, batch))
         facts = resolve_keys(batch, Star(warehouse.read).replacing(table, applicants))
-        warehouse.upsert(schemas.FACT_PREFERENCE, materialize(facts))
+        warehouse.upsert(schemas.FACT_PREFERENCE, materialize(facts), rebalance=False)
 
     return start("preference_fact", winners, warehouse_dir, apply, every)
 

@@ -132,3 +132,12 @@ def test_concurrent_tasks_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_an_upsert_without_rebalancing_still_puts_each_row_in_its_bucket(spark, warehouse):
+    first = stock(spark, *((item, 1) for item in "abcdef")).repartition(2)
+    warehouse.upsert(STOCK, first, rebalance=False)
+    warehouse.upsert(STOCK, stock(spark, ("a", 2)), rebalance=False)
+    assert bag(warehouse.read(STOCK)) == bag([("a", 2), *((item, 1) for item in "bcdef")])
+    buckets = warehouse.buckets_of(STOCK, stock(spark, ("a", 0)))
+    assert ("a", 2) in bag(warehouse.read_live(STOCK, buckets))
