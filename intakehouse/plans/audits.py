@@ -124,9 +124,12 @@ def repeated_keys(read: Reader) -> DataFrame:
 
 
 def _repeated_keys(feed: Feed, raw: DataFrame) -> DataFrame:
-    # One row per variant of a key, and one per load that sent it.
+    # One row per variant of a key, and one per load that sent it. Most rows differ, so a task holds
+    # all that it aggregates. Rebalancing gives it a small partition instead of a whole file split.
     counts = (
         feed.stage(raw)
+        .select(*feed.names, "load_ts")
+        .hint("rebalance", feed.key)
         .groupingSets([feed.names, [feed.key, "load_ts"]], *feed.names, "load_ts")
         .agg(F.count("*").alias("rows"), (F.grouping("load_ts") == 1).alias("is_variant"))
     )

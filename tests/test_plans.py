@@ -11,12 +11,13 @@ from intakehouse.functions.comparing import ascending
 from intakehouse.operators.joins import lookup
 from intakehouse.operators.ranking import rank_per_key
 from intakehouse.operators.upsert import upsert
+from intakehouse.plans.audits import repeated_keys
 from intakehouse.plans.fact import resolve_keys
 from intakehouse.plans.feeds import FEEDS, PREFERENCES
 from intakehouse.plans.mart import accepted_offers
 from intakehouse.queries import inputs
 from intakehouse.reports import merit, offers
-from tests.support import bag, final_plan, settings
+from tests.support import bag, final_plan, settings, table_frame
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -95,3 +96,13 @@ def test_a_hot_key_is_ranked_by_several_tasks(skewed):
     written = ranked.sparkSession.read.option("mergeSchema", True).parquet(*ranked.inputFiles())
     rows_per_task = bag(written.dropna(subset="value"), "_metadata.file_name").values()
     assert sum(rows_per_task) == 20_000 and max(rows_per_task) < 5_000
+
+
+def test_repeated_keys_are_counted_in_rebalanced_partitions_rather_than_file_splits(spark):
+    row = dict(applicant_id="1", course_code="C", qualification_id="Q", preference_id="P")
+    row |= dict(updated_date="2024-01-01", load_ts=datetime(2024, 1, 1))
+    keys = repeated_keys(lambda log: table_frame(spark, log, row, row))
+    below_aggregates = final_plan(keys).split("Expand")[1:]
+    first_shuffles = [re.search("Exchange .*", plan)[0] for plan in below_aggregates]
+    assert ["REBALANCE" in shuffle for shuffle in first_shuffles] == [True] * len(FEEDS)
+    assert bag(keys, "row_count", "variants", "loads") == {(2, 1, 1): len(FEEDS)}
