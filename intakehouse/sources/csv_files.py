@@ -57,16 +57,20 @@ def typed_rows(records: DataFrame, columns: Mapping[str, str], *carried: str) ->
     """
     text = F.col("csv_text")
     fields = F.when(is_record(text, len(columns)), split_fields(text))
-    values, damage = [], [F.when(F.isnull("fields"), "malformed record")]
+    texts, values, damage = {}, {}, [F.when(F.isnull("fields"), "malformed record")]
     for position, (name, sql_type) in enumerate(columns.items()):
-        value = spelled = field_value(F.get("fields", position))
+        spelled, typed = f"_text_{position}", f"_value_{position}"
+        texts[spelled], values[typed] = field_value(F.get("fields", position)), F.col(spelled)
         if sql_type != "string":
-            value = format_of(sql_type).read(spelled)
-            damage.append(F.when(format_of(sql_type).refuses(spelled, value), f"unreadable {name}"))
-        values.append(value.alias(name))
+            values[typed] = format_of(sql_type).read(F.col(spelled))
+            is_refused = format_of(sql_type).refuses(F.col(spelled), F.col(typed))
+            damage.append(F.when(is_refused, f"unreadable {name}"))
     # As the output of a generator, the fields are split once, whatever is filtered on later.
     split = records.select(*carried, F.explode_outer(F.array(fields)).alias("fields"))
-    return split.select(*carried, *values, F.coalesce(*damage).alias("damage"))
+    # One projection would unquote a field for every use, in more code than the JVM compiles.
+    rows = split.withColumns(texts).withColumns(values)
+    named = (F.col(typed).alias(name) for typed, name in zip(values, columns))
+    return rows.select(*carried, *named, F.coalesce(*damage).alias("damage"))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Reading and writing CSV files. The broken files are made up for the tests."""
 
 import random
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
+from intakehouse import schemas
 from intakehouse.sources.csv_files import read_records, typed_rows, write_csv
 from tests.support import bag, csv_record, frame, settings
 
@@ -88,3 +90,10 @@ def test_a_record_is_whole_however_long_and_an_unclosed_quote_gives_no_fragments
     assert bag(records.selectExpr(name, "is_header", "length(csv_text)")) == bag(
         [("broken.csv", False, None), ("sound.csv", True, 1), ("sound.csv", False, 70_000_002)]
     )
+
+
+def test_the_search_for_damage_is_small_enough_for_the_jvm_to_compile(spark, capsys):
+    records = spark.range(1).selectExpr("CAST(id AS string) AS csv_text")
+    typed_rows(records, schemas.FACT_PREFERENCE.columns).select("damage").explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
