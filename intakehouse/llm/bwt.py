@@ -2,6 +2,7 @@
 
 Common prefix lengths come from the breadth-first interval expansion of Beller, Gog, Ohlebusch and
 Schnattinger (2013). It finds them by increasing value, so it can stop at the length of interest.
+Wider symbols, such as numbered words, may stand in for bytes throughout.
 """
 
 import numpy as np
@@ -27,7 +28,7 @@ def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """
     place_bits = len(text).bit_length()
     places = np.arange(len(text), dtype=np.uint64)
-    rank, values, width = text.astype(np.uint64), 256, 1
+    rank, values, width = text.astype(np.uint64), int(text.max(initial=255)) + 1, 1
     while True:
         rank = rank * np.uint64(values) + np.roll(rank, -width)
         values, width = values**2, 2 * width

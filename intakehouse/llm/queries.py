@@ -75,13 +75,20 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and what is left."""
-    return repeated_spans.remove_repeats(read(spark, sf_dir, "documents")).select(
+    """How much of each document lies in 400-byte strings that occur twice, and what is left.
+
+    The last two columns tell how much lies in 50-word passages that occur twice. Such a passage can
+    be shorter than 400 bytes, so it is counted by itself, whether or not those strings cover it.
+    """
+    docs = read(spark, sf_dir, "documents")
+    return repeated_spans.remove_repeats(docs, min_words=repeated_spans.PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.col("n_bytes") - F.octet_length("without_passages")).alias("n_passage_bytes"),
+        F.size("passages").cast("bigint").alias("n_passages"),
     )
 
 

@@ -1,17 +1,20 @@
 """Removing repeated strings, against counting every window. The texts are made up for the tests."""
 
+import re
 from collections import Counter
+from hashlib import sha256
 from itertools import compress, groupby
 from os.path import commonprefix
+from zlib import crc32
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from intakehouse.llm import bwt
+from intakehouse.llm import bwt, queries
 from intakehouse.llm.repeated_spans import remove_repeats
-from tests.llm.corpus import documents, odd_docs, prose
+from tests.llm.corpus import documents, odd_docs, prose, words_of
 from tests.support import bag, duck
 
 
@@ -40,6 +43,29 @@ def found(spark, docs: list, *parameters: int) -> Counter:
     return bag(result.selectExpr("doc_id", "n_bytes", "size(removed)", "kept"))
 
 
+def by_counting_words(docs: list, length: int) -> Counter:
+    def windows(text: str | None) -> list[tuple]:
+        words = words_of(text)
+        return [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
+
+    counts = Counter(window for _, text, _ in docs for window in windows(text))
+    rows = []
+    for doc_id, text, _ in docs:
+        pieces = re.findall(r"\s*\S+|\s+", text or "", re.ASCII)
+        stays = np.ones(len(pieces), bool)
+        for at, window in enumerate(windows(text)):
+            if counts[window] > 1:
+                stays[at : at + length] = False
+        runs = sum(not kept for kept, _ in groupby(stays.tolist()))
+        rows.append((doc_id, runs, "".join(compress(pieces, stays.tolist()))))
+    return bag(rows)
+
+
+def found_words(spark, docs: list, length: int, **parameters: int) -> Counter:
+    result = remove_repeats(documents(spark, docs), min_words=length, **parameters)
+    return bag(result.selectExpr("doc_id", "size(passages)", "without_passages"))
+
+
 @settings(max_examples=300)
 @given(st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=60), st.integers(1, 20))
 def test_interval_expansion_finds_the_common_prefixes_up_to_the_threshold(values, threshold):
@@ -75,3 +101,43 @@ def test_the_sample_corpus(spark, sample_dir):
 
 def test_no_rows_give_no_rows(spark):
     assert not found(spark, [])
+    assert not found_words(spark, [], 50)
+
+
+@settings(max_examples=300)
+@given(st.lists(st.sampled_from([0, 1, 256, 70_000]), min_size=1, max_size=60), st.integers(1, 9))
+def test_symbols_may_be_wider_than_a_byte(values, length):
+    classes = bwt.window_classes(np.array(values, np.int32), length).tolist()
+    windows = [(values * (length + 1))[at : at + length] for at in range(len(values))]
+    assert list(map(classes.index, classes)) == list(map(windows.index, windows))
+
+
+def test_the_summary_shows_passages_of_fifty_words_in_under_400_bytes(spark, tmp_path):
+    fifty, fewer = (" ".join(f"{n}/{size}" for n in range(size)) for size in (50, 49))
+    texts = [f"one {fifty} two", f"three {fifty} four", f"five {fewer}", f"six {fewer}"]
+    docs = documents(spark, [(number, text, None) for number, text in enumerate(texts)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    passages = [(1 + len(fifty), 1)] * 2 + [(0, 0)] * 2
+    assert bag(queries.repeat_removal(spark, str(tmp_path))) == bag(
+        (number, len(text), 0, 0, sha256(text.encode()).hexdigest(), *passages[number])
+        for number, text in enumerate(texts)
+    )
+
+
+def test_passages_are_equal_by_their_words_alone(spark, rng):
+    passage, own, short, long = (prose(rng, size) for size in (50, 60, 49, 40_000))
+    head, tail = (" ".join(half) for half in (passage.split()[:25], passage.split()[25:]))
+    same_sketch = [word for word in map(str, range(2_000)) if crc32(word.encode()) % 256 == 0]
+    texts = [f"é {passage} è\n", " \t" + passage.replace(" ", "\r\n\x0b\x0c"), head, tail]
+    texts += [passage.upper(), passage.replace(" ", "\xa0", 1), passage.replace(" ", "\x1c", 1)]
+    texts += [f"{own} and {own}", long, f"a {long} b", *(f"{short} {w}" for w in same_sketch)]
+    docs = [*odd_docs(rng), *((number, text, None) for number, text in enumerate(texts))]
+    assert len(same_sketch) > 1 and found_words(spark, docs, 50) == by_counting_words(docs, 50)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_words_of_a_passage_in_more_texts_than_a_block_holds(spark, rng):
+    passage = prose(rng, 12)
+    texts = [" ".join([*rng.choices("ab", k=9), passage, prose(rng, 5)]) for _ in range(200)]
+    docs = [(number, text, None) for number, text in enumerate(texts + texts[:1] * 100)]
+    assert found_words(spark, docs, 12, block_bytes=500) == by_counting_words(docs, 12)
